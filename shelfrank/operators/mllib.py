@@ -1,0 +1,34 @@
+"""The bridge to ``pyspark.ml``: its ALS as an alternative trainer, and its fitted models as input."""
+
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.config import ITERATIONS, SEED
+from shelfrank.model import Model, Setting, Sides
+from shelfrank.operators.labels import apply_labels, fit_labels
+from shelfrank.sources.scratch import materialize
+
+
+def estimator(setting: Setting, iterations: int = ITERATIONS, seed: int = SEED, n_blocks: int = 10) -> ALS:
+    """The ``pyspark.ml`` estimator that minimises the same objective as ``operators.als``, over labels."""
+    return (
+        ALS(implicitPrefs=True, rank=setting.rank, regParam=setting.reg, alpha=setting.alpha, seed=seed)
+        .setUserCol("user_label")
+        .setItemCol("book_label")
+        .setMaxIter(iterations)
+        .setNumBlocks(n_blocks)
+    )
+
+
+def fit_with_mllib(triples: DataFrame, setting: Setting = Setting(), iterations: int = ITERATIONS, seed: int = SEED) -> Model:
+    """Like ``training.fit_model``, with no Python in tasks. Each id's ratings must fit in one task."""
+    triples = materialize(triples)
+    labels = fit_labels(triples)
+    n_blocks = triples.sparkSession.sparkContext.defaultParallelism
+    return Model(labels, factors_of(estimator(setting, iterations, seed, n_blocks).fit(apply_labels(triples, labels))))
+
+
+def factors_of(fitted: ALSModel) -> Sides:
+    tables = fitted.userFactors, fitted.itemFactors
+    return Sides(*(table.select(F.col("id").cast("bigint"), "features") for table in tables))
