@@ -9,6 +9,7 @@ SPLIT_WEIGHTS = (0.6, 0.2, 0.2)  # train, validation, test
 TRAINING_FRACTION = 0.6
 USER_SAMPLE_FRACTION = 0.01
 ITERATIONS = 10
+RANK = 100
 LIST_LENGTH = 500  # books per user when a model is evaluated
 SERVED_LENGTH = 10  # books per user when recommendations are served
 
@@ -20,8 +21,8 @@ class Limits:
     broadcast_bytes: int = 64 * 2**20  # largest measured table that is broadcast
     hot_key_rows: int = 100_000  # a key with more rows than this is spread over several tasks
     block_bytes: int = 256 * 2**20  # vectors that one training task may receive
-    tile_vectors: int = 65_536  # vectors per side of one exact-search task
-    shard_vectors: int = 8_192  # vectors per shard of a search index
+    tile_vectors: int = 131_072  # vectors per side of one exact-search task
+    shard_vectors: int = 16_384  # vectors per shard of a search index
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":

@@ -45,6 +45,11 @@ def with_constants(table: DataFrame, **values) -> DataFrame:
     return table.select(*_named(values), "*")
 
 
+def cores(table: DataFrame) -> int:
+    """How many tasks the table's cluster can run at once."""
+    return table.sparkSession.sparkContext.defaultParallelism
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

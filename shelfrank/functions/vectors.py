@@ -3,20 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfrank.config import RANK
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product; null if either vector is."""
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
+def dot(left: str, right: str) -> Column:
+    """The dot product of two columns; null if either vector is.
 
-def squared_length(vector: Column | str) -> Column:
+    Spark interprets lambdas but compiles plain arithmetic, which is five times as fast. So the sum is
+    written out for vectors of the default rank.
+    """
+    written_out = _sum([f"double(get(`{left}`, {at})) * double(get(`{right}`, {at}))" for at in range(RANK)])
+    any_length = f"aggregate(zip_with(`{left}`, `{right}`, (x, y) -> double(x) * y), 0D, (sum, xy) -> sum + xy)"
+    return F.expr(f"if(size(`{left}`) = {RANK} AND size(`{right}`) = {RANK}, {written_out} + 0D, {any_length})")
+
+
+def squared_length(vector: str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 
 
-def length(vector: Column | str) -> Column:
+def length(vector: str) -> Column:
     return F.sqrt(squared_length(vector))
 
 
-def is_zero(vector: Column | str) -> Column:
+def is_zero(vector: str) -> Column:
     return (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
+
+
+def _sum(terms: list[str]) -> str:
+    """A balanced sum, which keeps the expression tree shallow."""
+    half = len(terms) // 2
+    return f"({_sum(terms[:half])} + {_sum(terms[half:])})" if half else terms[0]

@@ -32,14 +32,19 @@ def list_column(rows: np.ndarray | Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]), np.concatenate(rows))
 
 
-def positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value stands in the distinct ``ids``; -1 if it is not among them."""
-    order = np.argsort(ids)
+def positions(ids: np.ndarray, wanted: np.ndarray, order: np.ndarray | None = None) -> np.ndarray:
+    """Where each wanted value stands in the distinct ``ids``, or -1. ``order`` is their ``argsort``."""
+    order = np.argsort(ids) if order is None else order
     found = order[np.searchsorted(ids[order], wanted).clip(max=len(ids) - 1)]
     return np.where(ids[found] == wanted, found, -1)
 
 
-def unit_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows scaled to length 1, and their lengths. Zero rows stay zero."""
-    lengths = np.sqrt(np.vecdot(vectors, vectors))
-    return vectors / np.where(lengths > 0, lengths, 1)[:, None], lengths
+def lengths_of(vectors: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row, in double precision."""
+    return np.sqrt(np.vecdot(vectors, vectors, dtype="float64"))
+
+
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1, in double precision. Zero rows stay zero."""
+    lengths = lengths_of(vectors)
+    return vectors / np.where(lengths > 0, lengths, 1)[:, None]

@@ -1,79 +1,128 @@
 """The best candidates for each query within one tile, and the merging of lists from several tiles."""
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.kernels.arrays import flatten, list_column, matrix, positions, unit_rows
+from shelfrank.kernels.arrays import flatten, lengths_of, list_column, matrix, positions, unit_rows
 
 LIST_COLUMNS = {"ids": "int64", "ties": "int64", "scores": "float64"}
-SCORES_PER_BATCH = 2**21
-LEFT_OUT = -np.inf
+QUERIES_PER_BATCH = 256
+CANDIDATES_PER_STEP = 2048
+POOLED = 8  # candidates of which only the best is used to raise a query's bar
 
 
 class Candidates:
-    """The candidates ``(id, tie, features)`` of one tile.
+    """The candidates ``(id, tie, features)`` of one tile, longest first.
 
-    A single-precision matrix product finds a shortlist with room for its rounding error. Only the shortlist
-    is scored in double precision, pair by pair, so that equal vectors tie exactly wherever they stand.
+    A single-precision matrix product finds a shortlist, with ``slack`` for its rounding error. Only the
+    shortlist is scored in double precision, pair by pair, so equal vectors tie exactly wherever they stand.
+    Of many equal vectors only those that win the tie can be listed; ``max_copies`` leaves out the rest.
     """
 
-    def __init__(self, table: pa.Table, metric: str):
-        table = table.sort_by("tie")
-        self.ids, self.ties = table["id"].to_numpy(), table["tie"].to_numpy()
-        self.vectors = matrix(table["features"]).astype("float64")
+    def __init__(self, table: pa.Table, metric: str, max_copies: int | None = None):
+        ties, vectors = table["tie"].to_numpy(), matrix(table["features"])
+        lengths = lengths_of(vectors)
+        order = np.lexsort((ties, -lengths))
+        if max_copies is not None:
+            order = order[_count_earlier_copies(vectors, lengths, order) < max_copies]
+        self.ids, self.ties = table["id"].to_numpy()[order], ties[order]
+        self.vectors, self.lengths = vectors[order], lengths[order]
+
         self.by_cosine = metric == "cosine"
-        directions, self.lengths = unit_rows(self.vectors)
-        self.rough = (directions if self.by_cosine else self.vectors / (self.lengths.max() or 1)).astype("float32")
-        self.slack = 2 * (self.vectors.shape[1] + 2) * np.finfo("float32").eps
-
-    def batches(self, n_queries: int) -> Iterator[slice]:
-        size = max(64, SCORES_PER_BATCH // len(self.ids))
-        return (slice(start, min(start + size, n_queries)) for start in range(0, n_queries, size))
-
-    def best(self, queries: np.ndarray, rough: np.ndarray, k: int) -> dict[str, pa.Array]:
-        """The list columns. ``rough`` scores the unit queries by ``self.rough``, or is ``LEFT_OUT``."""
-        n_beaten = max(len(self.ids) - k, 0)
-        chosen, scores = [], []
-        for query, row in zip(queries, rough):
-            query_length = np.sqrt(np.vecdot(query, query))
-            shortlist = np.flatnonzero(row > np.partition(row, n_beaten)[n_beaten] - self.slack)
-            if query_length == 0:
-                shortlist = shortlist[:k]
-            exact = np.vecdot(self.vectors.take(shortlist, axis=0), query) + 0.0
+        scale = self.lengths if self.by_cosine else np.full_like(self.lengths, self.lengths[0] or 1)
+        self.rough = np.divide(self.vectors, scale[:, None], out=np.empty(self.vectors.shape, "float32"))
+        self.ceilings = self.lengths / scale  # no unit query scores more from this candidate on
+        self.slack = 2 * (vectors.shape[1] + 2) * np.finfo("float32").eps
+
+    def scan(self, queries: np.ndarray, barred: pa.Array, k: int) -> list[np.ndarray]:
+        """Each query's shortlist among all candidates whose ids are not in its ``barred`` list."""
+        barred_ids, offsets = flatten(barred)
+        barred_rows, barred_at = np.repeat(np.arange(len(queries)), np.diff(offsets)), self._find(barred_ids)
+        directions, is_zero = unit_rows(queries).astype("float32"), ~queries.any(axis=1)
+        leaders = np.full((len(queries), k), -np.inf, "float32")
+        bars = np.where(is_zero, np.inf, -np.inf).astype("float32")
+        found = []
+        for start in range(0, len(self.ids), CANDIDATES_PER_STEP):
+            is_active = bars <= self.ceilings[start]
+            active = np.flatnonzero(is_active)
+            rough = directions[active] @ self.rough[start : start + CANDIDATES_PER_STEP].T
+            applies = is_active[barred_rows] & (barred_at >= start) & (barred_at < start + rough.shape[1])
+            rough[np.searchsorted(active, barred_rows[applies]), barred_at[applies] - start] = -np.inf
+            contenders = np.hstack([leaders[active], _pool(rough) if start else rough])
+            leaders[active] = np.partition(contenders, -k, axis=1)[:, -k:]
+            bars[active] = leaders[active, 0] - self.slack
+            rows, columns = np.divmod(np.flatnonzero(rough > bars[active, None]), rough.shape[1])
+            found.append((active[rows].astype("int16"), start + columns, rough[rows, columns]))
+            if not len(active):
+                break
+
+        rows, places, scores = map(np.concatenate, zip(*found))
+        kept = np.flatnonzero(scores > bars[rows])
+        kept = kept[np.argsort(rows[kept], kind="stable")]
+        shortlists = np.split(places[kept], np.searchsorted(rows[kept], np.arange(1, len(queries))))
+        for row in np.flatnonzero(is_zero):  # everything scores 0, so the tie-break alone decides
+            own_barred = barred_at[offsets[row] : offsets[row + 1]]
+            shortlists[row] = np.setdiff1d(self._by_tie[: k + len(own_barred)], own_barred)
+        return shortlists
+
+    def rank(self, queries: np.ndarray, shortlists: Iterable[np.ndarray], k: int) -> dict[str, pa.Array]:
+        """The list columns: the best ``k`` of each query's shortlist, by their true scores."""
+        lists = []
+        for query, query_length, shortlist in zip(queries.astype("float64"), lengths_of(queries), shortlists):
+            scores = np.vecdot(self.vectors.take(shortlist, axis=0), query)
             if self.by_cosine:
-                exact /= query_length * self.lengths[shortlist]
-            order = np.argsort(-exact, kind="stable")[:k]
-            chosen.append(shortlist[order])
-            scores.append(exact[order])
-        lists = [self.ids[each] for each in chosen], [self.ties[each] for each in chosen], scores
-        return dict(zip(LIST_COLUMNS, map(list_column, lists)))
+                scores /= query_length * self.lengths[shortlist]
+            lists.append(best_first(self.ids[shortlist], self.ties[shortlist], scores, k))
+        return list_columns(lists)
+
+    def _find(self, ids: np.ndarray) -> np.ndarray:
+        return positions(self.ids, ids, self._by_id) if len(ids) else ids
+
+    @cached_property
+    def _by_id(self) -> np.ndarray:
+        return np.argsort(self.ids)
+
+    @cached_property
+    def _by_tie(self) -> np.ndarray:
+        return np.argsort(self.ties)
+
+
+def rank_tile(queries: pa.Table, candidates: pa.Table, metric: str, k: int) -> pa.Table:
+    """``id``, ``length`` and the list columns for the queries ``(id, features, barred)`` of one tile."""
+    vectors = matrix(queries["features"])
+    if queries.num_rows and candidates.num_rows:
+        barred = queries["barred"].combine_chunks()
+        tile = Candidates(candidates, metric, max_copies=k + barred.value_lengths().to_numpy().max())
+        batches = (slice(start, start + QUERIES_PER_BATCH) for start in range(0, len(vectors), QUERIES_PER_BATCH))
+        parts = [tile.rank(vectors[batch], tile.scan(vectors[batch], barred[batch], k), k) for batch in batches]
+    else:
+        parts = [empty_lists(queries.num_rows)]
+    lists = pa.concat_tables(map(pa.table, parts))
+    return lists.append_column("id", queries["id"]).append_column("length", [lengths_of(vectors)])
+
+
+def best_first(ids: np.ndarray, ties: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    order = np.lexsort((ties, -scores))[:k]
+    return ids[order], ties[order], scores[order]
+
+
+def list_columns(lists: list[tuple[np.ndarray, ...]]) -> dict[str, pa.Array]:
+    """One or more results of ``best_first`` as columns."""
+    return dict(zip(LIST_COLUMNS, map(list_column, zip(*lists))))
 
 
 def empty_lists(n_queries: int) -> dict[str, pa.Array]:
-    """The list columns of queries that have no candidates."""
     return {name: list_column(np.empty((n_queries, 0), dtype)) for name, dtype in LIST_COLUMNS.items()}
 
 
-def rank_tile(queries: pa.Table, candidates: pa.Table, barred: pa.Table, metric: str, k: int) -> Iterator[pa.RecordBatch]:
-    """Every query's best ``k`` candidates, short of the ``barred`` pairs ``(id, candidate_id)``."""
-    query_ids, vectors = queries["id"].to_numpy(), matrix(queries["features"]).astype("float64")
-    if not (queries.num_rows and candidates.num_rows):
-        yield pa.record_batch({"id": query_ids, **empty_lists(len(query_ids))})
-        return
-    barred_rows = positions(query_ids, barred["id"].to_numpy())
-    most_barred = np.bincount(barred_rows[barred_rows >= 0]).max(initial=0)
-    tile = Candidates(_without_surplus_copies(candidates, k + most_barred), metric)
-    barred_columns = positions(tile.ids, barred["candidate_id"].to_numpy())
-    applies = (barred_rows >= 0) & (barred_columns >= 0)
-    barred_cells = np.sort((barred_rows * len(tile.ids) + barred_columns)[applies])
-    for batch in tile.batches(len(query_ids)):
-        rough = unit_rows(vectors[batch])[0].astype("float32") @ tile.rough.T
-        first_cell = batch.start * len(tile.ids)
-        start, stop = np.searchsorted(barred_cells, [first_cell, first_cell + rough.size])
-        rough.put(barred_cells[start:stop] - first_cell, LEFT_OUT)
-        yield pa.record_batch({"id": query_ids[batch], **tile.best(vectors[batch], rough, k)})
+def most_frequent(ballots: pa.Array, k: int) -> dict[str, pa.Array]:
+    """The list columns of the ``k`` most frequent ids in each list, with their counts as scores."""
+    values, offsets = flatten(ballots)
+    tallies = (np.unique(votes, return_counts=True) for votes in np.split(values, offsets[1:-1]))
+    return list_columns([best_first(ids, ids, counts.astype("float64"), k) for ids, counts in tallies])
 
 
 def merge_lists(batches: Iterable[pa.RecordBatch], keys: list[str], k: int) -> Iterator[pa.RecordBatch]:
@@ -92,22 +141,22 @@ def merge_lists(batches: Iterable[pa.RecordBatch], keys: list[str], k: int) -> I
 def _merge_runs(rows: pa.RecordBatch, keys: list[str], k: int) -> pa.RecordBatch:
     key_values = np.column_stack([rows[key].to_numpy() for key in keys])
     starts = np.flatnonzero(np.append(True, (key_values[1:] != key_values[:-1]).any(axis=1)))
-    (ids, offsets), (ties, _), (scores, _) = (flatten(rows[name]) for name in LIST_COLUMNS)
-    bounds = offsets[np.append(starts, rows.num_rows)]
-    kept = [low + np.lexsort((ties[low:high], -scores[low:high]))[:k] for low, high in zip(bounds, bounds[1:])]
-    columns = {key: rows[key].take(starts) for key in keys}
-    for name, values in zip(LIST_COLUMNS, (ids, ties, scores)):
-        columns[name] = list_column([values[each] for each in kept])
+    runs = (np.split(values, offsets[starts[1:]]) for values, offsets in (flatten(rows[name]) for name in LIST_COLUMNS))
+    columns = {key: rows[key].take(starts) for key in keys} | list_columns([best_first(*run, k) for run in zip(*runs)])
     for name in rows.schema.names - columns.keys():
         columns[name] = np.add.reduceat(rows[name].to_numpy(), starts)
     return pa.record_batch(columns, schema=rows.schema)
 
 
-def _without_surplus_copies(candidates: pa.Table, needed: int) -> pa.Table:
-    """Of equal vectors only the ``needed`` that win the tie can be listed; more would swell shortlists."""
-    vectors = matrix(candidates["features"])
-    order = np.lexsort((candidates["tie"].to_numpy(), np.vecdot(vectors, np.cos(np.arange(vectors.shape[1])))))
-    ordered, places = vectors[order], np.arange(len(order))
-    is_first = np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1))
-    earlier_copies = places - np.maximum.accumulate(places * is_first)
-    return candidates.take(order[earlier_copies < needed])
+def _pool(scores: np.ndarray) -> np.ndarray:
+    n_pools = scores.shape[1] // POOLED
+    return scores[:, : n_pools * POOLED].reshape(len(scores), POOLED, n_pools).max(axis=1)
+
+
+def _count_earlier_copies(vectors: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each place in ``order``, the number of equal vectors that stand right before it."""
+    places = np.arange(len(order))
+    suspects = places[1:][np.diff(lengths[order]) == 0]
+    run_starts = places.copy()
+    run_starts[suspects[(vectors[order[suspects]] == vectors[order[suspects - 1]]).all(axis=1)]] = 0
+    return places - np.maximum.accumulate(run_starts)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.config import RANK
 from shelfrank.frames import stack
 from shelfrank.schemas import SIDES, SPLIT_NAMES
 
@@ -16,7 +17,7 @@ class Setting:
 
     reg: float = 0.1
     alpha: float = 1.0
-    rank: int = 100
+    rank: int = RANK
 
     def __post_init__(self) -> None:
         if self.reg <= 0 or self.alpha < 0 or self.rank < 1:

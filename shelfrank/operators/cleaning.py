@@ -42,7 +42,7 @@ def collapse_pairs(rows: DataFrame) -> DataFrame:
         .agg(
             *(F.max(name).alias(name) for name in ("is_read", "rating", "is_reviewed")),
             F.count("*").alias("n_rows"),
-            F.size(F.collect_set(F.when(is_rated(), F.col("rating")))).cast("bigint").alias("n_ratings"),
+            F.count_distinct(F.when(is_rated(), F.col("rating"))).alias("n_ratings"),
         )
     )
 

@@ -9,29 +9,28 @@ each query a score to beat, and by the Cauchy-Schwarz inequality blocks of vecto
 beat it need not be visited (after Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import Limits
-from shelfrank.frames import concurrently, union_all
+from shelfrank.frames import concurrently, cores
 from shelfrank.functions.draws import bucket
 from shelfrank.functions.vectors import is_zero, length
 from shelfrank.kernels.top_k import merge_lists, rank_tile
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.skew import lookup_each
 from shelfrank.sources.scratch import materialize
 
 METRICS = ("dot", "cosine")
 LISTS = "ids ARRAY<BIGINT>, ties ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 MIN_QUERIES_PER_TASK = 256  # fewer do not pay for another copy of the candidates
+MAX_ENTRIES_PER_TASK = 2**23  # of all lists that one task returns
 BAND_RATIO = 1.02  # vectors whose lengths are within this factor count as equally long
-QUERY, CANDIDATE, BARRED = range(3)
 
 
 def exact_top_k(
@@ -51,12 +50,12 @@ def exact_top_k(
     queries, n_candidates = concurrently(spark, [lambda: materialize(searchable(queries, metric)), candidates.count])
     search = _Search(queries, queries.count(), barred, metric, k, Limits.of(spark).tile_vectors)
 
-    n_blocks = max(1, ceil(n_candidates / search.tile_vectors))
-    if metric == "dot" and n_blocks > 2:
+    # Ordering the candidates costs a pass over them, which a handful of queries would not earn back.
+    if metric == "dot" and min(n_candidates, 16 * search.n_queries) > search.tile_vectors:
         lists = search.longest_first(candidates, n_candidates)
     else:
-        lists = search.every_block(candidates, n_blocks)
-    return (merge_top_k(lists, ["id"], k) if n_blocks > 1 else lists).drop("ties")
+        lists = search.every_block(candidates, n_candidates)
+    return lists.select("id", "ids", "scores")
 
 
 def searchable(vectors: DataFrame, metric: str, *extra: Column) -> DataFrame:
@@ -88,65 +87,70 @@ class _Search:
     k: int
     tile_vectors: int
 
-    def every_block(self, candidates: DataFrame, n_blocks: int) -> DataFrame:
+    def every_block(self, candidates: DataFrame, n_candidates: int) -> DataFrame:
         """Send every query to every block."""
+        n_blocks = max(1, ceil(n_candidates / self.tile_vectors))
+        candidates = candidates.withColumn("block", bucket("tie", n_blocks))
         visits = self.queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        return self._rank(visits, candidates.withColumn("block", bucket("tie", n_blocks)), [self.n_queries] * n_blocks)
+        lists = self._rank(visits, candidates, self._barred_lists(candidates), [self.n_queries] * n_blocks)
+        return lists if n_blocks == 1 else merge_top_k(lists.drop("length"), ["id"], self.k)
 
     def longest_first(self, candidates: DataFrame, n_candidates: int) -> DataFrame:
         """Send every query to the longest vectors, then only to the blocks that can still beat them."""
         candidates, longest = _block_by_length(candidates, n_candidates, self.tile_vectors)
+        barred = self._barred_lists(candidates)
         n_visits = np.zeros(len(longest), "int64")
-        first = materialize(self._rank(self.queries.withColumn("block", F.lit(0)), candidates, [self.n_queries, *n_visits[1:]]))
-
-        # Null for a zero query and for a list that is not full yet. Either must see all blocks.
-        needed_length = F.try_divide(F.col("to_beat"), length("features"))
-        reach = materialize(
-            self.queries.join(first.select("id", F.get("scores", self.k - 1).alias("to_beat")), "id")
-            .withColumn("needed", F.coalesce(needed_length, F.lit(0.0)))
-            .withColumn("last_block", F.size(F.filter(F.lit(longest[1:]), lambda most: most >= F.col("needed"))))
-        ).where(F.col("last_block") > 0)
-        for last_block, n_queries in reach.groupBy("last_block").count().collect():
-            n_visits[1 : last_block + 1] += n_queries
-        visits = reach.select("id", "features", F.explode(F.sequence(F.lit(1), "last_block")).alias("block"))
-        return first.unionByName(self._rank(visits, candidates, n_visits))
-
-    def _rank(self, visits: DataFrame, candidates: DataFrame, n_visits: Sequence[int]) -> DataFrame:
-        """One list per visit of a query to a block. ``n_visits`` counts the visits to each block."""
-        cores = visits.sparkSession.sparkContext.defaultParallelism
-        per_tile = min(self.tile_vectors, max(MIN_QUERIES_PER_TASK, ceil(sum(n_visits) / cores)))
+        first = self._rank(self.queries.withColumn("block", F.lit(0)), candidates, barred, [self.n_queries, *n_visits[1:]])
+
+        # A zero query, or one whose list is not full yet, needs no length at all and sees every block.
+        needed = F.coalesce(F.try_divide(F.get("scores", self.k - 1), "length"), F.lit(0.0))
+        last_block = F.size(F.filter(F.lit(longest[1:]), lambda most: most >= needed))
+        first = materialize(first.withColumn("last_block", last_block).drop("length"))
+        unfinished = first.where(F.col("last_block") > 0)
+        for last, n_queries in unfinished.groupBy("last_block").count().collect():
+            n_visits[1 : last + 1] += n_queries
+        visits = self.queries.join(unfinished.select("id", "last_block"), "id").select(
+            "id", "features", F.explode(F.sequence(F.lit(1), "last_block")).alias("block")
+        )
+        later = self._rank(visits, candidates, barred, n_visits).drop("length")
+        merged = merge_top_k(later.unionByName(unfinished.drop("last_block")), ["id"], self.k)
+        return merged.unionByName(first.where(F.col("last_block") == 0).drop("last_block"))
+
+    def _rank(self, visits: DataFrame, candidates: DataFrame, barred: DataFrame | None, n_visits: Sequence[int]) -> DataFrame:
+        """One list, and the query's ``length``, per visit to a block. ``n_visits`` counts them by block."""
+        fair_share = max(MIN_QUERIES_PER_TASK, ceil(sum(n_visits) / cores(visits)))
+        per_tile = min(fair_share, self.tile_vectors, ceil(MAX_ENTRIES_PER_TASK / self.k))
         tiles_of_block = np.ceil(np.divide(n_visits, per_tile)).astype("int32")
         n_tiles = F.lit(tiles_of_block)[F.col("block")]
         first_tile = F.lit(np.cumsum(tiles_of_block, dtype="int32") - tiles_of_block)[F.col("block")]
-        own_tile = (first_tile + bucket("id", n_tiles)).alias("tile")
-        every_tile = F.explode(F.sequence(first_tile, first_tile + n_tiles - 1)).alias("tile")
-
-        candidates = candidates.where(n_tiles > 0)
-        parts = {
-            QUERY: visits.select(own_tile, "id", "features", F.lit(None).cast("bigint").alias("candidate_id")),
-            CANDIDATE: candidates.select(every_tile, "id", "features", "tie"),
-        }
-        if self.barred is not None:
-            parts[BARRED] = self._barred_by_block(candidates, len(n_visits)).select(own_tile, "id", "candidate_id")
-        rows = union_all(part.withColumn("role", F.lit(role)) for role, part in parts.items())
-        tiles = rows.repartitionById(max(1, int(tiles_of_block.sum())), "tile").groupBy("tile")
-        return tiles.applyInArrow(_tile_ranker(self.metric, self.k), f"id BIGINT, {LISTS}")
-
-    def _barred_by_block(self, candidates: DataFrame, n_blocks: int) -> DataFrame:
-        pairs = self.barred.select(F.col("id").cast("bigint"), F.col("candidate_id").cast("bigint")).dropna()
-        pairs = lookup(pairs, self.queries.select("id"), ["id"], "left_semi").distinct()
-        if n_blocks == 1:
-            return pairs.withColumn("block", F.lit(0))
-        return lookup(pairs, candidates.select(F.col("id").alias("candidate_id"), "block"), ["candidate_id"])
-
-
-def _tile_ranker(metric: str, k: int):
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        queries, candidates, barred = (rows.filter(pc.equal(rows["role"], role)) for role in (QUERY, CANDIDATE, BARRED))
-        yield from rank_tile(queries, candidates, barred, metric, k)
-
-    return rank
+
+        nothing = F.array().cast("array<bigint>")
+        if barred is None:
+            visits = visits.withColumn("barred", nothing)
+        else:
+            visits = visits.join(barred, ["id", "block"], "left").withColumn("barred", F.coalesce("barred", nothing))
+        own_tile = first_tile + bucket("id", n_tiles)
+        every_tile = F.explode(F.sequence(first_tile, first_tile + n_tiles - 1))
+        sides = (
+            visits.select(own_tile, "id", "features", "barred").toDF("tile", "id", "features", "barred"),
+            candidates.where(n_tiles > 0).select(every_tile.alias("tile"), "id", "features", "tie"),
+        )
+        left, right = (side.repartitionById(max(1, int(tiles_of_block.sum())), "tile").groupBy("tile") for side in sides)
+        metric, k = self.metric, self.k
+
+        def rank(queries: pa.Table, block: pa.Table) -> pa.Table:
+            return rank_tile(queries, block, metric, k)
+
+        return left.cogroup(right).applyInArrow(rank, f"id BIGINT, length DOUBLE, {LISTS}")
+
+    def _barred_lists(self, candidates: DataFrame) -> DataFrame | None:
+        """``(id, block, barred)``. Only a block's own candidates are gathered, which bounds each list."""
+        if self.barred is None:
+            return None
+        pairs = self.barred.select(F.col("id").cast("bigint"), F.col("candidate_id").cast("bigint"))
+        blocks = candidates.select(F.col("id").alias("candidate_id"), "block")
+        placed = lookup_each(pairs, {"id": self.queries.select("id"), "candidate_id": blocks})
+        return materialize(placed.groupBy("id", "block").agg(F.collect_set("candidate_id").alias("barred")))
 
 
 def _block_by_length(candidates: DataFrame, n_candidates: int, block_size: int) -> tuple[DataFrame, np.ndarray]:

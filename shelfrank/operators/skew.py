@@ -101,11 +101,12 @@ def lookup_each(rows: DataFrame, tables: dict[str, DataFrame], how: str = "inner
     fits = concurrently(spark, [partial(fits_broadcast, table) for table in tables.values()])
     large = [key for key, is_small in zip(tables, fits) if not is_small]
     joined = rows
+    # Shuffle joins come first, while the rows are still narrow.
+    for key, hot in zip(large, concurrently(spark, [partial(HotKeys.find, rows, [key]) for key in large])):
+        joined = hot.join(joined, tables[key], how)
     for key, table in tables.items():
         if key not in large:
             joined = joined.join(F.broadcast(table), key, how)
-    for key, hot in zip(large, concurrently(spark, [partial(HotKeys.find, rows, [key]) for key in large])):
-        joined = hot.join(joined, tables[key], how)
     return joined
 
 

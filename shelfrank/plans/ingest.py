@@ -9,7 +9,10 @@ from shelfrank.operators.csv_lines import judge_lines, parse_lines
 from shelfrank.schemas import CSV_DATASETS, CSV_LINES, INTERACTIONS, SIDES
 from shelfrank.sources.csv_files import read_csv
 from shelfrank.sources.files import staged, write_new_table, write_tables
+from shelfrank.sources.mllib_models import load_mllib_model
+from shelfrank.sources.models import save_model
 from shelfrank.sources.tables import read_id_maps, read_interactions, read_table
+from shelfrank.sources.user_buckets import read_user_buckets, write_user_buckets
 
 
 def convert_interactions(spark: SparkSession, source: str, target: str, header: bool = False) -> DataFrame:
@@ -48,3 +51,14 @@ def validate(spark: SparkSession, source: str, user_map: str, book_map: str, tar
     with staged(spark, target) as folder:
         write_tables(folder, {"accepted": judged.where(is_sound).drop("reason"), "quarantine": judged.where(~is_sound)})
     return read_table(spark, f"{target}/quarantine", INTERACTIONS | {"reason": "STRING"})
+
+
+def store_by_user(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Store interactions in the new folder ``target`` so that each user's rows lie in one bucket."""
+    write_user_buckets(read_interactions(spark, source), target)
+    return read_user_buckets(spark, target)
+
+
+def import_mllib_model(spark: SparkSession, indexers_path: str, als_path: str, target: str) -> None:
+    """Store a ``pyspark.ml`` ALS model and its pipeline of string indexers as a model of this library."""
+    save_model(load_mllib_model(spark, indexers_path, als_path), target)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.profiling import estimate_activity, estimate_matrix_size, held_out_history, summarize_splits
+from shelfrank.plans import ingest
 from shelfrank.sources.scratch import work_folder
 from shelfrank.sources.tables import DataFolder
-from shelfrank.sources.user_buckets import read_user_buckets, write_user_buckets
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,6 @@ def held_out_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the interactions in user buckets, and report from the stored data where each user lies."""
-    root = f"{work_folder(spark)}/by_user"
-    write_user_buckets(DataFolder(spark, data_dir).read("interactions"), root)
-    by_user = read_user_buckets(spark, root).groupBy("user_id", "bucket_no")
+    source = DataFolder(spark, data_dir).path("interactions")
+    by_user = ingest.store_by_user(spark, source, f"{work_folder(spark)}/by_user").groupBy("user_id", "bucket_no")
     return by_user.agg(F.count("*").alias("n_rows"), F.count_distinct("book_id").alias("n_books"))

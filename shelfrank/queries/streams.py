@@ -2,55 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.schemas import TABLES
 from shelfrank.sources.scratch import work_folder
 from shelfrank.sources.tables import DataFolder
 from shelfrank.streaming import ingest, monitoring, shelves
-from shelfrank.streaming.runtime import read_stream
 
 
 def stream_convert_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interaction CSV lines, converted as they arrive and appended to their splits."""
     data, target = DataFolder(spark, data_dir), work_folder(spark)
-    ingest.convert_and_split(_stream(data, "csv_lines"), target).awaitTermination()
+    ingest.convert_and_split(spark, data.path("csv_lines"), target).awaitTermination()
     return ingest.read_converted(spark, target)
 
 
 def stream_training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training triples, each added once as interactions arrive."""
     data, target = DataFolder(spark, data_dir), work_folder(spark)
-    ingest.collect_triples(_stream(data, "interactions"), data.held_out(), target).awaitTermination()
+    ingest.collect_triples(spark, *data.split_paths(), target).awaitTermination()
     return ingest.read_triples(spark, target)
 
 
 def stream_latest_shelves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every changed user-book pair, despite late and resent updates."""
     data, target = DataFolder(spark, data_dir), work_folder(spark)
-    shelves.track_shelves(_stream(data, "shelf_updates"), target).awaitTermination()
+    shelves.track_shelves(spark, data.path("shelf_updates"), target).awaitTermination()
     return shelves.read_shelves(spark, target)
 
 
 def stream_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unshelved books per user, refreshed whenever the user's shelf changes."""
     data, target = DataFolder(spark, data_dir), work_folder(spark)
-    updates = _stream(data, "shelf_updates")
-    shelves.refresh_recommendations(updates, data.read("interactions"), data.model(), target).awaitTermination()
+    updates, interactions = data.path("shelf_updates"), data.path("interactions")
+    shelves.refresh_recommendations(spark, updates, interactions, data_dir, target).awaitTermination()
     return shelves.read_recommendations(spark, target)
 
 
 def stream_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shelf update with its score under the saved model, or marked as a cold start."""
     data, target = DataFolder(spark, data_dir), work_folder(spark)
-    monitoring.score_updates(_stream(data, "shelf_updates"), data.model(), target).awaitTermination()
+    monitoring.score_updates(spark, data.path("shelf_updates"), data_dir, target).awaitTermination()
     return monitoring.read_scores(spark, target)
 
 
 def stream_daily_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's error and cold starts per day of updates, to know when to retrain."""
     data, target = DataFolder(spark, data_dir), work_folder(spark)
-    monitoring.track_daily_error(_stream(data, "shelf_updates"), data.model(), target).awaitTermination()
+    monitoring.track_daily_error(spark, data.path("shelf_updates"), data_dir, target).awaitTermination()
     return monitoring.read_daily_error(spark, target)
-
-
-def _stream(data: DataFolder, table: str) -> DataFrame:
-    return read_stream(data.spark, data.path(table), TABLES[table])

@@ -10,20 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.frames import concurrently
 
 
-class OwnFolder:
-    """A new, uniquely named folder. It is the only kind of folder that this library ever removes."""
+def locate(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` of a path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        self._file_system, self._location = _locate(spark, self.path)
-        self._file_system.mkdirs(self._location)
 
-    def remove(self) -> None:
-        self._file_system.delete(self._location, True)
+def make_unique_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    return path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -35,10 +36,10 @@ def require_absent(spark: SparkSession, *targets: str) -> None:
 
 def numbered_folders(spark: SparkSession, parent: str, key: str) -> list[int]:
     """The numbers of the ``<key>=<number>`` folders in ``parent``, ascending."""
-    file_system, location = _locate(spark, parent)
+    file_system, location = locate(spark, parent)
     if not file_system.exists(location):
         return []
-    matches = file_system.globStatus(_locate(spark, f"{parent}/{key}=[0-9]*")[1]) or []
+    matches = file_system.globStatus(locate(spark, f"{parent}/{key}=[0-9]*")[1]) or []
     return sorted(int(match.getPath().getName().removeprefix(f"{key}=")) for match in matches)
 
 
@@ -46,15 +47,16 @@ def numbered_folders(spark: SparkSession, parent: str, key: str) -> list[int]:
 def staged(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden folder to fill, then rename it to ``target``. Fails if ``target`` exists."""
     require_absent(spark, target)
-    file_system, location = _locate(spark, target)
-    staging = OwnFolder(spark, file_system.makeQualified(location).getParent().toString(), "_staging")
+    file_system, location = locate(spark, target)
+    staging = make_unique_folder(spark, file_system.makeQualified(location).getParent().toString(), "_staging")
+    _, own_folder = locate(spark, staging)
     try:
-        yield staging.path
+        yield staging
         require_absent(spark, target)
-        if not file_system.rename(_locate(spark, staging.path)[1], location):
-            raise OSError(f"could not rename {staging.path} to {target}")
+        if not file_system.rename(own_folder, location):
+            raise OSError(f"could not rename {staging} to {target}")
     except Exception:
-        staging.remove()
+        file_system.delete(own_folder, True)
         raise
 
 
@@ -68,8 +70,3 @@ def write_new_table(rows: DataFrame, target: str, partition_by: str | None = Non
     """Write one Parquet table, all or nothing. Fails without change if ``target`` exists."""
     with staged(rows.sparkSession, target) as folder:
         rows.write.parquet(folder, mode="append", partitionBy=partition_by)
-
-
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.sources.files import OwnFolder
+from shelfrank.sources.files import locate, make_unique_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession) -> str:
     """A new, empty folder for the output of one run."""
-    return OwnFolder(spark, shared_folder(spark), "work").path
+    return make_unique_folder(spark, shared_folder(spark), "work")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,16 +32,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class ScratchTable:
-    """A written table that a loop drops as soon as its next step is safely stored."""
+class Checkpoint:
+    """Materialised rows that a loop discards as soon as its next step is safely stored."""
 
     def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        self._folder = OwnFolder(spark, shared_folder(spark), "table")
-        # These tables hold learned vectors, which neither repeat nor compress.
-        writer = rows.write.option("parquet.enable.dictionary", False)
-        writer.parquet(self._folder.path, mode="append", compression="none")
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
-
-    def drop(self) -> None:
-        self._folder.remove()
+        self.rows = materialize(rows)
+
+    def discard(self) -> None:
+        """Remove the files that this checkpoint wrote. Its rows cannot be read afterwards."""
+        own_files = self.rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        file_system, location = locate(self.rows.sparkSession, own_files)
+        file_system.delete(location, True)

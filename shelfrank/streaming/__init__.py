@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep stored tables current and resume after a stop."""
+"""Structured Streaming jobs that keep stored tables current and resume after a stop.
+
+Each job takes paths and returns its running query, and a ``read_*`` function beside it reads its table.
+``pacing`` stands for the options ``every`` and ``files_per_batch`` of ``runtime.Stream``.
+"""

@@ -8,24 +8,26 @@ from shelfrank.functions.ratings import has_ids, is_rated
 from shelfrank.operators.csv_lines import parse_lines
 from shelfrank.operators.preparation import distinct_triples, distinct_users, restrict_to_users
 from shelfrank.operators.splitting import draw_splits
-from shelfrank.schemas import INTERACTIONS, TRIPLE, Schema
+from shelfrank.schemas import CSV_LINES, INTERACTIONS, TRIPLE, Schema
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.tables import read_table
-from shelfrank.streaming.runtime import for_each_batch, start
+from shelfrank.sources.tables import read_interactions, read_table
+from shelfrank.streaming.runtime import Stream
 from shelfrank.streaming.sinks import AppendTable
 
 CONVERTED: Schema = {"line_id": "BIGINT", **INTERACTIONS, "split_name": "STRING"}
 
 
-def convert_and_split(lines: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def convert_and_split(spark: SparkSession, source: str, target: str, **pacing) -> StreamingQuery:
     """Parse a stream of CSV lines, and append each interaction with both ids to its split's folder.
 
     The portable hash rule picks the split, since it needs no knowledge of other rows.
     """
-    rows = parse_lines(lines.where(F.col("dataset") == "interactions"), INTERACTIONS, keep=["line_id"])
+    stream = Stream(spark, source, target, **pacing)
+    lines = stream.read(CSV_LINES).where(F.col("dataset") == "interactions")
+    rows = parse_lines(lines, INTERACTIONS, keep=["line_id"])
     assigned = draw_splits(rows.where(has_ids()), portable=True)
     writer = assigned.writeStream.format("parquet").partitionBy("split_name").option("path", target)
-    return start(lines.sparkSession, writer, target, every)
+    return stream.start(writer)
 
 
 def read_converted(spark: SparkSession, target: str) -> DataFrame:
@@ -33,14 +35,16 @@ def read_converted(spark: SparkSession, target: str) -> DataFrame:
     return read_table(spark, target, CONVERTED)
 
 
-def collect_triples(interactions: DataFrame, held_out: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Append each rated triple of a stream once, if its user occurs in the static ``held_out`` rows."""
+def collect_triples(spark: SparkSession, source: str, validation_path: str, test_path: str, target: str, **pacing) -> StreamingQuery:
+    """Append each rated triple of a stream of interactions once, if its user is in validation or test."""
+    stream = Stream(spark, source, target, **pacing)
+    held_out = read_interactions(spark, validation_path).union(read_interactions(spark, test_path))
     users = materialize(distinct_users(held_out))
 
     def append(triples: DataFrame, batch_id: int) -> None:
         _triples(target).write(restrict_to_users(triples, users), batch_id)
 
-    return for_each_batch(distinct_triples(interactions.where(is_rated())), append, target, every)
+    return stream.for_each_batch(distinct_triples(stream.read(INTERACTIONS).where(is_rated())), append)
 
 
 def read_triples(spark: SparkSession, target: str) -> DataFrame:

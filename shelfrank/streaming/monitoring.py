@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.model import Model
 from shelfrank.operators.scoring import predict, squared_error
 from shelfrank.operators.shelves import is_removal
-from shelfrank.schemas import TRIPLE, Schema
-from shelfrank.streaming.runtime import for_each_batch
+from shelfrank.schemas import SHELF_UPDATES, TRIPLE, Schema
+from shelfrank.sources.models import load_model
+from shelfrank.streaming.runtime import Stream
 from shelfrank.streaming.sinks import AppendTable, UpsertTable
 
 SCORED: Schema = {
@@ -22,21 +23,23 @@ SCORED: Schema = {
 DAILY_SUMS: Schema = {"n_updates": "BIGINT", "n_cold": "BIGINT", "n_scored": "BIGINT", "squared_error": "DOUBLE"}
 
 
-def score_updates(updates: DataFrame, model: Model, target: str, every: str | None = None) -> StreamingQuery:
+def score_updates(spark: SparkSession, source: str, model_path: str, target: str, **pacing) -> StreamingQuery:
     """Append every update that is no removal, once, with its ``prediction`` or as ``is_cold``."""
+    stream, model = Stream(spark, source, target, **pacing), load_model(spark, model_path)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         AppendTable(target, SCORED).write(_scored(batch, model), batch_id)
 
-    return for_each_batch(_first_arrivals(updates), append, target, every)
+    return stream.for_each_batch(_first_arrivals(stream.read(SHELF_UPDATES)), append)
 
 
 def read_scores(spark: SparkSession, target: str) -> DataFrame:
     return AppendTable(target, SCORED).read(spark)
 
 
-def track_daily_error(updates: DataFrame, model: Model, target: str, every: str | None = None) -> StreamingQuery:
+def track_daily_error(spark: SparkSession, source: str, model_path: str, target: str, **pacing) -> StreamingQuery:
     """Keep sums of updates, cold starts and squared errors per day of ``changed_at``, however late they come."""
+    stream, model = Stream(spark, source, target, **pacing), load_model(spark, model_path)
     days = _days(target)
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -48,7 +51,8 @@ def track_daily_error(updates: DataFrame, model: Model, target: str, every: str
         both = days.read(batch.sparkSession).union(arrived)
         days.write(both.groupBy("change_date").agg(*(F.sum(name).alias(name) for name in DAILY_SUMS)), batch_id)
 
-    return for_each_batch(_first_arrivals(updates.where(F.col("changed_at").isNotNull())), add, target, every)
+    dated = stream.read(SHELF_UPDATES).where(F.col("changed_at").isNotNull())
+    return stream.for_each_batch(_first_arrivals(dated), add)
 
 
 def read_daily_error(spark: SparkSession, target: str) -> DataFrame:

@@ -1,51 +1,63 @@
-"""Opening file streams and starting the queries over them."""
+"""What all streaming jobs share: the file source, the pace, the state store and the place of progress."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfrank.schemas import Schema, ddl
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import Checkpoint
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_stream(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in the folder ``path`` as a stream. ``path`` may also be one file."""
-    reader = spark.readStream.schema(ddl(schema))
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Spark streams a single file only if the path is a pattern, and "{name}" matches just that name.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}").select(*schema)
+@dataclass(frozen=True)
+class Stream:
+    """One job from the Parquet files that arrive at ``source`` to the folder ``target``.
 
-
-def start(spark: SparkSession, writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
-    """Start a query whose progress is kept inside its ``target``, so that the two never part.
-
-    It looks for new input ``every`` so often, as in ``"1 minute"``; without that it stops once it has caught
-    up. No row is ever too late for these jobs, so their state has no watermark and is kept on disk, unless
-    the session names a state store of its own.
+    It looks for input ``every`` so often, as in ``"1 minute"``; without that it stops once it has caught
+    up. Its progress is kept inside ``target``, so that the two never part.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{target}/_progress")
-    if spark.conf.get(STATE_STORE, None) is not None:
-        return writer.start()
-    spark.conf.set(STATE_STORE, ON_DISK_STATE)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(STATE_STORE)
-
-
-def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], target: str, every: str | None) -> StreamingQuery:
-    """Start a query that hands new and changed rows to ``handle``, which may see a batch id twice."""
-
-    def handle_once_computed(batch: DataFrame, batch_id: int) -> None:
-        # Stateful operators must run exactly once per batch, however often the handler reads it.
-        handle(materialize(batch), batch_id)
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle_once_computed)
-    return start(rows.sparkSession, writer, target, every)
+
+    spark: SparkSession
+    source: str
+    target: str
+    every: str | None = None
+    files_per_batch: int | None = None
+
+    def read(self, schema: Schema) -> DataFrame:
+        """The arriving rows. The source is a folder, or a single file."""
+        reader = self.spark.readStream.schema(ddl(schema))
+        if self.files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        # Spark streams a single file only if the path is a pattern, and "{name}" matches just that name.
+        parent, slash, name = self.source.rstrip("/").rpartition("/")
+        return reader.parquet(f"{parent}{slash}{{{name}}}").select(*schema)
+
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the query. No row is ever too late for these jobs, so their state has no watermark.
+
+        It is therefore kept on disk rather than on the heap, unless the session names a state store.
+        """
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.target}/_progress")
+        if self.spark.conf.get(STATE_STORE, None) is not None:
+            return writer.start()
+        self.spark.conf.set(STATE_STORE, ON_DISK_STATE)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.unset(STATE_STORE)
+
+    def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Start a query that hands new and changed rows to ``handle``, which may see a batch id twice."""
+
+        def compute_and_handle(batch: DataFrame, batch_id: int) -> None:
+            # Stateful operators must run exactly once per batch, however often the handler reads it.
+            computed = Checkpoint(batch)
+            handle(computed.rows, batch_id)
+            computed.discard()
+
+        return self.start(rows.writeStream.outputMode("update").foreachBatch(compute_and_handle))

@@ -10,14 +10,17 @@ from shelfrank.operators.preparation import distinct_users, restrict_to_users
 from shelfrank.operators.recommending import recommend
 from shelfrank.operators.shelves import apply_updates, latest_updates, shelved_rows
 from shelfrank.schemas import PAIR, SHELF_UPDATES
+from shelfrank.sources.models import load_model
 from shelfrank.sources.scratch import materialize
-from shelfrank.streaming.runtime import for_each_batch
+from shelfrank.sources.tables import read_interactions
+from shelfrank.streaming.runtime import Stream
 from shelfrank.streaming.sinks import UpsertTable
 
 
-def track_shelves(updates: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def track_shelves(spark: SparkSession, source: str, target: str, **pacing) -> StreamingQuery:
     """Upsert the latest update of every pair, however late or often its updates arrive."""
-    return for_each_batch(latest_updates(updates), _pairs(target).write, target, every)
+    stream = Stream(spark, source, target, **pacing)
+    return stream.for_each_batch(latest_updates(stream.read(SHELF_UPDATES)), _pairs(target).write)
 
 
 def read_shelves(spark: SparkSession, target: str) -> DataFrame:
@@ -26,21 +29,23 @@ def read_shelves(spark: SparkSession, target: str) -> DataFrame:
 
 
 def refresh_recommendations(
-    updates: DataFrame, interactions: DataFrame, model: Model, target: str, k: int = SERVED_LENGTH, every: str | None = None
+    spark: SparkSession, source: str, interactions_path: str, model_path: str, target: str, k: int = SERVED_LENGTH, **pacing
 ) -> StreamingQuery:
     """Replace a known user's list of unshelved books whenever an update for them arrives.
 
-    A user's shelf is their rows in the static ``interactions`` with all updates so far applied.
+    A user's shelf is their rows in the static interactions with all updates so far applied.
     """
+    stream = Stream(spark, source, target, **pacing)
+    interactions, model = read_interactions(spark, interactions_path), load_model(spark, model_path)
 
     def refresh(changes: DataFrame, batch_id: int) -> None:
         _pairs(target).write(changes, batch_id)
         users = materialize(distinct_users(changes))
         latest = materialize(restrict_to_users(_pairs(target).read(changes.sparkSession), users))
         shelved = apply_updates(restrict_to_users(interactions, users), latest)
-        _lists(target).write(materialize(recommend(model, users, k, shelved)), batch_id)
+        _lists(target).write(recommend(model, users, k, shelved), batch_id)
 
-    return for_each_batch(latest_updates(updates), refresh, target, every)
+    return stream.for_each_batch(latest_updates(stream.read(SHELF_UPDATES)), refresh)
 
 
 def read_recommendations(spark: SparkSession, target: str) -> DataFrame:
