@@ -70,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("import-model", ingest.import_mllib_model)
 
     add("index", search.build_indexes, "--n-trees", is_report=True)
-    add("compare-search", search.compare_searches, "--fraction", "--index-path", "--k", is_report=True)
+    add("compare-search", search.compare_searches, "--fraction", "--target", "--k", is_report=True)
     add("publish", publish.publish, "--k")
     add("export", publish.export_vectors)
 
@@ -102,7 +102,7 @@ OPTIONS = {
     "--fraction": {"type": float, "help": "share to sample"},
     "--k": {"type": int, "help": "books per list"},
     "--n-trees": {"type": int, "help": "trees per index"},
-    "--index-path": {"help": "where to store the index"},
+    "--target": {"help": "where to store the index and the timings"},
     "--every": {"help": "keep running and look for input this often, as in '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most input files in one micro-batch"},
 }

@@ -1,8 +1,9 @@
 """Small helpers for combining DataFrames and the Spark actions behind them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from operator import and_
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.schemas import SIDES
 
 MAX_CONCURRENT_JOBS = 4
+TASKS_PER_CORE = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -40,9 +42,19 @@ def report_rows(table: DataFrame, rows: Iterable[dict]) -> DataFrame:
     return table.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))
 
 
-def with_constants(table: DataFrame, **values) -> DataFrame:
-    """The table with constant columns in front."""
-    return table.select(*_named(values), "*")
+def with_every_key(groups: DataFrame, keys: Sequence[dict]) -> DataFrame:
+    """One row per dict of constants, in order, with the other columns of the group that it names.
+
+    A group that does not occur gets counts of 0 and otherwise nulls.
+    """
+    measures = [name for name in groups.columns if name not in keys[0]]
+
+    def row(key: dict) -> dict:
+        is_own = reduce(and_, (F.col(name) == key[name] for name in groups.columns if name in key))
+        return key | {name: F.max(F.when(is_own, F.col(name))) for name in measures}
+
+    counts = [name for name, sql_type in groups.dtypes if sql_type == "bigint"]
+    return report_rows(groups, map(row, keys)).fillna(0, counts)
 
 
 def cores(table: DataFrame) -> int:
@@ -50,6 +62,12 @@ def cores(table: DataFrame) -> int:
     return table.sparkSession.sparkContext.defaultParallelism
 
 
+def deal_out(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
+    """Partition by groups that are numbered from 0, in turn. Hashing would load a few tasks unevenly."""
+    most = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * cores(rows))
+    return rows.repartitionById(max(1, min(n_groups, most)), group)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

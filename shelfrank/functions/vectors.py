@@ -1,5 +1,6 @@
 """Arithmetic on array columns, in double precision."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +30,13 @@ def is_zero(vector: str) -> Column:
     return (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
 
 
+def constant_array(values: np.ndarray) -> Column:
+    """A literal array. It is passed as text, since ``lit`` makes one call to the JVM per element."""
+    element = {"int32": "INT", "int64": "BIGINT", "float64": "DOUBLE"}[values.dtype.name]
+    texts = F.split(F.lit(",".join(map(str, values.tolist()))), ",") if len(values) else F.array()
+    return texts.cast(f"ARRAY<{element}>")
+
+
 def _sum(terms: list[str]) -> str:
     """A balanced sum, which keeps the expression tree shallow."""
     half = len(terms) // 2

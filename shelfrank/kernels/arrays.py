@@ -1,6 +1,6 @@
 """Moving list columns between Arrow and NumPy without going through Python objects."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,15 @@ def list_column(rows: np.ndarray | Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]), np.concatenate(rows))
 
 
-def positions(ids: np.ndarray, wanted: np.ndarray, order: np.ndarray | None = None) -> np.ndarray:
-    """Where each wanted value stands in the distinct ``ids``, or -1. ``order`` is their ``argsort``."""
-    order = np.argsort(ids) if order is None else order
+def slices(n_rows: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, n_rows, size))
+
+
+def positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands in the distinct ``ids``; -1 if it is not among them."""
+    if not len(ids):
+        return np.full(len(wanted), -1)
+    order = np.argsort(ids)
     found = order[np.searchsorted(ids[order], wanted).clip(max=len(ids) - 1)]
     return np.where(ids[found] == wanted, found, -1)
 

@@ -1,19 +1,35 @@
-"""The best candidates for each query within one tile, and the merging of lists from several tiles."""
+"""The best candidates for each query within one tile."""
 
-from collections.abc import Iterable, Iterator
-from functools import cached_property
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.kernels.arrays import flatten, lengths_of, list_column, matrix, positions, unit_rows
+from shelfrank.kernels.arrays import flatten, lengths_of, matrix, positions, slices, unit_rows
+from shelfrank.kernels.lists import best_first, empty_lists, list_columns
 
-LIST_COLUMNS = {"ids": "int64", "ties": "int64", "scores": "float64"}
 QUERIES_PER_BATCH = 256
 CANDIDATES_PER_STEP = 2048
 POOLED = 8  # candidates of which only the best is used to raise a query's bar
 
 
+def rank_tile(queries: pa.Table, block: pa.Table, metric: str, k: int) -> pa.Table:
+    """``id``, ``length`` and the list columns for the queries ``(id, features, barred)`` of one tile."""
+    vectors = matrix(queries["features"])
+    if queries.num_rows and block.num_rows:
+        barred_ids, offsets = flatten(queries["barred"])
+        candidates = Candidates(block, metric, max_copies=k + np.diff(offsets).max())
+        barred = np.split(positions(candidates.ids, barred_ids), offsets[1:-1])
+        parts = [
+            candidates.rank(vectors[batch], candidates.shortlists(vectors[batch], barred[batch], k), k)
+            for batch in slices(len(vectors), QUERIES_PER_BATCH)
+        ]
+    else:
+        parts = [empty_lists(queries.num_rows)]
+    lists = pa.concat_tables(map(pa.table, parts))
+    return lists.append_column("id", queries["id"]).append_column("length", [lengths_of(vectors)])
+
+
 class Candidates:
     """The candidates ``(id, tie, features)`` of one tile, longest first.
 
@@ -30,6 +46,7 @@ class Candidates:
             order = order[_count_earlier_copies(vectors, lengths, order) < max_copies]
         self.ids, self.ties = table["id"].to_numpy()[order], ties[order]
         self.vectors, self.lengths = vectors[order], lengths[order]
+        self.by_tie = np.argsort(self.ties)
 
         self.by_cosine = metric == "cosine"
         scale = self.lengths if self.by_cosine else np.full_like(self.lengths, self.lengths[0] or 1)
@@ -37,35 +54,13 @@ class Candidates:
         self.ceilings = self.lengths / scale  # no unit query scores more from this candidate on
         self.slack = 2 * (vectors.shape[1] + 2) * np.finfo("float32").eps
 
-    def scan(self, queries: np.ndarray, barred: pa.Array, k: int) -> list[np.ndarray]:
-        """Each query's shortlist among all candidates whose ids are not in its ``barred`` list."""
-        barred_ids, offsets = flatten(barred)
-        barred_rows, barred_at = np.repeat(np.arange(len(queries)), np.diff(offsets)), self._find(barred_ids)
-        directions, is_zero = unit_rows(queries).astype("float32"), ~queries.any(axis=1)
-        leaders = np.full((len(queries), k), -np.inf, "float32")
-        bars = np.where(is_zero, np.inf, -np.inf).astype("float32")
-        found = []
-        for start in range(0, len(self.ids), CANDIDATES_PER_STEP):
-            is_active = bars <= self.ceilings[start]
-            active = np.flatnonzero(is_active)
-            rough = directions[active] @ self.rough[start : start + CANDIDATES_PER_STEP].T
-            applies = is_active[barred_rows] & (barred_at >= start) & (barred_at < start + rough.shape[1])
-            rough[np.searchsorted(active, barred_rows[applies]), barred_at[applies] - start] = -np.inf
-            contenders = np.hstack([leaders[active], _pool(rough) if start else rough])
-            leaders[active] = np.partition(contenders, -k, axis=1)[:, -k:]
-            bars[active] = leaders[active, 0] - self.slack
-            rows, columns = np.divmod(np.flatnonzero(rough > bars[active, None]), rough.shape[1])
-            found.append((active[rows].astype("int16"), start + columns, rough[rows, columns]))
-            if not len(active):
-                break
-
-        rows, places, scores = map(np.concatenate, zip(*found))
-        kept = np.flatnonzero(scores > bars[rows])
-        kept = kept[np.argsort(rows[kept], kind="stable")]
-        shortlists = np.split(places[kept], np.searchsorted(rows[kept], np.arange(1, len(queries))))
-        for row in np.flatnonzero(is_zero):  # everything scores 0, so the tie-break alone decides
-            own_barred = barred_at[offsets[row] : offsets[row + 1]]
-            shortlists[row] = np.setdiff1d(self._by_tie[: k + len(own_barred)], own_barred)
+    def shortlists(self, queries: np.ndarray, barred: Sequence[np.ndarray], k: int) -> list[np.ndarray]:
+        """For each query, the places of the candidates that may be its best outside its ``barred`` places."""
+        rows, places = self._scan(queries, barred, k)
+        by_row = np.argsort(rows.astype("int16"), kind="stable")
+        shortlists = np.split(places[by_row], np.searchsorted(rows[by_row], np.arange(1, len(queries))))
+        for row in np.flatnonzero(~queries.any(axis=1)):  # all scores are 0, so the tie-break alone decides
+            shortlists[row] = np.setdiff1d(self.by_tie[: k + len(barred[row])], barred[row])
         return shortlists
 
     def rank(self, queries: np.ndarray, shortlists: Iterable[np.ndarray], k: int) -> dict[str, pa.Array]:
@@ -78,74 +73,35 @@ class Candidates:
             lists.append(best_first(self.ids[shortlist], self.ties[shortlist], scores, k))
         return list_columns(lists)
 
-    def _find(self, ids: np.ndarray) -> np.ndarray:
-        return positions(self.ids, ids, self._by_id) if len(ids) else ids
-
-    @cached_property
-    def _by_id(self) -> np.ndarray:
-        return np.argsort(self.ids)
-
-    @cached_property
-    def _by_tie(self) -> np.ndarray:
-        return np.argsort(self.ties)
-
-
-def rank_tile(queries: pa.Table, candidates: pa.Table, metric: str, k: int) -> pa.Table:
-    """``id``, ``length`` and the list columns for the queries ``(id, features, barred)`` of one tile."""
-    vectors = matrix(queries["features"])
-    if queries.num_rows and candidates.num_rows:
-        barred = queries["barred"].combine_chunks()
-        tile = Candidates(candidates, metric, max_copies=k + barred.value_lengths().to_numpy().max())
-        batches = (slice(start, start + QUERIES_PER_BATCH) for start in range(0, len(vectors), QUERIES_PER_BATCH))
-        parts = [tile.rank(vectors[batch], tile.scan(vectors[batch], barred[batch], k), k) for batch in batches]
-    else:
-        parts = [empty_lists(queries.num_rows)]
-    lists = pa.concat_tables(map(pa.table, parts))
-    return lists.append_column("id", queries["id"]).append_column("length", [lengths_of(vectors)])
-
-
-def best_first(ids: np.ndarray, ties: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    order = np.lexsort((ties, -scores))[:k]
-    return ids[order], ties[order], scores[order]
-
-
-def list_columns(lists: list[tuple[np.ndarray, ...]]) -> dict[str, pa.Array]:
-    """One or more results of ``best_first`` as columns."""
-    return dict(zip(LIST_COLUMNS, map(list_column, zip(*lists))))
-
-
-def empty_lists(n_queries: int) -> dict[str, pa.Array]:
-    return {name: list_column(np.empty((n_queries, 0), dtype)) for name, dtype in LIST_COLUMNS.items()}
-
-
-def most_frequent(ballots: pa.Array, k: int) -> dict[str, pa.Array]:
-    """The list columns of the ``k`` most frequent ids in each list, with their counts as scores."""
-    values, offsets = flatten(ballots)
-    tallies = (np.unique(votes, return_counts=True) for votes in np.split(values, offsets[1:-1]))
-    return list_columns([best_first(ids, ids, counts.astype("float64"), k) for ids, counts in tallies])
+    def _scan(self, queries: np.ndarray, barred: Sequence[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The (query, candidate) pairs above the query's *bar*, a score that ``k`` candidates surely reach.
 
+        Bars rise step by step, and a query drops out once the remaining vectors are too short to clear its.
+        """
+        barred_rows = np.repeat(np.arange(len(queries)), [len(own) for own in barred])
+        barred_steps, barred_columns = np.divmod(np.concatenate(barred), CANDIDATES_PER_STEP)
+        directions = unit_rows(queries).astype("float32")
+        leaders = np.full((len(queries), k), -np.inf, "float32")
+        bars = np.where(queries.any(axis=1), -np.inf, np.inf).astype("float32")
+        found = []
+        for number, step in enumerate(slices(len(self.ids), CANDIDATES_PER_STEP)):
+            is_active = bars <= self.ceilings[step.start]
+            if found and not is_active.any():
+                break
+            active = np.flatnonzero(is_active)
+            rough = directions[active] @ self.rough[step].T
+            applies = is_active[barred_rows] & (barred_steps == number)
+            rough[np.searchsorted(active, barred_rows[applies]), barred_columns[applies]] = -np.inf
 
-def merge_lists(batches: Iterable[pa.RecordBatch], keys: list[str], k: int) -> Iterator[pa.RecordBatch]:
-    """Fold runs of rows with equal ``keys`` into one: lists are merged, any other columns added up.
-
-    Only one batch and one unfinished list are held at a time, however many lists a key has.
-    """
-    unfinished = []
-    for batch in batches:
-        merged = _merge_runs(pa.concat_batches([*unfinished, batch]), keys, k)
-        yield merged[:-1]
-        unfinished = [merged[-1:]]
-    yield from unfinished
-
+            contenders = np.hstack([leaders[active], _pool(rough) if found else rough])
+            leaders[active] = np.partition(contenders, -k, axis=1)[:, -k:]
+            bars[active] = leaders[active, 0] - self.slack
+            rows, columns = np.divmod(np.flatnonzero(rough > bars[active, None]), rough.shape[1])
+            found.append((active[rows], step.start + columns, rough[rows, columns]))
 
-def _merge_runs(rows: pa.RecordBatch, keys: list[str], k: int) -> pa.RecordBatch:
-    key_values = np.column_stack([rows[key].to_numpy() for key in keys])
-    starts = np.flatnonzero(np.append(True, (key_values[1:] != key_values[:-1]).any(axis=1)))
-    runs = (np.split(values, offsets[starts[1:]]) for values, offsets in (flatten(rows[name]) for name in LIST_COLUMNS))
-    columns = {key: rows[key].take(starts) for key in keys} | list_columns([best_first(*run, k) for run in zip(*runs)])
-    for name in rows.schema.names - columns.keys():
-        columns[name] = np.add.reduceat(rows[name].to_numpy(), starts)
-    return pa.record_batch(columns, schema=rows.schema)
+        rows, places, scores = map(np.concatenate, zip(*found))
+        is_above = scores > bars[rows]
+        return rows[is_above], places[is_above]
 
 
 def _pool(scores: np.ndarray) -> np.ndarray:
@@ -157,6 +113,7 @@ def _count_earlier_copies(vectors: np.ndarray, lengths: np.ndarray, order: np.nd
     """For each place in ``order``, the number of equal vectors that stand right before it."""
     places = np.arange(len(order))
     suspects = places[1:][np.diff(lengths[order]) == 0]
+    copies = suspects[(vectors[order[suspects]] == vectors[order[suspects - 1]]).all(axis=1)]
     run_starts = places.copy()
-    run_starts[suspects[(vectors[order[suspects]] == vectors[order[suspects - 1]]).all(axis=1)]] = 0
+    run_starts[copies] = 0
     return places - np.maximum.accumulate(run_starts)

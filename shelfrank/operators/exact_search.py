@@ -1,7 +1,7 @@
 """Exact top-k search between two tables of vectors.
 
-Queries and candidates are cut into blocks, and a task multiplies one block of each (a *tile*). Pairs never
-become rows: a tile emits one short list per query, and lists are merged by query. Nothing is broadcast, so
+The candidates are cut into blocks, and a task multiplies one block with some of the queries. Pairs never
+become rows: a task emits one short list per query, and lists are merged by query. Nothing is broadcast, so
 both tables may have any size.
 
 For dot products the candidates are blocked from the longest vectors to the shortest. The first block gives
@@ -19,18 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import Limits
-from shelfrank.frames import concurrently, cores
+from shelfrank.frames import concurrently
 from shelfrank.functions.draws import bucket
-from shelfrank.functions.vectors import is_zero, length
-from shelfrank.kernels.top_k import merge_lists, rank_tile
+from shelfrank.functions.vectors import constant_array, is_zero, length
+from shelfrank.kernels.lists import merge_lists
+from shelfrank.kernels.top_k import rank_tile
 from shelfrank.operators.skew import lookup_each
+from shelfrank.operators.tiles import cogroup_tiles
 from shelfrank.sources.scratch import materialize
 
 METRICS = ("dot", "cosine")
 LISTS = "ids ARRAY<BIGINT>, ties ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
-MIN_QUERIES_PER_TASK = 256  # fewer do not pay for another copy of the candidates
-MAX_ENTRIES_PER_TASK = 2**23  # of all lists that one task returns
 BAND_RATIO = 1.02  # vectors whose lengths are within this factor count as equally long
+FEW_QUERIES = 1 / 16  # of a tile; so few do not earn back the pass that orders the candidates
 
 
 def exact_top_k(
@@ -38,24 +39,27 @@ def exact_top_k(
 ) -> DataFrame:
     """``(id, ids, scores)``: for each query its ``k`` best candidates, best first.
 
-    Both tables are ``(id, features)``. Equal scores go to the smaller candidate id, or to the smaller
-    value of a distinct ``tie`` column if the candidates have one. ``barred`` holds the pairs
-    ``(id, candidate_id)`` that must not be listed. Under ``cosine``, zero vectors take no part.
+    Both tables are ``(id, features)``, and both are read more than once. Equal scores go to the smaller
+    candidate id, or to the smaller value of a distinct ``tie`` column if the candidates have one.
+    ``barred`` holds pairs ``(id, candidate_id)`` that must not be listed. Under ``cosine``, zero vectors
+    take no part.
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
-    spark = queries.sparkSession
     tie = F.col("tie" if "tie" in candidates.columns else "id").cast("bigint").alias("tie")
-    candidates = searchable(candidates, metric, tie)
-    queries, n_candidates = concurrently(spark, [lambda: materialize(searchable(queries, metric)), candidates.count])
-    search = _Search(queries, queries.count(), barred, metric, k, Limits.of(spark).tile_vectors)
-
-    # Ordering the candidates costs a pass over them, which a handful of queries would not earn back.
-    if metric == "dot" and min(n_candidates, 16 * search.n_queries) > search.tile_vectors:
-        lists = search.longest_first(candidates, n_candidates)
+    queries, candidates = searchable(queries, metric), searchable(candidates, metric, tie)
+    n_queries, n_candidates = concurrently(queries.sparkSession, [queries.count, candidates.count])
+    block_size = Limits.of(queries.sparkSession).tile_vectors
+    n_blocks = max(1, ceil(n_candidates / block_size))
+
+    can_prune = metric == "dot" and n_blocks > 1 and n_queries > FEW_QUERIES * block_size
+    if can_prune:
+        blocks, longest = _block_by_length(candidates, n_candidates, block_size)
     else:
-        lists = search.every_block(candidates, n_candidates)
-    return lists.select("id", "ids", "scores")
+        blocks = candidates.withColumn("block", bucket("tie", n_blocks))
+    barred_lists = None if barred is None else _barred_by_block(barred, queries, blocks)
+    search = _Search(queries, n_queries, blocks, n_blocks, barred_lists, metric, k)
+    return (search.longest_first(longest) if can_prune else search.every_block()).select("id", "ids", "scores")
 
 
 def searchable(vectors: DataFrame, metric: str, *extra: Column) -> DataFrame:
@@ -72,92 +76,85 @@ def merge_top_k(lists: DataFrame, keys: list[str], k: int) -> DataFrame:
     return ordered.mapInArrow(lambda batches: merge_lists(batches, keys, k), lists.schema)
 
 
+def without_self(lists: DataFrame, k: int) -> DataFrame:
+    """Lists of ``k + 1`` neighbours from a table's search in itself, cut to the ``k`` that are others."""
+    others = F.slice(F.filter(F.arrays_zip("ids", "scores"), lambda entry: entry["ids"] != F.col("id")), 1, k)
+    return lists.select("id", others.alias("others")).select("id", "others.ids", "others.scores")
+
+
 def list_rows(lists: DataFrame, query: str, candidate: str) -> DataFrame:
     """Lists as rows ``(<query>, list_pos, <candidate>, score)``, with positions from 1."""
     entries = lists.select("id", F.posexplode(F.arrays_zip("ids", "scores")))
-    return entries.select("id", F.col("pos") + 1, "col.ids", "col.scores").toDF(query, "list_pos", candidate, "score")
+    rows = entries.select("id", F.col("pos") + 1, "col.ids", "col.scores")
+    return rows.toDF(query, "list_pos", candidate, "score")
 
 
 @dataclass(frozen=True)
 class _Search:
+    """The two orders in which queries can visit the blocks."""
+
     queries: DataFrame
     n_queries: int
+    blocks: DataFrame
+    n_blocks: int
     barred: DataFrame | None
     metric: str
     k: int
-    tile_vectors: int
 
-    def every_block(self, candidates: DataFrame, n_candidates: int) -> DataFrame:
+    def every_block(self) -> DataFrame:
         """Send every query to every block."""
-        n_blocks = max(1, ceil(n_candidates / self.tile_vectors))
-        candidates = candidates.withColumn("block", bucket("tie", n_blocks))
-        visits = self.queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        lists = self._rank(visits, candidates, self._barred_lists(candidates), [self.n_queries] * n_blocks)
-        return lists if n_blocks == 1 else merge_top_k(lists.drop("length"), ["id"], self.k)
-
-    def longest_first(self, candidates: DataFrame, n_candidates: int) -> DataFrame:
-        """Send every query to the longest vectors, then only to the blocks that can still beat them."""
-        candidates, longest = _block_by_length(candidates, n_candidates, self.tile_vectors)
-        barred = self._barred_lists(candidates)
-        n_visits = np.zeros(len(longest), "int64")
-        first = self._rank(self.queries.withColumn("block", F.lit(0)), candidates, barred, [self.n_queries, *n_visits[1:]])
-
+        visits = self.queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.n_blocks - 1))))
+        lists = self._rank(visits, [self.n_queries] * self.n_blocks).drop("length")
+        return lists if self.n_blocks == 1 else merge_top_k(lists, ["id"], self.k)
+
+    def longest_first(self, longest: np.ndarray) -> DataFrame:
+        """Send every query to the first block, then to those whose ``longest`` vector may enter its list."""
+        n_later_visits = np.zeros(self.n_blocks, "int64")
+        first = self._rank(self.queries.withColumn("block", F.lit(0)), [self.n_queries, *n_later_visits[1:]])
         # A zero query, or one whose list is not full yet, needs no length at all and sees every block.
         needed = F.coalesce(F.try_divide(F.get("scores", self.k - 1), "length"), F.lit(0.0))
-        last_block = F.size(F.filter(F.lit(longest[1:]), lambda most: most >= needed))
+        last_block = F.size(F.filter(constant_array(longest[1:]), lambda most: most >= needed))
         first = materialize(first.withColumn("last_block", last_block).drop("length"))
-        unfinished = first.where(F.col("last_block") > 0)
+        finished, unfinished = first.where("last_block = 0"), first.where("last_block > 0")
+
         for last, n_queries in unfinished.groupBy("last_block").count().collect():
-            n_visits[1 : last + 1] += n_queries
+            n_later_visits[1 : last + 1] += n_queries
         visits = self.queries.join(unfinished.select("id", "last_block"), "id").select(
             "id", "features", F.explode(F.sequence(F.lit(1), "last_block")).alias("block")
         )
-        later = self._rank(visits, candidates, barred, n_visits).drop("length")
-        merged = merge_top_k(later.unionByName(unfinished.drop("last_block")), ["id"], self.k)
-        return merged.unionByName(first.where(F.col("last_block") == 0).drop("last_block"))
-
-    def _rank(self, visits: DataFrame, candidates: DataFrame, barred: DataFrame | None, n_visits: Sequence[int]) -> DataFrame:
-        """One list, and the query's ``length``, per visit to a block. ``n_visits`` counts them by block."""
-        fair_share = max(MIN_QUERIES_PER_TASK, ceil(sum(n_visits) / cores(visits)))
-        per_tile = min(fair_share, self.tile_vectors, ceil(MAX_ENTRIES_PER_TASK / self.k))
-        tiles_of_block = np.ceil(np.divide(n_visits, per_tile)).astype("int32")
-        n_tiles = F.lit(tiles_of_block)[F.col("block")]
-        first_tile = F.lit(np.cumsum(tiles_of_block, dtype="int32") - tiles_of_block)[F.col("block")]
+        parts = self._rank(visits, n_later_visits).drop("length").unionByName(unfinished.drop("last_block"))
+        return merge_top_k(parts, ["id"], self.k).unionByName(finished.drop("last_block"))
 
+    def _rank(self, visits: DataFrame, n_visits: Sequence[int]) -> DataFrame:
+        """One list, and the query's ``length``, per visit to a block."""
         nothing = F.array().cast("array<bigint>")
-        if barred is None:
+        if self.barred is None:
             visits = visits.withColumn("barred", nothing)
         else:
-            visits = visits.join(barred, ["id", "block"], "left").withColumn("barred", F.coalesce("barred", nothing))
-        own_tile = first_tile + bucket("id", n_tiles)
-        every_tile = F.explode(F.sequence(first_tile, first_tile + n_tiles - 1))
-        sides = (
-            visits.select(own_tile, "id", "features", "barred").toDF("tile", "id", "features", "barred"),
-            candidates.where(n_tiles > 0).select(every_tile.alias("tile"), "id", "features", "tie"),
-        )
-        left, right = (side.repartitionById(max(1, int(tiles_of_block.sum())), "tile").groupBy("tile") for side in sides)
+            visits = visits.join(self.barred, ["id", "block"], "left")
+            visits = visits.withColumn("barred", F.coalesce("barred", nothing))
         metric, k = self.metric, self.k
 
         def rank(queries: pa.Table, block: pa.Table) -> pa.Table:
             return rank_tile(queries, block, metric, k)
 
-        return left.cogroup(right).applyInArrow(rank, f"id BIGINT, length DOUBLE, {LISTS}")
+        tiles = cogroup_tiles(visits, self.blocks, n_visits, k)
+        return tiles.applyInArrow(rank, f"id BIGINT, length DOUBLE, {LISTS}")
 
-    def _barred_lists(self, candidates: DataFrame) -> DataFrame | None:
-        """``(id, block, barred)``. Only a block's own candidates are gathered, which bounds each list."""
-        if self.barred is None:
-            return None
-        pairs = self.barred.select(F.col("id").cast("bigint"), F.col("candidate_id").cast("bigint"))
-        blocks = candidates.select(F.col("id").alias("candidate_id"), "block")
-        placed = lookup_each(pairs, {"id": self.queries.select("id"), "candidate_id": blocks})
-        return materialize(placed.groupBy("id", "block").agg(F.collect_set("candidate_id").alias("barred")))
+
+def _barred_by_block(barred: DataFrame, queries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``(id, block, barred)``. Only a block's own candidates are gathered, which bounds each list."""
+    pairs = barred.select(F.col("id").cast("bigint"), F.col("candidate_id").cast("bigint"))
+    block_of = blocks.select(F.col("id").alias("candidate_id"), "block")
+    placed = lookup_each(pairs, {"id": queries.select("id"), "candidate_id": block_of})
+    return materialize(placed.groupBy("id", "block").agg(F.collect_set("candidate_id").alias("barred")))
 
 
-def _block_by_length(candidates: DataFrame, n_candidates: int, block_size: int) -> tuple[DataFrame, np.ndarray]:
+def _block_by_length(candidates: DataFrame, n_candidates: int, size: int) -> tuple[DataFrame, np.ndarray]:
     """Add ``block``, from the longest vectors to the shortest, and bound the lengths in each block.
 
-    A histogram of lengths on a logarithmic scale takes the place of a sort. Within a band the order is
-    random, so that many equally long vectors still fill even blocks.
+    A histogram of lengths takes the place of a sort; on its logarithmic scale all floats span some ten
+    thousand bands. Within a band the order is random, so many equally long vectors still fill even blocks.
     """
     band = F.floor(F.log(BAND_RATIO, F.greatest(length("features"), F.lit(1e-60)))).cast("int")
     banded = materialize(candidates.withColumn("band", band))
@@ -167,7 +164,7 @@ def _block_by_length(candidates: DataFrame, n_candidates: int, block_size: int)
     ends = np.cumsum(sizes)
 
     at = max(histogram) - F.col("band")
-    place = F.lit(ends - sizes)[at] + F.pmod(F.xxhash64("tie"), F.lit(sizes)[at])
-    first_bands = bands[np.searchsorted(ends, np.arange(0, n_candidates, block_size), side="right")]
+    place = constant_array(ends - sizes)[at] + F.pmod(F.xxhash64("tie"), constant_array(sizes)[at])
+    first_bands = bands[np.searchsorted(ends, np.arange(0, n_candidates, size), side="right")]
     # The extra hundredth of a band covers the rounding of lengths, logarithms and scores.
-    return banded.withColumn("block", F.floor(place / block_size).cast("int")), BAND_RATIO ** (first_bands + 1.01)
+    return banded.withColumn("block", F.floor(place / size).cast("int")), BAND_RATIO ** (first_bands + 1.01)

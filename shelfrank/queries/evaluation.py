@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.frames import both_sides
 from shelfrank.operators import diagnostics, evaluation
 from shelfrank.operators.preparation import rated_triples
 from shelfrank.operators.ranking import metrics_by_cutoff, user_metrics
@@ -31,6 +32,11 @@ def user_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("user_id", "n_truth", *(value.alias(name) for name, value in user_metrics().items()))
 
 
+def hit_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test user's top 500 joined with their truth: the list positions that hold a held-out book."""
+    return _hits(DataFolder(spark, data_dir), "test_interactions")
+
+
 def ranking_metrics_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality on the validation split at several list lengths, to choose how many books to show."""
     return metrics_by_cutoff(_hits(DataFolder(spark, data_dir), "validation_interactions"), CUTOFFS)
@@ -71,6 +77,12 @@ def saved_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.audit_model(DataFolder(spark, data_dir).model())
 
 
+def vector_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of elements in the saved vectors of each side. Fails if a side's vectors disagree."""
+    factors = DataFolder(spark, data_dir).factors()
+    return both_sides(lambda side: diagnostics.vector_length(factors[side]))
+
+
 def saved_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's training objective on today's interactions, to judge how stale it is."""
     data = DataFolder(spark, data_dir)

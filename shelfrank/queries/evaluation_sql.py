@@ -63,6 +63,13 @@ FROM scored GROUP BY split_name, rating
 
 USER_RANKING_METRICS = f"WITH {TEST_USER_METRICS} SELECT * FROM user_metrics"
 
+HIT_POSITIONS = f"""
+WITH {MODEL}, {TOP_500}, {truth_of("test_interactions")}
+SELECT user_label, count(*) AS n_truth,
+    coalesce(list(list_pos ORDER BY list_pos) FILTER (list_pos IS NOT NULL), []) AS hits
+FROM truth LEFT JOIN ranked USING (user_label, book_label) GROUP BY user_label
+"""
+
 RANKING_METRICS_BY_CUTOFF = f"""
 WITH {MODEL}, {TOP_500}, {truth_of("validation_interactions")}, {USER_METRICS},
 cutoffs(cutoff) AS (VALUES (1), (10), (50), (100), (500)),
@@ -136,6 +143,11 @@ WHERE split_name <> 'train' GROUP BY split_name, outcome
 
 SAVED_MODEL_AUDIT = f"{audit_of('user')} UNION ALL {audit_of('book')}"
 
+VECTOR_LENGTHS = """
+SELECT 'user' AS side, max(len(features))::INT AS n_dims FROM saved_user_factors
+UNION ALL SELECT 'book', max(len(features))::INT FROM saved_book_factors
+"""
+
 SAVED_MODEL_LOSS = f"""
 WITH {MODEL},
 triples AS (

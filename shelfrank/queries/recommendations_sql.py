@@ -90,3 +90,9 @@ FROM saved_user_factors LEFT JOIN saved_user_labels ON user_label = id LEFT JOIN
 UNION ALL SELECT 'book', id, book_id, public_book_id, features
 FROM saved_book_factors LEFT JOIN saved_book_labels ON book_label = id LEFT JOIN public_books USING (book_id)
 """
+
+STORED_MODEL = """
+SELECT 'user' AS side, id AS id_label, user_id AS entity_id, features
+FROM saved_user_factors JOIN saved_user_labels ON user_label = id
+UNION ALL SELECT 'book', id, book_id, features FROM saved_book_factors JOIN saved_book_labels ON book_label = id
+"""

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.ratings import has_ids, is_rated
 from shelfrank.operators.csv_lines import parse_lines
-from shelfrank.operators.preparation import distinct_triples, distinct_users, restrict_to_users
+from shelfrank.operators.preparation import distinct_users, restrict_to_users
 from shelfrank.operators.splitting import draw_splits
 from shelfrank.schemas import CSV_LINES, INTERACTIONS, TRIPLE, Schema
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import read_interactions, read_table
-from shelfrank.streaming.runtime import Stream
+from shelfrank.streaming.runtime import Stream, first_arrivals
 from shelfrank.streaming.sinks import AppendTable
 
 CONVERTED: Schema = {"line_id": "BIGINT", **INTERACTIONS, "split_name": "STRING"}
@@ -44,7 +44,7 @@ def collect_triples(spark: SparkSession, source: str, validation_path: str, test
     def append(triples: DataFrame, batch_id: int) -> None:
         _triples(target).write(restrict_to_users(triples, users), batch_id)
 
-    return stream.for_each_batch(distinct_triples(stream.read(INTERACTIONS).where(is_rated())), append)
+    return stream.for_each_batch(first_arrivals(stream.read(INTERACTIONS).where(is_rated()).select(*TRIPLE)), append)
 
 
 def read_triples(spark: SparkSession, target: str) -> DataFrame:

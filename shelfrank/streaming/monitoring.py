@@ -9,7 +9,7 @@ from shelfrank.operators.scoring import predict, squared_error
 from shelfrank.operators.shelves import is_removal
 from shelfrank.schemas import SHELF_UPDATES, TRIPLE, Schema
 from shelfrank.sources.models import load_model
-from shelfrank.streaming.runtime import Stream
+from shelfrank.streaming.runtime import Stream, first_arrivals
 from shelfrank.streaming.sinks import AppendTable, UpsertTable
 
 SCORED: Schema = {
@@ -30,7 +30,7 @@ def score_updates(spark: SparkSession, source: str, model_path: str, target: str
     def append(batch: DataFrame, batch_id: int) -> None:
         AppendTable(target, SCORED).write(_scored(batch, model), batch_id)
 
-    return stream.for_each_batch(_first_arrivals(stream.read(SHELF_UPDATES)), append)
+    return stream.for_each_batch(_new_updates(stream.read(SHELF_UPDATES)), append)
 
 
 def read_scores(spark: SparkSession, target: str) -> DataFrame:
@@ -52,7 +52,7 @@ def track_daily_error(spark: SparkSession, source: str, model_path: str, target:
         days.write(both.groupBy("change_date").agg(*(F.sum(name).alias(name) for name in DAILY_SUMS)), batch_id)
 
     dated = stream.read(SHELF_UPDATES).where(F.col("changed_at").isNotNull())
-    return stream.for_each_batch(_first_arrivals(dated), add)
+    return stream.for_each_batch(_new_updates(dated), add)
 
 
 def read_daily_error(spark: SparkSession, target: str) -> DataFrame:
@@ -61,8 +61,9 @@ def read_daily_error(spark: SparkSession, target: str) -> DataFrame:
     return _days(target).read(spark).withColumn("rmse", rmse).drop("squared_error")
 
 
-def _first_arrivals(updates: DataFrame) -> DataFrame:
-    return updates.where(~is_removal()).select("update_id", "changed_at", *TRIPLE).dropDuplicates(["update_id"])
+def _new_updates(updates: DataFrame) -> DataFrame:
+    """The updates that are no removals. A resent update is an exact copy, and is left out."""
+    return first_arrivals(updates.where(~is_removal()).select("update_id", "changed_at", *TRIPLE))
 
 
 def _scored(batch: DataFrame, model: Model) -> DataFrame:

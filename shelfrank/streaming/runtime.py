@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfrank.schemas import Schema, ddl
@@ -61,3 +62,14 @@ class Stream:
             computed.discard()
 
         return self.start(rows.writeStream.outputMode("update").foreachBatch(compute_and_handle))
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. For ``for_each_batch``.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task; an aggregate combines them first.
+    Within a batch, and when it is replayed, ``current_timestamp`` is the same for all rows.
+    """
+    is_new = F.min("arrived_at") == F.max("arrived_at")
+    seen = rows.withColumn("arrived_at", F.current_timestamp()).groupBy(*rows.columns).agg(is_new.alias("is_new"))
+    return seen.where("is_new").drop("is_new")

@@ -51,6 +51,13 @@ def test_settings_fitted_together_equal_settings_fitted_alone(triples, limits):
         assert together.losses[position] == pytest.approx(fit.losses[0])
 
 
+def test_a_grid_is_fitted_in_several_passes_once_it_outgrows_the_blocks(triples, limits):
+    settings = [Setting(rank=rank) for rank in (2, 3, 40, 4)]
+    assert [fit.settings for fit in als.fit_grid(triples, settings, iterations=1)] == [settings]
+    limits(block_bytes=20_000)
+    assert [fit.settings for fit in als.fit_grid(triples, settings, iterations=1)] == [settings[:2], settings[2:3], settings[3:]]
+
+
 def test_the_seed_decides_the_fit_and_partitioning_does_not(triples):
     def fitted(rows, seed):
         return sorted(als.fit(rows, [Setting(rank=5)], iterations=2, seed=seed).factors.user.collect())

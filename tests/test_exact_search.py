@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfrank.kernels.arrays import list_column
-from shelfrank.kernels.top_k import merge_lists, rank_tile
+from shelfrank.kernels.lists import merge_lists
+from shelfrank.kernels.top_k import rank_tile
 from shelfrank.operators.exact_search import exact_top_k
 from tests import brute_force
 from tests.brute_force import as_vectors
