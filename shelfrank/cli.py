@@ -60,8 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("split", split.split, "--weights", "--seed")
 
     fitting = "--setting", "--iterations"
-    labelling = "--labels-path", "--reuse-labels"
-    add("train", train.train, "--tune", "--metric", *fitting, *labelling, "--fraction", "--seed", is_report=True)
+    training = "--tune", "--metric", "--labels-path", "--reuse-labels", "--fraction", "--seed"
+    add("train", train.train, *training, *fitting, is_report=True)
     add("evaluate", evaluate.evaluate, "--k", is_report=True)
     add("run", end_to_end.run_end_to_end, *fitting, is_report=True)
     add("extend-labels", refresh.extend_stored_labels)
@@ -70,6 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("import-model", ingest.import_mllib_model)
 
     add("index", search.build_indexes, "--n-trees", is_report=True)
+    add("retrieve", search.retrieve, "--k", "--target-recall")
     add("compare-search", search.compare_searches, "--fraction", "--target", "--k", is_report=True)
     add("publish", publish.publish, "--k")
     add("export", publish.export_vectors)
@@ -95,13 +96,14 @@ OPTIONS = {
     "--seed": {"type": int, "help": "seed of all random draws"},
     "--tune": {"action": "store_true", "help": "fit the whole grid of settings and keep the best"},
     "--metric": {"choices": list(LOWER_IS_BETTER), "help": "what validation measures"},
-    "--setting": {"type": parse_setting, "metavar": "REG,ALPHA,RANK", "help": "hyper-parameters of the model"},
+    "--setting": {"type": parse_setting, "metavar": "REG,ALPHA,RANK", "help": "hyper-parameters"},
     "--iterations": {"type": int, "help": "how often books and users are solved"},
     "--labels-path": {"help": "where label dictionaries are kept apart from the model"},
-    "--reuse-labels": {"action": "store_true", "help": "use the dictionaries at --labels-path if there are any"},
+    "--reuse-labels": {"action": "store_true", "help": "use the dictionaries at --labels-path, if any"},
     "--fraction": {"type": float, "help": "share to sample"},
     "--k": {"type": int, "help": "books per list"},
     "--n-trees": {"type": int, "help": "trees per index"},
+    "--target-recall": {"type": float, "help": "share of the exact lists to find"},
     "--target": {"help": "where to store the index and the timings"},
     "--every": {"help": "keep running and look for input this often, as in '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most input files in one micro-batch"},

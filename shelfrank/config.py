@@ -26,5 +26,6 @@ class Limits:
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":
-        settings = {field.name: spark.conf.get(f"spark.shelfrank.{field.name}", None) for field in fields(cls)}
+        names = (field.name for field in fields(cls))
+        settings = {name: spark.conf.get(f"spark.shelfrank.{name}", None) for name in names}
         return cls(**{name: int(value) for name, value in settings.items() if value is not None})

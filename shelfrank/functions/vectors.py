@@ -13,9 +13,10 @@ def dot(left: str, right: str) -> Column:
     Spark interprets lambdas but compiles plain arithmetic, which is five times as fast. So the sum is
     written out for vectors of the default rank.
     """
-    written_out = _sum([f"double(get(`{left}`, {at})) * double(get(`{right}`, {at}))" for at in range(RANK)])
-    any_length = f"aggregate(zip_with(`{left}`, `{right}`, (x, y) -> double(x) * y), 0D, (sum, xy) -> sum + xy)"
-    return F.expr(f"if(size(`{left}`) = {RANK} AND size(`{right}`) = {RANK}, {written_out} + 0D, {any_length})")
+    x, y = f"`{left}`", f"`{right}`"
+    written_out = _sum([f"double(get({x}, {at})) * double(get({y}, {at}))" for at in range(RANK)])
+    any_length = f"aggregate(zip_with({x}, {y}, (a, b) -> double(a) * b), 0D, (total, ab) -> total + ab)"
+    return F.expr(f"if(size({x}) = {RANK} AND size({y}) = {RANK}, 0D + {written_out}, {any_length})")
 
 
 def squared_length(vector: str) -> Column:

@@ -73,7 +73,9 @@ class Candidates:
             lists.append(best_first(self.ids[shortlist], self.ties[shortlist], scores, k))
         return list_columns(lists)
 
-    def _scan(self, queries: np.ndarray, barred: Sequence[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _scan(
+        self, queries: np.ndarray, barred: Sequence[np.ndarray], k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The (query, candidate) pairs above the query's *bar*, a score that ``k`` candidates surely reach.
 
         Bars rise step by step, and a query drops out once the remaining vectors are too short to clear its.

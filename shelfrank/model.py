@@ -88,6 +88,11 @@ class Model:
         """The known ids of one side, as ``(<side>_label, <side>_id, features)``."""
         return self.labels[side].join(self.vectors(side), f"{side}_label")
 
+    def by_id(self, side: str) -> DataFrame:
+        """The known ids as search takes them, ``(id, tie, features)``: the label breaks ties."""
+        known = self.known(side).select(f"{side}_id", f"{side}_label", "features")
+        return known.toDF("id", "tie", "features")
+
     def known_labels(self) -> Sides:
         """The dictionaries, cut down to the known ids."""
         return Sides.build(lambda side: self.known(side).select(f"{side}_id", f"{side}_label"))

@@ -17,6 +17,13 @@ def parse_lines(lines: DataFrame, schema: Schema, keep: Sequence[str] = ()) -> D
     return _with_fields(lines).select(*keep, *(value.alias(name) for name, value in values.items()))
 
 
+def parse_sound_lines(lines: DataFrame, schema: Schema) -> DataFrame:
+    """The typed rows of the lines in which ``judge_lines`` finds no fault."""
+    complete = _with_fields(lines).where(F.size("_fields") == len(schema))
+    values = (value.alias(name) for name, value in typed_fields(F.col("_fields"), schema).items())
+    return complete.select(F.inline(F.array(F.struct(*values)))).dropna()
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason``: the first fault of the line under the schema of its ``dataset``, or null."""
     reason = F.when(~F.col("dataset").isin(*CSV_DATASETS) | F.col("dataset").isNull(), "unknown_dataset")

@@ -59,7 +59,8 @@ def exact_top_k(
         blocks = candidates.withColumn("block", bucket("tie", n_blocks))
     barred_lists = None if barred is None else _barred_by_block(barred, queries, blocks)
     search = _Search(queries, n_queries, blocks, n_blocks, barred_lists, metric, k)
-    return (search.longest_first(longest) if can_prune else search.every_block()).select("id", "ids", "scores")
+    lists = search.longest_first(longest) if can_prune else search.every_block()
+    return lists.select("id", "ids", "scores")
 
 
 def searchable(vectors: DataFrame, metric: str, *extra: Column) -> DataFrame:

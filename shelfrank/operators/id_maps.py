@@ -61,8 +61,9 @@ def audit_id_maps(id_maps: Sides, interactions: DataFrame) -> DataFrame:
         "conflict": F.min("public_id") != F.max("public_id"),
         "shared": F.count("is_shared") > 0,
     }
+    found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in problems.items())))
     numbers = evidence.groupBy("side", "csv_id").agg(
-        F.array_compact(F.array(*(F.when(applies, name) for name, applies in problems.items()))).alias("found"),
+        found.alias("found"),
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
     )
     return numbers.select("side", "csv_id", F.explode("found").alias("problem"), "n_rows")

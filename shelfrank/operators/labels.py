@@ -47,7 +47,9 @@ def apply_labels(rows: DataFrame, labels: Sides, keep_unlabelled: bool = False)
 
 def stack_labels(labels: Sides) -> DataFrame:
     """Both dictionaries as ``(side, entity_id, id_label)``."""
-    return both_sides(lambda side: labels[side].select(f"{side}_id", f"{side}_label").toDF("entity_id", "id_label"))
+    return both_sides(
+        lambda side: labels[side].select(f"{side}_id", f"{side}_label").toDF("entity_id", "id_label")
+    )
 
 
 def _rank_by_frequency(counts: DataFrame) -> DataFrame:

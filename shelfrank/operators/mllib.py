@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import ITERATIONS, SEED
+from shelfrank.frames import cores
 from shelfrank.model import Model, Setting, Sides
 from shelfrank.operators.labels import apply_labels, fit_labels
 from shelfrank.sources.scratch import materialize
@@ -21,12 +22,14 @@ def estimator(setting: Setting, iterations: int = ITERATIONS, seed: int = SEED,
     )
 
 
-def fit_with_mllib(triples: DataFrame, setting: Setting = Setting(), iterations: int = ITERATIONS, seed: int = SEED) -> Model:
+def fit_with_mllib(
+    triples: DataFrame, setting: Setting = Setting(), iterations: int = ITERATIONS, seed: int = SEED
+) -> Model:
     """Like ``training.fit_model``, with no Python in tasks. Each id's ratings must fit in one task."""
     triples = materialize(triples)
     labels = fit_labels(triples)
-    n_blocks = triples.sparkSession.sparkContext.defaultParallelism
-    return Model(labels, factors_of(estimator(setting, iterations, seed, n_blocks).fit(apply_labels(triples, labels))))
+    fitted = estimator(setting, iterations, seed, cores(triples)).fit(apply_labels(triples, labels))
+    return Model(labels, factors_of(fitted))
 
 
 def factors_of(fitted: ALSModel) -> Sides:

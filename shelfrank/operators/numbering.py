@@ -28,11 +28,8 @@ def number_large_groups(rows: DataFrame, keys: list[str], order: list[Column | s
     """
     # With the input partition as last sort key, a range boundary can fall between exact copies.
     ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys, *order, "_source")
-    placed = materialize(
-        ranged.sortWithinPartitions(*keys, *order).select(
-            *rows.columns, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_place")
-        )
-    )
+    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(ranged.sortWithinPartitions(*keys, *order).drop("_source").withColumns(places))
     earlier_runs = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("_length").over(earlier_runs), F.lit(0))
     runs = (
@@ -43,4 +40,5 @@ def number_large_groups(rows: DataFrame, keys: list[str], order: list[Column | s
     same_run = reduce(and_, (F.col(f"row.{key}").eqNullSafe(F.col(f"run.{key}")) for key in ["_part", *keys]))
     # There are fewer runs than groups and partitions together.
     numbered = placed.alias("row").join(F.broadcast(runs).alias("run"), same_run)
-    return numbered.select(*(f"row.{column}" for column in rows.columns), F.expr("_place + _shift").alias(name))
+    own_columns = (f"row.{column}" for column in rows.columns)
+    return numbered.select(*own_columns, (F.col("_place") + F.col("_shift")).alias(name))

@@ -16,7 +16,8 @@ from shelfrank.sources.scratch import materialize
 
 def project_interactions(rows: DataFrame, columns: Iterable[str] = INTERACTIONS, **sources: str) -> DataFrame:
     """Select and type interaction columns. ``book_id="item"`` takes ``book_id`` from the column ``item``."""
-    return rows.select(*(F.col(sources.get(name, name)).cast(INTERACTIONS[name]).alias(name) for name in columns))
+    typed = (F.col(sources.get(name, name)).cast(INTERACTIONS[name]).alias(name) for name in columns)
+    return rows.select(*typed)
 
 
 def distinct_triples(rows: DataFrame) -> DataFrame:
@@ -55,7 +56,9 @@ def in_user_sample(user: str, fraction: float = USER_SAMPLE_FRACTION, seed: int
     return uniform("users", seed, user) < _checked(fraction)
 
 
-def sample_at_least_one(users: DataFrame, fraction: float = USER_SAMPLE_FRACTION, seed: int = SEED) -> DataFrame:
+def sample_at_least_one(
+    users: DataFrame, fraction: float = USER_SAMPLE_FRACTION, seed: int = SEED
+) -> DataFrame:
     """Sample a one-column table of users. The user with the lowest draw is always among them."""
     (user,) = users.columns
     luckiest = users.orderBy(uniform("users", seed, user), user).limit(1)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.frames import report_rows, union_all
@@ -18,7 +18,9 @@ QUANTILE_ACCURACY = 10_000  # a rank error of at most one in this many ids
 
 def summarize_splits(splits: Splits) -> DataFrame:
     """Exact row, id and pair counts of each split and of ``all``, and the pairs that splits share."""
-    rows = union_all(rows.withColumn("bits", F.lit(SPLIT_BITS[name])) for name, rows in splits.by_name().items())
+    rows = union_all(
+        rows.withColumn("bits", F.lit(SPLIT_BITS[name])) for name, rows in splits.by_name().items()
+    )
     row_counts = rows.groupBy("bits").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("is_read") == 1).alias("n_reads"),
@@ -42,10 +44,10 @@ def summarize_splits(splits: Splits) -> DataFrame:
 
     def totals(split_name: str) -> dict:
         belongs = F.col("bits").bitwiseAND(SPLIT_BITS[split_name]) != 0
-        sums = {name: F.coalesce(F.sum(F.when(belongs, F.col(name))), F.lit(0)) for name in counts.columns[1:]}
+        sums = {name: F.sum(F.when(belongs, F.col(name))) for name in counts.drop("bits").columns}
         return {"split_name": split_name, **sums}
 
-    return report_rows(counts, map(totals, SPLIT_BITS))
+    return report_rows(counts, map(totals, SPLIT_BITS)).fillna(0)
 
 
 def estimate_matrix_size(splits: Splits) -> DataFrame:
@@ -65,13 +67,12 @@ def estimate_matrix_size(splits: Splits) -> DataFrame:
     )
 
     def totals(split_name: str) -> dict:
-        def own(name: str) -> Column:
-            return F.col(name) if split_name == "all" else F.when(F.col("split_name") == split_name, F.col(name))
-
-        estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(own(name))) for name in counted}
-        return {"split_name": split_name, "n_rows": F.coalesce(F.sum(own("n_rows")), F.lit(0)), **estimates}
+        belongs = F.col("split_name").isin(list(SPLIT_NAMES) if split_name == "all" else [split_name])
+        own = {name: F.when(belongs, F.col(name)) for name in ["n_rows", *counted]}
+        estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(own[name])) for name in counted}
+        return {"split_name": split_name, "n_rows": F.sum(own["n_rows"]), **estimates}
 
-    return report_rows(sketches, map(totals, [*SPLIT_NAMES, "all"]))
+    return report_rows(sketches, map(totals, [*SPLIT_NAMES, "all"])).fillna(0)
 
 
 def estimate_activity(rows: DataFrame, percent_points: Sequence[int] = (10, 50, 90, 99, 100)) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfrank.frames import concurrently
 
 SALT = "_salt"
 MAX_HOT_KEYS = 100_000  # bounds the broadcast; any further key holds under a 100,000th of the rows
-SAMPLED_ROWS_PER_SALT = 100
+SAMPLED_ROWS_PER_SALT = 50
 
 
 @dataclass(frozen=True)

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from shelfrank.config import SEED, SPLIT_WEIGHTS
 from shelfrank.frames import union_all
 from shelfrank.functions.draws import portable_uniform, uniform
-from shelfrank.operators.numbering import number_rows
+from shelfrank.operators.numbering import number_large_groups, number_rows
+from shelfrank.operators.skew import HotKeys
 from shelfrank.schemas import PAIR
 
 SHELF_ORDER = ["book_id", "is_read", "rating", "is_reviewed"]
+# At most this share of a table, or this many rows if that is more, follow a single draw.
+MAX_SHARE_PER_DRAW = 1 / 400
+MIN_ROWS_PER_DRAW = 100
 
 
 def draw_splits(
@@ -20,16 +24,17 @@ def draw_splits(
     weights: Sequence[float] = SPLIT_WEIGHTS,
     seed: int = SEED,
     portable: bool = False,
+    keys: Sequence[str] = PAIR,
 ) -> DataFrame:
     """Add the column ``name`` with a split drawn by the ``weights`` of train, validation and test.
 
-    The draw depends on user and book alone, so a row never changes its split as the table grows.
+    The draw depends on the ``keys`` alone, so a row never changes its split as the table grows.
     ``portable`` chooses the MD5 rule that other engines can recompute. Works on streams too.
     """
     if len(weights) != 3 or min(weights) < 0 or sum(weights) == 0:
         raise ValueError(f"expected three weights that are not negative and not all zero, got {weights}")
     train, validation, _ = (weight / sum(weights) for weight in weights)
-    draw = (portable_uniform if portable else uniform)("split", seed, *PAIR)
+    draw = (portable_uniform if portable else uniform)("split", seed, *keys)
     split = (
         F.when(F.col("_draw") < train, "train")
         .when(F.col("_draw") < train + validation, "validation")
@@ -38,6 +43,26 @@ def draw_splits(
     return rows.withColumn("_draw", draw).withColumn(name, split).drop("_draw")
 
 
+def draw_even_splits(
+    rows: DataFrame, name: str, weights: Sequence[float] = SPLIT_WEIGHTS, seed: int = SEED
+) -> DataFrame:
+    """``draw_splits``, with shares that hold however often one pair is repeated.
+
+    A pair's rows share a draw, so that a repeat cannot leak a held-out pair into train. Only where they are
+    so many that this would tilt the shares, as rows without ids can be, does each further row draw alone.
+    """
+    per_draw = max(MIN_ROWS_PER_DRAW, int(MAX_SHARE_PER_DRAW * rows.count()))
+    frequent = HotKeys.find(rows, PAIR, per_draw // 2)
+    if not frequent:
+        return draw_splits(rows, name, weights, seed)
+    repeats, others = frequent.separate(rows)
+    numbered = number_large_groups(repeats, PAIR, SHELF_ORDER, "repeat")
+    # A null key is no part of a draw, so the first rows of a pair draw as those of any other pair do.
+    surplus = numbered.withColumn("repeat", F.when(F.col("repeat") > per_draw, F.col("repeat")))
+    drawn = draw_splits(union_all([others, surplus]), name, weights, seed, keys=[*PAIR, "repeat"])
+    return drawn.drop("repeat")
+
+
 def number_user_rows(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``row_pos``: each user's rows numbered from 1 by book, then by the other columns, nulls first."""
     return number_rows(rows, [*within, "user_id"], SHELF_ORDER, "row_pos")

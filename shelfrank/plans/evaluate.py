@@ -8,9 +8,12 @@ from shelfrank.sources.models import load_model
 from shelfrank.sources.tables import read_interactions
 
 
-def evaluate(spark: SparkSession, test_path: str, labels_path: str, model_path: str, k: int = LIST_LENGTH) -> DataFrame:
+def evaluate(
+    spark: SparkSession, test_path: str, labels_path: str, model_path: str, k: int = LIST_LENGTH
+) -> DataFrame:
     """One row with RMSE, precision at ``k`` and mean average precision. Nothing is fitted.
 
     A model from the training job holds its own dictionaries, so its path serves as ``labels_path`` too.
     """
-    return evaluation.evaluate(load_model(spark, model_path, labels_path), read_interactions(spark, test_path), k)
+    model = load_model(spark, model_path, labels_path)
+    return evaluation.evaluate(model, read_interactions(spark, test_path), k)

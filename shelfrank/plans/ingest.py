@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.model import Sides
 from shelfrank.operators.cleaning import judge_interactions
-from shelfrank.operators.csv_lines import judge_lines, parse_lines
+from shelfrank.operators.csv_lines import judge_lines, parse_sound_lines
 from shelfrank.schemas import CSV_DATASETS, CSV_LINES, INTERACTIONS, SIDES
 from shelfrank.sources.csv_files import read_csv
-from shelfrank.sources.files import staged, write_new_table, write_tables
+from shelfrank.sources.files import staged, write_new_parts, write_new_table, write_tables
 from shelfrank.sources.mllib_models import load_mllib_model
 from shelfrank.sources.models import save_model
 from shelfrank.sources.tables import read_id_maps, read_interactions, read_table
@@ -21,11 +21,14 @@ def convert_interactions(spark: SparkSession, source: str, target: str, header:
     return read_interactions(spark, target)
 
 
-def convert_id_maps(spark: SparkSession, user_source: str, book_source: str, target: str, header: bool = False) -> Sides:
+def convert_id_maps(
+    spark: SparkSession, user_source: str, book_source: str, target: str, header: bool = False
+) -> Sides:
     """Convert both id maps to the tables ``user_id_map`` and ``book_id_map`` in the new folder ``target``."""
     sources = {f"{side}_id_map": source for side, source in zip(SIDES, (user_source, book_source))}
+    tables = {name: read_csv(spark, path, CSV_DATASETS[name], header) for name, path in sources.items()}
     with staged(spark, target) as folder:
-        write_tables(folder, {name: read_csv(spark, path, CSV_DATASETS[name], header) for name, path in sources.items()})
+        write_tables(folder, tables)
     return read_id_maps(spark, *(f"{target}/{name}" for name in sources))
 
 
@@ -35,22 +38,24 @@ def quarantine_lines(spark: SparkSession, source: str, target: str) -> DataFrame
     The new folder ``target`` gets one typed table per dataset, and ``quarantine``, which is returned.
     """
     lines = read_table(spark, source, CSV_LINES)
-    is_sound = F.col("reason").isNull()
-    tables = {"quarantine": judge_lines(lines).where(~is_sound)}
+    tables = {"quarantine": judge_lines(lines).where(F.col("reason").isNotNull())}
     for dataset, schema in CSV_DATASETS.items():
-        tables[dataset] = parse_lines(judge_lines(lines.where(F.col("dataset") == dataset)).where(is_sound), schema)
+        tables[dataset] = parse_sound_lines(lines.where(F.col("dataset") == dataset), schema)
     with staged(spark, target) as folder:
         write_tables(folder, tables)
     return read_table(spark, f"{target}/quarantine", CSV_LINES | {"reason": "STRING"})
 
 
 def validate(spark: SparkSession, source: str, user_map: str, book_map: str, target: str) -> DataFrame:
-    """Sort interactions into ``accepted`` and ``quarantine`` in the new folder ``target``; return the latter."""
+    """Accept the sound interactions, and set the others aside with a reason.
+
+    The new folder ``target`` gets the tables ``status=accepted`` and ``status=quarantine``. The latter is
+    returned.
+    """
     judged = judge_interactions(read_interactions(spark, source), read_id_maps(spark, user_map, book_map))
-    is_sound = F.col("reason").isNull()
-    with staged(spark, target) as folder:
-        write_tables(folder, {"accepted": judged.where(is_sound).drop("reason"), "quarantine": judged.where(~is_sound)})
-    return read_table(spark, f"{target}/quarantine", INTERACTIONS | {"reason": "STRING"})
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
+    write_new_parts(judged.withColumn("status", status), target, "status", ["accepted", "quarantine"])
+    return read_table(spark, f"{target}/status=quarantine", INTERACTIONS | {"reason": "STRING"})
 
 
 def store_by_user(spark: SparkSession, source: str, target: str) -> DataFrame:

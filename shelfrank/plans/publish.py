@@ -19,7 +19,13 @@ PUBLISHED = ["user_id", "list_pos", "book_id", "public_user_id", "public_book_id
 
 
 def publish(
-    spark: SparkSession, source: str, user_map: str, book_map: str, model_path: str, target: str, k: int = SERVED_LENGTH
+    spark: SparkSession,
+    source: str,
+    user_map: str,
+    book_map: str,
+    model_path: str,
+    target: str,
+    k: int = SERVED_LENGTH,
 ) -> DataFrame:
     """Replace the table at ``target`` by ``k`` books for every mapped user.
 
@@ -32,7 +38,10 @@ def publish(
 
 
 def export_vectors(spark: SparkSession, model_path: str, user_map: str, book_map: str, target: str) -> Sides:
-    """Replace the tables ``<target>/user`` and ``<target>/book`` by the model's vectors with all their ids."""
+    """Replace the tables ``<target>/user`` and ``<target>/book`` by the vectors with all their ids."""
     model, id_maps = load_model(spark, model_path), read_id_maps(spark, user_map, book_map)
-    writes = [partial(replace_table, vectors_with_ids(model, id_maps, side), f"{target}/{side}") for side in SIDES]
-    return Sides(*concurrently(spark, writes))
+
+    def export(side: str) -> DataFrame:
+        return replace_table(vectors_with_ids(model, id_maps, side), f"{target}/{side}")
+
+    return Sides(*concurrently(spark, [partial(export, side) for side in SIDES]))

@@ -2,25 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.config import SEED, SPLIT_WEIGHTS
-from shelfrank.model import Splits
-from shelfrank.operators.splitting import draw_splits, return_even_rows
+from shelfrank.operators.splitting import draw_even_splits, return_even_rows
 from shelfrank.sources.files import require_absent
 from shelfrank.sources.splits import read_splits, split_paths, write_splits
 from shelfrank.sources.tables import read_interactions
 
 
-def split(spark: SparkSession, source: str, target: str, weights: Sequence[float] = SPLIT_WEIGHTS, seed: int = SEED) -> Splits:
+def split(
+    spark: SparkSession, source: str, target: str, weights: Sequence[float] = SPLIT_WEIGHTS, seed: int = SEED
+) -> DataFrame:
     """Draw a split for every row, return every second held-out row of each user to train, and store all.
 
-    Fails without change if ``target`` exists. The stored splits are returned, and registered as the SQL
-    views ``train``, ``validation`` and ``test``.
+    Fails without change if ``target`` exists. The stored splits become the SQL views ``train``,
+    ``validation`` and ``test``. Returns each row with the split that it has ``drawn`` and its ``split_name``.
     """
     require_absent(spark, target)
-    drawn = draw_splits(read_interactions(spark, source), "drawn", weights, seed)
-    write_splits(return_even_rows(drawn, origin="drawn"), target)
-    splits = read_splits(spark, *split_paths(target))
-    splits.register_views()
-    return splits
+    drawn = draw_even_splits(read_interactions(spark, source), "drawn", weights, seed)
+    assigned = return_even_rows(drawn, origin="drawn").drop("row_pos")
+    write_splits(assigned, target)
+    read_splits(spark, *split_paths(target)).register_views()
+    return assigned

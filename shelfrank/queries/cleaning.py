@@ -7,12 +7,12 @@ from shelfrank.operators.id_maps import attach_public_ids, audit_id_maps
 from shelfrank.plans import ingest, refresh
 from shelfrank.sources.scratch import work_folder
 from shelfrank.sources.tables import DataFolder
-from shelfrank.sources.versions import replace_table
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered CSV lines that break their schema, with the reason. Sound lines are loaded."""
-    return ingest.quarantine_lines(spark, DataFolder(spark, data_dir).path("csv_lines"), f"{work_folder(spark)}/loaded")
+    source = DataFolder(spark, data_dir).path("csv_lines")
+    return ingest.quarantine_lines(spark, source, f"{work_folder(spark)}/loaded")
 
 
 def validate_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,5 @@ def id_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_shelf_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the interactions after the feed's inserts, replacements and removals."""
-    data, table = DataFolder(spark, data_dir), work_folder(spark)
-    replace_table(data.read("interactions"), table)
-    return refresh.merge_updates(spark, table, data.path("shelf_updates"))
+    paths = map(DataFolder(spark, data_dir).path, ["interactions", "shelf_updates"])
+    return refresh.merge_updates(spark, *paths, work_folder(spark))

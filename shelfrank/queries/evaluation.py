@@ -45,19 +45,19 @@ def ranking_metrics_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_metrics_unshelved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality as served: shelved books are never listed, and only newly liked books are hits."""
     data = DataFolder(spark, data_dir)
-    return evaluation.evaluate_as_served(data.model(), data.read("interactions"), data.read("test_interactions"))
+    return evaluation.evaluate_as_served(data.model(), *_history_and_test(data))
 
 
 def ranking_metrics_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality of users with little and with much training history."""
     data = DataFolder(spark, data_dir)
-    return evaluation.evaluate_by_history(data.model(), data.read("interactions"), data.read("test_interactions"))
+    return evaluation.evaluate_by_history(data.model(), *_history_and_test(data))
 
 
 def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality of one list of the most rated books: the bar that the model must beat."""
     data = DataFolder(spark, data_dir)
-    return evaluation.evaluate_popularity(data.model(), data.read("interactions"), data.read("test_interactions"))
+    return evaluation.evaluate_popularity(data.model(), *_history_and_test(data))
 
 
 def book_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,10 @@ def saved_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.model_loss(data.model(), rated_triples(data.read("interactions")))
 
 
+def _history_and_test(data: DataFolder) -> tuple[DataFrame, DataFrame]:
+    return data.read("interactions"), data.read("test_interactions")
+
+
 def _hits(data: DataFolder, table: str) -> DataFrame:
     model = data.model()
     return evaluation.model_hits(model.factors, evaluation.held_out_truth(model, data.read(table)))

@@ -29,7 +29,8 @@ TOP_500 = ranked_books("user_vectors", "book_vectors", 500)
 USER_METRICS = """
 found AS (
     SELECT truth.user_id, list_pos,
-        row_number() OVER (PARTITION BY truth.user_id ORDER BY list_pos NULLS LAST) / list_pos AS precision_here
+        row_number() OVER (PARTITION BY truth.user_id ORDER BY list_pos NULLS LAST) / list_pos
+            AS precision_here
     FROM truth LEFT JOIN ranked USING (user_label, book_label)
 ),
 user_metrics AS (
@@ -47,17 +48,17 @@ scored AS (
     FROM split_rows JOIN known_users USING (user_id) JOIN known_books USING (book_id)
     WHERE rating IS NOT NULL AND split_name <> 'train'
 )"""
+RMSE = "sqrt(avg((rating - score) ^ 2)) AS rmse"
 
 EVALUATE_JOB = f"""
-WITH {TEST_USER_METRICS}, {SCORED_ROWS}
-SELECT *
-FROM (SELECT count(*) AS n_scored, sqrt(avg((rating - score) ^ 2)) AS rmse FROM scored WHERE split_name = 'test'),
-    (SELECT {MEANS} FROM user_metrics)
+WITH {TEST_USER_METRICS}, {SCORED_ROWS},
+errors AS (SELECT count(*) AS n_scored, {RMSE} FROM scored WHERE split_name = 'test')
+SELECT * FROM errors, (SELECT {MEANS} FROM user_metrics)
 """
 
 RMSE_BY_RATING = f"""
 WITH {MODEL}, {SCORED_ROWS}
-SELECT split_name, rating, count(*) AS n_scored, avg(score) AS mean_score, sqrt(avg((rating - score) ^ 2)) AS rmse
+SELECT split_name, rating, count(*) AS n_scored, avg(score) AS mean_score, {RMSE}
 FROM scored GROUP BY split_name, rating
 """
 
@@ -115,7 +116,8 @@ SELECT {MEANS} FROM user_metrics
 
 BOOK_EXPOSURE = f"""
 WITH {MODEL}, {POPULARITY}, {TOP_500}
-SELECT book_label, count(list_pos) AS n_lists, min(list_pos) AS best_pos, coalesce(max(n_raters), 0) AS n_raters
+SELECT book_label, count(list_pos) AS n_lists, min(list_pos) AS best_pos,
+    coalesce(max(n_raters), 0) AS n_raters
 FROM book_vectors
 LEFT JOIN saved_book_labels USING (book_label)
 LEFT JOIN popularity USING (book_id)

@@ -17,7 +17,8 @@ from shelfrank.sources.versions import replace_table
 
 def rated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """User, book and rating of the interactions that have a rating. Filter and columns reach the scan."""
-    return preparation.project_interactions(DataFolder(spark, data_dir).read("interactions").where(is_rated()), TRIPLE)
+    rows = DataFolder(spark, data_dir).read("interactions")
+    return preparation.project_interactions(rows.where(is_rated()), TRIPLE)
 
 
 def distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

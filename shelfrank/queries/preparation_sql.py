@@ -11,7 +11,9 @@ UNION SELECT user_id FROM test_interactions WHERE user_id IS NOT NULL
 
 ROWS_OF_EVALUATED_USERS = f"SELECT * FROM interactions WHERE user_id IN ({EVALUATED_USERS})"
 
-PREPARE_TRAINING = f"SELECT DISTINCT user_id, book_id, rating FROM ({ROWS_OF_EVALUATED_USERS}) WHERE rating <> 0"
+PREPARE_TRAINING = f"""
+SELECT DISTINCT user_id, book_id, rating FROM ({ROWS_OF_EVALUATED_USERS}) WHERE rating <> 0
+"""
 
 FIT_ID_LABELS = f"""
 WITH triples AS ({PREPARE_TRAINING}),
@@ -41,7 +43,8 @@ added AS (
 ),
 largest AS (SELECT side, max(id_label) AS last_label FROM saved GROUP BY side)
 SELECT *, false AS is_new FROM saved
-UNION ALL SELECT side, entity_id, coalesce(last_label, -1) + place, true FROM added LEFT JOIN largest USING (side)
+UNION ALL SELECT side, entity_id, coalesce(last_label, -1) + place, true
+FROM added LEFT JOIN largest USING (side)
 """
 
 GROUND_TRUTH_LISTS = """

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators.profiling import estimate_activity, estimate_matrix_size, held_out_history, summarize_splits
+from shelfrank.operators.profiling import (
+    estimate_activity,
+    estimate_matrix_size,
+    held_out_history,
+    summarize_splits,
+)
 from shelfrank.plans import ingest
 from shelfrank.sources.scratch import work_folder
 from shelfrank.sources.tables import DataFolder
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, reads, ratings, users, books and shared pairs per split and overall. Registers the split views."""
+    """Rows, reads, ratings, users, books and shared pairs, per split and overall. Registers the views."""
     splits = DataFolder(spark, data_dir).splits()
     splits.register_views()
     return summarize_splits(splits)
@@ -45,5 +50,6 @@ def held_out_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the interactions in user buckets, and report from the stored data where each user lies."""
     source = DataFolder(spark, data_dir).path("interactions")
-    by_user = ingest.store_by_user(spark, source, f"{work_folder(spark)}/by_user").groupBy("user_id", "bucket_no")
+    stored = ingest.store_by_user(spark, source, f"{work_folder(spark)}/by_user")
+    by_user = stored.groupBy("user_id", "bucket_no")
     return by_user.agg(F.count("*").alias("n_rows"), F.count_distinct("book_id").alias("n_books"))

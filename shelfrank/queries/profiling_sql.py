@@ -21,7 +21,9 @@ LEFT JOIN pairs USING (user_id, book_id)
 GROUP BY reported.split_name
 """
 
-RATINGS_BY_SPLIT = f"WITH {SPLIT_ROWS} SELECT split_name, rating, count(*) AS n_rows FROM split_rows GROUP BY 1, 2"
+RATINGS_BY_SPLIT = f"""
+WITH {SPLIT_ROWS} SELECT split_name, rating, count(*) AS n_rows FROM split_rows GROUP BY 1, 2
+"""
 
 HELD_OUT_USERS = f"""
 WITH {SPLIT_ROWS}

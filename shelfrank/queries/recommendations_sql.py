@@ -37,7 +37,8 @@ SELECT user_id, list_pos, book_id, score FROM ranked
 TOP_USERS_PER_BOOK = f"""
 WITH {MODEL},
 scores AS (SELECT book_label, user_label, list_dot_product(x, y) AS score FROM book_vectors, user_vectors)
-SELECT book_label, row_number() OVER (PARTITION BY book_label ORDER BY score DESC, user_label)::INT AS list_pos,
+SELECT book_label,
+    row_number() OVER (PARTITION BY book_label ORDER BY score DESC, user_label)::INT AS list_pos,
     user_label, score
 FROM scores QUALIFY list_pos <= 10
 """
@@ -94,5 +95,6 @@ FROM saved_book_factors LEFT JOIN saved_book_labels ON book_label = id LEFT JOIN
 STORED_MODEL = """
 SELECT 'user' AS side, id AS id_label, user_id AS entity_id, features
 FROM saved_user_factors JOIN saved_user_labels ON user_label = id
-UNION ALL SELECT 'book', id, book_id, features FROM saved_book_factors JOIN saved_book_labels ON book_label = id
+UNION ALL SELECT 'book', id, book_id, features
+FROM saved_book_factors JOIN saved_book_labels ON book_label = id
 """

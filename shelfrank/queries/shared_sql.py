@@ -41,7 +41,10 @@ INTERACTION_FIELDS = f"""
 
 PORTABLE_DRAW = "('0x' || left(md5(concat_ws(':', 'split:20', user_id, book_id)), 8))::BIGINT / 4294967296"
 PORTABLE_SPLIT = f"""
-    CASE WHEN {PORTABLE_DRAW} < 0.6 THEN 'train' WHEN {PORTABLE_DRAW} < 0.8 THEN 'validation' ELSE 'test' END"""
+    CASE WHEN {PORTABLE_DRAW} < 0.6 THEN 'train'
+         WHEN {PORTABLE_DRAW} < 0.8 THEN 'validation'
+         ELSE 'test'
+    END"""
 
 
 def ranked_books(users: str, books: str, k: int, condition: str = "true") -> str:

@@ -11,9 +11,8 @@ from shelfrank.sources.tables import DataFolder
 
 
 def split_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the split job, and show each stored row with the split that it drew and the one that it is in."""
-    stored = split(spark, DataFolder(spark, data_dir).path("interactions"), f"{work_folder(spark)}/splits")
-    return draw_splits(stored.stacked(), "drawn").select(*INTERACTIONS, "drawn", "split_name")
+    """Run the split job, and show each row with the split that it drew and the one that it is stored in."""
+    return split(spark, DataFolder(spark, data_dir).path("interactions"), f"{work_folder(spark)}/splits")
 
 
 def portable_hash_split(spark: SparkSession, data_dir: str) -> DataFrame:

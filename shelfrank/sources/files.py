@@ -1,7 +1,7 @@
 """Folders on the cluster's file system, and output that appears either whole or not at all."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -48,7 +48,8 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden folder to fill, then rename it to ``target``. Fails if ``target`` exists."""
     require_absent(spark, target)
     file_system, location = locate(spark, target)
-    staging = make_unique_folder(spark, file_system.makeQualified(location).getParent().toString(), "_staging")
+    parent = file_system.makeQualified(location).getParent().toString()
+    staging = make_unique_folder(spark, parent, "_staging")
     _, own_folder = locate(spark, staging)
     try:
         yield staging
@@ -66,7 +67,17 @@ def write_tables(folder: str, tables: dict[str, DataFrame]) -> None:
     concurrently(spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()])
 
 
-def write_new_table(rows: DataFrame, target: str, partition_by: str | None = None) -> None:
+def write_new_table(rows: DataFrame, target: str) -> None:
     """Write one Parquet table, all or nothing. Fails without change if ``target`` exists."""
     with staged(rows.sparkSession, target) as folder:
-        rows.write.parquet(folder, mode="append", partitionBy=partition_by)
+        rows.write.parquet(folder, mode="append")
+
+
+def write_new_parts(rows: DataFrame, target: str, column: str, values: Iterable[str]) -> None:
+    """Like ``write_new_table``, but in one pass as one table ``<column>=<value>`` for each of ``values``."""
+    spark = rows.sparkSession
+    with staged(spark, target) as folder:
+        rows.write.parquet(folder, mode="append", partitionBy=column)
+        for part in (f"{folder}/{column}={value}" for value in values):
+            if not exists(spark, part):  # a part that got no rows must still be readable
+                rows.drop(column).limit(0).write.parquet(part)

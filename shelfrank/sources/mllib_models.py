@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 from shelfrank.model import Model, Sides
 from shelfrank.operators.mllib import factors_of
 
+STAGE_METADATA = "uid STRING, paramMap STRUCT<inputCol: STRING>"
+
 
 def load_mllib_model(spark: SparkSession, indexers_path: str, als_path: str) -> Model:
     """A saved ``ALSModel``, with the saved ``PipelineModel`` of one ``StringIndexer`` per id column.
 
     The indexers' label tables are read as Parquet, since loading the indexers would collect all ids.
     """
-    stages = spark.read.json(f"{indexers_path}/stages/*/metadata", "uid STRING, paramMap STRUCT<inputCol: STRING>")
+    stages = spark.read.json(f"{indexers_path}/stages/*/metadata", STAGE_METADATA)
     stage_of_column = {stage.paramMap.inputCol: stage.uid for stage in stages.collect()}
 
     def labels(side: str) -> DataFrame:
         if f"{side}_id" not in stage_of_column:
             raise ValueError(f"{indexers_path} has no indexer for {side}_id")
         saved = spark.read.parquet(f"{indexers_path}/stages/*_{stage_of_column[f'{side}_id']}/data")
-        numbered = saved.select(F.posexplode(F.col("labelsArray")[0]))
-        return numbered.select(F.col("col").cast("bigint"), F.col("pos").cast("bigint")).toDF(f"{side}_id", f"{side}_label")
+        numbered = saved.select(F.posexplode(F.col("labelsArray")[0]).alias(f"{side}_label", f"{side}_id"))
+        return numbered.select(F.col(f"{side}_id").cast("bigint"), F.col(f"{side}_label").cast("bigint"))
 
     return Model(Sides.build(labels), factors_of(ALSModel.load(als_path)))

@@ -5,6 +5,8 @@ import json
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.sources.files import exists, staged
+
 
 def write_record(spark: SparkSession, values: dict, path: str) -> None:
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(values))).write.text(path)
@@ -12,3 +14,13 @@ def write_record(spark: SparkSession, values: dict, path: str) -> None:
 
 def read_record(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first().value)
+
+
+def claim_folder(spark: SparkSession, folder: str, arguments: dict) -> None:
+    """Note a resumable run's arguments in its folder, so that no other run builds on what it left there."""
+    claim = f"{folder}/run"
+    if not exists(spark, claim):
+        with staged(spark, claim) as staging:
+            write_record(spark, arguments, f"{staging}/arguments.json")
+    elif (earlier := read_record(spark, f"{claim}/arguments.json")) != arguments:
+        raise FileExistsError(f"{folder} belongs to a run with other arguments: {earlier}")

@@ -22,7 +22,8 @@ def read_interactions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_id_maps(spark: SparkSession, user_map: str, book_map: str) -> Sides:
-    return Sides(read_table(spark, user_map, TABLES["user_id_map"]), read_table(spark, book_map, TABLES["book_id_map"]))
+    paths = {"user": user_map, "book": book_map}
+    return Sides.build(lambda side: read_table(spark, paths[side], TABLES[f"{side}_id_map"]))
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,8 @@ class DataFolder:
 
     def held_out(self) -> DataFrame:
         """The validation and test rows, each with its ``split_name``."""
-        return stack({name: self.read(f"{name}_interactions") for name in ("validation", "test")}, "split_name")
+        tables = {name: self.read(f"{name}_interactions") for name in ("validation", "test")}
+        return stack(tables, "split_name")
 
     def id_maps(self) -> Sides:
         return Sides.build(lambda side: self.read(f"{side}_id_map"))

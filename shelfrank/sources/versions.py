@@ -1,7 +1,7 @@
 """Replacing stored output without a moment in which readers see half of it.
 
 To overwrite is to add the folder ``version=<n + 1>``; readers take the highest number. Earlier versions
-stay for running readers and for rollback, until the operator's retention policy removes them.
+stay for running readers and for rollback, until a retention policy of your own removes them.
 """
 
 from contextlib import AbstractContextManager
@@ -26,10 +26,10 @@ def new_version(spark: SparkSession, root: str) -> AbstractContextManager[str]:
     return staged(spark, _next(spark, root))
 
 
-def replace_table(rows: DataFrame, root: str, partition_by: str | None = None) -> DataFrame:
+def replace_table(rows: DataFrame, root: str) -> DataFrame:
     """Make ``rows`` the current version of a table, and return them as stored."""
     target = _next(rows.sparkSession, root)
-    write_new_table(rows, target, partition_by)
+    write_new_table(rows, target)
     return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 

@@ -35,7 +35,9 @@ def read_converted(spark: SparkSession, target: str) -> DataFrame:
     return read_table(spark, target, CONVERTED)
 
 
-def collect_triples(spark: SparkSession, source: str, validation_path: str, test_path: str, target: str, **pacing) -> StreamingQuery:
+def collect_triples(
+    spark: SparkSession, source: str, validation_path: str, test_path: str, target: str, **pacing
+) -> StreamingQuery:
     """Append each rated triple of a stream of interactions once, if its user is in validation or test."""
     stream = Stream(spark, source, target, **pacing)
     held_out = read_interactions(spark, validation_path).union(read_interactions(spark, test_path))
@@ -44,7 +46,8 @@ def collect_triples(spark: SparkSession, source: str, validation_path: str, test
     def append(triples: DataFrame, batch_id: int) -> None:
         _triples(target).write(restrict_to_users(triples, users), batch_id)
 
-    return stream.for_each_batch(first_arrivals(stream.read(INTERACTIONS).where(is_rated()).select(*TRIPLE)), append)
+    rated = stream.read(INTERACTIONS).where(is_rated()).select(*TRIPLE)
+    return stream.for_each_batch(first_arrivals(rated), append)
 
 
 def read_triples(spark: SparkSession, target: str) -> DataFrame:

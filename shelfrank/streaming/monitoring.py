@@ -20,7 +20,12 @@ SCORED: Schema = {
     "prediction": "DOUBLE",
     "is_cold": "BOOLEAN",
 }
-DAILY_SUMS: Schema = {"n_updates": "BIGINT", "n_cold": "BIGINT", "n_scored": "BIGINT", "squared_error": "DOUBLE"}
+DAILY_SUMS: Schema = {
+    "n_updates": "BIGINT",
+    "n_cold": "BIGINT",
+    "n_scored": "BIGINT",
+    "squared_error": "DOUBLE",
+}
 
 
 def score_updates(spark: SparkSession, source: str, model_path: str, target: str, **pacing) -> StreamingQuery:
@@ -37,8 +42,10 @@ def read_scores(spark: SparkSession, target: str) -> DataFrame:
     return AppendTable(target, SCORED).read(spark)
 
 
-def track_daily_error(spark: SparkSession, source: str, model_path: str, target: str, **pacing) -> StreamingQuery:
-    """Keep sums of updates, cold starts and squared errors per day of ``changed_at``, however late they come."""
+def track_daily_error(
+    spark: SparkSession, source: str, model_path: str, target: str, **pacing
+) -> StreamingQuery:
+    """Sum up updates, cold starts and squared errors per day of ``changed_at``, however late they come."""
     stream, model = Stream(spark, source, target, **pacing), load_model(spark, model_path)
     days = _days(target)
 
@@ -49,7 +56,8 @@ def track_daily_error(spark: SparkSession, source: str, model_path: str, target:
             .agg(F.count("*"), F.count_if("is_cold"), F.count(squared_error()), F.sum(squared_error()))
         )
         both = days.read(batch.sparkSession).union(arrived)
-        days.write(both.groupBy("change_date").agg(*(F.sum(name).alias(name) for name in DAILY_SUMS)), batch_id)
+        sums = (F.sum(name).alias(name) for name in DAILY_SUMS)
+        days.write(both.groupBy("change_date").agg(*sums), batch_id)
 
     dated = stream.read(SHELF_UPDATES).where(F.col("changed_at").isNotNull())
     return stream.for_each_batch(_new_updates(dated), add)

@@ -71,5 +71,5 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     Within a batch, and when it is replayed, ``current_timestamp`` is the same for all rows.
     """
     is_new = F.min("arrived_at") == F.max("arrived_at")
-    seen = rows.withColumn("arrived_at", F.current_timestamp()).groupBy(*rows.columns).agg(is_new.alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+    copies = rows.withColumn("arrived_at", F.current_timestamp()).groupBy(*rows.columns)
+    return copies.agg(is_new.alias("is_new")).where("is_new").drop("is_new")

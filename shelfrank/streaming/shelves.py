@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.config import SERVED_LENGTH
-from shelfrank.model import Model
 from shelfrank.operators.exact_search import list_rows
 from shelfrank.operators.preparation import distinct_users, restrict_to_users
 from shelfrank.operators.recommending import recommend
@@ -29,7 +28,13 @@ def read_shelves(spark: SparkSession, target: str) -> DataFrame:
 
 
 def refresh_recommendations(
-    spark: SparkSession, source: str, interactions_path: str, model_path: str, target: str, k: int = SERVED_LENGTH, **pacing
+    spark: SparkSession,
+    source: str,
+    interactions_path: str,
+    model_path: str,
+    target: str,
+    k: int = SERVED_LENGTH,
+    **pacing,
 ) -> StreamingQuery:
     """Replace a known user's list of unshelved books whenever an update for them arrives.
 
@@ -58,4 +63,5 @@ def _pairs(target: str) -> UpsertTable:
 
 
 def _lists(target: str) -> UpsertTable:
-    return UpsertTable(f"{target}/lists", {"id": "BIGINT", "ids": "ARRAY<BIGINT>", "scores": "ARRAY<DOUBLE>"}, ["id"])
+    schema = {"id": "BIGINT", "ids": "ARRAY<BIGINT>", "scores": "ARRAY<DOUBLE>"}
+    return UpsertTable(f"{target}/lists", schema, ["id"])

@@ -50,10 +50,12 @@ class UpsertTable(AppendTable):
     def read(self, spark: SparkSession) -> DataFrame:
         written = numbered_folders(spark, self.path, "batch")
         if not written:
-            return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items()))
+            columns = (F.lit(None).cast(sql_type).alias(name) for name, sql_type in self.schema.items())
+            return spark.range(0).select(*columns)
         last_whole = written[-1] - written[-1] % self.compact_every
         folders = [f"{self.path}/batch={batch_id}" for batch_id in written if batch_id >= last_whole]
         rows = spark.read.schema(ddl(self.schema)).option("basePath", self.path).parquet(*folders)
         if len(folders) == 1:
             return rows.select(*self.schema)
-        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*self.schema), "batch").alias("newest")).select("newest.*")
+        newest = F.max_by(F.struct(*self.schema), "batch").alias("newest")
+        return rows.groupBy(*self.keys).agg(newest).select("newest.*")

@@ -56,7 +56,9 @@ def loss(triples: Triples, users: Vectors, books: Vectors, setting: Setting) ->
 def top_k(queries: Vectors, candidates: Vectors, k: int, metric: str = "dot", barred=frozenset()) -> dict:
     """For each query, the ids and the scores of its best candidates."""
     if metric == "cosine":
-        queries, candidates = ({key: v for key, v in side.items() if v.any()} for side in (queries, candidates))
+        queries, candidates = (
+            {key: v for key, v in side.items() if v.any()} for side in (queries, candidates)
+        )
     ids, vectors = list(candidates), np.array(list(candidates.values()))
     lengths = np.sqrt((vectors * vectors).sum(axis=1))
     lists = {}
@@ -64,7 +66,9 @@ def top_k(queries: Vectors, candidates: Vectors, k: int, metric: str = "dot", ba
         scores = (vectors * query).sum(axis=1)
         if metric == "cosine":
             scores = scores / (np.sqrt(query @ query) * lengths)
-        ranked = sorted((-score, each) for score, each in zip(scores.tolist(), ids) if (key, each) not in barred)
+        ranked = sorted(
+            (-score, each) for score, each in zip(scores.tolist(), ids) if (key, each) not in barred
+        )
         lists[key] = [each for _, each in ranked[:k]], [-score for score, _ in ranked[:k]]
     return lists
 

@@ -16,7 +16,9 @@ def run_sql(data_dir: str, statement: str, **tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            connection.execute(
+                f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'"
+            )
         for name, table in tables.items():
             connection.register(name, table)
         return pa.table(connection.sql(statement))
@@ -24,7 +26,9 @@ def run_sql(data_dir: str, statement: str, **tables: pa.Table) -> pa.Table:
 
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     """Equal names, types and rows, in any row order. Floating-point values may differ by rounding."""
-    assert result.dtypes == [(field.name, from_arrow_type(field.type).simpleString()) for field in expected.schema]
+    assert result.dtypes == [
+        (field.name, from_arrow_type(field.type).simpleString()) for field in expected.schema
+    ]
     actual = result.toArrow()
     assert actual.num_rows == expected.num_rows
     order = [(name, "ascending") for name, kind in result.dtypes if kind != "double" and "array" not in kind]
@@ -36,9 +40,13 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
 def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None:
     assert actual.is_null().equals(expected.is_null()), f"nulls of {name}"
     if pa.types.is_list(actual.type):
-        assert actual.value_lengths().to_pylist() == expected.value_lengths().to_pylist(), f"lengths of {name}"
+        assert actual.value_lengths().equals(expected.value_lengths()), f"lengths of {name}"
         _assert_same_values(name, actual.flatten(), expected.flatten())
     elif pa.types.is_floating(actual.type):
-        np.testing.assert_allclose(actual.drop_null(), expected.drop_null(), rtol=1e-9, atol=1e-12, err_msg=name)
+        np.testing.assert_allclose(
+            actual.drop_null(), expected.drop_null(), rtol=1e-9, atol=1e-12, err_msg=name
+        )
     else:
-        np.testing.assert_array_equal(np.array(actual.drop_null()), np.array(expected.drop_null()), err_msg=name)
+        np.testing.assert_array_equal(
+            np.array(actual.drop_null()), np.array(expected.drop_null()), err_msg=name
+        )

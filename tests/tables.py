@@ -21,6 +21,7 @@ ARROW_TYPES = {
 }
 TRIPLES: Schema = {name: INTERACTIONS[name] for name in TRIPLE}
 HOT_USER = 7
+IDLE_ID = 777  # known to the model as a user and as a book, but without any rows
 USERS = [*range(-2, 36), 100, 2**40, 2**63 - 1]
 BOOKS = [*range(-3, 70), 1000, 2**35, -(2**63)]
 
@@ -61,14 +62,18 @@ def odd_tables() -> dict[str, list[tuple]]:
     def interaction() -> tuple:
         user = pick([HOT_USER] * 20 + USERS + [None, None])
         rating = pick([0, 0, 0, 1, 2, 3, 4, 5, 5, -1, 10, None])
-        return user, pick([*BOOKS, 3, 3, 3, None, None]), pick([0, 1, 1, 2, None]), rating, pick([0, 0, 1, -1, None])
+        return user, pick(
+            [*BOOKS, 3, 3, 3, None, None]
+        ), pick([0, 1, 1, 2, None]), rating, pick([0, 0, 1, -1, None])
 
     def interactions(n_rows: int) -> list[tuple]:
         rows = [interaction() for _ in range(n_rows)]
         return rows + rows[:10] + [(None,) * 5] * 30 + [(HOT_USER, 3, 1, 5, 0)] * 50
 
     def update(update_id: int) -> tuple:
-        changed_at = pick([None, *(datetime(2024, 3, 4, 23) + timedelta(hours=9 * step) for step in range(8))])
+        changed_at = pick(
+            [None, *(datetime(2024, 3, 4, 23) + timedelta(hours=9 * step) for step in range(8))]
+        )
         return update_id, changed_at, *interaction(), pick([0, 0, 0, 1])
 
     updates = [update(update_id) for update_id in rng.permutation(400).tolist()]
@@ -79,7 +84,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         "shelf_updates": updates + updates[5:60],
         "csv_lines": [(number, *line) for number, line in enumerate(_csv_lines())],
     }
-    for side, ids in (("user", USERS), ("book", BOOKS)):
+    for side, active in (("user", USERS), ("book", BOOKS)):
+        ids = [*active[:20], IDLE_ID, *active[20:]]
         labels = (rng.permutation(len(ids)) * 3 + pick([0, 2**33])).tolist()
         tables[f"{side}_id_map"] = _id_map(side, ids)
         # The first labels have no id, and the last have no vector.
@@ -93,7 +99,14 @@ def _id_map(side: str, ids: list[int]) -> list[tuple]:
     header, repeated = (None, f"{side}_id"), rows[0]
     conflicts = [(7, "Zebra"), (7, " padded "), (8, "～"), (8, "\U0001f4da"), (9, None), (10, "")]
     shared = [(number, "everyone") for number in ids[14:40]]
-    unnamed = [(ids[0], None), (ids[1], "～"), (ids[1], "\U0001f4da"), (900, "x" * 2000), (901, "é"), (902, "é")]
+    unnamed = [
+        (ids[0], None),
+        (ids[1], "～"),
+        (ids[1], "\U0001f4da"),
+        (900, "x" * 2000),
+        (901, "é"),
+        (902, "é"),
+    ]
     return [*rows, header, repeated, *conflicts, *shared, *unnamed]
 
 
@@ -111,9 +124,28 @@ def _csv_lines() -> list[tuple]:
         *("", "   ", "\t", ",,,,", "1,2", "1,2,3,4,5,", "1,2,3,4,5,six,7", "1;2;3;4;5"),
         *("1, 2,1,4 ,0", "1,2,1,4.0,0", "1,2,1e1,n/a,0x1", "1,٢,1,４,0", "+,-,1,1,1", "1L,2,1,1,1"),
         *("9223372036854775807,-9223372036854775808,2147483647,2147483648,0", "9223372036854775808,1,1,1,1"),
-        *("0" * 50 + "8,9,1,1,1", "1,2,1,1," + "9" * 18_000, '"1",2,1,1,1,"' + "é" * 18_000 + '"', "#1,2,3,4,5"),
+        *(
+            "0" * 50 + "8,9,1,1,1",
+            "1,2,1,1," + "9" * 18_000,
+            '"1",2,1,1,1,"' + "é" * 18_000 + '"',
+            "#1,2,3,4,5",
+        ),
+    ]
+    id_map = [
+        "1,abc",
+        "1,abc",
+        "2, ÄB c ",
+        '"3","007"',
+        "4,",
+        '4,""',
+        "5",
+        "x,y",
+        "6,a,b",
+        ",z",
+        "",
+        '7,"a\\"',
+        "8,null",
     ]
-    id_map = ["1,abc", "1,abc", "2, ÄB c ", '"3","007"', "4,", '4,""', "5", "x,y", "6,a,b", ",z", "", '7,"a\\"', "8,null"]
     return [
         *(("interactions", "a.csv", line) for line in interactions),
         *(("user_id_map", "u.csv", line) for line in ["user_id_csv,user_id", *id_map]),

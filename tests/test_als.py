@@ -24,7 +24,9 @@ def triples(spark, odd_dir):
 
 
 @pytest.mark.parametrize("sizes", [{}, {"hot_key_rows": 6, "block_bytes": 9000}], ids=["whole", "in_pieces"])
-@pytest.mark.parametrize("setting", [Setting(rank=4), Setting(reg=2, alpha=0.1, rank=30), Setting(alpha=0, rank=1)])
+@pytest.mark.parametrize(
+    "setting", [Setting(rank=4), Setting(reg=2, alpha=0.1, rank=30), Setting(alpha=0, rank=1)]
+)
 def test_iterations_and_loss_match_brute_force(spark, triples, limits, sizes, setting):
     limits(**sizes)
     rows = triples.collect()
@@ -47,7 +49,9 @@ def test_settings_fitted_together_equal_settings_fitted_alone(triples, limits):
     limits(hot_key_rows=10)
     together = als.fit(triples, settings, iterations=2)
     for position, fit in enumerate(alone):
-        assert_same_vectors(as_vectors(together.factors_of(position).book), as_vectors(fit.factors.book), 1e-5)
+        assert_same_vectors(
+            as_vectors(together.factors_of(position).book), as_vectors(fit.factors.book), 1e-5
+        )
         assert together.losses[position] == pytest.approx(fit.losses[0])
 
 
@@ -55,7 +59,11 @@ def test_a_grid_is_fitted_in_several_passes_once_it_outgrows_the_blocks(triples,
     settings = [Setting(rank=rank) for rank in (2, 3, 40, 4)]
     assert [fit.settings for fit in als.fit_grid(triples, settings, iterations=1)] == [settings]
     limits(block_bytes=20_000)
-    assert [fit.settings for fit in als.fit_grid(triples, settings, iterations=1)] == [settings[:2], settings[2:3], settings[3:]]
+    assert [fit.settings for fit in als.fit_grid(triples, settings, iterations=1)] == [
+        settings[:2],
+        settings[2:3],
+        settings[3:],
+    ]
 
 
 def test_the_seed_decides_the_fit_and_partitioning_does_not(triples):

@@ -21,7 +21,18 @@ def test_split_train_evaluate_publish_and_monitor(spark, small_dir, tmp_path, ca
     main(["split", data.path("interactions"), splits, "--weights", "8", "1", "1"])
     main(["train", *split_paths, model, "--setting", "0.5,1,4", "--iterations", "2"])
     main(["evaluate", split_paths[2], model, model, "--k", "20"])
-    main(["publish", split_paths[0], data.path("user_id_map"), data.path("book_id_map"), model, lists, "--k", "3"])
+    main(
+        [
+            "publish",
+            split_paths[0],
+            data.path("user_id_map"),
+            data.path("book_id_map"),
+            model,
+            lists,
+            "--k",
+            "3",
+        ]
+    )
     main(["stream-monitor", data.path("shelf_updates"), model, days, "--files-per-batch", "1"])
 
     assert load_setting(spark, model) == Setting(0.5, 1, 4)
@@ -30,6 +41,16 @@ def test_split_train_evaluate_publish_and_monitor(spark, small_dir, tmp_path, ca
     assert not read_daily_error(spark, days).isEmpty()
 
 
+def test_index_and_retrieve(spark, small_dir, tmp_path, capsys):
+    indexes, lists = str(tmp_path / "indexes"), str(tmp_path / "lists")
+    main(["index", small_dir, indexes, "--n-trees", "2"])
+    main(["retrieve", small_dir, f"{indexes}/book", lists, "--k", "4"])
+
+    assert "largest_leaf" in capsys.readouterr().out
+    lengths = [len(row.labels) for row in spark.read.parquet(current(spark, lists)).collect()]
+    assert lengths == [4] * DataFolder(spark, small_dir).factors().user.count()
+
+
 def test_the_tuning_switch_reaches_the_training_job():
     options = vars(build_parser().parse_args(["train", "a", "b", "c", "d", "--tune", "--metric", "mean_ap"]))
     assert options["job"] is train

@@ -40,10 +40,14 @@ def test_lists_match_brute_force(spark, limits, metric, k, tile_vectors):
     candidate_ids = (rng.permutation(300) * 2**33 - 5).tolist()
     queries = vector_frame(spark, range(60), awkward_vectors(rng, 60, 7))
     candidates = vector_frame(spark, candidate_ids, awkward_vectors(rng, 300, 7))
-    barred = [(query, each) for query in range(50) for each in candidate_ids if query < 2 or rng.random() < 0.2]
+    barred = [
+        (query, each) for query in range(50) for each in candidate_ids if query < 2 or rng.random() < 0.2
+    ]
     barred += [*barred[:40], (None, candidate_ids[0]), (3, None), (3, 12345), (999, candidate_ids[1])]
 
-    found = exact_top_k(queries, candidates, k, metric, frame(spark, barred, {"id": "BIGINT", "candidate_id": "BIGINT"}))
+    found = exact_top_k(
+        queries, candidates, k, metric, frame(spark, barred, {"id": "BIGINT", "candidate_id": "BIGINT"})
+    )
 
     expected = brute_force.top_k(as_vectors(queries), as_vectors(candidates), k, metric, set(barred))
     assert_same_lists(found.collect(), expected)
@@ -94,7 +98,10 @@ def test_without_candidates_every_query_gets_an_empty_list(spark):
 def test_lists_of_one_query_are_merged_across_batches():
     def batch(*entries):
         return pa.RecordBatch.from_pylist(
-            [{"id": key, "n": 1, "ids": [each], "ties": [each], "scores": [score]} for key, each, score in entries]
+            [
+                {"id": key, "n": 1, "ids": [each], "ties": [each], "scores": [score]}
+                for key, each, score in entries
+            ]
         )
 
     batches = [batch((1, 10, 0.5), (2, 10, 0.1)), batch((2, 12, 0.7)), batch((2, 11, 0.7), (3, 10, 0.0))]

@@ -9,8 +9,7 @@ from shelfrank.plans import ingest, refresh
 from shelfrank.schemas import CSV_DATASETS, INTERACTIONS, SHELF_UPDATES
 from shelfrank.sources.csv_files import read_csv
 from shelfrank.sources.tables import DataFolder, read_interactions
-from shelfrank.sources.versions import replace_table
-from tests.tables import frame, write_table
+from tests.tables import write_table
 
 # Broken lines, made up for the test, and the rows that they must give.
 LINES = {
@@ -33,7 +32,9 @@ def write_text(path, lines, line_end="\n"):
 def test_unreadable_fields_become_nulls_and_blank_lines_vanish(spark, tmp_path, line_end):
     source = write_text(tmp_path / "in.csv", [*LINES, "", "  ", "4,30"], line_end)
     converted = ingest.convert_interactions(spark, source, str(tmp_path / "out"))
-    assert spark.read.parquet(str(tmp_path / "out")).dtypes == [(name, kind.lower()) for name, kind in INTERACTIONS.items()]
+    assert spark.read.parquet(str(tmp_path / "out")).dtypes == [
+        (name, kind.lower()) for name, kind in INTERACTIONS.items()
+    ]
     assert Counter(converted.collect()) == Counter([*LINES.values(), LINES["4,30"]])
     assert read_csv(spark, source, INTERACTIONS, header=True).count() == len(LINES)
     with pytest.raises(FileExistsError):
@@ -41,10 +42,14 @@ def test_unreadable_fields_become_nulls_and_blank_lines_vanish(spark, tmp_path,
 
 
 def test_public_ids_are_kept_as_they_are(spark, tmp_path):
-    users = write_text(tmp_path / "users.csv", ["user_id_csv,user_id", "1, Äb ", '2,"a,""b"""', "3,", '4,"open'])
+    users = write_text(
+        tmp_path / "users.csv", ["user_id_csv,user_id", "1, Äb ", '2,"a,""b"""', "3,", '4,"open']
+    )
     books = write_text(tmp_path / "books.csv", ["9,007,more"])
     id_maps = ingest.convert_id_maps(spark, users, books, str(tmp_path / "maps"))
-    assert Counter(id_maps.user.collect()) == Counter([(None, "user_id"), (1, " Äb "), (2, 'a,"b"'), (3, None), (4, '"open')])
+    assert Counter(id_maps.user.collect()) == Counter(
+        [(None, "user_id"), (1, " Äb "), (2, 'a,"b"'), (3, None), (4, '"open')]
+    )
     assert id_maps.book.collect() == [(9, "007")]
     with pytest.raises(FileExistsError):
         ingest.convert_id_maps(spark, users, books, str(tmp_path / "maps"))
@@ -55,27 +60,38 @@ def test_sound_and_faulty_lines_add_up_to_the_delivery(spark, odd_dir, tmp_path)
     faulty = ingest.quarantine_lines(spark, data.path("csv_lines"), target)
     sound = {dataset: spark.read.parquet(f"{target}/{dataset}") for dataset in CSV_DATASETS}
     assert faulty.count() + sum(rows.count() for rows in sound.values()) == data.read("csv_lines").count()
-    assert all(rows.columns == list(CSV_DATASETS[name]) and rows.dropna().count() == rows.count() for name, rows in sound.items())
+    assert all(
+        rows.columns == list(CSV_DATASETS[name]) and rows.dropna().count() == rows.count()
+        for name, rows in sound.items()
+    )
     assert (7, 7, 0, -1, 2) in sound["interactions"].collect()
 
 
 def test_accepted_and_rejected_rows_add_up_to_the_input(spark, odd_dir, tmp_path):
     data, target = DataFolder(spark, odd_dir), str(tmp_path / "validated")
     rejected = ingest.validate(spark, *map(data.path, CSV_DATASETS), target).drop("reason")
-    accepted = spark.read.parquet(f"{target}/accepted")
+    accepted = read_interactions(spark, f"{target}/status=accepted")
     assert accepted.count() > 0
     assert Counter(accepted.union(rejected).collect()) == Counter(data.read("interactions").collect())
 
 
 def test_merging_is_repeatable_and_ignores_the_order_of_feeds(spark, tmp_path):
     table = str(tmp_path / "table")
-    replace_table(frame(spark, [(1, 1, 0, 0, 0), (1, 1, 1, 3, 0), (1, 2, 0, 0, 0), *[(None, 3, 0, 0, 0)] * 2], INTERACTIONS), table)
+    rows = [(1, 1, 0, 0, 0), (1, 1, 1, 3, 0), (1, 2, 0, 0, 0), (None, 3, 0, 0, 0), (None, 3, 0, 0, 0)]
+    source = write_table(tmp_path / "source.parquet", rows, INTERACTIONS)
     monday, tuesday = datetime(2024, 3, 4), datetime(2024, 3, 5)
-    newer = [(1, tuesday, 1, 1, 1, 5, None, 0), (2, tuesday, 1, 2, 0, 0, 0, 1), (3, tuesday, None, 3, 0, 0, 0, 1)]
+    newer = [
+        (1, tuesday, 1, 1, 1, 5, None, 0),
+        (2, tuesday, 1, 2, 0, 0, 0, 1),
+        (3, tuesday, None, 3, 0, 0, 0, 1),
+    ]
     late = [(8, monday, 1, 1, 0, 1, 0, 0), (9, monday, 1, 2, 1, 1, 1, 0), (7, None, 2, 2, 1, 4, 0, 0)]
-    feeds = [write_table(tmp_path / f"{number}.parquet", feed, SHELF_UPDATES) for number, feed in enumerate([newer, late, newer])]
+    feeds = [
+        write_table(tmp_path / f"{number}.parquet", feed, SHELF_UPDATES)
+        for number, feed in enumerate([newer, late, newer])
+    ]
 
-    _, once, again = (Counter(refresh.merge_updates(spark, table, feed).collect()) for feed in feeds)
+    _, once, again = (Counter(refresh.merge_updates(spark, source, feed, table).collect()) for feed in feeds)
 
     assert once == again == {(1, 1, 1, 5, None, 1): 1, (2, 2, 1, 4, 0, 7): 1, (None, 3, 0, 0, 0, None): 2}
     assert read_interactions(spark, table).count() == 4

@@ -41,10 +41,18 @@ def test_no_truth_scores_zero(spark):
 
 def test_ranking_metrics_equal_the_ranking_evaluator(spark):
     rng = np.random.default_rng(3)
-    rows = [(user, rng.permutation(60)[: rng.integers(40)], rng.integers(60, size=rng.integers(1, 30))) for user in range(200)]
+    rows = [
+        (user, rng.permutation(60)[: rng.integers(40)], rng.integers(60, size=rng.integers(1, 30)))
+        for user in range(200)
+    ]
     cases = frame(spark, rows, CASES)
-    as_doubles = cases.select(*(F.col(name).cast("array<double>") for name in ("ids", "truth"))).toDF("prediction", "label")
-    expected = [RankingEvaluator(metricName=name, k=20).evaluate(as_doubles) for name in ("precisionAtK", "meanAveragePrecision")]
+    as_doubles = cases.select(
+        *(F.col(name).cast("array<double>") for name in ("ids", "truth"))
+    ).toDF("prediction", "label")
+    expected = [
+        RankingEvaluator(metricName=name, k=20).evaluate(as_doubles)
+        for name in ("precisionAtK", "meanAveragePrecision")
+    ]
     assert measure(cases, 20) == pytest.approx((200, *expected))
 
 

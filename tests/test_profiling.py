@@ -45,7 +45,9 @@ def test_activity_quantiles_stand_where_they_should(spark, data):
 
 def test_every_user_lies_in_one_bucket(spark, odd_dir):
     stored = profiling.store_by_user(spark, odd_dir)
-    counts = "SELECT user_id, count(*) AS n_rows, count(DISTINCT book_id) AS n_books FROM interactions GROUP BY 1"
+    counts = """
+    SELECT user_id, count(*) AS n_rows, count(DISTINCT book_id) AS n_books FROM interactions GROUP BY 1
+    """
     assert_same_table(stored.drop("bucket_no"), run_sql(odd_dir, counts))
     users_per_bucket = Counter(row.bucket_no for row in stored.collect())
     assert set(users_per_bucket) <= set(range(800)) and max(users_per_bucket.values()) <= 3

@@ -56,7 +56,12 @@ def test_tables_beyond_the_limit_are_not_broadcast(plan_of, configure, limits):
 
 @pytest.mark.parametrize(
     "query",
-    [recommendations.recommend_all_users, recommendations.exact_similar_users, search.ann_recommend_books, evaluation.saved_model_loss],
+    [
+        recommendations.recommend_all_users,
+        recommendations.exact_similar_users,
+        search.ann_recommend_books,
+        evaluation.saved_model_loss,
+    ],
 )
 def test_no_plan_pairs_every_user_with_every_book(plan_of, as_if_large, query):
     used = operators(plan_of(query))

@@ -9,15 +9,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfrank.operators.preparation import in_subsample, project_interactions, sample_at_least_one
-from shelfrank.operators.splitting import draw_splits, return_even_rows
+from shelfrank.operators.splitting import draw_even_splits, draw_splits, return_even_rows
 from shelfrank.plans.split import split
 from shelfrank.queries import preparation, splitting
-from shelfrank.schemas import INTERACTIONS
+from shelfrank.schemas import INTERACTIONS, SPLIT_NAMES
 from shelfrank.sources.tables import DataFolder
 from tests.tables import frame, write_table
 
 small_numbers = st.none() | st.integers(-1, 4)
-interactions = st.lists(st.tuples(small_numbers, st.none() | st.integers(0, 30), *[small_numbers] * 3), max_size=80)
+interactions = st.lists(
+    st.tuples(small_numbers, st.none() | st.integers(0, 30), *[small_numbers] * 3), max_size=80
+)
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
@@ -31,29 +33,46 @@ def test_a_split_loses_no_row_keeps_half_held_out_and_ignores_partitioning(spark
     drawn = Counter((row.user_id, row.drawn) for row in result if row.drawn != "train")
     kept = Counter((row.user_id, row.split_name) for row in result if row.split_name != "train")
     assert kept == {key: ceil(n_rows / 2) for key, n_rows in drawn.items()}
-    assert Counter(divide(frame(spark, rows[::-1], INTERACTIONS).repartition(n_partitions))) == Counter(result)
+    assert Counter(
+        divide(frame(spark, rows[::-1], INTERACTIONS).repartition(n_partitions))
+    ) == Counter(result)
 
 
 def test_the_second_and_fourth_book_return_to_train(spark):
-    rows = frame(spark, [(1, book, 0, 0, 0) for book in (50, 20, 10, 40, 30)] + [(2, 20, 0, 0, 0)], INTERACTIONS)
+    rows = frame(
+        spark, [(1, book, 0, 0, 0) for book in (50, 20, 10, 40, 30)] + [(2, 20, 0, 0, 0)], INTERACTIONS
+    )
     moved = return_even_rows(rows.withColumn("origin", F.lit("test")), "origin").where("split_name = 'train'")
     assert sorted(row[:2] for row in moved.collect()) == [(1, 20), (1, 40)]
 
 
 def test_the_split_job_draws_by_its_weights_and_stores_every_row(spark, medium_dir):
     rows = splitting.split_job(spark, medium_dir).collect()
-    assert Counter(row[:5] for row in rows) == Counter(DataFolder(spark, medium_dir).read("interactions").collect())
+    assert Counter(row[:5] for row in rows) == Counter(
+        DataFolder(spark, medium_dir).read("interactions").collect()
+    )
     shares = {name: n_rows / len(rows) for name, n_rows in Counter(row.drawn for row in rows).items()}
     assert shares == pytest.approx({"train": 0.6, "validation": 0.2, "test": 0.2}, abs=0.015)
-    for name, n_rows in Counter(row.split_name for row in rows).items():
-        assert spark.table(name).columns == list(INTERACTIONS)
-        assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == n_rows
+    for name in SPLIT_NAMES:
+        stored = spark.sql(f"SELECT * FROM {name}").collect()
+        assert Counter(stored) == Counter(row[:5] for row in rows if row.split_name == name)
+
+
+def test_shares_hold_when_a_third_of_the_rows_are_copies_and_other_pairs_stay_together(spark):
+    rows = [(user, book, 0, rating, 0) for user in range(100) for book in range(100) for rating in (1, 2)]
+    table = frame(spark, rows + [(None,) * 5] * 10_000, INTERACTIONS)
+    drawn = draw_even_splits(table, "drawn").collect()
+    assert Counter(row.drawn for row in drawn) == pytest.approx(
+        {"train": 18_000, "validation": 6000, "test": 6000}, abs=400
+    )
+    assert len({(row.user_id, row.book_id, row.drawn) for row in drawn}) == 100 * 100 + 3
+    assert Counter(draw_even_splits(table.repartition(7), "drawn").collect()) == Counter(drawn)
 
 
 def test_the_split_job_reads_narrow_ids_stores_empty_splits_and_never_overwrites(spark, tmp_path):
     source = write_table(tmp_path / "in.parquet", [(1, 2, 1, 5, 0)], dict.fromkeys(INTERACTIONS, "INT"))
-    splits = split(spark, source, str(tmp_path / "out"), weights=(1, 0, 0))
-    assert [rows.collect() for rows in splits.by_name().values()] == [[(1, 2, 1, 5, 0)], [], []]
+    split(spark, source, str(tmp_path / "out"), weights=(1, 0, 0))
+    assert [spark.table(name).collect() for name in SPLIT_NAMES] == [[(1, 2, 1, 5, 0)], [], []]
     files = set(tmp_path.rglob("*"))
     with pytest.raises(FileExistsError):
         split(spark, source, str(tmp_path / "out"))
@@ -63,7 +82,9 @@ def test_the_split_job_reads_narrow_ids_stores_empty_splits_and_never_overwrites
 @pytest.mark.parametrize("portable", [False, True])
 def test_the_subsample_is_independent_of_the_split(spark, medium_dir, portable):
     triples = draw_splits(preparation.subsample_training(spark, medium_dir), portable=portable)
-    for _, n_triples, share in triples.groupBy("split_name").agg(F.count("*"), F.avg(F.col("kept").cast("int"))).collect():
+    for _, n_triples, share in triples.groupBy("split_name").agg(
+        F.count("*"), F.avg(F.col("kept").cast("int"))
+    ).collect():
         assert share == pytest.approx(0.6, abs=2 / sqrt(n_triples))
 
 
@@ -71,7 +92,9 @@ def test_about_one_test_user_in_a_hundred_is_sampled(spark, medium_dir):
     users = preparation.sample_test_users(spark, medium_dir).collect()
     rows = DataFolder(spark, medium_dir).read("test_interactions").dropna(subset="user_id").collect()
     assert {user.user_id: user.n_rows for user in users} == Counter(row.user_id for row in rows)
-    assert sum(user.sampled for user in users) == pytest.approx(len(users) / 100, abs=2.5 * sqrt(len(users) / 100))
+    assert sum(user.sampled for user in users) == pytest.approx(
+        len(users) / 100, abs=2.5 * sqrt(len(users) / 100)
+    )
 
 
 def test_a_user_sample_has_its_share_but_is_never_empty(spark):

@@ -66,7 +66,9 @@ def test_extending_dictionaries_twice_adds_nothing(spark, odd_dir, tmp_path):
 
 def test_a_model_saved_by_pyspark_ml_keeps_its_labels_and_scores(spark, odd_dir, tmp_path):
     triples = rated_triples(DataFolder(spark, odd_dir).read("interactions"))
-    indexers = Pipeline(stages=[StringIndexer(inputCol=f"{side}_id", outputCol=f"{side}_label") for side in SIDES]).fit(triples)
+    indexers = Pipeline(
+        stages=[StringIndexer(inputCol=f"{side}_id", outputCol=f"{side}_label") for side in SIDES]
+    ).fit(triples)
     fitted = estimator(Setting(rank=3), iterations=1, n_blocks=2).fit(indexers.transform(triples))
     paths = [str(tmp_path / name) for name in ("indexers", "als", "imported")]
     indexers.save(paths[0])
@@ -90,10 +92,14 @@ def test_vectors_of_different_lengths_are_an_error(spark):
 
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     assert work_folder(spark) != work_folder(spark)
-    assert work_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    assert work_folder(spark).startswith(
+        spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    )
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

@@ -15,7 +15,13 @@ from tests.tables import frame
 
 # The job, its streamed table, its static inputs (None is the model), its reader and its batch statement.
 STREAMS = {
-    "convert": (ingest.convert_and_split, "csv_lines", [], ingest.read_converted, streams_sql.STREAM_CONVERT_INTERACTIONS),
+    "convert": (
+        ingest.convert_and_split,
+        "csv_lines",
+        [],
+        ingest.read_converted,
+        streams_sql.STREAM_CONVERT_INTERACTIONS,
+    ),
     "triples": (
         ingest.collect_triples,
         "interactions",
@@ -23,7 +29,13 @@ STREAMS = {
         ingest.read_triples,
         streams_sql.STREAM_TRAINING_TRIPLES,
     ),
-    "shelves": (shelves.track_shelves, "shelf_updates", [], shelves.read_shelves, streams_sql.STREAM_LATEST_SHELVES),
+    "shelves": (
+        shelves.track_shelves,
+        "shelf_updates",
+        [],
+        shelves.read_shelves,
+        streams_sql.STREAM_LATEST_SHELVES,
+    ),
     "recommendations": (
         shelves.refresh_recommendations,
         "shelf_updates",
@@ -31,8 +43,20 @@ STREAMS = {
         shelves.read_recommendations,
         streams_sql.STREAM_REFRESH_RECOMMENDATIONS,
     ),
-    "scores": (monitoring.score_updates, "shelf_updates", [None], monitoring.read_scores, streams_sql.STREAM_SCORE_UPDATES),
-    "days": (monitoring.track_daily_error, "shelf_updates", [None], monitoring.read_daily_error, streams_sql.STREAM_DAILY_RMSE),
+    "scores": (
+        monitoring.score_updates,
+        "shelf_updates",
+        [None],
+        monitoring.read_scores,
+        streams_sql.STREAM_SCORE_UPDATES,
+    ),
+    "days": (
+        monitoring.track_daily_error,
+        "shelf_updates",
+        [None],
+        monitoring.read_daily_error,
+        streams_sql.STREAM_DAILY_RMSE,
+    ),
 }
 
 
