@@ -1,5 +1,7 @@
 """Defaults of the recommender, and the size limits that decide how work is cut into tasks."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
@@ -29,3 +31,16 @@ class Limits:
         names = (field.name for field in fields(cls))
         settings = {name: spark.conf.get(f"spark.shelfrank.{name}", None) for name in names}
         return cls(**{name: int(value) for name, value in settings.items() if value is not None})
+
+
+@contextmanager
+def session_default(spark: SparkSession, option: str, value: str) -> Iterator[None]:
+    """Give a Spark option a value for the time of a ``with`` block, unless the session has set it."""
+    is_unset = spark.conf.get(option, None) is None
+    if is_unset:
+        spark.conf.set(option, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(option)

@@ -11,7 +11,7 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 def flatten(lists: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """All values end to end, and the offsets at which each list starts and the last one ends."""
     if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
+        lists = lists.chunk(0) if lists.num_chunks == 1 else lists.combine_chunks()
     offsets = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
     return lists.flatten().to_numpy(), offsets
 
@@ -32,6 +32,11 @@ def list_column(rows: np.ndarray | Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]), np.concatenate(rows))
 
 
+def cut(numbers: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
+    """Views of the parts that stand side by side along the last axis."""
+    return np.split(numbers, np.cumsum(widths)[:-1], axis=-1)
+
+
 def slices(n_rows: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, n_rows, size))
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.config import RANK
-from shelfrank.frames import stack
+from shelfrank.frames import concurrently, stack
 from shelfrank.schemas import SIDES, SPLIT_NAMES
 
 
@@ -65,6 +66,11 @@ class Sides:
     def build(cls, table_of: Callable[[str], DataFrame]) -> "Sides":
         return cls(*(table_of(side) for side in SIDES))
 
+    @classmethod
+    def build_concurrently(cls, spark: SparkSession, table_of: Callable[[str], DataFrame]) -> "Sides":
+        """``build``, where making a table runs Spark jobs."""
+        return cls(*concurrently(spark, [partial(table_of, side) for side in SIDES]))
+
     def __getitem__(self, side: str) -> DataFrame:
         return getattr(self, side)
 

@@ -1,15 +1,11 @@
 """Jobs that hand a model's results to other systems, under public ids."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.config import SERVED_LENGTH
-from shelfrank.frames import concurrently
 from shelfrank.model import Sides
 from shelfrank.operators.id_maps import attach_public_ids, public_ids, vectors_with_ids
 from shelfrank.operators.recommending import recommend_with_fallback
-from shelfrank.schemas import SIDES
 from shelfrank.sources.models import load_model
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import read_id_maps, read_interactions
@@ -44,4 +40,4 @@ def export_vectors(spark: SparkSession, model_path: str, user_map: str, book_map
     def export(side: str) -> DataFrame:
         return replace_table(vectors_with_ids(model, id_maps, side), f"{target}/{side}")
 
-    return Sides(*concurrently(spark, [partial(export, side) for side in SIDES]))
+    return Sides.build_concurrently(spark, export)

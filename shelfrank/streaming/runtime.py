@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfrank.config import session_default
 from shelfrank.schemas import Schema, ddl
 from shelfrank.sources.scratch import Checkpoint
 
@@ -44,13 +45,8 @@ class Stream:
         """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.target}/_progress")
-        if self.spark.conf.get(STATE_STORE, None) is not None:
+        with session_default(self.spark, STATE_STORE, ON_DISK_STATE):
             return writer.start()
-        self.spark.conf.set(STATE_STORE, ON_DISK_STATE)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(STATE_STORE)
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start a query that hands new and changed rows to ``handle``, which may see a batch id twice."""
