@@ -62,10 +62,15 @@ def cores(table: DataFrame) -> int:
     return table.sparkSession.sparkContext.defaultParallelism
 
 
+def most_tasks(table: DataFrame) -> int:
+    """The number of tasks beyond which a stage gains nothing from being cut finer."""
+    shuffle_partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, TASKS_PER_CORE * cores(table))
+
+
 def deal_out(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
     """Partition by groups that are numbered from 0, in turn. Hashing would load a few tasks unevenly."""
-    most = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * cores(rows))
-    return rows.repartitionById(max(1, min(n_groups, most)), group)
+    return rows.repartitionById(max(1, min(n_groups, most_tasks(rows))), group)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:

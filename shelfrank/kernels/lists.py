@@ -1,4 +1,4 @@
-"""Ranked lists as three parallel list columns: candidate ids, their tie-breaks and their scores."""
+"""Ranked lists as parallel columns: ``ids``, ``scores`` and, where the id is not the tie-break, ``ties``."""
 
 from collections.abc import Iterable, Iterator
 
@@ -7,30 +7,32 @@ import pyarrow as pa
 
 from shelfrank.kernels.arrays import flatten, list_column
 
-LIST_COLUMNS = {"ids": "int64", "ties": "int64", "scores": "float64"}
+LIST_TYPES = {"ids": "int64", "scores": "float64", "ties": "int64"}
 
-RankedList = tuple[np.ndarray, np.ndarray, np.ndarray]
+RankedList = dict[str, np.ndarray]
 
 
-def best_first(ids: np.ndarray, ties: np.ndarray, scores: np.ndarray, k: int) -> RankedList:
-    order = np.lexsort((ties, -scores))[:k]
-    return ids[order], ties[order], scores[order]
+def best_first(entries: RankedList, k: int) -> RankedList:
+    """The ``k`` entries with the highest scores, equal scores by the smaller tie-break."""
+    order = np.lexsort((entries.get("ties", entries["ids"]), -entries["scores"]))[:k]
+    return {name: values[order] for name, values in entries.items()}
 
 
 def list_columns(lists: list[RankedList]) -> dict[str, pa.Array]:
     """One or more ranked lists as columns."""
-    return dict(zip(LIST_COLUMNS, map(list_column, zip(*lists))))
+    return {name: list_column([each[name] for each in lists]) for name in lists[0]}
 
 
-def empty_lists(n_lists: int) -> dict[str, pa.Array]:
-    return {name: list_column(np.empty((n_lists, 0), dtype)) for name, dtype in LIST_COLUMNS.items()}
+def empty_lists(n_lists: int, with_ties: bool = False) -> dict[str, pa.Array]:
+    names = [name for name in LIST_TYPES if with_ties or name != "ties"]
+    return {name: list_column(np.empty((n_lists, 0), LIST_TYPES[name])) for name in names}
 
 
 def most_frequent(votes: pa.Array, k: int) -> dict[str, pa.Array]:
     """The ``k`` most frequent ids in each list of ``votes``, with their counts as scores."""
     values, offsets = flatten(votes)
     tallies = (np.unique(own, return_counts=True) for own in np.split(values, offsets[1:-1]))
-    return list_columns([best_first(ids, ids, counts.astype("float64"), k) for ids, counts in tallies])
+    return list_columns([best_first({"ids": ids, "scores": 1.0 * counts}, k) for ids, counts in tallies])
 
 
 def merge_lists(batches: Iterable[pa.RecordBatch], keys: list[str], k: int) -> Iterator[pa.RecordBatch]:
@@ -49,11 +51,12 @@ def merge_lists(batches: Iterable[pa.RecordBatch], keys: list[str], k: int) -> I
 def _merge_runs(rows: pa.RecordBatch, keys: list[str], k: int) -> pa.RecordBatch:
     key_values = np.column_stack([rows[key].to_numpy() for key in keys])
     starts = np.flatnonzero(np.append(True, (key_values[1:] != key_values[:-1]).any(axis=1)))
-    flattened = (flatten(rows[name]) for name in LIST_COLUMNS)
+    names = [name for name in rows.schema.names if name in LIST_TYPES]
+    flattened = (flatten(rows[name]) for name in names)
     runs = zip(*(np.split(values, offsets[starts[1:]]) for values, offsets in flattened))
 
     columns = {key: rows[key].take(starts) for key in keys}
-    columns |= list_columns([best_first(*run, k) for run in runs])
+    columns |= list_columns([best_first(dict(zip(names, run)), k) for run in runs])
     for name in rows.schema.names - columns.keys():
         columns[name] = np.add.reduceat(rows[name].to_numpy(), starts)
     return pa.record_batch(columns, schema=rows.schema)

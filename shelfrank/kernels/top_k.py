@@ -25,13 +25,13 @@ def rank_tile(queries: pa.Table, block: pa.Table, metric: str, k: int) -> pa.Tab
             for batch in slices(len(vectors), QUERIES_PER_BATCH)
         ]
     else:
-        parts = [empty_lists(queries.num_rows)]
+        parts = [empty_lists(queries.num_rows, with_ties="tie" in block.column_names)]
     lists = pa.concat_tables(map(pa.table, parts))
     return lists.append_column("id", queries["id"]).append_column("length", [lengths_of(vectors)])
 
 
 class Candidates:
-    """The candidates ``(id, tie, features)`` of one tile, longest first.
+    """The candidates ``(id, features)`` of one tile, longest first. A ``tie`` column is optional.
 
     A single-precision matrix product finds a shortlist, with ``slack`` for its rounding error. Only the
     shortlist is scored in double precision, pair by pair, so equal vectors tie exactly wherever they stand.
@@ -39,7 +39,8 @@ class Candidates:
     """
 
     def __init__(self, table: pa.Table, metric: str, max_copies: int | None = None):
-        ties, vectors = table["tie"].to_numpy(), matrix(table["features"])
+        self.has_ties = "tie" in table.column_names
+        ties, vectors = table["tie" if self.has_ties else "id"].to_numpy(), matrix(table["features"])
         lengths = lengths_of(vectors)
         order = np.lexsort((ties, -lengths))
         if max_copies is not None:
@@ -70,7 +71,8 @@ class Candidates:
             scores = np.vecdot(self.vectors.take(shortlist, axis=0), query)
             if self.by_cosine:
                 scores /= query_length * self.lengths[shortlist]
-            lists.append(best_first(self.ids[shortlist], self.ties[shortlist], scores, k))
+            ties = {"ties": self.ties[shortlist]} if self.has_ties else {}
+            lists.append(best_first({"ids": self.ids[shortlist], "scores": scores, **ties}, k))
         return list_columns(lists)
 
     def _scan(

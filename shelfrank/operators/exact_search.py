@@ -29,7 +29,7 @@ from shelfrank.operators.tiles import cogroup_tiles
 from shelfrank.sources.scratch import materialize
 
 METRICS = ("dot", "cosine")
-LISTS = "ids ARRAY<BIGINT>, ties ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
+LISTS = "ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 BAND_RATIO = 1.02  # vectors whose lengths are within this factor count as equally long
 FEW_QUERIES = 1 / 16  # of a tile; so few do not earn back the pass that orders the candidates
 
@@ -46,8 +46,8 @@ def exact_top_k(
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
-    tie = F.col("tie" if "tie" in candidates.columns else "id").cast("bigint").alias("tie")
-    queries, candidates = searchable(queries, metric), searchable(candidates, metric, tie)
+    tie = [F.col("tie").cast("bigint")] if "tie" in candidates.columns else []
+    queries, candidates = searchable(queries, metric), searchable(candidates, metric, *tie)
     n_queries, n_candidates = concurrently(queries.sparkSession, [queries.count, candidates.count])
     block_size = Limits.of(queries.sparkSession).tile_vectors
     n_blocks = max(1, ceil(n_candidates / block_size))
@@ -56,7 +56,7 @@ def exact_top_k(
     if can_prune:
         blocks, longest = _block_by_length(candidates, n_candidates, block_size)
     else:
-        blocks = candidates.withColumn("block", bucket("tie", n_blocks))
+        blocks = candidates.withColumn("block", bucket(_tie_break(candidates), n_blocks))
     barred_lists = None if barred is None else _barred_by_block(barred, queries, blocks)
     search = _Search(queries, n_queries, blocks, n_blocks, barred_lists, metric, k)
     lists = search.longest_first(longest) if can_prune else search.every_block()
@@ -140,7 +140,12 @@ class _Search:
             return rank_tile(queries, block, metric, k)
 
         tiles = cogroup_tiles(visits, self.blocks, n_visits, k)
-        return tiles.applyInArrow(rank, f"id BIGINT, length DOUBLE, {LISTS}")
+        ties = ", ties ARRAY<BIGINT>" if "tie" in self.blocks.columns else ""
+        return tiles.applyInArrow(rank, f"id BIGINT, length DOUBLE, {LISTS}{ties}")
+
+
+def _tie_break(candidates: DataFrame) -> str:
+    return "tie" if "tie" in candidates.columns else "id"
 
 
 def _barred_by_block(barred: DataFrame, queries: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -165,7 +170,8 @@ def _block_by_length(candidates: DataFrame, n_candidates: int, size: int) -> tup
     ends = np.cumsum(sizes)
 
     at = max(histogram) - F.col("band")
-    place = constant_array(ends - sizes)[at] + F.pmod(F.xxhash64("tie"), constant_array(sizes)[at])
+    within_band = F.pmod(F.xxhash64(_tie_break(candidates)), constant_array(sizes)[at])
+    place = constant_array(ends - sizes)[at] + within_band
     first_bands = bands[np.searchsorted(ends, np.arange(0, n_candidates, size), side="right")]
     # The extra hundredth of a band covers the rounding of lengths, logarithms and scores.
     return banded.withColumn("block", F.floor(place / size).cast("int")), BAND_RATIO ** (first_bands + 1.01)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StringType, StructField
 
 from shelfrank.config import Limits
-from shelfrank.frames import concurrently
+from shelfrank.frames import concurrently, most_tasks
 
 SALT = "_salt"
 MAX_HOT_KEYS = 100_000  # bounds the broadcast; any further key holds under a 100,000th of the rows
@@ -57,26 +57,26 @@ class HotKeys:
         is_hot = F.col("_n_salts") > 1
         return marked.where(is_hot).select(*rows.columns), marked.where(~is_hot).select(*rows.columns)
 
-    def salt(self, rows: DataFrame, spread_by: Column | None = None) -> DataFrame:
-        """Give each row one of its key's salts.
-
-        By default the input partition decides. That separates even exact copies, and unlike a random
-        number it sends a row to the same place when a lost task is run again.
-        """
-        spread_by = F.spark_partition_id() if spread_by is None else spread_by
+    def salt(self, rows: DataFrame, spread_by: Column) -> DataFrame:
+        """Give each row one of its key's salts, as the number ``spread_by`` decides."""
         salt = F.pmod(spread_by, F.col("_n_salts")).cast("int") if self else F.lit(0)
         return self._mark(rows).select(*rows.columns, salt.alias(SALT))
 
-    def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat each row once for every salt of its key."""
-        salts = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
-        return self._mark(table).select(*table.columns, salts.alias(SALT))
-
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """A shuffle join in which the hot keys of ``rows`` are spread. No right or full outer joins."""
+        """A shuffle join in which the hot keys of ``rows`` are spread. No right or full outer joins.
+
+        A row's input partition picks its salt. That separates even exact copies, and unlike a random number
+        it sends the row to the same place when a lost task is run again.
+        """
         if not self:
             return rows.join(table, self.keys, how)
-        return self.salt(rows).join(self.replicate(table), [*self.keys, SALT], how).drop(SALT)
+        # Each salt costs a copy of the table's row, and more salts than tasks spread nothing further.
+        n_salts = F.least("_n_salts", F.lit(most_tasks(rows)))
+        own_salt = F.spark_partition_id() % n_salts
+        every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+        salted = self._mark(rows).select(*rows.columns, own_salt.alias(SALT))
+        repeated = self._mark(table).select(*table.columns, every_salt.alias(SALT))
+        return salted.join(repeated, [*self.keys, SALT], how).drop(SALT)
 
     def _mark(self, rows: DataFrame) -> DataFrame:
         if not self:

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from shelfrank.config import Limits
-from shelfrank.frames import cores, deal_out
+from shelfrank.frames import cores, deal_out, most_tasks
 from shelfrank.functions.draws import bucket
 from shelfrank.functions.vectors import constant_array
 
 MIN_VISITS_PER_TILE = 256  # fewer do not pay for another copy of the block
 MAX_ENTRIES_PER_TILE = 2**23  # of all lists that one tile returns
+FEW_COPIES = 4
 
 
 def cogroup_tiles(
@@ -33,6 +34,9 @@ def cogroup_tiles(
     first_tile = constant_array(ends - tiles_by_block)[F.col("block")]
     own_tile = first_tile + bucket("id", n_tiles)
     every_tile = F.explode(F.sequence(first_tile, first_tile + n_tiles - 1))
-    sides = visits.withColumn("tile", own_tile), blocks.where(n_tiles > 0).withColumn("tile", every_tile)
+    blocks = blocks.where(n_tiles > 0)
+    if tiles_by_block.max() > FEW_COPIES:  # a block may lie in one file; let many tasks share the copying
+        blocks = blocks.repartition(min(int(ends[-1]), most_tasks(blocks)))
+    sides = visits.withColumn("tile", own_tile), blocks.withColumn("tile", every_tile)
     left, right = (deal_out(side, "tile", int(ends[-1])).groupBy("tile") for side in sides)
     return left.cogroup(right)

@@ -28,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
 def require_absent(spark: SparkSession, *targets: str) -> None:
     for target in targets:
         if exists(spark, target):

@@ -17,7 +17,8 @@ def write_user_buckets(rows: DataFrame, root: str, n_buckets: int = N_BUCKETS) -
     """Store interactions by user bucket, sorted by user. Several tasks write a very large user's bucket."""
     spark = rows.sparkSession
     rows = rows.select(*INTERACTIONS, bucket(F.col("user_id").cast("bigint"), n_buckets).alias("bucket_no"))
-    arranged = HotKeys.find(rows, ["user_id"]).salt(rows).hint("rebalance", "bucket_no", SALT).drop(SALT)
+    salted = HotKeys.find(rows, ["user_id"]).salt(rows, F.spark_partition_id())
+    arranged = salted.hint("rebalance", "bucket_no", SALT).drop(SALT)
     with staged(spark, root) as folder:
         ordered = arranged.sortWithinPartitions("bucket_no", *PAIR)
         ordered.write.parquet(f"{folder}/rows", partitionBy="bucket_no")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfrank.config import session_default
 from shelfrank.schemas import Schema, ddl
+from shelfrank.sources.files import is_file
 from shelfrank.sources.scratch import Checkpoint
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -34,8 +35,10 @@ class Stream:
         reader = self.spark.readStream.schema(ddl(schema))
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if not is_file(self.spark, self.source):
+            return reader.parquet(self.source).select(*schema)
         # Spark streams a single file only if the path is a pattern, and "{name}" matches just that name.
-        parent, slash, name = self.source.rstrip("/").rpartition("/")
+        parent, slash, name = self.source.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}").select(*schema)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:

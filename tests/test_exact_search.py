@@ -84,7 +84,9 @@ def test_scores_that_differ_below_single_precision_are_still_ordered(spark):
     assert exact_top_k(vector_frame(spark, [0], [[1, 1]]), candidates, 3).first().ids == [49, 48, 47]
 
 
-def test_a_tie_column_overrides_the_id_as_tie_break(spark):
+@pytest.mark.parametrize("tile_vectors", [1, 100])
+def test_a_tie_column_overrides_the_id_as_tie_break(spark, limits, tile_vectors):
+    limits(tile_vectors=tile_vectors)
     candidates = vector_frame(spark, [1, 2, 3], [[1.0]] * 3).withColumn("tie", -F.col("id"))
     assert exact_top_k(vector_frame(spark, [0], [[2.0]]), candidates, 2).first().ids == [3, 2]
 
@@ -99,7 +101,7 @@ def test_lists_of_one_query_are_merged_across_batches():
     def batch(*entries):
         return pa.RecordBatch.from_pylist(
             [
-                {"id": key, "n": 1, "ids": [each], "ties": [each], "scores": [score]}
+                {"id": key, "n": 1, "ids": [each], "scores": [score]}
                 for key, each, score in entries
             ]
         )
