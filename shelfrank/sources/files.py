@@ -44,8 +44,9 @@ def numbered_folders(spark: SparkSession, parent: str, key: str) -> list[int]:
     file_system, location = locate(spark, parent)
     if not file_system.exists(location):
         return []
-    matches = file_system.globStatus(locate(spark, f"{parent}/{key}=[0-9]*")[1]) or []
-    return sorted(int(match.getPath().getName().removeprefix(f"{key}=")) for match in matches)
+    matches = file_system.globStatus(locate(spark, f"{parent}/{key}=*")[1]) or []
+    values = (match.getPath().getName().removeprefix(f"{key}=") for match in matches)
+    return sorted(int(value) for value in values if value.isdecimal())
 
 
 @contextmanager

@@ -62,9 +62,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     def interaction() -> tuple:
         user = pick([HOT_USER] * 20 + USERS + [None, None])
         rating = pick([0, 0, 0, 1, 2, 3, 4, 5, 5, -1, 10, None])
-        return user, pick(
-            [*BOOKS, 3, 3, 3, None, None]
-        ), pick([0, 1, 1, 2, None]), rating, pick([0, 0, 1, -1, None])
+        book = pick([*BOOKS, 3, 3, 3, None, None])
+        return user, book, pick([0, 1, 1, 2, None]), rating, pick([0, 0, 1, -1, None])
 
     def interactions(n_rows: int) -> list[tuple]:
         rows = [interaction() for _ in range(n_rows)]
@@ -118,19 +117,18 @@ def _vectors(rng: np.random.Generator, n_vectors: int) -> np.ndarray:
 
 
 def _csv_lines() -> list[tuple]:
-    interactions = [
-        *("user_id,book_id,is_read,rating,is_reviewed", "USER_ID,book_id,is_read,rating,is_reviewed"),
-        *("1,2,1,5,0", "1,2,1,5,0", '"3","4","0","0","0"', "+7,007,-0,-1,2", '5,"",1,1,1', '""'),
-        *("", "   ", "\t", ",,,,", "1,2", "1,2,3,4,5,", "1,2,3,4,5,six,7", "1;2;3;4;5"),
-        *("1, 2,1,4 ,0", "1,2,1,4.0,0", "1,2,1e1,n/a,0x1", "1,٢,1,４,0", "+,-,1,1,1", "1L,2,1,1,1"),
-        *("9223372036854775807,-9223372036854775808,2147483647,2147483648,0", "9223372036854775808,1,1,1,1"),
-        *(
-            "0" * 50 + "8,9,1,1,1",
-            "1,2,1,1," + "9" * 18_000,
-            '"1",2,1,1,1,"' + "é" * 18_000 + '"',
-            "#1,2,3,4,5",
-        ),
+    """Sound and deliberately corrupted lines, all made up for the tests."""
+    headers = ["user_id,book_id,is_read,rating,is_reviewed", "USER_ID,book_id,is_read,rating,is_reviewed"]
+    sound = ["1,2,1,5,0", "1,2,1,5,0", '"3","4","0","0","0"', "+7,007,-0,-1,2", "0" * 50 + "8,9,1,1,1"]
+    empty = ["", "   ", "\t", ",,,,", '5,"",1,1,1', '""']
+    miscounted = ["1,2", "1,2,3,4,5,", "1,2,3,4,5,six,7", "1;2;3;4;5", '"1",2,1,1,1,"' + "é" * 18_000 + '"']
+    almost_numbers = ["1, 2,1,4 ,0", "1,2,1,4.0,0", "1,2,1e1,n/a,0x1", "1,٢,1,４,0", "+,-,1,1,1", "1L,2,1,1,1"]
+    too_large = [
+        f"{2**63 - 1},{-(2**63)},{2**31 - 1},{2**31},0",
+        f"{2**63},1,1,1,1",
+        "1,2,1,1," + "9" * 18_000,
     ]
+    interactions = [*headers, *sound, *empty, *miscounted, *almost_numbers, *too_large, "#1,2,3,4,5"]
     id_map = [
         "1,abc",
         "1,abc",

@@ -1,5 +1,6 @@
 """The factorisation against brute force, against ``pyspark.ml``, and on planted tastes."""
 
+from contextlib import closing
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,6 +13,7 @@ from shelfrank.operators.exact_search import exact_top_k
 from shelfrank.operators.gramians import gramians
 from shelfrank.operators.mllib import fit_with_mllib
 from shelfrank.operators.preparation import rated_triples
+from shelfrank.operators.rating_blocks import RatingBlocks
 from shelfrank.sources.tables import DataFolder
 from tests import brute_force
 from tests.brute_force import as_vectors, assert_same_vectors
@@ -100,6 +102,22 @@ def test_more_iterations_leave_no_more_checkpoints_behind(spark, triples):
     assert checkpoints_left_by(3) == checkpoints_left_by(1)
 
 
+def test_losing_all_cached_blocks_between_iterations_changes_nothing(spark, triples, limits):
+    limits(hot_key_rows=10)
+    for state in als.iterate(triples, [Setting(rank=3)], iterations=2):
+        spark.catalog.clearCache()
+    undisturbed = als.fit(triples, [Setting(rank=3)], iterations=2)
+    assert_same_vectors(as_vectors(state.factors.user), as_vectors(undisturbed.factors.user), 1e-6)
+
+
+def test_no_block_gets_all_ratings_of_a_user_who_holds_a_third_of_them(spark, limits):
+    limits(hot_key_rows=200, block_bytes=100_000)
+    rows = [(0, book, 5) for book in range(5000)] + [(1 + book % 997, book // 2, 4) for book in range(10_000)]
+    with closing(RatingBlocks(frame(spark, rows, TRIPLES), [Setting()], "float32", ["user"])) as blocks:
+        sizes = [n for _, n in blocks.shelves["user"].groupBy("block").sum("n_triples").collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 20
+
+
 def test_a_start_that_lacks_a_user_is_an_error(spark):
     rows = frame(spark, [(1, 1, 5), (2, 1, 5)], TRIPLES)
     with pytest.raises(Exception, match="has no vector"):

@@ -46,9 +46,9 @@ def test_ranking_metrics_equal_the_ranking_evaluator(spark):
         for user in range(200)
     ]
     cases = frame(spark, rows, CASES)
-    as_doubles = cases.select(
-        *(F.col(name).cast("array<double>") for name in ("ids", "truth"))
-    ).toDF("prediction", "label")
+    as_doubles = cases.selectExpr(
+        "CAST(ids AS ARRAY<DOUBLE>) prediction", "CAST(truth AS ARRAY<DOUBLE>) label"
+    )
     expected = [
         RankingEvaluator(metricName=name, k=20).evaluate(as_doubles)
         for name in ("precisionAtK", "meanAveragePrecision")

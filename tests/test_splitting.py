@@ -12,8 +12,10 @@ from shelfrank.operators.preparation import in_subsample, project_interactions,
 from shelfrank.operators.splitting import draw_even_splits, draw_splits, return_even_rows
 from shelfrank.plans.split import split
 from shelfrank.queries import preparation, splitting
+from shelfrank.queries.preparation_sql import PREPARE_TRAINING
 from shelfrank.schemas import INTERACTIONS, SPLIT_NAMES
 from shelfrank.sources.tables import DataFolder
+from tests.compare import assert_same_table, run_sql
 from tests.tables import frame, write_table
 
 small_numbers = st.none() | st.integers(-1, 4)
@@ -33,9 +35,8 @@ def test_a_split_loses_no_row_keeps_half_held_out_and_ignores_partitioning(spark
     drawn = Counter((row.user_id, row.drawn) for row in result if row.drawn != "train")
     kept = Counter((row.user_id, row.split_name) for row in result if row.split_name != "train")
     assert kept == {key: ceil(n_rows / 2) for key, n_rows in drawn.items()}
-    assert Counter(
-        divide(frame(spark, rows[::-1], INTERACTIONS).repartition(n_partitions))
-    ) == Counter(result)
+    rearranged = frame(spark, rows[::-1], INTERACTIONS).repartition(n_partitions)
+    assert Counter(divide(rearranged)) == Counter(result)
 
 
 def test_the_second_and_fourth_book_return_to_train(spark):
@@ -58,6 +59,25 @@ def test_the_split_job_draws_by_its_weights_and_stores_every_row(spark, medium_d
         assert Counter(stored) == Counter(row[:5] for row in rows if row.split_name == name)
 
 
+def test_the_split_job_keeps_the_odd_numbered_held_out_books_of_odd_rows(spark, odd_dir, as_if_large):
+    rows = splitting.split_job(spark, odd_dir).orderBy("book_id").collect()
+    assert Counter(row[:5] for row in rows) == Counter(
+        DataFolder(spark, odd_dir).read("interactions").collect()
+    )
+    assert all(row.split_name in ("train", row.drawn) for row in rows)
+    for user, name in {(row.user_id, row.drawn) for row in rows if row.drawn != "train"}:
+        drawn = [row for row in rows if (row.user_id, row.drawn) == (user, name)]
+        assert [row.book_id for row in drawn if row.split_name == name] == [row.book_id for row in drawn[::2]]
+
+
+def test_samples_of_odd_rows_cover_every_triple_and_user_once(spark, odd_dir):
+    assert_same_table(
+        preparation.subsample_training(spark, odd_dir).drop("kept"), run_sql(odd_dir, PREPARE_TRAINING)
+    )
+    users = "SELECT user_id, count(*) AS n_rows FROM test_interactions WHERE user_id IS NOT NULL GROUP BY 1"
+    assert_same_table(preparation.sample_test_users(spark, odd_dir).drop("sampled"), run_sql(odd_dir, users))
+
+
 def test_shares_hold_when_a_third_of_the_rows_are_copies_and_other_pairs_stay_together(spark):
     rows = [(user, book, 0, rating, 0) for user in range(100) for book in range(100) for rating in (1, 2)]
     table = frame(spark, rows + [(None,) * 5] * 10_000, INTERACTIONS)
@@ -82,9 +102,8 @@ def test_the_split_job_reads_narrow_ids_stores_empty_splits_and_never_overwrites
 @pytest.mark.parametrize("portable", [False, True])
 def test_the_subsample_is_independent_of_the_split(spark, medium_dir, portable):
     triples = draw_splits(preparation.subsample_training(spark, medium_dir), portable=portable)
-    for _, n_triples, share in triples.groupBy("split_name").agg(
-        F.count("*"), F.avg(F.col("kept").cast("int"))
-    ).collect():
+    by_split = triples.groupBy("split_name").agg(F.count("*"), F.avg(F.col("kept").cast("int")))
+    for _, n_triples, share in by_split.collect():
         assert share == pytest.approx(0.6, abs=2 / sqrt(n_triples))
 
 

@@ -66,9 +66,8 @@ def test_extending_dictionaries_twice_adds_nothing(spark, odd_dir, tmp_path):
 
 def test_a_model_saved_by_pyspark_ml_keeps_its_labels_and_scores(spark, odd_dir, tmp_path):
     triples = rated_triples(DataFolder(spark, odd_dir).read("interactions"))
-    indexers = Pipeline(
-        stages=[StringIndexer(inputCol=f"{side}_id", outputCol=f"{side}_label") for side in SIDES]
-    ).fit(triples)
+    stages = [StringIndexer(inputCol=f"{side}_id", outputCol=f"{side}_label") for side in SIDES]
+    indexers = Pipeline(stages=stages).fit(triples)
     fitted = estimator(Setting(rank=3), iterations=1, n_blocks=2).fit(indexers.transform(triples))
     paths = [str(tmp_path / name) for name in ("indexers", "als", "imported")]
     indexers.save(paths[0])
