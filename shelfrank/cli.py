@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.model import Setting
 from shelfrank.operators.tuning import LOWER_IS_BETTER
 from shelfrank.plans import end_to_end, evaluate, ingest, publish, refresh, search, split, train
+from shelfrank.queries import catalog
 from shelfrank.streaming import ingest as stream_ingest
 from shelfrank.streaming import monitoring, shelves
 
-REPORT_ROWS = 100
+REPORT_ROWS = 100  # shown on the terminal
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,10 +40,18 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfrank", description="Book recommendations from shelf data.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(name: str, job: Callable, *flags: str, is_report: bool = False) -> None:
+    def add(
+        name: str, job: Callable, *flags: str, is_report: bool = False, epilog: str | None = None
+    ) -> None:
         """The job's required parameters become positional arguments, and the ``flags`` options."""
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job, is_report=is_report)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
@@ -65,6 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("evaluate", evaluate.evaluate, "--k", is_report=True)
     add("run", end_to_end.run_end_to_end, *fitting, is_report=True)
     add("extend-labels", refresh.extend_stored_labels)
+    add("fold-in", refresh.fold_into_model)
     add("continue", refresh.continue_training, "--iterations")
     add("retrain", refresh.retrain_and_promote, *fitting, is_report=True)
     add("import-model", ingest.import_mllib_model)
@@ -74,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("compare-search", search.compare_searches, "--fraction", "--target", "--k", is_report=True)
     add("publish", publish.publish, "--k")
     add("export", publish.export_vectors)
+    add("query", catalog.run_query, "--target", is_report=True, epilog=catalog.describe_queries())
 
     pacing = "--every", "--files-per-batch"
     add("stream-convert", stream_ingest.convert_and_split, *pacing)
@@ -104,7 +115,7 @@ OPTIONS = {
     "--k": {"type": int, "help": "books per list"},
     "--n-trees": {"type": int, "help": "trees per index"},
     "--target-recall": {"type": float, "help": "share of the exact lists to find"},
-    "--target": {"help": "where to store the index and the timings"},
+    "--target": {"help": "where to store the output"},
     "--every": {"help": "keep running and look for input this often, as in '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most input files in one micro-batch"},
 }

@@ -7,18 +7,19 @@ from shelfrank.frames import both_sides
 from shelfrank.model import Sides
 from shelfrank.operators.numbering import number_large_groups
 from shelfrank.operators.skew import lookup_each
-from shelfrank.schemas import SIDES
+from shelfrank.schemas import PAIR, SIDES
 from shelfrank.sources.scratch import materialize
 
 
 def count_by_id(rows: DataFrame, name: str = "n_triples") -> DataFrame:
     """``(side, entity_id, <name>)``: the number of rows of each non-null user and book, in one pass."""
-    ids = [F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("entity_id")) for side in SIDES]
+    side = F.lit(list(SIDES))[F.col("pos")]
     return (
-        rows.select(F.inline(F.array(*ids)))
+        rows.select(F.posexplode(F.array(*PAIR)).alias("pos", "entity_id"))
         .where(F.col("entity_id").isNotNull())
-        .groupBy("side", "entity_id")
+        .groupBy("pos", "entity_id")
         .agg(F.count("*").alias(name))
+        .select(side.alias("side"), "entity_id", name)
     )
 
 

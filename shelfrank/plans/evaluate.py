@@ -11,7 +11,7 @@ from shelfrank.sources.tables import read_interactions
 def evaluate(
     spark: SparkSession, test_path: str, labels_path: str, model_path: str, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """One row with RMSE, precision at ``k`` and mean average precision. Nothing is fitted.
+    """Evaluate a stored model: one row with RMSE, precision at ``k`` and mean average precision.
 
     A model from the training job holds its own dictionaries, so its path serves as ``labels_path`` too.
     """

@@ -11,14 +11,14 @@ from shelfrank.sources.csv_files import read_csv
 from shelfrank.sources.files import staged, write_new_parts, write_new_table, write_tables
 from shelfrank.sources.mllib_models import load_mllib_model
 from shelfrank.sources.models import save_model
-from shelfrank.sources.tables import read_id_maps, read_interactions, read_table
+from shelfrank.sources.tables import read_id_maps, read_input, read_interactions, read_table
 from shelfrank.sources.user_buckets import read_user_buckets, write_user_buckets
 
 
 def convert_interactions(spark: SparkSession, source: str, target: str, header: bool = False) -> DataFrame:
     """Convert interaction CSV files to a Parquet table. Fails without change if the target exists."""
     write_new_table(read_csv(spark, source, INTERACTIONS, header), target)
-    return read_interactions(spark, target)
+    return read_table(spark, target, INTERACTIONS)
 
 
 def convert_id_maps(
@@ -29,7 +29,7 @@ def convert_id_maps(
     tables = {name: read_csv(spark, path, CSV_DATASETS[name], header) for name, path in sources.items()}
     with staged(spark, target) as folder:
         write_tables(folder, tables)
-    return read_id_maps(spark, *(f"{target}/{name}" for name in sources))
+    return Sides(*(read_table(spark, f"{target}/{name}", CSV_DATASETS[name]) for name in sources))
 
 
 def quarantine_lines(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -37,7 +37,7 @@ def quarantine_lines(spark: SparkSession, source: str, target: str) -> DataFrame
 
     The new folder ``target`` gets one typed table per dataset, and ``quarantine``, which is returned.
     """
-    lines = read_table(spark, source, CSV_LINES)
+    lines = read_input(spark, source, CSV_LINES)
     tables = {"quarantine": judge_lines(lines).where(F.col("reason").isNotNull())}
     for dataset, schema in CSV_DATASETS.items():
         tables[dataset] = parse_sound_lines(lines.where(F.col("dataset") == dataset), schema)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.config import SEED, SPLIT_WEIGHTS
 from shelfrank.operators.splitting import draw_even_splits, return_even_rows
 from shelfrank.sources.files import require_absent
-from shelfrank.sources.splits import read_splits, split_paths, write_splits
+from shelfrank.sources.splits import load_splits, write_splits
 from shelfrank.sources.tables import read_interactions
 
 
@@ -23,5 +23,5 @@ def split(
     drawn = draw_even_splits(read_interactions(spark, source), "drawn", weights, seed)
     assigned = return_even_rows(drawn, origin="drawn").drop("row_pos")
     write_splits(assigned, target)
-    read_splits(spark, *split_paths(target)).register_views()
+    load_splits(spark, target).register_views()
     return assigned

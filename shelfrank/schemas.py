@@ -1,4 +1,4 @@
-"""Declared layouts of the input tables, as column name to SQL type. No schema is ever inferred."""
+"""Declared layouts of the input tables, as column name to SQL type."""
 
 Schema = dict[str, str]
 

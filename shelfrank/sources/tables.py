@@ -17,13 +17,21 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(current(spark, path)).select(*schema)
 
 
+def read_input(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """``read_table`` for a path that a user named. Spark would read missing columns as all null."""
+    found = spark.read.parquet(current(spark, path)).columns
+    if missing := [name for name in schema if name not in map(str.lower, found)]:
+        raise ValueError(f"{path} lacks the columns {missing}; it has {found}")
+    return read_table(spark, path, schema)
+
+
 def read_interactions(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, INTERACTIONS)
+    return read_input(spark, path, INTERACTIONS)
 
 
 def read_id_maps(spark: SparkSession, user_map: str, book_map: str) -> Sides:
     paths = {"user": user_map, "book": book_map}
-    return Sides.build(lambda side: read_table(spark, paths[side], TABLES[f"{side}_id_map"]))
+    return Sides.build(lambda side: read_input(spark, paths[side], TABLES[f"{side}_id_map"]))
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from shelfrank.operators.skew import SALT, HotKeys
 from shelfrank.schemas import INTERACTIONS, PAIR, ddl
 from shelfrank.sources.files import exists, staged
 from shelfrank.sources.records import read_record, write_record
-from shelfrank.sources.tables import read_interactions, read_table
+from shelfrank.sources.tables import read_table
 
 N_BUCKETS = 800
 
@@ -37,4 +37,4 @@ def read_user(spark: SparkSession, root: str, user_id: int | None) -> DataFrame:
     folder = f"{root}/rows/bucket_no={spark.range(1).select(bucket(user, n_buckets)).first()[0]}"
     if not exists(spark, folder):
         return spark.createDataFrame([], ddl(INTERACTIONS))
-    return read_interactions(spark, folder).where(F.col("user_id").eqNullSafe(user))
+    return read_table(spark, folder, INTERACTIONS).where(F.col("user_id").eqNullSafe(user))

@@ -51,6 +51,20 @@ def test_index_and_retrieve(spark, small_dir, tmp_path, capsys):
     assert lengths == [4] * DataFolder(spark, small_dir).factors().user.count()
 
 
+def test_a_query_is_run_by_name_and_explained_in_the_help(spark, small_dir, tmp_path, capsys):
+    main(["query", "saved_model_audit", small_dir, "--target", str(tmp_path)])
+    assert "n_without_vector" in capsys.readouterr().out
+    assert spark.read.parquet(current(spark, str(tmp_path))).count() == 2
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "cold_start_report\n    How many held-out rows" in capsys.readouterr().out
+
+
+def test_a_table_of_the_wrong_kind_is_refused(spark, small_dir, tmp_path):
+    with pytest.raises(ValueError, match="lacks the columns"):
+        main(["split", DataFolder(spark, small_dir).path("csv_lines"), str(tmp_path / "splits")])
+
+
 def test_the_tuning_switch_reaches_the_training_job():
     options = vars(build_parser().parse_args(["train", "a", "b", "c", "d", "--tune", "--metric", "mean_ap"]))
     assert options["job"] is train
