@@ -48,22 +48,24 @@ def recommend_by_neighbours(
 def _gather_votes(neighbours: DataFrame, votes: DataFrame) -> DataFrame:
     """``(id, books)``: every vote of the id's voters, in arrays of bounded size.
 
-    Votes travel as arrays, so no shuffle has a row per user and book. A user who gets more votes than one
-    task should hold has them split into several parts, with all votes for a book in the same part.
+    Votes travel as arrays, so no shuffle has a row per user and book. A voter with very many votes casts
+    them on several ballots, which are joined apart. A user who gets more votes than one task should hold
+    has them split into several parts, with all votes for a book in the same part.
     """
     salted = HotKeys.find(votes, ["voter"]).salt(votes, F.xxhash64("book_id"))
-    ballots = salted.groupBy("voter", SALT).agg(F.collect_list("book_id").alias("books")).drop(SALT)
-    sizes = votes.groupBy("voter").agg(F.count("*").alias("n_votes"))
+    by_ballot = salted.groupBy("voter", F.col(SALT).alias("ballot"))
+    ballots = by_ballot.agg(F.collect_list("book_id").alias("books"))
+    sizes = by_ballot.agg(F.count("*").alias("n_votes"))
 
     hubs = HotKeys.find(neighbours, ["voter"])
     n_received = F.sum("n_votes").over(Window.partitionBy("id"))
     n_parts = F.ceil(n_received / Limits.of(votes.sparkSession).hot_key_rows)
-    sized = hubs.join(neighbours, sizes).select("id", "voter", n_parts.alias("n_parts"))
+    sized = hubs.join(neighbours, sizes).select("id", "voter", "ballot", n_parts.alias("n_parts"))
 
     one_by_one = F.transform("books", lambda book: F.array(book))
     bundles = F.when(F.col("n_parts") == 1, F.array("books")).otherwise(one_by_one)
     return (
-        hubs.join(sized, ballots)
+        hubs.join(sized, ballots, also_on=["ballot"])
         .select("id", "n_parts", F.explode(bundles).alias("books"))
         .select("id", bucket(F.col("books")[0], F.col("n_parts")).alias("part"), "books")
         .repartition("id", "part")

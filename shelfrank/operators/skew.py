@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only in some plan shapes, and not at all
 so every join of interactions to a per-user or per-book table goes through this module.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -62,21 +63,24 @@ class HotKeys:
         salt = F.pmod(spread_by, F.col("_n_salts")).cast("int") if self else F.lit(0)
         return self._mark(rows).select(*rows.columns, salt.alias(SALT))
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
         """A shuffle join in which the hot keys of ``rows`` are spread. No right or full outer joins.
 
         A row's input partition picks its salt. That separates even exact copies, and unlike a random number
         it sends the row to the same place when a lost task is run again.
         """
+        on = [*self.keys, *also_on]
         if not self:
-            return rows.join(table, self.keys, how)
+            return rows.join(table, on, how)
         # Each salt costs a copy of the table's row, and more salts than tasks spread nothing further.
         n_salts = F.least("_n_salts", F.lit(most_tasks(rows)))
         own_salt = F.spark_partition_id() % n_salts
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
         salted = self._mark(rows).select(*rows.columns, own_salt.alias(SALT))
         repeated = self._mark(table).select(*table.columns, every_salt.alias(SALT))
-        return salted.join(repeated, [*self.keys, SALT], how).drop(SALT)
+        return salted.join(repeated, [*on, SALT], how).drop(SALT)
 
     def _mark(self, rows: DataFrame) -> DataFrame:
         if not self:
