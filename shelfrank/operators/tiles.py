@@ -18,14 +18,15 @@ FEW_COPIES = 4
 
 
 def cogroup_tiles(
-    visits: DataFrame, blocks: DataFrame, n_visits: Sequence[int], entries_per_visit: int
+    visits: DataFrame, blocks: DataFrame, n_visits: Sequence[int], entries_per_visit: int, waves: int = 1
 ) -> PandasCogroupedOps:
     """Group into *tiles*: some of the ``visits`` to one block, and all rows of that block.
 
     Both tables have a ``block`` column, visits have an ``id``, and ``n_visits`` counts them by block. A
     popular block is copied to as many tiles as its visits need, and one without visits is not shuffled.
+    Each core gets about ``waves`` tiles or more; several even out tiles of unequal cost, for more copies.
     """
-    fair_share = max(MIN_VISITS_PER_TILE, ceil(sum(n_visits) / cores(visits)))
+    fair_share = max(MIN_VISITS_PER_TILE, ceil(sum(n_visits) / cores(visits) / waves))
     most = min(Limits.of(visits.sparkSession).tile_vectors, ceil(MAX_ENTRIES_PER_TILE / entries_per_visit))
     tiles_by_block = np.ceil(np.divide(n_visits, min(fair_share, most))).astype("int32")
     ends = np.cumsum(tiles_by_block, dtype="int32")
