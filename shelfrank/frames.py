@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from operator import and_
 
@@ -76,7 +77,8 @@ def deal_out(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
 def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [job.result() for job in running]
 
 

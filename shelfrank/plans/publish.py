@@ -7,13 +7,14 @@ from shelfrank.model import Sides
 from shelfrank.operators.id_maps import attach_public_ids, public_ids, vectors_with_ids
 from shelfrank.operators.recommending import recommend_with_fallback
 from shelfrank.sources.models import load_model
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, temporary_checkpoints
 from shelfrank.sources.tables import read_id_maps, read_interactions
 from shelfrank.sources.versions import replace_table
 
 PUBLISHED = ["user_id", "list_pos", "book_id", "public_user_id", "public_book_id", "score", "origin"]
 
 
+@temporary_checkpoints()
 def publish(
     spark: SparkSession,
     source: str,

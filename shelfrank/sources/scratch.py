@@ -1,11 +1,16 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.files import locate, make_unique_folder
 
+_temporary: ContextVar[list["Checkpoint"]] = ContextVar("checkpoints of the enclosing block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may go without."""
@@ -26,20 +31,38 @@ def work_folder(spark: SparkSession) -> str:
     return make_unique_folder(spark, shared_folder(spark), "work")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, and cut their lineage with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 class Checkpoint:
-    """Materialised rows that a loop discards as soon as its next step is safely stored."""
+    """Rows that are computed once, now, with their lineage cut by a reliable checkpoint.
+
+    Unless it is made to ``keep``, it ends with the ``temporary_checkpoints`` block that it was made in.
+    """
 
-    def __init__(self, rows: DataFrame):
-        self.rows = materialize(rows)
+    def __init__(self, rows: DataFrame, keep: bool = False):
+        shared_folder(rows.sparkSession)
+        self.rows = rows.checkpoint()
+        if not keep:
+            _temporary.get([]).append(self)
 
     def discard(self) -> None:
         """Remove the files that this checkpoint wrote. Its rows cannot be read afterwards."""
         own_files = self.rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
         file_system, location = locate(self.rows.sparkSession, own_files)
         file_system.delete(location, True)
+
+
+def materialize(rows: DataFrame, keep: bool = False) -> DataFrame:
+    """The rows of a new ``Checkpoint``."""
+    return Checkpoint(rows, keep).rows
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Discard the checkpoints made within, for a block or function whose results are stored by its end."""
+    made = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for checkpoint in made:
+            checkpoint.discard()

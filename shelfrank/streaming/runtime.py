@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shelfrank.config import session_default
 from shelfrank.schemas import Schema, ddl
 from shelfrank.sources.files import is_file
-from shelfrank.sources.scratch import Checkpoint
+from shelfrank.sources.scratch import materialize, temporary_checkpoints
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,11 +54,10 @@ class Stream:
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start a query that hands new and changed rows to ``handle``, which may see a batch id twice."""
 
+        @temporary_checkpoints()
         def compute_and_handle(batch: DataFrame, batch_id: int) -> None:
             # Stateful operators must run exactly once per batch, however often the handler reads it.
-            computed = Checkpoint(batch)
-            handle(computed.rows, batch_id)
-            computed.discard()
+            handle(materialize(batch), batch_id)
 
         return self.start(rows.writeStream.outputMode("update").foreachBatch(compute_and_handle))
 

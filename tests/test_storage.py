@@ -1,12 +1,15 @@
 """Output appears whole or not at all, and models come back as they were stored."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
+from shelfrank.frames import concurrently, union_all
 from shelfrank.model import Model, Setting, Sides
 from shelfrank.operators.diagnostics import vector_length
 from shelfrank.operators.labels import fit_labels, stack_labels
@@ -17,7 +20,7 @@ from shelfrank.plans.ingest import import_mllib_model
 from shelfrank.plans.refresh import extend_stored_labels
 from shelfrank.schemas import SIDES, TRIPLE
 from shelfrank.sources.models import load_model, load_setting, save_model
-from shelfrank.sources.scratch import shared_folder, work_folder
+from shelfrank.sources.scratch import materialize, shared_folder, temporary_checkpoints, work_folder
 from shelfrank.sources.tables import DataFolder, read_table
 from shelfrank.sources.versions import replace_table, versions
 from tests.compare import assert_same_table
@@ -89,6 +92,18 @@ def test_vectors_of_different_lengths_are_an_error(spark):
         vector_length(vector_frame(spark, [1, 2], [[1.0], [1.0, 2.0]])).collect()
 
 
+def test_only_temporary_checkpoints_end_with_their_block_even_if_threads_made_them(spark):
+    outside = materialize(spark.range(1))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    with temporary_checkpoints():
+        parts = concurrently(spark, [lambda: materialize(outside)] * 2)
+        kept = materialize(union_all(parts), keep=True)
+        assert len(set(folder.iterdir()) - before) == 3
+    assert len(set(folder.iterdir()) - before) == 1
+    assert (outside.count(), kept.count()) == (1, 2)
+
+
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     assert work_folder(spark) != work_folder(spark)
     assert work_folder(spark).startswith(

@@ -101,6 +101,23 @@ def test_a_stream_that_has_seen_no_file_has_an_empty_table(spark, odd_dir, tmp_p
     assert read(spark, str(tmp_path / "table")).isEmpty()
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, odd_dir, tmp_path):
+    rows = pq.read_table(DataFolder(spark, odd_dir).path("shelf_updates"))
+    source, target = tmp_path / "arrivals", str(tmp_path / "table")
+    source.mkdir()
+    query = monitoring.score_updates(spark, str(source), odd_dir, target, every="100 milliseconds")
+    try:
+        for number, delivery in enumerate([rows[:300], rows[200:]]):
+            pq.write_table(delivery, source / ".incoming")
+            (source / ".incoming").rename(source / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_table(
+        monitoring.read_scores(spark, target), run_sql(odd_dir, streams_sql.STREAM_SCORE_UPDATES)
+    )
+
+
 def test_an_upsert_table_compacts_itself_and_ignores_replays(spark, tmp_path):
     table = UpsertTable(str(tmp_path), {"key": "INT", "value": "INT"}, ["key"], compact_every=3)
     expected = {}
