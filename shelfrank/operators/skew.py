@@ -10,12 +10,13 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, FloatType, StringType, StructField
 
 from shelfrank.config import Limits
 from shelfrank.frames import concurrently, most_tasks
 
 SALT = "_salt"
+N_SALTS = "_n_salts"
 MAX_HOT_KEYS = 100_000  # bounds the broadcast; any further key holds under a 100,000th of the rows
 SAMPLED_ROWS_PER_SALT = 50
 
@@ -41,9 +42,9 @@ class HotKeys:
             rows.select(*keys)
             .sample(fraction, seed=0)
             .groupBy(F.xxhash64(*keys).alias("_key"))
-            .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).cast("int").alias("_n_salts"))
-            .where(F.col("_n_salts") > 1)
-            .orderBy(F.desc("_n_salts"))
+            .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).cast("int").alias(N_SALTS))
+            .where(F.col(N_SALTS) > 1)
+            .orderBy(F.desc(N_SALTS))
             .limit(MAX_HOT_KEYS)
             .toArrow()
         )
@@ -54,39 +55,51 @@ class HotKeys:
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows with a hot key, and all others."""
-        marked = self._mark(rows)
-        is_hot = F.col("_n_salts") > 1
+        marked = self.mark(rows)
+        is_hot = F.col(N_SALTS) > 1
         return marked.where(is_hot).select(*rows.columns), marked.where(~is_hot).select(*rows.columns)
 
     def salt(self, rows: DataFrame, spread_by: Column) -> DataFrame:
         """Give each row one of its key's salts, as the number ``spread_by`` decides."""
-        salt = F.pmod(spread_by, F.col("_n_salts")).cast("int") if self else F.lit(0)
-        return self._mark(rows).select(*rows.columns, salt.alias(SALT))
+        salt = F.pmod(spread_by, F.col(N_SALTS)).cast("int") if self else F.lit(0)
+        return self.mark(rows).select(*rows.columns, salt.alias(SALT))
 
     def join(
         self, rows: DataFrame, table: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:
-        """A shuffle join in which the hot keys of ``rows`` are spread. No right or full outer joins.
-
-        A row's input partition picks its salt. That separates even exact copies, and unlike a random number
-        it sends the row to the same place when a lost task is run again.
-        """
+        """A shuffle join in which the hot keys of ``rows`` are spread. No right or full outer joins."""
         on = [*self.keys, *also_on]
         if not self:
             return rows.join(table, on, how)
         # Each salt costs a copy of the table's row, and more salts than tasks spread nothing further.
-        n_salts = F.least("_n_salts", F.lit(most_tasks(rows)))
-        own_salt = F.spark_partition_id() % n_salts
+        n_salts = F.least(N_SALTS, F.lit(most_tasks(rows)))
+        own_salt = F.pmod(row_hash(rows), n_salts).cast("int")
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-        salted = self._mark(rows).select(*rows.columns, own_salt.alias(SALT))
-        repeated = self._mark(table).select(*table.columns, every_salt.alias(SALT))
+        salted = self.mark(rows).select(*rows.columns, own_salt.alias(SALT))
+        repeated = self.mark(table).select(*table.columns, every_salt.alias(SALT))
         return salted.join(repeated, [*on, SALT], how).drop(SALT)
 
-    def _mark(self, rows: DataFrame) -> DataFrame:
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``N_SALTS``, which is 1 unless the row's key is hot."""
         if not self:
-            return rows.withColumn("_n_salts", F.lit(1))
+            return rows.withColumn(N_SALTS, F.lit(1))
         marked = rows.withColumn("_key", F.xxhash64(*self.keys)).join(self.salts, "_key", "left")
-        return marked.fillna(1, ["_n_salts"])
+        return marked.fillna(1, [N_SALTS])
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A number that tells the rows of one key apart, however they lie in their files.
+
+    It hashes a row's plain columns and its input partition, which separates even exact copies. Unlike a
+    random number, it sends the row to the same place when a lost task is run again.
+    """
+    plain = (rows[f"`{field.name}`"] for field in rows.schema if isinstance(field.dataType, AtomicType))
+    return F.xxhash64(*plain, F.spark_partition_id())
+
+
+def spread_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join skewed ``rows`` to a ``table`` of any size that has few rows per key, with hot keys salted."""
+    return HotKeys.find(rows, on).join(rows, table, how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -96,7 +109,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner")
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    return HotKeys.find(rows, on).join(rows, table, how)
+    return spread_join(rows, table, on, how)
 
 
 def lookup_each(rows: DataFrame, tables: dict[str, DataFrame], how: str = "inner") -> DataFrame:
