@@ -15,6 +15,9 @@ RANK = 100
 LIST_LENGTH = 500  # books per user when a model is evaluated
 SERVED_LENGTH = 10  # books per user when recommendations are served
 
+# Without this, the files of a finished shuffle stay on disk until the JVM happens to collect garbage.
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -24,7 +27,8 @@ class Limits:
     hot_key_rows: int = 100_000  # a key with more rows than this is spread over several tasks
     block_bytes: int = 256 * 2**20  # vectors that one training task may receive
     tile_vectors: int = 131_072  # vectors per side of one exact-search task
-    shard_vectors: int = 16_384  # vectors per shard of a search index
+    shard_vectors: int = 131_072  # vectors per shard of a search index
+    bucket_rows: int = 5_000_000  # interactions per user bucket of the recommendation stream
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":

@@ -112,19 +112,34 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner")
     return spread_join(rows, table, on, how)
 
 
+@dataclass(frozen=True)
+class Lookups:
+    """Tables by their key column, measured once for any number of ``lookup`` joins."""
+
+    tables: dict[str, DataFrame]
+    large: list[str]
+
+    @classmethod
+    def measure(cls, tables: dict[str, DataFrame]) -> "Lookups":
+        spark = next(iter(tables.values())).sparkSession
+        fits = concurrently(spark, [partial(fits_broadcast, table) for table in tables.values()])
+        return cls(tables, [key for key, is_small in zip(tables, fits) if not is_small])
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to all tables, without running one join to plan the next."""
+        searches = [partial(HotKeys.find, rows, [key]) for key in self.large]
+        # Shuffle joins come first, while the rows are still narrow.
+        for key, hot in zip(self.large, concurrently(rows.sparkSession, searches)):
+            rows = hot.join(rows, self.tables[key], how)
+        for key, table in self.tables.items():
+            if key not in self.large:
+                rows = rows.join(F.broadcast(table), key, how)
+        return rows
+
+
 def lookup_each(rows: DataFrame, tables: dict[str, DataFrame], how: str = "inner") -> DataFrame:
-    """``lookup`` in several tables, given by key column, without running one join to plan the next."""
-    spark = rows.sparkSession
-    fits = concurrently(spark, [partial(fits_broadcast, table) for table in tables.values()])
-    large = [key for key, is_small in zip(tables, fits) if not is_small]
-    joined = rows
-    # Shuffle joins come first, while the rows are still narrow.
-    for key, hot in zip(large, concurrently(spark, [partial(HotKeys.find, rows, [key]) for key in large])):
-        joined = hot.join(joined, tables[key], how)
-    for key, table in tables.items():
-        if key not in large:
-            joined = joined.join(F.broadcast(table), key, how)
-    return joined
+    """``lookup`` in several tables, given by key column."""
+    return Lookups.measure(tables).join(rows, how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

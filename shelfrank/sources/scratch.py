@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.files import locate, make_unique_folder
 
-_temporary: ContextVar[list["Checkpoint"]] = ContextVar("checkpoints of the enclosing block")
+_blocks: ContextVar[tuple[list["Checkpoint"], ...]] = ContextVar("checkpoints by block, innermost first", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,14 +34,15 @@ def work_folder(spark: SparkSession) -> str:
 class Checkpoint:
     """Rows that are computed once, now, with their lineage cut by a reliable checkpoint.
 
-    Unless it is made to ``keep``, it ends with the ``temporary_checkpoints`` block that it was made in.
+    It ends with the ``temporary_checkpoints`` block that it was made in. One made to ``keep`` is that block's
+    result, and ends with the next block around it, if there is one.
     """
 
     def __init__(self, rows: DataFrame, keep: bool = False):
         shared_folder(rows.sparkSession)
         self.rows = rows.checkpoint()
-        if not keep:
-            _temporary.get([]).append(self)
+        if owners := _blocks.get()[1 if keep else 0 :]:
+            owners[0].append(self)
 
     def discard(self) -> None:
         """Remove the files that this checkpoint wrote. Its rows cannot be read afterwards."""
@@ -59,10 +60,10 @@ def materialize(rows: DataFrame, keep: bool = False) -> DataFrame:
 def temporary_checkpoints() -> Iterator[None]:
     """Discard the checkpoints made within, for a block or function whose results are stored by its end."""
     made = []
-    token = _temporary.set(made)
+    token = _blocks.set((made, *_blocks.get()))
     try:
         yield
     finally:
-        _temporary.reset(token)
+        _blocks.reset(token)
         for checkpoint in made:
             checkpoint.discard()
