@@ -12,12 +12,16 @@ from shelfrank.sources.scratch import materialize
 
 def number_rows(rows: DataFrame, keys: list[str], order: list[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, which numbers the rows of each group from 1. Null is a key like any other."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
     hot = HotKeys.find(rows, keys)
     if not hot:
-        return rows.withColumn(name, position)
+        return number_small_groups(rows, keys, order, name)
     large, small = hot.separate(rows)
-    return small.withColumn(name, position).unionByName(number_large_groups(large, keys, order, name))
+    return number_small_groups(small, keys, order, name).unionByName(number_large_groups(large, keys, order, name))
+
+
+def number_small_groups(rows: DataFrame, keys: list[str], order: list[Column | str], name: str) -> DataFrame:
+    """``number_rows`` for groups that each fit one task."""
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
 
 
 def number_large_groups(rows: DataFrame, keys: list[str], order: list[Column | str], name: str) -> DataFrame:

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from shelfrank.config import SEED, SPLIT_WEIGHTS
 from shelfrank.frames import union_all
 from shelfrank.functions.draws import portable_uniform, uniform
-from shelfrank.operators.numbering import number_large_groups, number_rows
+from shelfrank.operators.numbering import number_rows, number_small_groups
 from shelfrank.operators.skew import HotKeys
 from shelfrank.schemas import PAIR
+from shelfrank.sources.scratch import materialize
 
 SHELF_ORDER = ["book_id", "is_read", "rating", "is_reviewed"]
-# At most this share of a table, or this many rows if that is more, follow a single draw.
-MAX_SHARE_PER_DRAW = 1 / 400
-MIN_ROWS_PER_DRAW = 100
 
 
 def draw_splits(
@@ -43,24 +41,25 @@ def draw_splits(
     return rows.withColumn("_draw", draw).withColumn(name, split).drop("_draw")
 
 
-def draw_even_splits(
-    rows: DataFrame, name: str, weights: Sequence[float] = SPLIT_WEIGHTS, seed: int = SEED
-) -> DataFrame:
-    """``draw_splits``, with shares that hold however often one pair is repeated.
+def assign_splits(rows: DataFrame, weights: Sequence[float] = SPLIT_WEIGHTS, seed: int = SEED) -> DataFrame:
+    """Add the split that each row has ``drawn``, and its ``split_name`` after ``return_even_rows``.
 
-    A pair's rows share a draw, so that a repeat cannot leak a held-out pair into train. Only where they are
-    so many that this would tilt the shares, as rows without ids can be, does each further row draw alone.
+    A row draws by its pair and its number within that pair. So the shares hold however often a pair is repeated,
+    and no other pair's rows change a draw. One shuffle by user serves both numberings, except for very large
+    users, whose rows are numbered by range sorts.
     """
-    per_draw = max(MIN_ROWS_PER_DRAW, int(MAX_SHARE_PER_DRAW * rows.count()))
-    frequent = HotKeys.find(rows, PAIR, per_draw // 2)
-    if not frequent:
-        return draw_splits(rows, name, weights, seed)
-    repeats, others = frequent.separate(rows)
-    numbered = number_large_groups(repeats, PAIR, SHELF_ORDER, "repeat")
-    # A null key is no part of a draw, so the first rows of a pair draw as those of any other pair do.
-    surplus = numbered.withColumn("repeat", F.when(F.col("repeat") > per_draw, F.col("repeat")))
-    drawn = draw_splits(union_all([others, surplus]), name, weights, seed, keys=[*PAIR, "repeat"])
-    return drawn.drop("repeat")
+
+    def draw(numbered: DataFrame) -> DataFrame:
+        return draw_splits(numbered, "drawn", weights, seed, keys=[*PAIR, "repeat"]).drop("repeat")
+
+    hot = HotKeys.find(rows, ["user_id"])
+    large, small = hot.separate(rows)
+    drawn = draw(number_small_groups(small.repartition("user_id"), PAIR, SHELF_ORDER, "repeat"))
+    parts = [_move_even_rows(number_small_groups(drawn, ["user_id", "drawn"], SHELF_ORDER, "row_pos"), "drawn")]
+    if hot:
+        drawn = materialize(draw(number_rows(materialize(large), PAIR, SHELF_ORDER, "repeat")))
+        parts.append(return_even_rows(drawn, "drawn"))
+    return union_all(parts).drop("row_pos")
 
 
 def number_user_rows(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -80,4 +79,8 @@ def return_even_rows(rows: DataFrame, origin: str) -> DataFrame:
     """
     in_train = F.col(origin) == "train"
     numbered = union_all([rows.where(in_train), number_user_rows(rows.where(~in_train), within=[origin])])
+    return _move_even_rows(numbered, origin)
+
+
+def _move_even_rows(numbered: DataFrame, origin: str) -> DataFrame:
     return numbered.withColumn("split_name", F.when(is_even_row(), "train").otherwise(F.col(origin)))

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.config import SEED, SPLIT_WEIGHTS
-from shelfrank.operators.splitting import draw_even_splits, return_even_rows
+from shelfrank.operators.splitting import assign_splits
 from shelfrank.sources.files import require_absent
+from shelfrank.sources.scratch import materialize, temporary_checkpoints
 from shelfrank.sources.splits import load_splits, write_splits
 from shelfrank.sources.tables import read_interactions
 
@@ -20,8 +21,8 @@ def split(
     ``validation`` and ``test``. Returns each row with the split that it has ``drawn`` and its ``split_name``.
     """
     require_absent(spark, target)
-    drawn = draw_even_splits(read_interactions(spark, source), "drawn", weights, seed)
-    assigned = return_even_rows(drawn, origin="drawn").drop("row_pos")
+    with temporary_checkpoints():
+        assigned = materialize(assign_splits(read_interactions(spark, source), weights, seed), keep=True)
     write_splits(assigned, target)
     load_splits(spark, target).register_views()
     return assigned

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfrank.operators.preparation import in_subsample, project_interactions, sample_at_least_one
-from shelfrank.operators.splitting import draw_even_splits, draw_splits, return_even_rows
+from shelfrank.operators.splitting import assign_splits, draw_splits, return_even_rows
 from shelfrank.plans.split import split
 from shelfrank.queries import preparation, splitting
 from shelfrank.queries.preparation_sql import PREPARE_TRAINING
@@ -78,15 +78,21 @@ def test_samples_of_odd_rows_cover_every_triple_and_user_once(spark, odd_dir):
     assert_same_table(preparation.sample_test_users(spark, odd_dir).drop("sampled"), run_sql(odd_dir, users))
 
 
-def test_shares_hold_when_a_third_of_the_rows_are_copies_and_other_pairs_stay_together(spark):
+def test_shares_hold_for_a_hot_pair_and_no_draw_depends_on_other_pairs_or_on_the_plan(spark, limits):
     rows = [(user, book, 0, rating, 0) for user in range(100) for book in range(100) for rating in (1, 2)]
-    table = frame(spark, rows + [(None,) * 5] * 10_000, INTERACTIONS)
-    drawn = draw_even_splits(table, "drawn").collect()
-    assert Counter(row.drawn for row in drawn) == pytest.approx(
+    table = frame(spark, rows + [(None, None, 0, number // 3, 0) for number in range(10_000)], INTERACTIONS)
+    assigned = assign_splits(table).collect()
+    assert Counter(row.drawn for row in assigned) == pytest.approx(
         {"train": 18_000, "validation": 6000, "test": 6000}, abs=400
     )
-    assert len({(row.user_id, row.book_id, row.drawn) for row in drawn}) == 100 * 100 + 3
-    assert Counter(draw_even_splits(table.repartition(7), "drawn").collect()) == Counter(drawn)
+    limits(hot_key_rows=1000)
+    others = spark.range(1000, 200_000).selectExpr("id", "id", "0", "0", "0")
+    beside_others = assign_splits(table.repartition(7).union(others)).where("coalesce(user_id, 0) < 1000")
+    assert Counter(beside_others.collect()) == Counter(assigned)
+
+
+def test_reading_the_result_of_the_split_job_does_not_split_again(spark, small_dir):
+    assert splitting.split_job(spark, small_dir).inputFiles() == []
 
 
 def test_the_split_job_reads_narrow_ids_stores_empty_splits_and_never_overwrites(spark, tmp_path):
