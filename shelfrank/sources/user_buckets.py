@@ -1,10 +1,10 @@
 """Interactions stored so that all rows of a user lie in one ``bucket_no=<n>`` folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import bucket
-from shelfrank.operators.skew import SALT, HotKeys
+from shelfrank.operators.skew import SALT, HotKeys, row_hash
 from shelfrank.schemas import INTERACTIONS, PAIR, ddl
 from shelfrank.sources.files import exists, staged
 from shelfrank.sources.records import read_record, write_record
@@ -13,11 +13,20 @@ from shelfrank.sources.tables import read_table
 N_BUCKETS = 800
 
 
+def user_bucket(n_buckets: int) -> Column:
+    return bucket(F.col("user_id").cast("bigint"), n_buckets).alias("bucket_no")
+
+
+def stored_buckets(spark: SparkSession, root: str) -> int:
+    """The number of buckets that a store was written with."""
+    return read_record(spark, f"{root}/layout.json")["n_buckets"]
+
+
 def write_user_buckets(rows: DataFrame, root: str, n_buckets: int = N_BUCKETS) -> None:
     """Store interactions by user bucket, sorted by user. Several tasks write a very large user's bucket."""
     spark = rows.sparkSession
-    rows = rows.select(*INTERACTIONS, bucket(F.col("user_id").cast("bigint"), n_buckets).alias("bucket_no"))
-    salted = HotKeys.find(rows, ["user_id"]).salt(rows, F.spark_partition_id())
+    rows = rows.select(*INTERACTIONS, user_bucket(n_buckets))
+    salted = HotKeys.find(rows, ["user_id"]).salt(rows, row_hash(rows))
     arranged = salted.hint("rebalance", "bucket_no", SALT).drop(SALT)
     with staged(spark, root) as folder:
         ordered = arranged.sortWithinPartitions("bucket_no", *PAIR)
@@ -33,7 +42,7 @@ def read_user_buckets(spark: SparkSession, root: str) -> DataFrame:
 def read_user(spark: SparkSession, root: str, user_id: int | None) -> DataFrame:
     """The interactions of one user. No other bucket is read or even listed."""
     user = F.lit(user_id).cast("bigint")
-    n_buckets = read_record(spark, f"{root}/layout.json")["n_buckets"]
+    n_buckets = stored_buckets(spark, root)
     folder = f"{root}/rows/bucket_no={spark.range(1).select(bucket(user, n_buckets)).first()[0]}"
     if not exists(spark, folder):
         return spark.createDataFrame([], ddl(INTERACTIONS))
