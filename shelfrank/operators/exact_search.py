@@ -1,16 +1,19 @@
 """Exact top-k search between two tables of vectors.
 
 The candidates are cut into blocks, and a task multiplies one block with some of the queries. Pairs never
-become rows: a task emits one short list per query, and lists are merged by query. Nothing is broadcast, so
-both tables may have any size.
+become rows: a task emits one short list per query, and lists are merged by query. Neither table is broadcast,
+so both may have any size.
 
 For dot products the candidates are blocked from the longest vectors to the shortest. The first block gives
 each query a score to beat, and by the Cauchy-Schwarz inequality blocks of vectors that are too short to
-beat it need not be visited (after Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
+beat it need not be visited (after Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015). For cosines the candidates
+are blocked by direction, in cones. A query starts at its nearest cone, and by the triangle inequality for
+angles it can then skip the cones that lie too far from it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -22,16 +25,19 @@ from shelfrank.config import Limits
 from shelfrank.frames import concurrently
 from shelfrank.functions.draws import bucket
 from shelfrank.functions.vectors import constant_array, is_zero, length
+from shelfrank.kernels.arrays import list_column, matrix
+from shelfrank.kernels.cones import Cones, angles, choose_axes, nearest_axes
 from shelfrank.kernels.lists import merge_lists
 from shelfrank.kernels.top_k import rank_tile
 from shelfrank.operators.skew import lookup_each
-from shelfrank.operators.tiles import cogroup_tiles
+from shelfrank.operators.tiles import cogroup_tiles, count_visits
 from shelfrank.sources.scratch import materialize
 
 METRICS = ("dot", "cosine")
 LISTS = "ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 BAND_RATIO = 1.02  # vectors whose lengths are within this factor count as equally long
 FEW_QUERIES = 1 / 16  # of a tile; so few do not earn back the pass that orders the candidates
+CONES_PER_BLOCK, MAX_CONES, SAMPLED_PER_CONE = 8, 2048, 16
 
 
 def exact_top_k(
@@ -52,14 +58,16 @@ def exact_top_k(
     block_size = Limits.of(queries.sparkSession).tile_vectors
     n_blocks = max(1, ceil(n_candidates / block_size))
 
-    can_prune = metric == "dot" and n_blocks > 1 and n_queries > FEW_QUERIES * block_size
-    if can_prune:
+    if n_blocks == 1 or n_queries <= FEW_QUERIES * block_size:
+        blocks, visit = candidates.withColumn("block", bucket(_tie_break(candidates), n_blocks)), _Search.every_block
+    elif metric == "dot":
         blocks, longest = _block_by_length(candidates, n_candidates, block_size)
+        visit = partial(_Search.longest_first, longest=longest)
     else:
-        blocks = candidates.withColumn("block", bucket(_tie_break(candidates), n_blocks))
+        blocks, cones = _block_by_direction(candidates, n_blocks, block_size)
+        visit = partial(_Search.nearest_first, cones=cones)
     barred_lists = None if barred is None else _barred_by_block(barred, queries, blocks)
-    search = _Search(queries, n_queries, blocks, n_blocks, barred_lists, metric, k)
-    lists = search.longest_first(longest) if can_prune else search.every_block()
+    lists = visit(_Search(queries, n_queries, blocks, n_blocks, barred_lists, metric, k))
     return lists.select("id", "ids", "scores")
 
 
@@ -92,7 +100,7 @@ def list_rows(lists: DataFrame, query: str, candidate: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """The two orders in which queries can visit the blocks."""
+    """The orders in which queries can visit the blocks."""
 
     queries: DataFrame
     n_queries: int
@@ -126,6 +134,26 @@ class _Search:
         parts = self._rank(visits, n_later_visits).drop("length").unionByName(unfinished.drop("last_block"))
         return merge_top_k(parts, ["id"], self.k).unionByName(finished.drop("last_block"))
 
+    def nearest_first(self, cones: Cones) -> DataFrame:
+        """Send every query to the block of its nearest cone, then to those whose cones may enter its list."""
+
+        @F.arrow_udf("int")
+        def home_block(features: pa.Array) -> pa.Array:
+            return pa.array(cones.home_blocks(matrix(features)), pa.int32())
+
+        @F.arrow_udf("array<int>")
+        def further_blocks(features: pa.Array, cosines: pa.Array) -> pa.Array:
+            return list_column(cones.further_blocks(matrix(features), cosines.to_numpy()))
+
+        at_home = materialize(self.queries.withColumn("block", home_block("features")))
+        first = materialize(self._rank(at_home, count_visits(at_home, self.n_blocks)).drop("length"))
+        bars = first.select("id", F.coalesce(F.get("scores", self.k - 1), F.lit(-1.0)).alias("bar"))
+        others = F.array_remove(further_blocks("features", "bar"), F.col("block")).alias("blocks")
+        routed = materialize(at_home.join(bars, "id").select("id", "features", others))
+        visits = routed.select("id", "features", F.explode("blocks").alias("block"))
+        later = self._rank(visits, count_visits(visits, self.n_blocks)).drop("length")
+        return merge_top_k(later.unionByName(first), ["id"], self.k)
+
     def _rank(self, visits: DataFrame, n_visits: Sequence[int]) -> DataFrame:
         """One list, and the query's ``length``, per visit to a block."""
         nothing = F.array().cast("array<bigint>")
@@ -169,9 +197,32 @@ def _block_by_length(candidates: DataFrame, n_candidates: int, size: int) -> tup
     sizes = np.array([histogram.get(number, 0) for number in bands])
     ends = np.cumsum(sizes)
 
-    at = max(histogram) - F.col("band")
-    within_band = F.pmod(F.xxhash64(_tie_break(candidates)), constant_array(sizes)[at])
-    place = constant_array(ends - sizes)[at] + within_band
     first_bands = bands[np.searchsorted(ends, np.arange(0, n_candidates, size), side="right")]
     # The extra hundredth of a band covers the rounding of lengths, logarithms and scores.
-    return banded.withColumn("block", F.floor(place / size).cast("int")), BAND_RATIO ** (first_bands + 1.01)
+    return _fill_blocks(banded, max(histogram) - F.col("band"), sizes, size), BAND_RATIO ** (first_bands + 1.01)
+
+
+def _block_by_direction(candidates: DataFrame, n_blocks: int, size: int) -> tuple[DataFrame, Cones]:
+    """Add ``block``, cone after cone. A bounded sample places the axes; the radii cover all candidates."""
+    n_cones = min(MAX_CONES, CONES_PER_BLOCK * n_blocks)
+    sample = candidates.orderBy(F.xxhash64("id")).limit(SAMPLED_PER_CONE * n_cones).toArrow()
+    axes = choose_axes(matrix(sample["features"]), n_cones)
+
+    @F.arrow_udf("struct<number: int, cosine: double>")
+    def nearest_cone(features: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(nearest_axes(matrix(features), axes), ["number", "cosine"])
+
+    placed = materialize(candidates.withColumn("cone", nearest_cone("features")))
+    measured = placed.groupBy("cone.number").agg(F.count("*"), F.min("cone.cosine")).collect()
+    used, counts, cosines = map(np.array, zip(*sorted(measured)))
+    places = counts.cumsum()[:, None] - np.column_stack([counts, counts // 2 + 1, np.ones_like(counts)])
+    sizes = np.bincount(used, counts).astype("int64")
+    blocks = _fill_blocks(placed, F.col("cone.number"), sizes, size).drop("cone")
+    return blocks, Cones(axes[used], angles(cosines), places // size)
+
+
+def _fill_blocks(candidates: DataFrame, group: Column, group_sizes: np.ndarray, size: int) -> DataFrame:
+    """Add ``block`` by laying out the numbered groups in turn, each in a random order."""
+    within_group = F.pmod(F.xxhash64(_tie_break(candidates)), constant_array(group_sizes)[group])
+    place = constant_array(np.cumsum(group_sizes) - group_sizes)[group] + within_group
+    return candidates.withColumn("block", F.floor(place / size).cast("int"))

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.config import SERVED_LENGTH, Limits
@@ -14,7 +14,7 @@ from shelfrank.kernels.lists import most_frequent
 from shelfrank.model import Model
 from shelfrank.operators.exact_search import LISTS, exact_top_k, list_rows, merge_top_k, without_self
 from shelfrank.operators.recommending import known_users, liked_pairs
-from shelfrank.operators.skew import SALT, HotKeys
+from shelfrank.operators.skew import N_SALTS, HotKeys
 from shelfrank.schemas import PAIR
 from shelfrank.sources.scratch import materialize
 
@@ -50,25 +50,34 @@ def _gather_votes(neighbours: DataFrame, votes: DataFrame) -> DataFrame:
 
     Votes travel as arrays, so no shuffle has a row per user and book. A voter with very many votes casts
     them on several ballots, which are joined apart. A user who gets more votes than one task should hold
-    has them split into several parts, with all votes for a book in the same part.
+    has them split into several parts, with all votes for a book in the same part. Ballots and parts go by the
+    same hash of the book and come in powers of two, so a long ballot mostly falls into a single part.
     """
-    salted = HotKeys.find(votes, ["voter"]).salt(votes, F.xxhash64("book_id"))
-    by_ballot = salted.groupBy("voter", F.col(SALT).alias("ballot"))
+    ballot = bucket("book_id", _power_of_two_from(F.col(N_SALTS)))
+    by_ballot = HotKeys.find(votes, ["voter"]).mark(votes).groupBy("voter", ballot.alias("ballot"))
     ballots = by_ballot.agg(F.collect_list("book_id").alias("books"))
     sizes = by_ballot.agg(F.count("*").alias("n_votes"))
 
     hubs = HotKeys.find(neighbours, ["voter"])
     n_received = F.sum("n_votes").over(Window.partitionBy("id"))
-    n_parts = F.ceil(n_received / Limits.of(votes.sparkSession).hot_key_rows)
+    n_parts = _power_of_two_from(n_received / Limits.of(votes.sparkSession).hot_key_rows)
     sized = hubs.join(neighbours, sizes).select("id", "voter", "ballot", n_parts.alias("n_parts"))
 
-    one_by_one = F.transform("books", lambda book: F.array(book))
-    bundles = F.when(F.col("n_parts") == 1, F.array("books")).otherwise(one_by_one)
+    def part_of(book: Column) -> Column:
+        return bucket(book, F.col("n_parts"))
+
+    parts = F.array_distinct(F.transform("books", part_of))
+    by_part = F.transform(parts, lambda part: F.filter("books", lambda book: part_of(book) == part))
+    bundles = F.when(F.col("n_parts") == 1, F.array("books")).otherwise(by_part)
     return (
         hubs.join(sized, ballots, also_on=["ballot"])
         .select("id", "n_parts", F.explode(bundles).alias("books"))
-        .select("id", bucket(F.col("books")[0], F.col("n_parts")).alias("part"), "books")
+        .select("id", part_of(F.col("books")[0]).alias("part"), "books")
         .repartition("id", "part")
         .groupBy("id", "part")
         .agg(F.flatten(F.collect_list("books")).alias("books"))
     )
+
+
+def _power_of_two_from(number: Column) -> Column:
+    return F.pow(2, F.ceil(F.log2(F.greatest(number, F.lit(1))))).cast("int")

@@ -17,6 +17,11 @@ MAX_ENTRIES_PER_TILE = 2**23  # of all lists that one tile returns
 FEW_COPIES = 4
 
 
+def count_visits(visits: DataFrame, n_blocks: int) -> list[int]:
+    by_block = dict(visits.groupBy("block").count().collect())
+    return [by_block.get(block, 0) for block in range(n_blocks)]
+
+
 def cogroup_tiles(
     visits: DataFrame, blocks: DataFrame, n_visits: Sequence[int], entries_per_visit: int, waves: int = 1
 ) -> PandasCogroupedOps:
@@ -38,6 +43,8 @@ def cogroup_tiles(
     blocks = blocks.where(n_tiles > 0)
     if tiles_by_block.max() > FEW_COPIES:  # a block may lie in one file; let many tasks share the copying
         blocks = blocks.repartition(min(int(ends[-1]), most_tasks(blocks)))
-    sides = visits.withColumn("tile", own_tile), blocks.withColumn("tile", every_tile)
+    # Spark confuses the two sides of a cogroup that share a column, as when a table is searched in itself.
+    renewed = blocks.select(*(F.col(name).alias(name) for name in blocks.columns))
+    sides = visits.withColumn("tile", own_tile), renewed.withColumn("tile", every_tile)
     left, right = (deal_out(side, "tile", int(ends[-1])).groupBy("tile") for side in sides)
     return left.cogroup(right)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from shelfrank.kernels.arrays import list_column
 from shelfrank.kernels.lists import merge_lists
 from shelfrank.kernels.top_k import rank_tile
+from shelfrank.operators import exact_search
 from shelfrank.operators.exact_search import exact_top_k
+from shelfrank.operators.tiles import cogroup_tiles
 from tests import brute_force
 from tests.brute_force import as_vectors
 from tests.tables import frame, vector_frame
@@ -79,6 +81,30 @@ def test_one_tile_matches_brute_force_at_any_size_and_scale(seed, n_candidates,
     assert_same_lists(found.to_pylist(), brute_force.top_k(*vectors, k, barred=pairs))
 
 
+@pytest.mark.parametrize("metric", ["dot", "cosine"])
+def test_a_table_can_be_searched_in_itself(spark, tmp_path, metric):
+    vector_frame(spark, range(40), awkward_vectors(np.random.default_rng(1), 40, 5)).write.parquet(f"{tmp_path}/v")
+    table = spark.read.parquet(f"{tmp_path}/v")
+    expected = brute_force.top_k(as_vectors(table), as_vectors(table), 3, metric)
+    assert_same_lists(exact_top_k(table, table, 3, metric).collect(), expected)
+
+
+def test_cosine_search_skips_most_blocks_of_clustered_vectors(spark, limits, monkeypatch):
+    limits(tile_vectors=50)
+    rng, visits = np.random.default_rng(2), []
+    vectors = rng.normal(size=(30, 40))[rng.integers(30, size=1000)] + 0.2 * rng.normal(size=(1000, 40))
+    table = vector_frame(spark, range(1000), vectors)
+
+    def counted(queries, blocks, n_visits, entries):
+        visits.extend(n_visits)
+        return cogroup_tiles(queries, blocks, n_visits, entries)
+
+    monkeypatch.setattr(exact_search, "cogroup_tiles", counted)
+    expected = brute_force.top_k(as_vectors(table), as_vectors(table), 5, "cosine")
+    assert_same_lists(exact_top_k(table, table, 5, "cosine").collect(), expected)
+    assert sum(visits) < 0.15 * 1000 * 20
+
+
 def test_scores_that_differ_below_single_precision_are_still_ordered(spark):
     candidates = vector_frame(spark, range(50), [[1, number * 2.0**-40] for number in range(50)])
     assert exact_top_k(vector_frame(spark, [0], [[1, 1]]), candidates, 3).first().ids == [49, 48, 47]

@@ -63,6 +63,6 @@ def test_tables_beyond_the_limit_are_not_broadcast(plan_of, configure, limits):
         evaluation.saved_model_loss,
     ],
 )
-def test_no_plan_pairs_every_user_with_every_book(plan_of, as_if_large, query):
+def test_no_plan_makes_a_row_for_every_user_and_book(plan_of, as_if_large, query):
     used = operators(plan_of(query))
     assert used and not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(used)
