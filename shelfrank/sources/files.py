@@ -49,34 +49,60 @@ def numbered_folders(spark: SparkSession, parent: str, key: str) -> list[int]:
     return sorted(int(value) for value in values if value.isdecimal())
 
 
-@contextmanager
-def staged(spark: SparkSession, target: str) -> Iterator[str]:
-    """Yield a hidden folder to fill, then rename it to ``target``. Fails if ``target`` exists."""
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names of a folder's entries; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return {entry.getPath().getName() for entry in entries}
+
+
+def beside(spark: SparkSession, path: str, name: str) -> str:
+    """The path of ``name`` in the folder that holds ``path``."""
+    file_system, location = locate(spark, path)
+    return f"{file_system.makeQualified(location).getParent().toString().rstrip('/')}/{name}"
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Fails if ``target`` exists."""
     require_absent(spark, target)
     file_system, location = locate(spark, target)
-    parent = file_system.makeQualified(location).getParent().toString()
-    staging = make_unique_folder(spark, parent, "_staging")
-    _, own_folder = locate(spark, staging)
+    file_system.mkdirs(file_system.makeQualified(location).getParent())
+    if not file_system.rename(locate(spark, source)[1], location):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+@contextmanager
+def hidden_folder(spark: SparkSession, neighbour: str) -> Iterator[str]:
+    """A new folder beside ``neighbour`` that readers skip. It is removed if the ``with`` block fails."""
+    path = beside(spark, neighbour, f"_staging-{uuid.uuid4().hex}")
+    file_system, own_folder = locate(spark, path)
+    file_system.mkdirs(own_folder)
     try:
-        yield staging
-        require_absent(spark, target)
-        if not file_system.rename(own_folder, location):
-            raise OSError(f"could not rename {staging} to {target}")
+        yield path
     except Exception:
         file_system.delete(own_folder, True)
         raise
 
 
+@contextmanager
+def staged(spark: SparkSession, target: str) -> Iterator[str]:
+    """Yield a hidden folder to fill, then rename it to ``target``. Fails if ``target`` exists."""
+    require_absent(spark, target)
+    with hidden_folder(spark, target) as staging:
+        yield staging
+        rename(spark, staging, target)
+
+
 def write_tables(folder: str, tables: dict[str, DataFrame]) -> None:
     """Write each table as Parquet under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession
     concurrently(spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()])
 
 
-def write_new_table(rows: DataFrame, target: str) -> None:
+def write_new_table(rows: DataFrame, target: str, partition_by: str | None = None) -> None:
     """Write one Parquet table, all or nothing. Fails without change if ``target`` exists."""
     with staged(rows.sparkSession, target) as folder:
-        rows.write.parquet(folder, mode="append")
+        rows.write.parquet(folder, mode="append", partitionBy=partition_by)
 
 
 def write_new_parts(rows: DataFrame, target: str, column: str, values: Iterable[str]) -> None:

@@ -1,14 +1,23 @@
-"""Replacing stored output without a moment in which readers see half of it.
+"""Replacing stored output, so that no reader sees half of it or a mix of old and new.
 
-To overwrite is to add the folder ``version=<n + 1>``; readers take the highest number. Earlier versions
-stay for running readers and for rollback, until a retention policy of your own removes them.
+Models and indexes are read only through this library. To overwrite one is to add the folder
+``version=<n + 1>``, and readers take the highest number.
+
+Tables are read by other systems too, so a table's folder holds the current rows and nothing else. Its earlier
+contents move to ``_earlier/<name>/version=<n>`` beside it.
+
+Nothing is deleted: earlier versions stay for rollback, until a retention policy of your own removes them.
 """
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.sources.files import numbered_folders, staged, write_new_table
+from shelfrank.sources.files import beside, exists, hidden_folder, locate, names_in, numbered_folders, rename, staged
+
+WRITER_MARKS = ("_SUCCESS", "metadata/_SUCCESS")  # of a table and of a model that Spark wrote
+TABLE_ENTRIES = ("part-", "version=", "_", ".")
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
@@ -16,7 +25,12 @@ def versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def current(spark: SparkSession, root: str) -> str:
-    """The newest version in ``root``, or ``root`` itself if it holds plain, unversioned data."""
+    """The newest version in ``root``, or ``root`` itself if it holds plain data.
+
+    If a run was killed right between the two renames of ``replacing``, it is the table that was set aside.
+    """
+    if not exists(spark, root):
+        return outgoing if exists(spark, outgoing := _outgoing(spark, root)) else root
     stored = versions(spark, root)
     return f"{root}/version={stored[-1]}" if stored else root
 
@@ -26,12 +40,45 @@ def new_version(spark: SparkSession, root: str) -> AbstractContextManager[str]:
     return staged(spark, _next(spark, root))
 
 
+@contextmanager
+def replacing(spark: SparkSession, root: str) -> Iterator[str]:
+    """Yield a hidden folder to fill, which takes the place of ``root`` when the ``with`` block succeeds.
+
+    A ``root`` that holds anything but one table or model is refused.
+    """
+    is_marked = any(exists(spark, f"{root}/{mark}") for mark in WRITER_MARKS)
+    if not is_marked and not all(name.startswith(TABLE_ENTRIES) for name in names_in(spark, root)):
+        raise FileExistsError(f"{root} holds something else than a table or a model")
+    outgoing = _outgoing(spark, root)
+    with hidden_folder(spark, root) as staging:
+        yield staging
+        if exists(spark, root):
+            _archive(spark, outgoing)
+            rename(spark, root, outgoing)
+        try:
+            rename(spark, staging, root)
+        except BaseException:
+            if exists(spark, outgoing):
+                rename(spark, outgoing, root)
+            raise
+    _archive(spark, outgoing)
+
+
 def replace_table(rows: DataFrame, root: str) -> DataFrame:
-    """Make ``rows`` the current version of a table, and return them as stored."""
-    target = _next(rows.sparkSession, root)
-    write_new_table(rows, target)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+    """Make ``rows`` the whole content of a table, and return them as stored."""
+    with replacing(rows.sparkSession, root) as folder:
+        rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(root)
 
 
 def _next(spark: SparkSession, root: str) -> str:
     return f"{root}/version={max(versions(spark, root), default=0) + 1}"
+
+
+def _outgoing(spark: SparkSession, root: str) -> str:
+    return beside(spark, root, f"_earlier/{locate(spark, root)[1].getName()}/outgoing")
+
+
+def _archive(spark: SparkSession, outgoing: str) -> None:
+    if exists(spark, outgoing):
+        rename(spark, outgoing, _next(spark, outgoing.removesuffix("/outgoing")))
