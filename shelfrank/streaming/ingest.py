@@ -1,20 +1,23 @@
 """Streams that keep the splits and the training triples current as interactions arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.frames import concurrently
 from shelfrank.functions.ratings import has_ids, is_rated
 from shelfrank.operators.csv_lines import parse_lines
 from shelfrank.operators.preparation import distinct_users, restrict_to_users
 from shelfrank.operators.splitting import draw_splits
-from shelfrank.schemas import CSV_LINES, INTERACTIONS, TRIPLE, Schema
+from shelfrank.schemas import CSV_LINES, INTERACTIONS, SPLIT_NAMES, TRIPLE, Schema
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import read_interactions, read_table
 from shelfrank.streaming.runtime import Stream, first_arrivals
 from shelfrank.streaming.sinks import AppendTable
 
-CONVERTED: Schema = {"line_id": "BIGINT", **INTERACTIONS, "split_name": "STRING"}
+CONVERTED: Schema = {"line_id": "BIGINT", **INTERACTIONS}
 
 
 def convert_and_split(spark: SparkSession, source: str, target: str, **pacing) -> StreamingQuery:
@@ -25,14 +28,17 @@ def convert_and_split(spark: SparkSession, source: str, target: str, **pacing) -
     stream = Stream(spark, source, target, **pacing)
     lines = stream.read(CSV_LINES).where(F.col("dataset") == "interactions")
     rows = parse_lines(lines, INTERACTIONS, keep=["line_id"])
-    assigned = draw_splits(rows.where(has_ids()), portable=True)
-    writer = assigned.writeStream.format("parquet").partitionBy("split_name").option("path", target)
-    return stream.start(writer)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        parts = {name: batch.where(F.col("split_name") == name) for name in SPLIT_NAMES}
+        concurrently(spark, [partial(_split(target, name).write, part, batch_id) for name, part in parts.items()])
+
+    return stream.for_each_batch(draw_splits(rows.where(has_ids()), portable=True), append)
 
 
 def read_converted(spark: SparkSession, target: str) -> DataFrame:
-    """The committed rows of ``convert_and_split``. A filter on ``split_name`` reads only that split."""
-    return read_table(spark, target, CONVERTED)
+    """The rows of ``convert_and_split``. A split's folder can also be read alone, as the training job does."""
+    return read_table(spark, target, CONVERTED | {"split_name": "STRING"})
 
 
 def collect_triples(
@@ -54,5 +60,9 @@ def read_triples(spark: SparkSession, target: str) -> DataFrame:
     return _triples(target).read(spark)
 
 
+def _split(target: str, name: str) -> AppendTable:
+    return AppendTable(f"{target}/split_name={name}", CONVERTED)
+
+
 def _triples(target: str) -> AppendTable:
     return AppendTable(target, {name: INTERACTIONS[name] for name in TRIPLE})

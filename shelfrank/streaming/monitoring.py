@@ -1,11 +1,12 @@
 """Streams that hold a stored model against arriving shelf updates."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.model import Model
-from shelfrank.operators.scoring import predict, squared_error
+from shelfrank.operators.scoring import predictor, squared_error
 from shelfrank.operators.shelves import is_removal
 from shelfrank.schemas import SHELF_UPDATES, TRIPLE, Schema
 from shelfrank.sources.models import load_model
@@ -30,10 +31,10 @@ DAILY_SUMS: Schema = {
 
 def score_updates(spark: SparkSession, source: str, model_path: str, target: str, **pacing) -> StreamingQuery:
     """Append every update that is no removal, once, with its ``prediction`` or as ``is_cold``."""
-    stream, model = Stream(spark, source, target, **pacing), load_model(spark, model_path)
+    stream, score = Stream(spark, source, target, **pacing), _scorer(spark, model_path)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        AppendTable(target, SCORED).write(_scored(batch, model), batch_id)
+        AppendTable(target, SCORED).write(score(batch), batch_id)
 
     return stream.for_each_batch(_new_updates(stream.read(SHELF_UPDATES)), append)
 
@@ -46,12 +47,12 @@ def track_daily_error(
     spark: SparkSession, source: str, model_path: str, target: str, **pacing
 ) -> StreamingQuery:
     """Sum up updates, cold starts and squared errors per day of ``changed_at``, however late they come."""
-    stream, model = Stream(spark, source, target, **pacing), load_model(spark, model_path)
+    stream, score = Stream(spark, source, target, **pacing), _scorer(spark, model_path)
     days = _days(target)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         arrived = (
-            _scored(batch, model)
+            score(batch)
             .groupBy(F.to_date("changed_at").alias("change_date"))
             .agg(F.count("*"), F.count_if("is_cold"), F.count(squared_error()), F.sum(squared_error()))
         )
@@ -74,8 +75,9 @@ def _new_updates(updates: DataFrame) -> DataFrame:
     return first_arrivals(updates.where(~is_removal()).select("update_id", "changed_at", *TRIPLE))
 
 
-def _scored(batch: DataFrame, model: Model) -> DataFrame:
-    return predict(batch, model, keep_cold=True).withColumn("is_cold", F.col("prediction").isNull())
+def _scorer(spark: SparkSession, model_path: str) -> Callable[[DataFrame], DataFrame]:
+    predict = predictor(load_model(spark, model_path), keep_cold=True)
+    return lambda batch: predict(batch).withColumn("is_cold", F.col("prediction").isNull())
 
 
 def _days(target: str) -> UpsertTable:

@@ -1,17 +1,23 @@
 """Streams that follow shelf updates: the state of each pair, and recommendations that respect it."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.config import SERVED_LENGTH
-from shelfrank.operators.exact_search import list_rows
+from shelfrank.config import SERVED_LENGTH, Limits
+from shelfrank.model import Sides
+from shelfrank.operators.exact_search import exact_top_k, list_rows
 from shelfrank.operators.preparation import distinct_users, restrict_to_users
-from shelfrank.operators.recommending import recommend
 from shelfrank.operators.shelves import apply_updates, latest_updates, shelved_rows
+from shelfrank.operators.skew import lookup
 from shelfrank.schemas import PAIR, SHELF_UPDATES
+from shelfrank.sources.files import exists
 from shelfrank.sources.models import load_model
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import read_interactions
+from shelfrank.sources.user_buckets import read_user_buckets, stored_buckets, user_bucket, write_user_buckets
 from shelfrank.streaming.runtime import Stream
 from shelfrank.streaming.sinks import UpsertTable
 
@@ -38,17 +44,26 @@ def refresh_recommendations(
 ) -> StreamingQuery:
     """Replace a known user's list of unshelved books whenever an update for them arrives.
 
-    A user's shelf is their rows in the static interactions with all updates so far applied.
+    A user's shelf is their rows in the static interactions with all updates so far applied. The first start
+    stores those interactions by user bucket, as the updates are, so a batch reads only its own users' buckets.
     """
-    stream = Stream(spark, source, target, **pacing)
-    interactions, model = read_interactions(spark, interactions_path), load_model(spark, model_path)
+    stream, store = Stream(spark, source, target, **pacing), f"{target}/interactions"
+    if not exists(spark, store):
+        rows = read_interactions(spark, interactions_path)
+        write_user_buckets(rows, store, max(1, ceil(rows.count() / Limits.of(spark).bucket_rows)))
+    interactions, n_buckets = read_user_buckets(spark, store), stored_buckets(spark, store)
+    pairs, model = _pairs(target, n_buckets), load_model(spark, model_path)
+    known = Sides.build_concurrently(spark, lambda side: materialize(model.by_id(side)))
 
     def refresh(changes: DataFrame, batch_id: int) -> None:
-        _pairs(target).write(changes, batch_id)
+        pairs.write(changes, batch_id)
         users = materialize(distinct_users(changes))
-        latest = materialize(restrict_to_users(_pairs(target).read(changes.sparkSession), users))
-        shelved = apply_updates(restrict_to_users(interactions, users), latest)
-        _lists(target).write(recommend(model, users, k, shelved), batch_id)
+        (buckets,) = users.agg(F.collect_set(user_bucket(n_buckets))).first()
+        latest = materialize(restrict_to_users(pairs.read(changes.sparkSession, buckets), users))
+        earlier = restrict_to_users(interactions.where(F.col("bucket_no").isin(buckets)), users)
+        shelved = apply_updates(earlier, latest).select(*PAIR).toDF("id", "candidate_id")
+        queries = materialize(lookup(known.user, users.toDF("id"), ["id"], "left_semi"))
+        _lists(target).write(exact_top_k(queries, known.book, k, barred=shelved), batch_id)
 
     return stream.for_each_batch(latest_updates(stream.read(SHELF_UPDATES)), refresh)
 
@@ -58,8 +73,8 @@ def read_recommendations(spark: SparkSession, target: str) -> DataFrame:
     return list_rows(_lists(target).read(spark), *PAIR)
 
 
-def _pairs(target: str) -> UpsertTable:
-    return UpsertTable(f"{target}/pairs", SHELF_UPDATES, PAIR)
+def _pairs(target: str, n_buckets: int | None = None) -> UpsertTable:
+    return UpsertTable(f"{target}/pairs", SHELF_UPDATES, PAIR, n_buckets=n_buckets)
 
 
 def _lists(target: str) -> UpsertTable:

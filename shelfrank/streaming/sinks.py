@@ -4,6 +4,7 @@ A folder appears whole or not at all, and a batch that is replayed after a stop
 it alone. That makes every write exactly-once.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfrank.schemas import Schema, ddl
 from shelfrank.sources.files import exists, numbered_folders, write_new_table
 from shelfrank.sources.tables import read_table
+from shelfrank.sources.user_buckets import user_bucket
 
 
 @dataclass(frozen=True)
@@ -24,22 +26,27 @@ class AppendTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         folder = f"{self.path}/batch={batch_id}"
         if not exists(rows.sparkSession, folder):
-            write_new_table(rows.select(*self.schema), folder)
+            self._store(rows.select(*self.schema), folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.path, self.schema)
 
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        write_new_table(rows, folder)
+
 
 @dataclass(frozen=True)
 class UpsertTable(AppendTable):
     """Every batch replaces the rows of some ``keys``.
 
     A batch writes only its changes, and readers take each key's newest row. Every ``compact_every``-th
-    batch writes the whole table, so no reader has to merge more folders than that.
+    batch writes the whole table, so no reader has to merge more folders than that. With ``n_buckets``, rows are
+    stored by user bucket, and readers can ask for some buckets only.
     """
 
     keys: list[str]
     compact_every: int = 32
+    n_buckets: int | None = None
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         if batch_id > 0 and batch_id % self.compact_every == 0:
@@ -47,15 +54,25 @@ class UpsertTable(AppendTable):
             rows = unchanged.unionByName(rows.select(*self.schema))
         super().write(rows, batch_id)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, buckets: Collection[int] | None = None) -> DataFrame:
         written = numbered_folders(spark, self.path, "batch")
         if not written:
             columns = (F.lit(None).cast(sql_type).alias(name) for name, sql_type in self.schema.items())
             return spark.range(0).select(*columns)
         last_whole = written[-1] - written[-1] % self.compact_every
         folders = [f"{self.path}/batch={batch_id}" for batch_id in written if batch_id >= last_whole]
-        rows = spark.read.schema(ddl(self.schema)).option("basePath", self.path).parquet(*folders)
+        layout = ddl(self.schema | {"batch": "BIGINT", "bucket_no": "INT"})
+        rows = spark.read.schema(layout).option("basePath", self.path).parquet(*folders)
+        if buckets is not None:
+            rows = rows.where(F.col("bucket_no").isin(*buckets))
         if len(folders) == 1:
             return rows.select(*self.schema)
         newest = F.max_by(F.struct(*self.schema), "batch").alias("newest")
         return rows.groupBy(*self.keys).agg(newest).select("newest.*")
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        if self.n_buckets is None:
+            write_new_table(rows, folder)
+        else:
+            bucketed = rows.select("*", user_bucket(self.n_buckets)).hint("rebalance", "bucket_no")
+            write_new_table(bucketed, folder, "bucket_no")

@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfrank.queries import streams_sql
+from shelfrank.sources.splits import read_splits, split_paths
 from shelfrank.sources.tables import DataFolder
+from shelfrank.sources.user_buckets import stored_buckets, user_bucket
 from shelfrank.streaming import ingest, monitoring, shelves, sinks
 from shelfrank.streaming.runtime import STATE_STORE
 from shelfrank.streaming.sinks import UpsertTable
 from tests.compare import assert_same_table, run_sql
-from tests.tables import frame
+from tests.tables import HOT_USER, frame
 
 # The job, its streamed table, its static inputs (None is the model), its reader and its batch statement.
 STREAMS = {
@@ -79,17 +81,40 @@ def test_shuffled_batches_with_stops_in_between(spark, odd_dir, tmp_path, monkey
         raise RuntimeError("stopped after the write and before the commit")
 
     deliver_and_run(0)
-    if job is not ingest.convert_and_split:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after"):
-            patch.setattr(sinks, "write_new_table", write_and_stop)
-            deliver_and_run(1)
-    else:
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after"):
+        patch.setattr(sinks, "write_new_table", write_and_stop)
         deliver_and_run(1)
     deliver_and_run(2, 3)
     deliver_and_run()
 
     assert_same_table(read(spark, target), run_sql(odd_dir, statement))
     assert spark.conf.get(STATE_STORE, None) is None
+    if job is ingest.convert_and_split:
+        folder_by_folder = read_splits(spark, *split_paths(target)).stacked()
+        assert_same_table(folder_by_folder, run_sql(odd_dir, statement).select(folder_by_folder.columns))
+
+
+def test_a_batch_of_one_user_reads_no_other_bucket(spark, odd_dir, tmp_path, limits):
+    limits(bucket_rows=100)
+    data, source, target = DataFolder(spark, odd_dir), tmp_path / "arrivals", tmp_path / "table"
+    updates = data.read("shelf_updates")
+    is_last = updates["user_id"].eqNullSafe(HOT_USER)
+
+    def deliver_and_run(rows):
+        rows.write.parquet(str(source), mode="append")
+        paths = str(source), data.path("interactions"), odd_dir, str(target)
+        shelves.refresh_recommendations(spark, *paths).awaitTermination()
+
+    deliver_and_run(updates.where(~is_last))
+    (own,) = updates.where(is_last).select(user_bucket(stored_buckets(spark, f"{target}/interactions"))).first()
+    others = [file for file in target.glob("*/*/bucket_no=*/*.parquet") if file.parent.name != f"bucket_no={own}"]
+    assert {file.parents[2].name for file in others} == {"interactions", "pairs"}
+    for file in others:
+        file.write_text("Corrupted for the test, so that reading this file fails.")
+    deliver_and_run(updates.where(is_last))
+
+    expected = run_sql(odd_dir, streams_sql.STREAM_REFRESH_RECOMMENDATIONS)
+    assert_same_table(shelves.read_recommendations(spark, str(target)), expected)
 
 
 @pytest.mark.parametrize("name", STREAMS)
