@@ -76,11 +76,14 @@ def build_parser() -> argparse.ArgumentParser:
     add("extend-labels", refresh.extend_stored_labels)
     add("fold-in", refresh.fold_into_model)
     add("continue", refresh.continue_training, "--iterations")
+    add("refresh", refresh.refresh_model, "--iterations", "--k")
     add("retrain", refresh.retrain_and_promote, *fitting, is_report=True)
     add("import-model", ingest.import_mllib_model)
+    add("export-model", publish.export_mllib_model)
 
     add("index", search.build_indexes, "--n-trees", is_report=True)
-    add("retrieve", search.retrieve, "--k", "--target-recall")
+    add("retrieve", search.retrieve, "--k", "--users-path", "--n-trees", "--search-k")
+    add("request", search.answer_request, "--k", "--n-trees", "--search-k", is_report=True)
     add("compare-search", search.compare_searches, "--fraction", "--target", "--k", is_report=True)
     add("publish", publish.publish, "--k")
     add("export", publish.export_vectors)
@@ -113,8 +116,9 @@ OPTIONS = {
     "--reuse-labels": {"action": "store_true", "help": "use the dictionaries at --labels-path, if any"},
     "--fraction": {"type": float, "help": "share to sample"},
     "--k": {"type": int, "help": "books per list"},
-    "--n-trees": {"type": int, "help": "trees per index"},
-    "--target-recall": {"type": float, "help": "share of the exact lists to find"},
+    "--n-trees": {"type": int, "help": "trees to build, or to search"},
+    "--search-k": {"type": int, "help": "distinct candidates to examine per user; -1 is 500 per tree"},
+    "--users-path": {"help": "a table whose user_id column names the users to serve"},
     "--target": {"help": "where to store the output"},
     "--every": {"help": "keep running and look for input this often, as in '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most input files in one micro-batch"},

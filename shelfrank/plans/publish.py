@@ -1,4 +1,4 @@
-"""Jobs that hand a model's results to other systems, under public ids."""
+"""Jobs that hand a model's results to other systems."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +6,8 @@ from shelfrank.config import SERVED_LENGTH
 from shelfrank.model import Sides
 from shelfrank.operators.id_maps import attach_public_ids, public_ids, vectors_with_ids
 from shelfrank.operators.recommending import recommend_with_fallback
+from shelfrank.plans.refresh import stored_setting
+from shelfrank.sources.mllib_models import save_mllib_model
 from shelfrank.sources.models import load_model
 from shelfrank.sources.scratch import materialize, temporary_checkpoints
 from shelfrank.sources.tables import read_id_maps, read_interactions
@@ -42,3 +44,14 @@ def export_vectors(spark: SparkSession, model_path: str, user_map: str, book_map
         return replace_table(vectors_with_ids(model, id_maps, side), f"{target}/{side}")
 
     return Sides.build_concurrently(spark, export)
+
+
+def export_mllib_model(
+    spark: SparkSession, labels_path: str, model_path: str, indexers_target: str, als_target: str
+) -> None:
+    """Write a stored model so that a plain Spark program loads it with ``PipelineModel`` and ``ALSModel``.
+
+    Both targets are replaced. Labels are renumbered from 0, in their order.
+    """
+    model, setting = load_model(spark, model_path, labels_path), stored_setting(spark, model_path)
+    save_mllib_model(model, setting.rank, indexers_target, als_target)

@@ -1,6 +1,6 @@
 """The results of ``queries.recommendations`` in SQL."""
 
-from shelfrank.queries.shared_sql import MODEL, POPULARITY, PUBLIC_IDS, not_in, ranked_books
+from shelfrank.queries.shared_sql import MODEL, POPULARITY, PUBLIC_IDS, RENUMBERED_SCORES, not_in, ranked_books
 
 TEST_USER_COSINES = """
 directed AS (SELECT *, sqrt(list_dot_product(x, x)) AS norm FROM user_vectors WHERE norm > 0),
@@ -98,3 +98,14 @@ FROM saved_user_factors JOIN saved_user_labels ON user_label = id
 UNION ALL SELECT 'book', id, book_id, features
 FROM saved_book_factors JOIN saved_book_labels ON book_label = id
 """
+
+EXPORT_SPARK_MODEL_JOB = f"WITH {MODEL}, {RENUMBERED_SCORES}" + " UNION ALL ".join(
+    f"""
+SELECT '{side}' AS side, {side}_place AS id_label, {side}_id::VARCHAR AS id_text, features,
+       coalesce(n_scored, 0) AS n_scored, max_prediction
+FROM {side}_places LEFT JOIN saved_{side}_factors ON id = {side}_label
+LEFT JOIN (
+    SELECT {side}_id, count(*) AS n_scored, max(prediction) AS max_prediction FROM scores GROUP BY 1
+) USING ({side}_id)"""
+    for side in ("user", "book")
+)

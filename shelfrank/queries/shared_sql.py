@@ -17,6 +17,15 @@ book_vectors AS (SELECT id AS book_label, features::DOUBLE[] AS y FROM saved_boo
 known_users AS (SELECT * FROM saved_user_labels JOIN user_vectors USING (user_label)),
 known_books AS (SELECT * FROM saved_book_labels JOIN book_vectors USING (book_label))"""
 
+RENUMBERED_SCORES = """
+user_places AS (SELECT *, row_number() OVER (ORDER BY user_label) - 1 AS user_place FROM saved_user_labels),
+book_places AS (SELECT *, row_number() OVER (ORDER BY book_label) - 1 AS book_place FROM saved_book_labels),
+scores AS (
+    SELECT user_id, book_id, rating, user_place, book_place, list_dot_product(x, y) AS prediction
+    FROM test_interactions JOIN user_places USING (user_id) JOIN book_places USING (book_id)
+    JOIN user_vectors USING (user_label) JOIN book_vectors USING (book_label)
+)"""
+
 POPULARITY = """
 popularity AS (
     SELECT book_id, count(DISTINCT user_id) AS n_raters

@@ -1,20 +1,29 @@
-"""Models that were saved by ``pyspark.ml``, for teams that move over with a trained model in hand."""
+"""Models in the saved format of ``pyspark.ml``: an ``ALSModel``, and a pipeline of one string indexer per id.
+
+Both directions work on the format's tables, since ``pyspark.ml``'s own objects hold all ids in one process.
+"""
+
+import time
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.model import Model, Sides
-from shelfrank.operators.mllib import factors_of
+from shelfrank.operators.labels import stack_labels
+from shelfrank.operators.numbering import number_large_groups
+from shelfrank.schemas import SIDES
+from shelfrank.sources.files import write_tables
+from shelfrank.sources.records import write_record
+from shelfrank.sources.scratch import materialize, temporary_checkpoints
+from shelfrank.sources.versions import replacing
 
 STAGE_METADATA = "uid STRING, paramMap STRUCT<inputCol: STRING>"
+FACTOR_TABLES = {"user": "userFactors", "book": "itemFactors"}
 
 
 def load_mllib_model(spark: SparkSession, indexers_path: str, als_path: str) -> Model:
-    """A saved ``ALSModel``, with the saved ``PipelineModel`` of one ``StringIndexer`` per id column.
-
-    The indexers' label tables are read as Parquet, since loading the indexers would collect all ids.
-    """
+    """A saved ``ALSModel``, with the saved ``PipelineModel`` of one ``StringIndexer`` per id column."""
     stages = spark.read.json(f"{indexers_path}/stages/*/metadata", STAGE_METADATA)
     stage_of_column = {stage.paramMap.inputCol: stage.uid for stage in stages.collect()}
 
@@ -26,3 +35,37 @@ def load_mllib_model(spark: SparkSession, indexers_path: str, als_path: str) ->
         return numbered.select(F.col(f"{side}_id").cast("bigint"), F.col(f"{side}_label").cast("bigint"))
 
     return Model(Sides.build(labels), factors_of(ALSModel.load(als_path)))
+
+
+def factors_of(fitted: ALSModel) -> Sides:
+    tables = fitted.userFactors, fitted.itemFactors
+    return Sides(*(table.select(F.col("id").cast("bigint"), "features") for table in tables))
+
+
+@temporary_checkpoints()
+def save_mllib_model(model: Model, rank: int, indexers_path: str, als_path: str) -> None:
+    """Replace two folders by what ``PipelineModel.load`` and ``ALSModel.load`` read. Unknown ids are dropped.
+
+    An indexer's label is an id's position in its list, so labels are renumbered from 0 in their order, and
+    vectors without a label are left out. The format holds each list in one row, which one task must write.
+    """
+    spark = model.labels.user.sparkSession
+    places = materialize(number_large_groups(stack_labels(model.labels), ["side"], ["id_label"], "place"))
+
+    def describe(folder: str, uid: str, kind: str, parameters: dict, **more) -> None:
+        made = {"timestamp": int(1000 * time.time()), "sparkVersion": spark.version, "defaultParamMap": {}}
+        identity = {"class": f"org.apache.spark.ml.{kind}", "uid": uid, "paramMap": parameters}
+        write_record(spark, identity | made | more, f"{folder}/metadata")
+
+    with replacing(spark, indexers_path) as indexers, replacing(spark, als_path) as factors:
+        for number, side in enumerate(SIDES):
+            own, stage = places.where(F.col("side") == side), f"{indexers}/stages/{number}_{side}_indexer"
+            ids = F.sort_array(F.collect_list(F.struct("place", "entity_id")))["entity_id"].cast("array<string>")
+            write_tables(stage, {"data": own.agg(F.array(ids).alias("labelsArray"))})
+            columns = {"inputCol": f"{side}_id", "outputCol": f"{side}_label", "handleInvalid": "skip"}
+            describe(stage, f"{side}_indexer", "feature.StringIndexerModel", columns)
+            vectors = own.join(model.factors[side].withColumnRenamed("id", "id_label"), "id_label")
+            write_tables(factors, {FACTOR_TABLES[side]: vectors.selectExpr("int(place - 1) AS id", "features")})
+        describe(indexers, "indexers", "PipelineModel", {"stageUids": [f"{side}_indexer" for side in SIDES]})
+        scoring = {"userCol": "user_label", "itemCol": "book_label", "coldStartStrategy": "drop"}
+        describe(factors, "factors", "recommendation.ALSModel", scoring, rank=rank)

@@ -6,11 +6,14 @@ folder of ``saved_<side>_labels.parquet`` and ``saved_<side>_factors.parquet`` t
 """
 
 from dataclasses import asdict
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.frames import union_all
 from shelfrank.model import Model, Setting, Sides
+from shelfrank.operators.labels import stack_labels
 from shelfrank.schemas import SIDES, TABLES
 from shelfrank.sources.files import exists, write_tables
 from shelfrank.sources.records import read_record, write_record
@@ -19,8 +22,14 @@ from shelfrank.sources.versions import current, new_version
 
 
 def save_labels(labels: Sides, path: str) -> None:
-    with new_version(labels.user.sparkSession, path) as folder:
-        write_tables(folder, _files("labels", labels))
+    """Store dictionaries. Where ``path`` holds a model, they must agree with its own, and it keeps its vectors."""
+    spark = labels.user.sparkSession
+    if exists(spark, _open(spark, path).path("saved_user_factors")):
+        _require_agreement(labels, path)
+        save_model(Model(labels, load_factors(spark, path)), path, load_setting(spark, path))
+    else:
+        with new_version(spark, path) as folder:
+            write_tables(folder, _files("labels", labels))
 
 
 def has_labels(spark: SparkSession, path: str) -> bool:
@@ -42,11 +51,16 @@ def save_model(model: Model, path: str, setting: Setting | None = None) -> None:
 
 
 def load_model(spark: SparkSession, path: str, labels_path: str | None = None) -> Model:
-    """The model at ``path``, with its own dictionaries unless they are kept at ``labels_path``."""
+    """The model at ``path``, with its own dictionaries unless they are kept at ``labels_path``.
+
+    Dictionaries that contradict the model's own are refused, since they would pair ids with the wrong vectors.
+    """
     folder = _open(spark, path)
     if labels_path in (None, path):
         return folder.model()
-    return Model(load_labels(spark, labels_path), folder.factors())
+    labels = load_labels(spark, labels_path)
+    _require_agreement(labels, path)
+    return Model(labels, folder.factors())
 
 
 def load_factors(spark: SparkSession, path: str) -> Sides:
@@ -60,6 +74,20 @@ def load_setting(spark: SparkSession, path: str) -> Setting | None:
     return Setting(**read_record(spark, record)) if exists(spark, record) else None
 
 
+def _require_agreement(labels: Sides, model_path: str) -> None:
+    """Fail if the model's own dictionaries give an id another label, or a label to another id."""
+    spark = labels.user.sparkSession
+    if not has_labels(spark, model_path):
+        return
+    both = stack_labels(labels).union(stack_labels(load_labels(spark, model_path)))
+    ranges = (
+        both.groupBy("side", key).agg((F.min(value) != F.max(value)).alias("differs"))
+        for key, value in permutations(["entity_id", "id_label"])
+    )
+    if union_all(ranges).where("differs").count():
+        raise ValueError(f"the dictionaries belong to another model than that at {model_path}")
+
+
 def _open(spark: SparkSession, path: str) -> DataFolder:
     return DataFolder(spark, current(spark, path))
 

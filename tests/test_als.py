@@ -11,12 +11,12 @@ from shelfrank.model import Setting
 from shelfrank.operators import als
 from shelfrank.operators.exact_search import exact_top_k
 from shelfrank.operators.gramians import gramians
-from shelfrank.operators.mllib import fit_with_mllib
 from shelfrank.operators.preparation import rated_triples
 from shelfrank.operators.rating_blocks import RatingBlocks
 from shelfrank.sources.tables import DataFolder
 from tests import brute_force
 from tests.brute_force import as_vectors, assert_same_vectors
+from tests.stock_als import fit_with_mllib
 from tests.tables import TRIPLES, frame, vector_frame
 
 

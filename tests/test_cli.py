@@ -9,7 +9,6 @@ from shelfrank.model import Setting
 from shelfrank.plans.train import train
 from shelfrank.sources.models import load_setting
 from shelfrank.sources.tables import DataFolder
-from shelfrank.sources.versions import current
 from shelfrank.streaming.monitoring import read_daily_error
 
 
@@ -37,7 +36,7 @@ def test_split_train_evaluate_publish_and_monitor(spark, small_dir, tmp_path, ca
 
     assert load_setting(spark, model) == Setting(0.5, 1, 4)
     assert "precision_at_20" in capsys.readouterr().out
-    assert {row.list_pos for row in spark.read.parquet(current(spark, lists)).collect()} == {1, 2, 3}
+    assert {row.list_pos for row in spark.read.parquet(lists).collect()} == {1, 2, 3}
     assert not read_daily_error(spark, days).isEmpty()
 
 
@@ -47,14 +46,20 @@ def test_index_and_retrieve(spark, small_dir, tmp_path, capsys):
     main(["retrieve", small_dir, f"{indexes}/book", lists, "--k", "4"])
 
     assert "largest_leaf" in capsys.readouterr().out
-    lengths = [len(row.labels) for row in spark.read.parquet(current(spark, lists)).collect()]
+    lengths = [len(row.labels) for row in spark.read.parquet(lists).collect()]
     assert lengths == [4] * DataFolder(spark, small_dir).factors().user.count()
 
+    chosen = DataFolder(spark, small_dir).model().known("user").orderBy("user_id").limit(3)
+    chosen.select("user_id").write.parquet(users := str(tmp_path / "users"))
+    main(["retrieve", small_dir, f"{indexes}/book", lists, "--users-path", users, "--n-trees", "1", "--search-k", "7"])
+    served = {row.user_label: len(row.labels) for row in spark.read.parquet(lists).collect()}
+    assert served == {row.user_label: 7 for row in chosen.collect()}
+
 
 def test_a_query_is_run_by_name_and_explained_in_the_help(spark, small_dir, tmp_path, capsys):
     main(["query", "saved_model_audit", small_dir, "--target", str(tmp_path)])
     assert "n_without_vector" in capsys.readouterr().out
-    assert spark.read.parquet(current(spark, str(tmp_path))).count() == 2
+    assert spark.read.parquet(str(tmp_path)).count() == 2
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert "cold_start_report\n    How many held-out rows" in capsys.readouterr().out

@@ -5,42 +5,82 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from shelfrank.frames import concurrently, union_all
 from shelfrank.model import Model, Setting, Sides
 from shelfrank.operators.diagnostics import vector_length
 from shelfrank.operators.labels import fit_labels, stack_labels
-from shelfrank.operators.mllib import estimator
 from shelfrank.operators.preparation import rated_triples
 from shelfrank.operators.scoring import predict
 from shelfrank.plans.ingest import import_mllib_model
+from shelfrank.plans.publish import export_mllib_model, export_vectors, publish
 from shelfrank.plans.refresh import extend_stored_labels
 from shelfrank.schemas import SIDES, TRIPLE
-from shelfrank.sources.models import load_model, load_setting, save_model
+from shelfrank.sources.files import rename
+from shelfrank.sources.models import load_model, load_setting, save_labels, save_model
 from shelfrank.sources.scratch import materialize, shared_folder, temporary_checkpoints, work_folder
 from shelfrank.sources.tables import DataFolder, read_table
-from shelfrank.sources.versions import replace_table, versions
+from shelfrank.sources.versions import new_version, replace_table, versions
 from tests.compare import assert_same_table
+from tests.stock_als import estimator
 from tests.tables import vector_frame
 
 
 def test_a_failed_replacement_leaves_the_earlier_table_and_no_litter(spark, tmp_path):
-    root = str(tmp_path)
+    root = str(tmp_path / "table")
     replace_table(spark.range(3), root)
     with pytest.raises(Exception, match="stopped"):
         replace_table(spark.range(100).where(F.assert_true(F.col("id") < 90, "stopped").isNull()), root)
-    assert [path.name for path in tmp_path.iterdir()] == ["version=1"]
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]
+    assert spark.read.parquet(root).count() == 3
+
+
+@pytest.mark.parametrize("is_killed", [False, True])
+def test_a_stop_between_the_renames_of_a_replacement_loses_nothing(spark, tmp_path, monkeypatch, is_killed):
+    root = str(tmp_path / "table")
+
+    def rename_or_stop(spark, source, target):
+        if target == root and (is_killed or "_staging" in source):
+            raise RuntimeError("stopped")
+        rename(spark, source, target)
+
+    replace_table(spark.range(3), root)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr("shelfrank.sources.versions.rename", rename_or_stop)
+        replace_table(spark.range(4), root)
+    assert Path(root).exists() != is_killed
     assert read_table(spark, root, {"id": "BIGINT"}).count() == 3
+    assert replace_table(spark.range(5), root).count() == 5
+    assert spark.read.parquet(f"{tmp_path}/_earlier/table/version=1").count() == 3
+
+
+def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError, match="something else"):
+        replace_table(spark.range(3), str(tmp_path))
+
+
+def test_a_plain_reader_sees_only_the_last_run_of_published_and_exported_tables(spark, odd_dir, tmp_path):
+    source, *id_maps = map(DataFolder(spark, odd_dir).path, ["interactions", "user_id_map", "book_id_map"])
+    for k in (5, 2):
+        lists = publish(spark, source, *id_maps, odd_dir, f"{tmp_path}/lists", k).toArrow()
+        vectors = export_vectors(spark, odd_dir, *id_maps, f"{tmp_path}/vectors").user.toArrow()
+    assert set(lists["list_pos"].to_pylist()) == {1, 2}
+    assert vectors.num_rows == DataFolder(spark, odd_dir).factors().user.count()
+    assert_same_table(spark.read.parquet(f"{tmp_path}/lists"), lists)
+    assert_same_table(spark.read.parquet(f"{tmp_path}/vectors/user"), vectors)
 
 
 def test_readers_take_the_highest_version_and_ignore_what_a_killed_run_left(spark, tmp_path):
     root = str(tmp_path)
     spark.range(9).write.parquet(f"{root}/version=9")
     spark.range(50).write.parquet(f"{root}/_staging-of-a-killed-run")
-    replace_table(spark.range(10), root)
+    with new_version(spark, root) as folder:
+        spark.range(10).write.parquet(folder, mode="append")
     assert versions(spark, root) == [9, 10]
     assert read_table(spark, root, {"id": "BIGINT"}).count() == 10
 
@@ -67,11 +107,44 @@ def test_extending_dictionaries_twice_adds_nothing(spark, odd_dir, tmp_path):
     assert_same_table(stack_labels(extend_stored_labels(spark, source, path, path)), first.toArrow())
 
 
+def test_a_model_keeps_its_vectors_and_setting_when_its_labels_are_extended(spark, odd_dir, tmp_path):
+    data, path = DataFolder(spark, odd_dir), str(tmp_path)
+    save_model(data.model(), path, Setting(reg=3))
+    extend_stored_labels(spark, data.path("interactions"), path, path)
+    model = load_model(spark, path)
+    assert set(data.labels().user.collect()) < set(model.labels.user.collect())
+    assert_same_table(model.known("book"), data.model().known("book").toArrow())
+    assert load_setting(spark, path) == Setting(reg=3)
+    assert load_model(spark, odd_dir, path).labels.user.count() == model.labels.user.count()
+
+
+@pytest.mark.parametrize("column", ["user_id", "user_label"])
+def test_the_dictionaries_of_another_model_are_refused(spark, odd_dir, tmp_path, column):
+    labels = DataFolder(spark, odd_dir).labels()
+    save_labels(Sides(labels.user.withColumn(column, F.col(column).bitwiseXOR(2**50)), labels.book), str(tmp_path))
+    with pytest.raises(ValueError, match="another model"):
+        load_model(spark, odd_dir, str(tmp_path))
+
+
+def test_an_exported_model_loads_in_plain_spark_and_scores_alike(spark, odd_dir, tmp_path):
+    data, targets = DataFolder(spark, odd_dir), (f"{tmp_path}/indexers", f"{tmp_path}/als")
+    for _ in range(2):
+        export_mllib_model(spark, odd_dir, odd_dir, *targets)
+    indexers, rows = PipelineModel.load(targets[0]), data.read("test_interactions")
+    ids = [str(row.user_id) for row in data.labels().user.orderBy("user_label").collect()]
+    assert list(indexers.stages[0].labelsArray[0]) == ids
+    ours, theirs = (
+        scored.select(*TRIPLE, F.col("prediction").cast("double"))
+        for scored in (predict(rows, data.model()), ALSModel.load(targets[1]).transform(indexers.transform(rows)))
+    )
+    assert_same_table(theirs, ours.toArrow())
+
+
 def test_a_model_saved_by_pyspark_ml_keeps_its_labels_and_scores(spark, odd_dir, tmp_path):
     triples = rated_triples(DataFolder(spark, odd_dir).read("interactions"))
     stages = [StringIndexer(inputCol=f"{side}_id", outputCol=f"{side}_label") for side in SIDES]
     indexers = Pipeline(stages=stages).fit(triples)
-    fitted = estimator(Setting(rank=3), iterations=1, n_blocks=2).fit(indexers.transform(triples))
+    fitted = estimator(Setting(rank=3), iterations=1).fit(indexers.transform(triples))
     paths = [str(tmp_path / name) for name in ("indexers", "als", "imported")]
     indexers.save(paths[0])
     fitted.save(paths[1])
@@ -104,6 +177,17 @@ def test_only_temporary_checkpoints_end_with_their_block_even_if_threads_made_th
     assert (outside.count(), kept.count()) == (1, 2)
 
 
+def test_the_result_of_an_inner_block_ends_with_the_outer_block(spark):
+    materialize(spark.range(1))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    with temporary_checkpoints():
+        with temporary_checkpoints():
+            kept = materialize(spark.range(2), keep=True)
+        assert kept.count() == 2
+    assert set(folder.iterdir()) == before
+
+
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     assert work_folder(spark) != work_folder(spark)
     assert work_folder(spark).startswith(
