@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.frames import cores
+from shelfrank.sources.files import locate
+
 KEY = ["id", "variant"]
 LAST_ID = 2**63 - 1
 SLICE_BYTES = 2**19  # the arrays made from this much text stay in the processor's cache
+TASK_BYTES, ROW_GROUP_BYTES = 2**20, 2**27  # of a file: the least that is worth a task, and a usual row group
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +25,16 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``documents``. A single small file is dealt to several tasks, since it may be one row group."""
+    documents = read(spark, folder, "documents")
+    file_system, location = locate(spark, f"{folder}/documents.parquet")
+    status = file_system.getFileStatus(location)
+    if status.isFile() and 2 * TASK_BYTES <= status.getLen() <= ROW_GROUP_BYTES:
+        return documents.repartition(min(cores(documents), status.getLen() // TASK_BYTES))
+    return documents
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash. A null text becomes empty."""
     return documents.select(F.col("doc_id").cast("bigint"), _text().alias("text"))

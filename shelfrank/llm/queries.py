@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.byte_cnn import Network
-from shelfrank.llm.corpus import read
+from shelfrank.llm.corpus import read, read_documents
 from shelfrank.llm.decontamination import find_contamination
 from shelfrank.llm.mixing import Recipe, mix_sources
 from shelfrank.llm.near_duplicates import find_near_duplicates
@@ -26,7 +26,7 @@ END_ID = 2
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
-    return find_near_duplicates(read(spark, data_dir, "documents"))
+    return find_near_duplicates(read_documents(spark, data_dir))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     base = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
-    return find_personal_data(read(spark, data_dir, "documents")).select(
+    return find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
@@ -54,20 +54,20 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
-    mixed = mix_sources(read(spark, data_dir, "documents"), RECIPE)
+    mixed = mix_sources(read_documents(spark, data_dir), RECIPE)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned quality, and whether its label was held out from learning."""
-    documents = read(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     scored = score_quality(documents, quality_network(documents, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and a digest of the items that they are from."""
-    found = find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    found = find_contamination(read_documents(spark, data_dir), read(spark, data_dir, "benchmark"))
     n_items, digest = F.size("item_ids").cast("bigint"), F.sha2(F.array_join("item_ids", ","), 256)
     return found.select(
         "doc_id", "n_words", "n_hit", n_items.alias("n_items"), digest.alias("items_sha256"), "contaminated"
@@ -88,18 +88,18 @@ def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier document, and a digest of what is left."""
-    cleaned = remove_repeated_passages(read(spark, data_dir, "documents"))
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents by their length in tokens, with the quantile and the truncated total at each length."""
-    return length_histogram(read(spark, data_dir, "documents"), tokenizer_file())
+    return length_histogram(read_documents(spark, data_dir), tokenizer_file())
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from a new token store."""
-    return store_and_audit(read(spark, data_dir, "documents"))
+    return store_and_audit(read_documents(spark, data_dir))
 
 
 def is_held_out() -> Column:
@@ -120,4 +120,4 @@ def store_and_audit(documents: DataFrame) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_ledger(read(spark, data_dir, "documents"), f"{work_folder(spark)}/ledger")
+    return store_ledger(read_documents(spark, data_dir), f"{work_folder(spark)}/ledger")

@@ -5,18 +5,20 @@ import re
 import zlib
 from collections import Counter
 
+import duckdb
+import pyarrow as pa
 import pytest
 
-from shelfrank.llm import queries
+from shelfrank.llm import queries, queries_sql
+from shelfrank.llm.__main__ import main
 from shelfrank.llm.corpus import read
 from shelfrank.llm.personal_data import find_personal_data, mask_personal_data
 from shelfrank.llm.quality_rules import build_ledger
+from tests.compare import assert_same_table
 from tests.llm import brute_force
 from tests.llm.corpora import bag
 
 COLUMNS = {
-    queries.near_duplicates: "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean",
-    queries.url_verdicts: "page_id bigint, host string, path string, rule string, verdict string",
     queries.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
     queries.rule_ablations: "policy string, rule string, kept_documents bigint",
     queries.token_lengths: "n_tokens bigint, n_documents bigint",
@@ -48,15 +50,18 @@ def test_personal_data_is_counted_and_digested(spark, small_dir, texts):
     assert bag(queries.personal_data(spark, small_dir)) == expected
 
 
-def test_benchmark_items_are_counted_and_digested(spark, small_dir, texts):
-    found = brute_force.contamination(texts, read(spark, small_dir, "benchmark").collect())
-    expected = {(*counts, len(items), sha256(",".join(items)), is_hit): 1 for *counts, _, items, is_hit in found}
-    assert bag(queries.benchmark_overlap(spark, small_dir)) == expected
+@pytest.mark.parametrize("name", ["near_duplicates", "url_verdicts", "benchmark_overlap", "repeated_passages"])
+def test_queries_equal_their_sql(spark, medium_dir, name):
+    with duckdb.connect() as connection:
+        for table in ("documents", "pages", "benchmark"):
+            connection.register(table, read(spark, medium_dir, table).toArrow())
+        expected = pa.table(connection.sql(getattr(queries_sql, name.upper())))
+    assert_same_table(getattr(queries, name)(spark, medium_dir), expected)
 
 
-def test_what_is_left_of_a_text_is_digested(spark, small_dir, texts):
-    expected = {(*counts, sha256(left)): 1 for *counts, _, left in brute_force.without_repeated_passages(texts)}
-    assert bag(queries.repeated_passages(spark, small_dir)) == expected
+def test_a_query_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["url_verdicts", small_dir, f"{tmp_path}/verdicts"])
+    assert bag(spark.read.parquet(f"{tmp_path}/verdicts")) == bag(queries.url_verdicts(spark, small_dir))
 
 
 def test_a_document_that_fails_the_first_policy_is_never_kept(spark, small_dir):
