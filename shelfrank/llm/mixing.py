@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfrank.config import SEED
 from shelfrank.llm.running_totals import totals_before
 from shelfrank.llm.words import WORD
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.skew import lookup, spread_join
 from shelfrank.sources.scratch import materialize, temporary_checkpoints
 
 SOURCE = ["unnamed", "name"]  # a source as a key without nulls, which sorts the null source last
@@ -63,11 +63,12 @@ def take_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     counts = F.count("*").alias("n_rows"), F.sum(F.size("positions")).alias("n_copies")
     wanted = materialize(_mix(documents, recipe).groupBy("content").agg(*counts).where("n_copies > 0"))
     rows = documents.select(_content().alias("content"), F.struct("*").alias("row"))
-    taken = lookup(rows, wanted.where("n_rows = 1"), ["content"]).select("row", "n_copies")
     repeated = wanted.where("n_rows > 1")
-    if not repeated.isEmpty():
-        one_each = lookup(rows, repeated, ["content"]).dropDuplicates(["content"])
-        taken = taken.union(_in_portions(one_each))
+    if repeated.isEmpty():
+        taken = rows.join(wanted, "content")
+    else:
+        single = spread_join(rows, wanted.where("n_rows = 1"), ["content"]).select("row", "n_copies")
+        taken = single.union(_in_portions(lookup(rows, repeated, ["content"]).dropDuplicates(["content"])))
     return taken.select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
 
 
@@ -98,7 +99,7 @@ def _mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
         sizes = materialize(measured)
         sources, budget = _targets(sizes, recipe)
         times = _finish_times(sizes, sources, recipe)
-        served = totals_before(times, ["finish", *SOURCE, "content"], {"position": F.col("size")})
+        served = totals_before(times, ["finish", *SOURCE, "content", "row"], {"position": F.col("size")})
         in_budget = served.where(F.col("position") + F.col("size") <= budget)
         copies = in_budget.groupBy("row").agg(F.sort_array(F.collect_list("position")).alias("positions"))
         positions = F.coalesce("positions", F.array())
@@ -148,7 +149,7 @@ def _finish_times(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataF
     """One row per document and epoch. All queues are summed in one range sort, which splits a large source."""
     epochs = F.explode(F.sequence(F.lit(1), F.lit(recipe.max_epochs))).alias("epoch")
     entries = sizes.where("size > 0").select(*SOURCE, "size", "content", "row", epochs)
-    shuffled = [*SOURCE, "epoch", F.xxhash64(F.lit(recipe.seed), "epoch", "content"), "content"]
+    shuffled = [*SOURCE, "epoch", F.xxhash64(F.lit(recipe.seed), "epoch", "content"), "content", "row"]
     queued = materialize(totals_before(entries, shuffled, {"queued": F.col("size")}))
     own_words = F.col("queued") + F.col("size") - recipe.max_epochs * F.col("words_before")
     timed = lookup(queued, sources.where("target > 0"), SOURCE).withColumn("finish", own_words / F.col("target"))
