@@ -7,7 +7,7 @@ columns there are. No rows in give no rows out.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.llm.corpus import read
+from shelfrank.llm.corpus import read, read_documents
 from shelfrank.llm.decontamination import drop_contaminated
 from shelfrank.llm.mixing import take_mix
 from shelfrank.llm.near_duplicates import drop_near_duplicates
@@ -53,7 +53,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
     folder = work_folder(spark)
-    docs = read(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         with temporary_checkpoints():
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
