@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.config import SEED, Limits
+from shelfrank.config import DROP_SHUFFLE_FILES, SEED, Limits, session_default
 from shelfrank.llm.corpus import KEY, columns_of, keyed_texts, map_texts
 from shelfrank.llm.fm_index import FMIndex
 from shelfrank.llm.sharing import shared_rows
@@ -59,7 +59,8 @@ def remove_repeated_passages(documents: DataFrame, passages: Passages = Passages
     and an empty table gives an empty result.
     """
     texts = keyed_texts(documents)
-    routes = materialize(_routes(texts, passages))
+    with session_default(documents.sparkSession, DROP_SHUFFLE_FILES, "true"):
+        routes = materialize(_routes(texts, passages))
     routed_words = routes.agg(F.sum("n_words")).first()[0] or 0
     n_shards = max(1, math.ceil(routed_words / passages.shard_words))
 
@@ -77,7 +78,7 @@ def remove_repeated_passages(documents: DataFrame, passages: Passages = Passages
 
     shards = pieces.unionByName(earliest, allowMissingColumns=True).groupBy("shard")
     matches = shards.applyInArrow(search_shard, "id bigint, variant int, start int, end int")
-    by_text = matches.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("matches"))
+    by_text = matches.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("matches"))
     return map_texts(texts.join(by_text, KEY, "left"), _cut_out, CLEANED)
 
 
