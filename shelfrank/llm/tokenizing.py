@@ -2,9 +2,10 @@
 
 import json
 import os
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable
+from itertools import batched, chain
 from pathlib import Path
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,15 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ENCODE_BYTES = 4 * 2**20  # text per call: enough for most words to recur
 CACHE_BYTES = 32 * 2**20
 TEXTS_AT_ONCE = 64
-MARK = "~"  # a rare word, which is put between others to encode many in one call
+TRAILING = ".,;:!?#$%&*)\""
 
-# Steps that never look across white space, and steps that cut at all white space and drop it.
+# Steps that never look across white space; and steps that drop it, and cut there and between a letter and TRAILING.
 WORDWISE_NORMALIZERS = [
-    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
+    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 WORD_SPLITTERS = [
-    *({"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
+    *({"type": name} for name in ("Whitespace", "BertPreTokenizer")),
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -53,17 +54,22 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.is_wordwise = _is_wordwise(json.loads(definition))
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)])
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         if not self.is_wordwise:
-            lists = self._by_library(texts)
+            lists = self._by_library(texts.to_pylist())
             return lists.values.to_numpy(), np.diff(lists.offsets.to_numpy())
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        lists = self._by_cache(words.dictionary).take(words.indices)
+        parts = _stems_and_tails(words.dictionary).dictionary_encode()
+        by_part = self._by_cache(parts.dictionary).take(parts.indices)
+        lists = list_array(by_part.offsets.to_numpy()[::2], by_part.values).take(words.indices)
         return lists.values.to_numpy(), np.diff(lists.offsets.to_numpy()[split.offsets.to_numpy()])
 
     def _by_cache(self, words: pa.StringArray) -> pa.ListArray:
@@ -74,31 +80,31 @@ class Encoder:
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unseen = np.flatnonzero(places < 0)
-        places[unseen] = len(self._words) + np.arange(len(unseen))
-        self._ids = pa.concat_arrays([self._ids, self._between_marks(words.take(unseen))])
-        self._words = pa.concat_arrays([self._words, words.take(unseen)])
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & (len(self._word_ends) > 0)
+        for applies, encode in ((is_plain, self._by_word_ends), (~is_plain, self._by_library)):
+            unseen = np.flatnonzero(applies & (places < 0))
+            places[unseen] = len(self._words) + np.arange(len(unseen))
+            self._ids = pa.concat_arrays([self._ids, encode(words.take(unseen).to_pylist())])
+            self._words = pa.concat_arrays([self._words, words.take(unseen)])
         return self._ids.take(places)
 
-    def _between_marks(self, words: pa.StringArray) -> pa.ListArray:
-        """``_by_library`` at half the cost. A group in which the marks cannot be told goes word by word."""
-        mark, parts = self._by_library(pa.array([MARK])).values.to_numpy(), [self._ids[:0]]
-        for group in _groups(words):
-            [joined] = self._ids_of([f" {MARK} ".join([*group.to_pylist(), ""])])
-            ids = np.array(joined, np.uint32)
-            if len(mark) == 1 and len(ends := np.flatnonzero(ids == mark)) == len(group):
-                parts.append(list_array(np.append(0, ends - np.arange(len(ends))), ids[ids != mark]))
-            else:
-                parts.append(self._by_library(group))
-        return pa.concat_arrays(parts)
-
-    def _by_library(self, texts: pa.StringArray) -> pa.ListArray:
-        lists = [ids for group in _groups(texts) for ids in self._ids_of(group.to_pylist())]
+    def _by_word_ends(self, words: list[str]) -> pa.ListArray:
+        """``_by_library`` at half the cost, for words of letters: encoded together, and cut after each end token.
+
+        Every such word has an end token. If there are more, some word has several, and halving singles it out.
+        """
+        ids = self._by_library(map(" ".join, batched(words, TEXTS_AT_ONCE))).values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1 if len(words) != 1 else [len(ids)]
+        if len(ends) == len(words):
+            return list_array(np.append(0, ends), ids)
+        half = len(words) // 2
+        return pa.concat_arrays([self._by_word_ends(words[:half]), self._by_word_ends(words[half:])])
+
+    def _by_library(self, texts: Iterable[str]) -> pa.ListArray:
+        groups, encode = batched(texts, TEXTS_AT_ONCE), self._tokenizer.encode_batch_fast
+        lists = [encoding.ids for group in groups for encoding in encode(list(group), add_special_tokens=False)]
         return list_array(offsets([len(ids) for ids in lists]), np.fromiter(chain.from_iterable(lists), np.uint32))
 
-    def _ids_of(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
 
 def ship_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """A function that gives tasks the encoder of a tokenizer file, which executors need not be able to read.
@@ -116,8 +122,16 @@ def ship_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     return encoder
 
 
-def _groups(texts: pa.StringArray) -> Iterator[pa.StringArray]:
-    return (texts[first : first + TEXTS_AT_ONCE] for first in range(0, len(texts), TEXTS_AT_ONCE))
+def _stems_and_tails(words: pa.StringArray) -> pa.StringArray:
+    """Each word as two strings, cut before any ``TRAILING`` that follows an ASCII letter. Stems recur more often."""
+    sizes, stems = (pc.binary_length(some).to_numpy() for some in (words, pc.ascii_rtrim(words, TRAILING)))
+    bounds, data = offsets(sizes), words.buffers()[2]
+    cut = np.flatnonzero((stems > 0) & (stems < sizes))
+    last = np.frombuffer(data, np.uint8)[bounds[cut] + stems[cut] - 1] | 0x20
+    cut = cut[(last >= ord("a")) & (last <= ord("z"))]
+    edges = bounds.repeat(2)[1:].astype(np.int32)
+    edges[2 * cut + 1] = bounds[cut] + stems[cut]
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(edges), data)
 
 
 def _is_wordwise(definition: dict) -> bool:
@@ -129,6 +143,6 @@ def _is_wordwise(definition: dict) -> bool:
         all(step in WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and any(step in WORD_SPLITTERS for step in splitters[:1])
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and all(set(token["content"]).isdisjoint(whitespace + TRAILING) for token in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
