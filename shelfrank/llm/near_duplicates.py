@@ -119,9 +119,10 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The members of buckets with several, each with its ``centre``: the member that meets the most others."""
     members = shared_rows(sketches.select(*MEMBER, F.explode("buckets").alias("bucket")), "bucket", "id")
-    ranked = members.withColumn("met", F.sum("holders").over(Window.partitionBy(*KEY)))
-    centre = F.min_by(F.struct(*MEMBER), F.struct(-F.col("met"), *KEY)).over(Window.partitionBy("bucket", "part"))
-    return ranked.select("bucket", "holders", *MEMBER, centre.alias("centre"))
+    met = F.sum("holders").over(Window.partitionBy(*KEY))
+    ranked = materialize(members.select("bucket", "holders", *MEMBER, met.alias("met")))
+    centres = ranked.groupBy("bucket").agg(F.min_by(F.struct(*MEMBER), F.struct(-F.col("met"), *KEY)).alias("centre"))
+    return spread_join(ranked.drop("met"), materialize(centres), ["bucket"])
 
 
 def _links_to_centres(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -149,7 +150,8 @@ def _unsettled(members: DataFrame, groups: DataFrame, texts: DataFrame, similari
     # In a bucket of two, the comparison with the centre was the only one to make.
     placed = members.where("holders > 2").join(groups.toDF("id", "root"), "id", "left")
     placed = materialize(placed.select("bucket", *MEMBER, F.coalesce("root", "id").alias("component")))
-    mixed = materialize(shared_rows(placed, "bucket", "component").select(*placed.columns))
+    buckets = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_mixed"))
+    mixed = materialize(spread_join(placed, materialize(buckets.where("is_mixed")), ["bucket"], "left_semi"))
     holders = materialize(mixed.select(*KEY, "component").distinct().join(texts, KEY))
     shingles = map_texts(holders, each_shingle, "id bigint, variant int, component bigint, shingle bigint")
     foreign = shared_rows(shingles, "shingle", "component").groupBy(*KEY).count()

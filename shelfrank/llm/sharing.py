@@ -10,13 +10,13 @@ def shared_rows(rows: DataFrame, key: str, owner: str, hot: HotKeys | None = Non
     """The rows whose ``key`` may also occur with another ``owner``.
 
     A hot key is split into parts and always counts as shared; for all other keys the answer is exact. The
-    rows get ``is_hot``, their ``part``, and as ``holders`` their key's rows, estimated from that part.
+    rows get ``is_hot``, and as ``holders`` their key's number of rows, estimated from their own part.
     """
     hot = HotKeys.find(rows, [key]) if hot is None else hot
-    part = F.pmod(F.xxhash64(*rows.columns), F.col(N_SALTS)) if hot else F.lit(0)
+    part = F.pmod(F.xxhash64(*rows.columns), F.col(N_SALTS))
     peers = Window.partitionBy(key, part) if hot else Window.partitionBy(key)
     is_hot = F.col(N_SALTS) > 1
     is_shared = is_hot | (F.min(owner).over(peers) != F.max(owner).over(peers))
     holders = F.count("*").over(peers) * F.col(N_SALTS)
-    judged = hot.mark(rows).withColumns({"part": part, "holders": holders, "is_shared": is_shared})
-    return judged.where("is_shared").select(*rows.columns, is_hot.alias("is_hot"), "part", "holders")
+    judged = hot.mark(rows).withColumns({"holders": holders, "is_shared": is_shared})
+    return judged.where("is_shared").select(*rows.columns, is_hot.alias("is_hot"), "holders")
