@@ -17,6 +17,7 @@ from shelfrank.sources.files import locate
 KEY = ["id", "variant"]
 LAST_ID = 2**63 - 1
 SLICE_BYTES = 2**19  # the arrays made from this much text stay in the processor's cache
+RELEASE_BYTES = 3 * 2**20
 TASK_BYTES, ROW_GROUP_BYTES = 2**20, 2**27  # of a file: the least that is worth a task, and a usual row group
 
 
@@ -55,12 +56,22 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that the texts of a slice, but for its last, hold under ``max_bytes``."""
+    """Cut batches between rows, so that the texts of a slice, but for its last, hold under ``max_bytes``.
+
+    Freed memory goes back to the system as the text passes. A reused worker would otherwise keep the sum of what
+    Arrow's and NumPy's allocators each needed at most, in any job so far.
+    """
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         cuts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // max_bytes)) + 1
+        unreleased = 0
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+            unreleased += sizes[start:stop].sum()
+            if unreleased >= RELEASE_BYTES or stop == len(batch):
+                pa.default_memory_pool().release_unused()
+                pa.system_memory_pool().release_unused()
+                unreleased = 0
 
 
 def as_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:

@@ -15,12 +15,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.config import session_default
 from shelfrank.llm.corpus import arrow_schema, as_batch, slices, texts_of
 from shelfrank.llm.grammar import Grammar, compress
 from shelfrank.llm.tokenizing import ENCODE_BYTES, ship_encoder
 from shelfrank.llm.words import list_array, offsets
 from shelfrank.sources.files import staged
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 GRAMMAR = ("alphabet", "rules", "lengths", "sequence")
 SHARDS = (
     "part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, "
@@ -64,7 +66,7 @@ def write_tokens(
     # With the input partition as last sort key, a range boundary can fall between exact copies.
     rows = texts_of(documents).withColumns({"variant": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = rows.repartitionByRange(*order, "origin").sortWithinPartitions(*order).select("doc_id", "text")
-    with staged(spark, target) as folder:
+    with staged(spark, target) as folder, session_default(spark, ARROW_BATCH_BYTES, str(shard_bytes)):
         ordered.mapInArrow(compress_shards, SHARDS).write.options(**PARQUET_OPTIONS).parquet(f"{folder}/shards")
         sizes = _shards(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("size"))
         part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
