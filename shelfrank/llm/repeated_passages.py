@@ -29,7 +29,9 @@ from shelfrank.operators.skew import HotKeys
 from shelfrank.sources.scratch import materialize
 
 MAX_PIECE_WINDOWS = 16  # a text that repeats itself can keep one anchor for ever
-HOT_ANCHOR_SAMPLE = 0.01  # the share of the documents in which very frequent anchors are sought
+MAX_ROUTES = 2**16  # of one anchor, which bounds the list of a window's shards; beyond, each route gets more pieces
+HOT_ANCHOR_PIECES = 5_000  # an anchor with more is not even counted in one task
+HOT_ANCHOR_SAMPLE = 0.01  # the share of the documents in which such anchors are sought
 PIECES = "id bigint, variant int, start int, shard int, text string"
 CLEANED = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, text string"
 
@@ -87,9 +89,10 @@ def _routes(texts: DataFrame, passages: Passages) -> DataFrame:
     columns = "id bigint, variant int, start int, length int, anchor bigint"
     find_pieces = partial(_find_pieces, passages)
     sampled = map_texts(texts.sample(HOT_ANCHOR_SAMPLE, SEED), find_pieces, columns)
-    hot = HotKeys.find(sampled, ["anchor"], math.ceil(HOT_ANCHOR_SAMPLE * Limits.of(texts.sparkSession).hot_key_rows))
+    rows_per_part = min(HOT_ANCHOR_PIECES, Limits.of(texts.sparkSession).hot_key_rows)
+    hot = HotKeys.find(sampled, ["anchor"], math.ceil(HOT_ANCHOR_SAMPLE * rows_per_part))
     shared = shared_rows(map_texts(texts, find_pieces, columns), "anchor", "id", hot)
-    n_routes = F.ceil(F.col("holders") / passages.anchor_pieces)
+    n_routes = F.least(F.ceil(F.col("holders") / passages.anchor_pieces), F.lit(MAX_ROUTES))
     route = F.hash("anchor", F.pmod(F.xxhash64(*KEY, "start"), n_routes))
     is_dealt = F.col("is_hot") | (n_routes > 1)
     piece = F.struct("start", "length", route.alias("route"), is_dealt.alias("is_dealt"))
