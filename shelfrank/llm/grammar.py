@@ -102,11 +102,11 @@ def compress(ids: np.ndarray) -> Grammar:
 def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that occur at least ``MIN_PAIR_COUNT`` times and their counts, the most frequent first."""
     ordered = np.sort(pairs)
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
-    counts = np.diff(starts)
-    enough = np.flatnonzero(counts >= MIN_PAIR_COUNT)
-    enough = enough[np.argsort(-counts[enough], kind="stable")]
-    return ordered[starts[enough]], counts[enough]
+    # In sorted order, such a pair equals the one MIN_PAIR_COUNT - 1 places on, for one stretch of places.
+    goes_on = np.concatenate([[False], ordered[MIN_PAIR_COUNT - 1 :] == ordered[: 1 - MIN_PAIR_COUNT], [False]])
+    starts, stops = np.flatnonzero(goes_on[1:] != goes_on[:-1]).reshape(-1, 2).T
+    by_count = np.sort((starts - stops) << 32 | starts)
+    return ordered[by_count & 0xFFFFFFFF], MIN_PAIR_COUNT - 1 - (by_count >> 32)
 
 
 def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
