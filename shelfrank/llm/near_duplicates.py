@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from shelfrank.operators.skew import lookup, spread_join
 from shelfrank.sources.scratch import materialize, temporary_checkpoints
 
 MEMBER = [*KEY, "n_shingles"]
-BLOCK_DOCUMENTS = 400  # however short they are, a block is planned for no more
+BLOCK_DOCUMENTS = 500  # however short they are, a block is planned for no more
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,8 @@ class Similarity:
     seed: int = SEED
 
     def links(self, common: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
-        return 100 * common >= self.percent * (size + other_size - common)
+        """Whether 100 times the intersection reaches ``percent`` times the union. Works on columns too."""
+        return common * (100.0 + self.percent) >= self.percent * (size + other_size)
 
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -163,10 +165,11 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity
     """Links between the components of each bucket. A tile returns fewer links than it has members."""
 
     def connect(tile: pa.Table) -> pa.Table:
-        sets = ShingleSets(tile["text"], similarity.shingle_words)
-        left, right = np.nonzero(np.triu(similarity.links(sets.overlaps(), sets.sizes[:, None], sets.sizes), 1))
-        components = tile["component"].to_numpy()
-        return stars(components[left], components[right])
+        low, high = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
+        own = ShingleSets(low["text"], similarity.shingle_words)
+        other = own if len(low) == len(high) == len(tile) else ShingleSets(high["text"], similarity.shingle_words)
+        left, right = np.nonzero(similarity.links(own.overlaps(other), own.sizes[:, None], other.sizes))
+        return stars(low["component"].to_numpy()[left], high["component"].to_numpy()[right])
 
     planned = spread_join(members, materialize(_plan_blocks(members, similarity.block_shingles)), ["bucket"])
     is_stray, strays, mains = F.col("component") != F.col("main"), F.col("stray_blocks"), F.col("main_blocks")

@@ -2,14 +2,16 @@
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from shelfrank.llm.words import LOWER_CASE, Words, mix, offsets
+from shelfrank.llm.words import LOWER_CASE, Words, mix, offsets, ranges
 
-COLUMNS_AT_ONCE = 2048
+SHINGLES_AT_ONCE = 1024
+FREQUENT_SHARE = 1 / 500  # of all pairs; from there on a matrix product counts a shingle faster than a list of pairs
 
 
 class ShingleSets:
@@ -54,21 +56,46 @@ class ShingleSets:
             extremes[filled, number, 1] = np.maximum.reduceat(permuted, starts)
         return extremes
 
-    def overlaps(self) -> np.ndarray:
-        """The intersection sizes of different sets, as products of their incidence matrix with itself."""
-        order = np.argsort(self.hashes)
-        _, holders = np.unique(self.hashes[order], return_counts=True)
-        owners = self.owners[order][np.repeat(holders > 1, holders)]
-        holders = holders[holders > 1]
-        bounds = offsets(holders)
-        common = np.zeros((len(self.sizes),) * 2, np.int64)
-        for first in range(0, len(holders), COLUMNS_AT_ONCE):
-            counts = holders[first : first + COLUMNS_AT_ONCE]
-            incidence = np.zeros((len(self.sizes), len(counts)), np.float32)
-            incidence[owners[bounds[first] :][: counts.sum()], np.repeat(np.arange(len(counts)), counts)] = 1
-            common += (incidence @ incidence.T).astype(np.int64)
+    def overlaps(self, other: "ShingleSets") -> np.ndarray:
+        """The size of each set's intersection with each of some other sets.
+
+        Shingles that many pairs share are counted by a product of incidence matrices, and the rest pair by pair.
+        """
+        own, foreign = self._postings(), other._postings()
+        _, here, there = np.intersect1d(own.shingles, foreign.shingles, assume_unique=True, return_indices=True)
+        common = np.zeros((len(self.sizes), len(other.sizes)), np.int32)
+        is_frequent = own.counts[here] * foreign.counts[there] > FREQUENT_SHARE * common.size
+        for some in _portions(is_frequent):
+            common += (own.incidence(here[some]) @ foreign.incidence(there[some]).T).astype(np.int32)
+        for some in _portions(~is_frequent):
+            opposite = np.repeat(there[some], own.counts[here[some]])
+            rows = np.repeat(own.holders(here[some]), foreign.counts[opposite])
+            np.add.at(common.ravel(), rows * len(other.sizes) + foreign.holders(opposite), np.int32(1))
         return common
 
+    def _postings(self) -> "_Postings":
+        order = np.argsort(self.hashes)
+        shingles, counts = np.unique(self.hashes[order], return_counts=True)
+        return _Postings(shingles, offsets(counts)[:-1], counts, self.owners[order], len(self.sizes))
+
+
+class _Postings(NamedTuple):
+    """For each distinct shingle, the run of ``owners`` that lists the sets which hold it."""
+
+    shingles: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    owners: np.ndarray
+    n_sets: int
+
+    def holders(self, chosen: np.ndarray) -> np.ndarray:
+        return self.owners[ranges(self.starts[chosen], self.counts[chosen])]
+
+    def incidence(self, chosen: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((self.n_sets, len(chosen)), np.float32)
+        matrix[self.holders(chosen), np.repeat(np.arange(len(chosen)), self.counts[chosen])] = 1
+        return matrix
+
 
 def band_keys(signatures: np.ndarray, n_bands: int) -> np.ndarray:
     """One hash per set and band, of the band's number and of both extremes of its permutations."""
@@ -77,3 +104,8 @@ def band_keys(signatures: np.ndarray, n_bands: int) -> np.ndarray:
     for permutation in range(both_extremes.shape[2]):
         keys = mix(keys ^ both_extremes[:, :, permutation])
     return keys.view(np.int64)
+
+
+def _portions(is_chosen: np.ndarray) -> Iterator[np.ndarray]:
+    chosen = np.flatnonzero(is_chosen)
+    return (chosen[first : first + SHINGLES_AT_ONCE] for first in range(0, len(chosen), SHINGLES_AT_ONCE))
