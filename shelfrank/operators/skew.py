@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, FloatType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, FloatType, MapType, StringType, StructType
 
 from shelfrank.config import Limits
 from shelfrank.frames import concurrently, most_tasks
@@ -144,16 +144,24 @@ def lookup_each(rows: DataFrame, tables: dict[str, DataFrame], how: str = "inner
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's rows, uncompressed, are within the broadcast limit."""
-    row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(16).cast("bigint"))
-    total = table.agg(F.sum(row_bytes)).collect()[0][0] or 0
+    fields = (_value_bytes(table[f"`{field.name}`"], field.dataType) for field in table.schema)
+    total = table.agg(F.sum(sum(fields, F.lit(16)))).collect()[0][0] or 0
     return total <= Limits.of(table.sparkSession).broadcast_bytes
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        payload = F.octet_length(field.name)
-    elif isinstance(field.dataType, ArrayType):
-        payload = F.array_size(field.name) * (4 if field.dataType.elementType == FloatType() else 8)
-    else:
-        payload = F.lit(0)
-    return 8 + F.coalesce(payload, F.lit(0))
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """A value's slot of eight bytes, and all that it holds beyond that, at any depth."""
+    payload = nothing = F.lit(0).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            payload = F.octet_length(value)
+        case StructType():
+            payload = sum((_value_bytes(value[field.name], field.dataType) for field in kind), nothing)
+        case MapType(keyType=key, valueType=item):
+            sides = (F.map_keys(value), ArrayType(key)), (F.map_values(value), ArrayType(item))
+            payload = sum((_value_bytes(*side) for side in sides), nothing)
+        case ArrayType(elementType=StringType() | BinaryType() | StructType() | MapType() | ArrayType() as item):
+            payload = F.aggregate(value, nothing, lambda total, element: total + _value_bytes(element, item))
+        case ArrayType(elementType=item):
+            payload = F.array_size(value) * (4 if item == FloatType() else 8)
+    return 8 + F.coalesce(payload, nothing)
