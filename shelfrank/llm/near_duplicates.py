@@ -66,12 +66,10 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         sketches = materialize(_sketch(texts, similarity))
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         first = F.min(F.struct(*MEMBER, "buckets")).alias("first")
-        distinct = materialize(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
-        copies = spread_join(
-            linkable.select("digest", F.col("id").alias("node")),
-            distinct.select("digest", F.col("id").alias("root")),
-            ["digest"],
-        )
+        by_set = linkable.groupBy("digest").agg(first, F.count("*").alias("n_copies"))
+        distinct = materialize(by_set.select("digest", "n_copies", "first.*"))
+        copied = distinct.where("n_copies > 1").select("digest", F.col("id").alias("root"))
+        copies = lookup(linkable.select("digest", F.col("id").alias("node")), copied, ["digest"])
 
         members = materialize(_bucket_members(distinct))
         wanted = materialize(members.select(*KEY).distinct())
@@ -81,7 +79,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         links = [copies.where("node != root"), groups, _links_in_tiles(unsettled, candidates, similarity)]
         roots = connected_components(union_all(links))
 
-        judged = sketches.select("doc_id", "n_shingles", "id").join(roots.toDF("id", "root"), "id", "left")
+        judged = spread_join(sketches.select("doc_id", "n_shingles", "id"), roots.toDF("id", "root"), ["id"], "left")
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
         verdict = component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
         return materialize(judged.select("doc_id", "n_shingles", *verdict), keep=True)
