@@ -5,8 +5,9 @@ either connected or shown to be unlike, yet no bucket is expanded into its pairs
 
 1. Documents with equal sets are represented by one of them.
 2. Each member is compared with the most central one of its bucket, which connects a group of copies.
-3. A member can only link to another component if enough of its shingles occur outside its own. This
-   dismisses the documents that met because of a common passage.
+3. With another component, a member shares at most those of its shingles that occur outside its own. It is
+   dismissed if they would not even link it to the bucket's smallest member, and else compared with that one.
+   This settles the documents that met because of a common passage or template.
 4. Those still outside their bucket's largest component are compared with the rest, in tiles of bounded size.
 """
 
@@ -75,7 +76,10 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         wanted = materialize(members.select(*KEY).distinct())
         candidates = materialize(lookup(texts.drop("doc_id"), wanted, KEY, "left_semi").dropDuplicates(KEY))
         groups = connected_components(_links_to_centres(members, candidates, similarity))
-        unsettled = materialize(_unsettled(members, groups, candidates, similarity))
+        hopeful = materialize(_around_smallest(_outward(members, groups, candidates, similarity), similarity))
+        apart = hopeful.where("component != centre.component")
+        groups = connected_components(groups.union(_links_to_centres(apart, candidates, similarity)))
+        unsettled = materialize(_with_components(hopeful, groups))
         links = [copies.where("node != root"), groups, _links_in_tiles(unsettled, candidates, similarity)]
         roots = connected_components(union_all(links))
 
@@ -140,23 +144,37 @@ def _links_to_centres(members: DataFrame, texts: DataFrame, similarity: Similari
     return map_texts(spread_join(with_text, texts.toDF(*root_key, "root_text"), root_key), confirm, LINKS)
 
 
-def _unsettled(members: DataFrame, groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members, with their ``component``, that could still link to another component in their bucket."""
+def _with_components(members: DataFrame, groups: DataFrame) -> DataFrame:
+    placed = members.join(groups.toDF("id", "root"), "id", "left")
+    return placed.select("bucket", *MEMBER, F.coalesce("root", "id").alias("component"))
+
+
+def _outward(members: DataFrame, groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of mixed buckets with enough shingles, ``n_foreign``, that occur outside their ``component``."""
 
     def each_shingle(batch: pa.RecordBatch) -> dict:
         sets = ShingleSets(batch["text"], similarity.shingle_words)
         return columns_of(batch, [*KEY, "component"], sets.owners) | {"shingle": sets.hashes.view(np.int64)}
 
     # In a bucket of two, the comparison with the centre was the only one to make.
-    placed = members.where("holders > 2").join(groups.toDF("id", "root"), "id", "left")
-    placed = materialize(placed.select("bucket", *MEMBER, F.coalesce("root", "id").alias("component")))
+    placed = materialize(_with_components(members.where("holders > 2"), groups))
     buckets = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_mixed"))
     mixed = materialize(spread_join(placed, materialize(buckets.where("is_mixed")), ["bucket"], "left_semi"))
     holders = materialize(mixed.select(*KEY, "component").distinct().join(texts, KEY))
     shingles = map_texts(holders, each_shingle, "id bigint, variant int, component bigint, shingle bigint")
-    foreign = shared_rows(shingles, "shingle", "component").groupBy(*KEY).count()
-    could_link = 100 * F.col("count") >= similarity.percent * F.col("n_shingles")
-    return mixed.join(foreign, KEY).where(could_link).drop("count")
+    foreign = shared_rows(shingles, "shingle", "component").groupBy(*KEY).agg(F.count("*").alias("n_foreign"))
+    could_link = 100 * F.col("n_foreign") >= similarity.percent * F.col("n_shingles")
+    return materialize(mixed.join(foreign, KEY).where(could_link))
+
+
+def _around_smallest(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could link to a set as small as their bucket's smallest, which becomes their ``centre``.
+
+    A larger partner takes more common shingles, so the others have no link left to find in that bucket.
+    """
+    smallest = F.min(F.struct("n_shingles", *KEY, "component")).alias("centre")
+    centred = spread_join(members, materialize(members.groupBy("bucket").agg(smallest)), ["bucket"])
+    return centred.where(similarity.links(F.col("n_foreign"), F.col("n_shingles"), F.col("centre.n_shingles")))
 
 
 def _links_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

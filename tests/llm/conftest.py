@@ -1,6 +1,10 @@
 """Corpora that the tests of all text operators share."""
 
+from collections.abc import Callable
+from types import ModuleType
+
 import pytest
+from pyspark.sql import DataFrame
 
 from shelfrank.llm.corpus import read
 from tests.llm.corpora import frame, odd_documents
@@ -17,3 +21,21 @@ def documents(request, spark, medium_dir):
 def rows(documents) -> list[tuple]:
     """The ids and texts of ``documents``."""
     return [tuple(row) for row in documents.select("doc_id", "text").collect()]
+
+
+@pytest.fixture
+def watch(monkeypatch) -> Callable[[ModuleType, str], list]:
+    """Gathers the rows that one step of an operator returns, to show how much work it leaves to the next."""
+
+    def rows_of(module: ModuleType, name: str) -> list:
+        step, seen = getattr(module, name), []
+
+        def watched(*arguments) -> DataFrame:
+            result = step(*arguments)
+            seen.extend(result.collect())
+            return result
+
+        monkeypatch.setattr(module, name, watched)
+        return seen
+
+    return rows_of
