@@ -60,13 +60,16 @@ def remove_repeated_passages(documents: DataFrame, passages: Passages = Passages
     count against each other, and each is returned. A null id comes after all others. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    texts = keyed_texts(documents)
+    rows = keyed_texts(documents)
+    rows_per_part = min(HOT_ANCHOR_PIECES, Limits.of(documents.sparkSession).hot_key_rows)
+    much_repeated = HotKeys.find(rows, KEY, rows_per_part)
+    texts = _once_each(rows, much_repeated)
     with session_default(documents.sparkSession, DROP_SHUFFLE_FILES, "true"):
-        routes = materialize(_routes(texts, passages))
+        routes = materialize(_routes(texts, passages, rows_per_part))
     routed_words = routes.agg(F.sum("n_words")).first()[0] or 0
     n_shards = max(1, math.ceil(routed_words / passages.shard_words))
 
-    # All three joins read the same shuffle of the texts.
+    # Unless a row is much repeated, all three joins read the same shuffle of the texts.
     pieces = map_texts(texts.join(routes, KEY), partial(_cut_pieces, n_shards), PIECES)
     dealt = routes.withColumn("pieces", F.filter("pieces", lambda piece: piece["is_dealt"])).where("size(pieces) > 0")
     windows = map_texts(
@@ -81,15 +84,22 @@ def remove_repeated_passages(documents: DataFrame, passages: Passages = Passages
     shards = pieces.unionByName(earliest, allowMissingColumns=True).groupBy("shard")
     matches = shards.applyInArrow(search_shard, "id bigint, variant int, start int, end int")
     by_text = matches.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("matches"))
-    return map_texts(texts.join(by_text, KEY, "left"), _cut_out, CLEANED)
+    return map_texts(much_repeated.join(rows, by_text, "left"), _cut_out, CLEANED)
 
 
-def _routes(texts: DataFrame, passages: Passages) -> DataFrame:
+def _once_each(rows: DataFrame, much_repeated: HotKeys) -> DataFrame:
+    """One of each much repeated row, and all others. Equal rows would all send their pieces to the same shards."""
+    if not much_repeated:
+        return rows
+    repeats, others = much_repeated.separate(rows)
+    return others.unionByName(repeats.dropDuplicates(KEY))
+
+
+def _routes(texts: DataFrame, passages: Passages, rows_per_part: int) -> DataFrame:
     """Per text, the ``pieces`` whose anchor another document has too, each with the ``route`` to its shard."""
     columns = "id bigint, variant int, start int, length int, anchor bigint"
     find_pieces = partial(_find_pieces, passages)
     sampled = map_texts(texts.sample(HOT_ANCHOR_SAMPLE, SEED), find_pieces, columns)
-    rows_per_part = min(HOT_ANCHOR_PIECES, Limits.of(texts.sparkSession).hot_key_rows)
     hot = HotKeys.find(sampled, ["anchor"], math.ceil(HOT_ANCHOR_SAMPLE * rows_per_part))
     shared = shared_rows(map_texts(texts, find_pieces, columns), "anchor", "id", hot)
     n_routes = F.least(F.ceil(F.col("holders") / passages.anchor_pieces), F.lit(MAX_ROUTES))

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfrank.llm import repeated_passages
 from shelfrank.llm.fm_index import FMIndex
 from shelfrank.llm.repeated_passages import Passages, remove_repeated_passages
 from shelfrank.llm.words import offsets
@@ -25,6 +26,14 @@ def test_anchors_that_are_dealt_to_many_shards_lose_no_match(spark, as_if_large,
     assert bag(remove_repeated_passages(frame(spark, rows), passages)) == expected
 
 
+@pytest.mark.parametrize("doc_id", [0, 50, None])
+def test_a_much_repeated_row_is_searched_once_and_returned_every_time(spark, as_if_large, watch, doc_id):
+    routes = watch(repeated_passages, "_routes")
+    rows = [*((n, f"{prose(n, 20)} {prose(0, 10 + n)}") for n in range(1, 20)), *[(doc_id, prose(0, 40))] * 300]
+    assert bag(remove_repeated_passages(frame(spark, rows))) == brute_force.without_repeated_passages(rows)
+    assert all(route.n_words == sum(piece.length for piece in route.pieces) for route in routes)
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.text("abc", min_size=1, max_size=40), st.integers(0, 4)), min_size=1, max_size=8))
 def test_matching_statistics_equal_a_plain_search(owned):
