@@ -3,7 +3,8 @@
 Each window of a benchmark item is a set of shingles, ordered by how rare they are in the whole corpus. A
 document that contains the window holds all of them, so the prefix that it must share is one token: the rarest.
 Documents are joined to windows on those tokens alone. A pair must leave room for the window on both sides of
-the token, and is then verified word by word.
+the token, and is then verified word by word. Windows that have the same token at the same place are verified
+together, by one lookup of the document's words, so a frequent token costs no more for heading many windows.
 
 The texts are scanned twice and never shuffled. Only a Bloom filter of fixed size is sent to the scans, so the
 benchmark may be of any size.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.corpus import KEY, arrow_schema, as_batch, columns_of, key_columns, keyed_texts, map_texts, slices
 from shelfrank.llm.words import LETTERS_AND_DIGITS, Words, list_array, ranges
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.skew import lookup, spread_join
 from shelfrank.sources.scratch import materialize, temporary_checkpoints
 
 WINDOW_WORDS = 10
@@ -60,7 +61,8 @@ def _contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
         widths = sorted(windows.agg(F.collect_set("width")).first()[0]) or [SHINGLE_WORDS]
         prefixes = materialize(_prefixes(windows, texts, widths))
         probed = materialize(_probe(texts, _bloom_filter(prefixes), widths, window_words - 1))
-        found = materialize(_occurrences(probed, prefixes))
+        exact = ["window", "offset"]
+        found = materialize(lookup(_candidates(probed, prefixes), prefixes.select(*exact), exact, "left_semi"))
 
         covered = found.select(*KEY, F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("word"))
         holders = materialize(windows.select("window", "item_id").distinct())
@@ -70,7 +72,7 @@ def _contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
         hit_words = F.coalesce("hit_words", F.array())
-        judged = probed.drop("probes").join(materialize(hits), KEY, "left").select(
+        judged = spread_join(probed.drop("probes"), materialize(hits), KEY, "left").select(
             *KEY,
             "doc_id",
             "n_words",
@@ -147,13 +149,15 @@ def _probe(texts: DataFrame, wanted: Broadcast, widths: list[int], reach: int) -
     return map_texts(texts, probe, f"doc_id bigint, id bigint, variant int, n_words bigint, probes {PROBES}")
 
 
-def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
-    pairs = lookup(probed.select(*KEY, "n_words", F.inline("probes")), prefixes, ["token"])
+def _candidates(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The ``window`` of a document's words around a prefix token, once for each place that it has in a window."""
+    places = materialize(prefixes.select("token", "offset", "length").distinct())
+    pairs = lookup(probed.select(*KEY, "n_words", F.inline("probes")), places, ["token"])
     start, length = F.col("position") - F.col("offset"), F.col("length")
     has_room = (start >= 0) & (start + length <= F.col("n_words"))
     aligned = F.slice(F.split("context", " "), F.col("lead") - F.col("offset") + 1, length)
-    is_equal = F.when(has_room, F.array_join(aligned, " ")) == F.col("window")
-    return pairs.where(is_equal).select(*KEY, "window", start.alias("start"), "length")
+    window = F.when(has_room, F.array_join(aligned, " "))
+    return pairs.where(has_room).select(*KEY, window.alias("window"), "offset", start.alias("start"), "length")
 
 
 def _bloom_filter(rows: DataFrame) -> Broadcast:

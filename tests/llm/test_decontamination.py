@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.llm import decontamination
 from shelfrank.llm.corpus import read
 from shelfrank.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm import brute_force
@@ -31,6 +32,15 @@ def test_frequent_shingles_and_shuffled_joins_change_nothing(spark, as_if_large,
     assert bag(found) == brute_force.contamination(rows, items, window_words)
 
 
+def test_a_token_that_heads_many_windows_is_not_paired_with_each(spark, watch):
+    candidates = watch(decontamination, "_candidates")
+    rows = [(seed, prose(seed, 40, vocabulary=2)) for seed in range(30)]
+    items = [(seed, prose(seed, 10, vocabulary=2)) for seed in range(100, 900)]
+    found = find_contamination(frame(spark, rows), spark.createDataFrame(items, ITEMS))
+    assert bag(found) == brute_force.contamination(rows, items)
+    assert len({(row.id, row.start, row.offset) for row in candidates}) == len(candidates) > 0
+
+
 @pytest.mark.parametrize("items", [ODD_ITEMS, []])
 def test_dropping_leaves_the_clean_rows_unchanged(spark, items):
     documents = frame(spark, odd_documents())
