@@ -45,9 +45,10 @@ def key_columns() -> list[Column]:
     """The ``KEY`` under which findings are joined back to their rows, even if ids are null or repeated.
 
     ``id`` is the ``doc_id``, or the last of all ids for a null. ``variant`` tells apart the texts of one id.
+    It has 64 bits, since one id may hold a large share of all texts, and 32 bits collide from some 70,000 on.
     """
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID))
-    return [doc_id.alias("id"), F.hash(_text()).alias("variant")]
+    return [doc_id.alias("id"), F.xxhash64(_text()).alias("variant")]
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:

@@ -146,7 +146,7 @@ def _probe(texts: DataFrame, wanted: Broadcast, widths: list[int], reach: int) -
         by_text = list_array(np.searchsorted(places, words.bounds), probes)
         return columns_of(batch, ["doc_id", *KEY]) | {"n_words": words.counts, "probes": by_text}
 
-    return map_texts(texts, probe, f"doc_id bigint, id bigint, variant int, n_words bigint, probes {PROBES}")
+    return map_texts(texts, probe, f"doc_id bigint, id bigint, variant bigint, n_words bigint, probes {PROBES}")
 
 
 def _candidates(probed: DataFrame, prefixes: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "buckets": list_array(np.arange(len(keys) + 1) * similarity.n_bands, keys.ravel()),
         }
 
-    columns = "doc_id bigint, id bigint, variant int, n_shingles bigint, digest binary, buckets array<bigint>"
+    columns = "doc_id bigint, id bigint, variant bigint, n_shingles bigint, digest binary, buckets array<bigint>"
     return map_texts(texts, sketch, columns)
 
 
@@ -161,7 +161,7 @@ def _outward(members: DataFrame, groups: DataFrame, texts: DataFrame, similarity
     buckets = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_mixed"))
     mixed = materialize(spread_join(placed, materialize(buckets.where("is_mixed")), ["bucket"], "left_semi"))
     holders = materialize(mixed.select(*KEY, "component").distinct().join(texts, KEY))
-    shingles = map_texts(holders, each_shingle, "id bigint, variant int, component bigint, shingle bigint")
+    shingles = map_texts(holders, each_shingle, "id bigint, variant bigint, component bigint, shingle bigint")
     foreign = shared_rows(shingles, "shingle", "component").groupBy(*KEY).agg(F.count("*").alias("n_foreign"))
     could_link = 100 * F.col("n_foreign") >= similarity.percent * F.col("n_shingles")
     return materialize(mixed.join(foreign, KEY).where(could_link))

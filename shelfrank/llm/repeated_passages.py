@@ -32,7 +32,7 @@ MAX_PIECE_WINDOWS = 16  # a text that repeats itself can keep one anchor for eve
 MAX_ROUTES = 2**16  # of one anchor, which bounds the list of a window's shards; beyond, each route gets more pieces
 HOT_ANCHOR_PIECES = 5_000  # an anchor with more is not even counted in one task
 HOT_ANCHOR_SAMPLE = 0.01  # the share of the documents in which such anchors are sought
-PIECES = "id bigint, variant int, start int, shard int, text string"
+PIECES = "id bigint, variant bigint, start int, shard int, text string"
 CLEANED = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, text string"
 
 
@@ -82,7 +82,7 @@ def remove_repeated_passages(documents: DataFrame, passages: Passages = Passages
         return _search(shard, passages.min_words)
 
     shards = pieces.unionByName(earliest, allowMissingColumns=True).groupBy("shard")
-    matches = shards.applyInArrow(search_shard, "id bigint, variant int, start int, end int")
+    matches = shards.applyInArrow(search_shard, "id bigint, variant bigint, start int, end int")
     by_text = matches.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("matches"))
     return map_texts(much_repeated.join(rows, by_text, "left"), _cut_out, CLEANED)
 
@@ -97,7 +97,7 @@ def _once_each(rows: DataFrame, much_repeated: HotKeys) -> DataFrame:
 
 def _routes(texts: DataFrame, passages: Passages, rows_per_part: int) -> DataFrame:
     """Per text, the ``pieces`` whose anchor another document has too, each with the ``route`` to its shard."""
-    columns = "id bigint, variant int, start int, length int, anchor bigint"
+    columns = "id bigint, variant bigint, start int, length int, anchor bigint"
     find_pieces = partial(_find_pieces, passages)
     sampled = map_texts(texts.sample(HOT_ANCHOR_SAMPLE, SEED), find_pieces, columns)
     hot = HotKeys.find(sampled, ["anchor"], math.ceil(HOT_ANCHOR_SAMPLE * rows_per_part))

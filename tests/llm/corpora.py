@@ -28,6 +28,7 @@ def edited(text: str, seed: int, n_edits: int) -> str:
 def odd_documents() -> list[tuple]:
     """Nulls in every column, blank and very long texts, odd characters, repeated rows and repeated ids."""
     story, long = prose(1, 120), prose(2, 60_000)
+    equal_by_short_hash = f"{prose(1, 30)} 8493", "clean 87491"  # by Spark's 32-bit ``hash``
     texts = [
         *(None, None, "", " \t\r\n\x0b\x0c", "one", "ONE", "one two", "One  two\n", "a b c d", "a b c d e"),
         *(story, story, story.upper(), story.replace(" ", "\t\n "), edited(story, 1, 2), edited(story, 2, 30)),
@@ -41,6 +42,7 @@ def odd_documents() -> list[tuple]:
         *[(40, prose(4, 60), "web")] * 3,
         *((41, prose(5, 60), "web"), (41, prose(6, 70), None), (42, prose(6, 70), "web")),
         *((None, story, "web"), (None, prose(7, 30), "web"), (None, None, None)),
+        *((doc_id, text, "web") for doc_id in (43, None) for text in equal_by_short_hash),
         *((-(2**63), prose(8, 20), "web"), (2**62 + 1, prose(8, 20), "web"), (2**62, prose(8, 20), "web")),
     ]
 
