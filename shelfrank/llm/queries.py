@@ -112,9 +112,9 @@ def quality_network(documents: DataFrame, data_dir: str) -> Network:
     return fit_quality(documents, read(documents.sparkSession, data_dir, "labels").where(~is_held_out()))
 
 
-def store_and_audit(documents: DataFrame) -> DataFrame:
-    """Write a token store to a new work folder, and read it back."""
-    store = f"{work_folder(documents.sparkSession)}/tokens"
+def store_and_audit(documents: DataFrame, store: str | None = None) -> DataFrame:
+    """Write a new token store, by default to a work folder, and read it back."""
+    store = store or f"{work_folder(documents.sparkSession)}/tokens"
     write_tokens(documents, store, tokenizer_file(), END_ID)
     return audit_tokens(documents.sparkSession, store)
 

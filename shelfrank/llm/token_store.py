@@ -2,7 +2,8 @@
 
 A store is a folder with two Parquet tables. ``shards`` has one row per shard of whole documents: their
 ``doc_ids`` and ``doc_tokens``, the four arrays of a ``Grammar`` as bytes, and the shard's ``n_tokens`` and
-``offset`` in its ``part``. ``parts`` has the position of each part in the stream. A part is what one task wrote.
+``offset`` in its ``part``. A part is what one task wrote. ``parts`` has each part's position and length in the
+stream, and its ``files``.
 """
 
 import zlib
@@ -12,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.config import session_default
@@ -28,6 +29,7 @@ SHARDS = (
     "part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, "
     "alphabet binary, rules binary, lengths binary, sequence binary"
 )
+PARTS = "part int, part_start bigint, part_tokens bigint, largest_shard bigint, files array<string>"
 # A row group per shard: neither writer nor reader holds many shards, and a reader can skip to any.
 PARQUET_OPTIONS = {
     "compression": "none",
@@ -68,9 +70,7 @@ def write_tokens(
     ordered = rows.repartitionByRange(*order, "origin").sortWithinPartitions(*order).select("doc_id", "text")
     with staged(spark, target) as folder, session_default(spark, ARROW_BATCH_BYTES, str(shard_bytes)):
         ordered.mapInArrow(compress_shards, SHARDS).write.options(**PARQUET_OPTIONS).parquet(f"{folder}/shards")
-        sizes = _shards(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("size"))
-        part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-        sizes.select("part", part_start.alias("part_start")).write.parquet(f"{folder}/parts")
+        _describe_parts(_shards(spark, f"{folder}/shards")).write.parquet(f"{folder}/parts")
 
 
 def read_tokens(spark: SparkSession, store: str) -> DataFrame:
@@ -90,7 +90,8 @@ def audit_tokens(spark: SparkSession, store: str) -> DataFrame:
 def read_token_range(spark: SparkSession, store: str, start: int, stop: int) -> DataFrame:
     """The stream from ``start`` up to ``stop``, as one row of ``start`` and ``ids`` for each shard it touches.
 
-    Only those shards are decoded, and in them only the rules that reach into the range.
+    Only the files and row groups around the range are read, and only the rules that reach into it are expanded.
+    A range that is empty or lies outside the stream gives no rows.
     """
     columns = "start bigint, ids array<int>"
     schema = arrow_schema(columns)
@@ -101,18 +102,47 @@ def read_token_range(spark: SparkSession, store: str, start: int, stop: int) ->
             ids = grammar.extract(first - shard["start"], min(stop - shard["start"], shard["n_tokens"]))
             yield as_batch({"start": [first], "ids": [ids.view(np.int32)]}, schema)
 
-    touches = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
-    touched = _placed_shards(spark, store).where(touches)
+    touched = _placed(_shards_near(spark, store, start, stop), store).where(_touches("start", "n_tokens", start, stop))
     return touched.select("start", "n_tokens", *GRAMMAR).mapInArrow(extract, columns)
 
 
-def _shards(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(SHARDS).parquet(f"{store}/shards")
+def _shards(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.schema(SHARDS).parquet(*paths)
 
 
-def _placed_shards(spark: SparkSession, store: str) -> DataFrame:
-    parts = F.broadcast(spark.read.parquet(f"{store}/parts"))  # one row per task that wrote
-    return _shards(spark, store).join(parts, "part").withColumn("start", F.col("part_start") + F.col("offset"))
+def _parts(spark: SparkSession, store: str) -> DataFrame:
+    """One row per task that wrote, which bounds what is collected or broadcast of it."""
+    return spark.read.schema(PARTS).parquet(f"{store}/parts")
+
+
+def _describe_parts(shards: DataFrame) -> DataFrame:
+    parts = shards.select("part", "n_tokens", "_metadata.file_name").groupBy("part").agg(
+        F.sum("n_tokens").alias("part_tokens"),
+        F.max("n_tokens").alias("largest_shard"),
+        F.collect_set("file_name").alias("files"),
+    )
+    return parts.withColumn("part_start", F.sum("part_tokens").over(Window.orderBy("part")) - F.col("part_tokens"))
+
+
+def _shards_near(spark: SparkSession, store: str, start: int, stop: int) -> DataFrame:
+    """The shards that may touch a range, chosen by file and by bounds that Parquet's statistics can answer."""
+    parts = sorted(_parts(spark, store).where(_touches("part_start", "part_tokens", start, stop)).collect())
+    if not parts:
+        return spark.createDataFrame([], SHARDS)
+    first, last, part, offset = parts[0], parts[-1], F.col("part"), F.col("offset")
+    from_start = (part > first.part) | (offset > start - first.part_start - first.largest_shard)
+    before_stop = (part < last.part) | (offset < stop - last.part_start)
+    files = (f"{store}/shards/{name}" for touched in parts for name in touched.files)
+    return _shards(spark, *files).where(from_start & before_stop)
+
+
+def _touches(first: str, length: str, start: int, stop: int) -> Column:
+    return F.greatest(first, F.lit(start)) < F.least(F.col(first) + F.col(length), F.lit(stop))
+
+
+def _placed(shards: DataFrame, store: str) -> DataFrame:
+    parts = F.broadcast(_parts(shards.sparkSession, store).select("part", "part_start"))
+    return shards.join(parts, "part").withColumn("start", F.col("part_start") + F.col("offset"))
 
 
 def _grammars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar]]:
@@ -133,4 +163,4 @@ def _decode(spark: SparkSession, store: str, name: str, sql_type: str, describe:
             places = {"doc_id": shard["doc_ids"], "start": shard["start"] + bounds[:-1], "n_tokens": np.diff(bounds)}
             yield as_batch(places | {name: describe(grammar.extract(0, shard["n_tokens"]), bounds)}, schema)
 
-    return _placed_shards(spark, store).mapInArrow(expand_shards, columns)
+    return _placed(_shards(spark, f"{store}/shards"), store).mapInArrow(expand_shards, columns)
