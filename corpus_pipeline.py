@@ -1,10 +1,13 @@
-"""From raw documents to training tokens, in five stages.
+"""From raw documents to training tokens, in five stages: ``python corpus_pipeline.py DATA_DIR TARGET``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``labels.parquet`` and
 ``benchmark.parquet``. All but the last return rows of ``docs`` with their columns unchanged, whatever further
 columns there are. No rows in give no rows out.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.llm.corpus import read, read_documents
@@ -13,6 +16,9 @@ from shelfrank.llm.mixing import take_mix
 from shelfrank.llm.near_duplicates import drop_near_duplicates
 from shelfrank.llm.quality_classifier import drop_low_quality
 from shelfrank.llm.queries import RECIPE, quality_network, store_and_audit
+from shelfrank.llm.token_store import audit_tokens
+from shelfrank.sources.files import exists, write_new_table
+from shelfrank.sources.records import claim_folder
 from shelfrank.sources.scratch import temporary_checkpoints, work_folder
 
 
@@ -52,10 +58,44 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    folder = work_folder(spark)
+    return _apply(spark, dict(STAGES), sf_dir, work_folder(spark))
+
+
+def run_into(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    """Like ``run``, but the stages' tables and the token store, ``tokens``, go to the folder ``target``.
+
+    Each gets its name only once it is complete. So a run on the same folder skips the stages that an earlier run
+    finished, and does a half-written one again. A folder that was started from another ``sf_dir`` is refused.
+    """
+    store = f"{target}/tokens"
+
+    def write_to_target(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        return audit_tokens(spark, store) if exists(spark, store) else store_and_audit(docs, store)
+
+    claim_folder(spark, target, {"source": sf_dir})
+    return _apply(spark, dict(STAGES) | {"token_ids": write_to_target}, sf_dir, target)
+
+
+def _apply(spark: SparkSession, stages: dict[str, Callable], sf_dir: str, folder: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        with temporary_checkpoints():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
+    for name, stage in stages.items():
+        if not exists(spark, table := f"{folder}/{name}.parquet"):
+            with temporary_checkpoints():
+                write_new_table(stage(spark, docs, sf_dir), table)
         docs = read(spark, folder, name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens. A stopped run resumes.")
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("target", help="the folder for each stage's table and for the token store")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("shelfrank corpus pipeline").getOrCreate()
+    run_into(spark, options.data_dir, options.target)
+    for name, _ in STAGES:
+        print(f"{name}: {read(spark, options.target, name).count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
