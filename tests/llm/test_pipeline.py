@@ -1,7 +1,13 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from shelfrank.llm import queries
 from shelfrank.llm.corpus import read
+from shelfrank.llm.token_store import audit_tokens
 from tests.llm import brute_force
 from tests.llm.corpora import bag
 
@@ -23,3 +29,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir, document
     assert {doc_id for doc_id, _ in clean} == {doc_id for doc_id, *_, is_hit in hits if not is_hit}
     assert bag(tokens, "doc_id") == bag(stages[-1], "doc_id")
     assert bool(mixed) == (not documents.isEmpty())
+
+
+def test_a_stopped_run_goes_on_after_what_it_finished(spark, small_dir, tmp_path, monkeypatch, capsys):
+    def failing(step):
+        return lambda *arguments: step(*arguments).where(F.raise_error("stopped").cast("boolean"))
+
+    target = f"{tmp_path}/prepared"
+    stops = [
+        (corpus_pipeline, "drop_contaminated", ["drop_low_quality", "drop_near_duplicates"]),
+        (queries, "audit_tokens", ["drop_contaminated", "take_mix", "store_and_audit"]),
+    ]
+    for module, name, finished in stops:
+        with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stopped"):
+            patch.setattr(module, name, failing(getattr(module, name)))
+            corpus_pipeline.run_into(spark, small_dir, target)
+        for step in finished:
+            monkeypatch.setattr(corpus_pipeline, step, lambda *_: pytest.fail("a finished step ran again"))
+    corpus_pipeline.main([small_dir, target])
+    monkeypatch.undo()
+
+    expected = bag(corpus_pipeline.run(spark, small_dir))
+    assert bag(read(spark, target, "token_ids")) == bag(audit_tokens(spark, f"{target}/tokens")) == expected
+    assert f"token_ids: {expected.total():,} rows" in capsys.readouterr().out
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run_into(spark, f"{tmp_path}/other", target)
