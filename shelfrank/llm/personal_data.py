@@ -196,13 +196,12 @@ def _spans(text: Column, rank: int, recognizer: Recognizer) -> Column:
 
     def locate(matches: Column, gaps: Column) -> Column:
         def span(end: Column, number: Column) -> Column:
-            before, after = F.right(gaps[number], F.lit(CONTEXT_BEFORE)), F.left(gaps[number + 1], F.lit(CONTEXT_AFTER))
             found = F.struct(
                 (end - F.length(matches[number])).alias("start"),
                 F.lit(rank).alias("rank"),
                 end.alias("end"),
                 F.lit(recognizer.kind).alias("kind"),
-                _score(F.concat_ws(" ", before, after), recognizer).alias("score"),
+                _score(_context(matches, gaps, number), recognizer).alias("score"),
             )
             return F.when(recognizer.is_valid(matches[number]), found)
 
@@ -215,6 +214,29 @@ def _spans(text: Column, rank: int, recognizer: Recognizer) -> Column:
     return F.when(text.rlike(recognizer.hint), located).otherwise(F.array())
 
 
+def _context(matches: Column, gaps: Column, number: Column) -> Column:
+    """The text on both sides of a match, across its neighbours, each of which adds a character at least.
+
+    It is put together from the pieces nearby, since cutting it out by position would scan the text for each match.
+    """
+
+    def side(width: int, cut: Callable, gap: Column, n_neighbours: Column, extend: Callable) -> Column:
+        def widen(near: Column, step: Column) -> Column:
+            return F.when(F.length(near) < width, cut(extend(near, step + 1), F.lit(width))).otherwise(near)
+
+        return F.aggregate(_range(F.lit(0), F.least(n_neighbours, F.lit(width))), cut(gap, F.lit(width)), widen)
+
+    def prepend(near: Column, distance: Column) -> Column:
+        return F.concat(gaps[number - distance], matches[number - distance], near)
+
+    def append(near: Column, distance: Column) -> Column:
+        return F.concat(near, matches[number + distance], gaps[number + distance + 1])
+
+    before = side(CONTEXT_BEFORE, F.right, gaps[number], number, prepend)
+    after = side(CONTEXT_AFTER, F.left, gaps[number + 1], F.size(matches) - number - 1, append)
+    return F.concat_ws(" ", before, after)
+
+
 def _score(context: Column, recognizer: Recognizer) -> Column:
     for_it, against_it = (context.rlike(rf"(?i)\b(?:{cues})\b").cast("int") for cues in (recognizer.cues, COUNTER_CUES))
     score = recognizer.score + CONTEXT_WEIGHT * (for_it - against_it)

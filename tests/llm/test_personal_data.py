@@ -48,6 +48,23 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
     assert {row.text: [(span.kind, span.score) for span in row.spans] for row in found} == cases
 
 
+def test_a_cue_reaches_across_neighbouring_matches_as_far_as_the_context_goes(spark):
+    # Made up for the test: fictional 555 numbers, and a routing number that only passes the checksum.
+    phone, mark = "212-555-0100", "<LOCAL_PHONE>"
+    cases = {
+        f"call {phone} or 212-555-0101": f"call {mark} or {mark}",
+        f"😀 call {phone}, {phone}, {phone}, {phone}": f"😀 call {mark}, {mark}, {mark}, {phone}",
+        f"call {phone}{',' * 23}{phone}": f"call {mark}{',' * 23}{mark}",
+        f"call {phone}{',' * 24}{phone}": f"call {mark}{',' * 24}{phone}",
+        f"{phone} or {phone} fax": f"{mark} or {mark} fax",
+        f"{phone} and {phone} fax": f"{phone} and {mark} fax",
+        "routing 123456781, 123456780": "routing 123456781, <ROUTING_NUMBER>",
+        "invoice 123-45-6789, 123-45-6788": "invoice 123-45-6789, 123-45-6788",
+    }
+    masked = mask_personal_data(find_personal_data(frame(spark, enumerate(cases))))
+    assert [row.text for row in sorted(masked.collect())] == list(cases.values())
+
+
 def test_masking_replaces_spans_and_merges_those_that_overlap(spark):
     cases = {
         "😀 a@b.org, é 10.0.0.1!": "😀 <EMAIL>, é <IP>!",
