@@ -28,7 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, and of each id. Rows without words or id match nothing."""
+    """Keep one row of each group of near duplicates. Unrelated texts of one id all stay, as do rows without id."""
     return drop_near_duplicates(docs)
 
 

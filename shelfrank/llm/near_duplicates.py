@@ -11,6 +11,7 @@ either connected or shown to be unlike, yet no bucket is expanded into its pairs
 4. Those still outside their bucket's largest component are compared with the rest, in tiles of bounded size.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfrank.config import SEED
 from shelfrank.frames import union_all
 from shelfrank.llm.components import LINKS, connected_components, stars
-from shelfrank.llm.corpus import KEY, columns_of, keyed_texts, map_texts
+from shelfrank.llm.corpus import KEY, columns_of, key_columns, keyed_texts, map_texts
 from shelfrank.llm.sharing import shared_rows
 from shelfrank.llm.shingles import ShingleSets, band_keys
 from shelfrank.llm.words import list_array
@@ -31,6 +32,7 @@ from shelfrank.operators.skew import lookup, spread_join
 from shelfrank.sources.scratch import materialize, temporary_checkpoints
 
 MEMBER = [*KEY, "n_shingles"]
+TEXT_KEY = ["doc_id", "variant"]  # unlike KEY, it matches no row with a null id
 BLOCK_DOCUMENTS = 500  # however short they are, a block is planned for no more
 
 
@@ -65,24 +67,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     texts = keyed_texts(documents)
     with temporary_checkpoints():
         sketches = materialize(_sketch(texts, similarity))
-        linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        first = F.min(F.struct(*MEMBER, "buckets")).alias("first")
-        by_set = linkable.groupBy("digest").agg(first, F.count("*").alias("n_copies"))
-        distinct = materialize(by_set.select("digest", "n_copies", "first.*"))
-        copied = distinct.where("n_copies > 1").select("digest", F.col("id").alias("root"))
-        copies = lookup(linkable.select("digest", F.col("id").alias("node")), copied, ["digest"])
-
-        members = materialize(_bucket_members(distinct))
-        wanted = materialize(members.select(*KEY).distinct())
-        candidates = materialize(lookup(texts.drop("doc_id"), wanted, KEY, "left_semi").dropDuplicates(KEY))
-        groups = connected_components(_links_to_centres(members, candidates, similarity))
-        hopeful = materialize(_around_smallest(_outward(members, groups, candidates, similarity), similarity))
-        apart = hopeful.where("component != centre.component")
-        groups = connected_components(groups.union(_links_to_centres(apart, candidates, similarity)))
-        unsettled = materialize(_with_components(hopeful, groups))
-        links = [copies.where("node != root"), groups, _links_in_tiles(unsettled, candidates, similarity)]
-        roots = connected_components(union_all(links))
-
+        roots = _roots(sketches, lambda wanted: lookup(texts.drop("doc_id"), wanted, KEY, "left_semi"), similarity)
         judged = spread_join(sketches.select("doc_id", "n_shingles", "id"), roots.toDF("id", "root"), ["id"], "left")
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
         verdict = component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -90,21 +75,65 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group of ``find_near_duplicates``, with all its columns, and all rows with a null id.
+    """One row of each group of linked texts, with all its columns, and all rows with a null id.
 
-    Of several rows with a group's smallest id, one with the greatest text stays.
+    Links are those of ``find_near_duplicates``, but a shared id connects nothing: its rows are in one group only
+    if their texts are equal or links lead from one to the other. Of several rows with a group's smallest id, one
+    with the greatest text stays.
     """
-    by_id = find_near_duplicates(documents, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "kept")
-    special = materialize(by_id.count().where("NOT kept OR count > 1"))
-    rows = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-    staying = lookup(rows, special.select("doc_id"), ["doc_id"], "left_anti")
-    repeated = special.where("kept").select("doc_id")
-    if not repeated.isEmpty():
+    special = _outranked_or_tied(keyed_texts(documents), similarity)
+    rows = documents.select(F.col("doc_id").cast("bigint"), *key_columns(), F.struct("*").alias("row"))
+    staying = lookup(rows, special.select(*TEXT_KEY), TEXT_KEY, "left_anti").select("row")
+    tied = special.where("is_first").select(*TEXT_KEY, "component")
+    if not tied.isEmpty():
         greatest = F.max_by("row", F.struct("row.text")).alias("row")
-        staying = staying.union(lookup(rows, repeated, ["doc_id"], "left_semi").groupBy("doc_id").agg(greatest))
+        staying = staying.union(lookup(rows, tied, TEXT_KEY).groupBy("component").agg(greatest).select("row"))
     return staying.select("row.*")
 
 
+@temporary_checkpoints()
+def _outranked_or_tied(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that are not the only row with their ``component``'s smallest id. One with that id ``is_first``."""
+    # Each row is linked under a number of its own, so that the texts of one id stay apart.
+    sketches = materialize(_sketch(texts, similarity).withColumn("id", F.monotonically_increasing_id()))
+    numbers = sketches.where("doc_id IS NOT NULL").select("doc_id", *KEY)
+
+    def texts_for(wanted: DataFrame) -> DataFrame:
+        named = materialize(numbers.join(wanted, KEY, "left_semi"))
+        return lookup(texts.drop("id"), named, TEXT_KEY).select(*KEY, "text")
+
+    placed = numbers.join(_roots(sketches, texts_for, similarity).toDF("id", "root"), "id", "left")
+    component = F.min(F.coalesce("root", "id")).alias("component")
+    by_text = materialize(placed.groupBy(*TEXT_KEY).agg(component, F.count("*").alias("n_rows")))
+    by_id = by_text.groupBy("component", "doc_id").agg(F.sum("n_rows").alias("n_rows"))
+    first = F.min(F.struct("doc_id", "n_rows")).alias("first")
+    groups = materialize(by_id.groupBy("component").agg(first, F.sum("n_rows").alias("size")).where("size > 1"))
+    judged = spread_join(by_text, groups, ["component"]).withColumn("is_first", F.expr("doc_id = first.doc_id"))
+    special = judged.where("NOT is_first OR first.n_rows > 1")
+    return materialize(special.select(*TEXT_KEY, "component", "is_first"), keep=True)
+
+
+def _roots(sketches: DataFrame, texts_for: Callable[[DataFrame], DataFrame], similarity: Similarity) -> DataFrame:
+    """Each ``id`` that links lead to a smaller one, with the smallest. ``texts_for`` adds texts to a table of keys."""
+    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    first = F.min(F.struct(*MEMBER, "buckets")).alias("first")
+    by_set = linkable.groupBy("digest").agg(first, F.count("*").alias("n_copies"))
+    distinct = materialize(by_set.select("digest", "n_copies", "first.*"))
+    copied = distinct.where("n_copies > 1").select("digest", F.col("id").alias("root"))
+    copies = lookup(linkable.select("digest", F.col("id").alias("node")), copied, ["digest"])
+
+    members = materialize(_bucket_members(distinct))
+    wanted = materialize(members.select(*KEY).distinct())
+    candidates = materialize(texts_for(wanted).dropDuplicates(KEY))
+    groups = connected_components(_links_to_centres(members, candidates, similarity))
+    hopeful = materialize(_around_smallest(_outward(members, groups, candidates, similarity), similarity))
+    apart = hopeful.where("component != centre.component")
+    groups = connected_components(groups.union(_links_to_centres(apart, candidates, similarity)))
+    unsettled = materialize(_with_components(hopeful, groups))
+    links = [copies.where("node != root"), groups, _links_in_tiles(unsettled, candidates, similarity)]
+    return connected_components(union_all(links))
+
+
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> dict:
         sets = ShingleSets(batch["text"], similarity.shingle_words)
