@@ -77,3 +77,20 @@ def as_if_large(configure: Callable[[dict], None], limits: Callable[..., None])
     """Shrinks all limits, so that small tables take the paths that large ones take."""
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     limits(broadcast_bytes=0, hot_key_rows=20, block_bytes=40_000, tile_vectors=16, shard_vectors=16)
+
+
+@pytest.fixture
+def calls_of(monkeypatch: pytest.MonkeyPatch) -> Callable[[object, str], list[tuple]]:
+    """Records the positional arguments of each call to a function, which works as before."""
+
+    def watch(owner: object, name: str) -> list[tuple]:
+        function, calls = getattr(owner, name), []
+
+        def recorded(*arguments, **options):
+            calls.append(arguments)
+            return function(*arguments, **options)
+
+        monkeypatch.setattr(owner, name, recorded)
+        return calls
+
+    return watch

@@ -142,3 +142,34 @@ def test_bad_arguments_are_refused(spark, arguments):
     vectors = vector_frame(spark, [1], [[1.0]])
     with pytest.raises(ValueError):
         exact_top_k(vectors, vectors, **arguments)
+
+
+def tile_of(queries, candidates, **more):
+    nothing_barred = list_column(np.empty((len(queries), 0), "int64"))
+    return (
+        pa.table({"id": np.arange(len(queries)), "features": list_column(queries), "barred": nothing_barred, **more}),
+        pa.table({"id": np.arange(len(candidates)), "features": list_column(candidates)}),
+    )
+
+
+@pytest.mark.parametrize("metric", ["dot", "cosine"])
+@pytest.mark.parametrize("n_dims", [1, 100])
+def test_a_tile_lists_just_the_scores_that_reach_a_floor(metric, n_dims):
+    rng = np.random.default_rng(3)
+    queries, candidates = (each[each.any(axis=1)] for each in (awkward_vectors(rng, n, n_dims) for n in (300, 5000)))
+    whole = rank_tile(*tile_of(queries, candidates), metric, 50).to_pylist()
+    floors = [row["scores"][row["id"] % 50] for row in whole]
+    cut = rank_tile(*tile_of(queries, candidates, floor=floors), metric, 50)
+    for row, floor, ids in zip(whole, floors, cut["ids"].to_pylist(), strict=True):
+        assert ids == [each for each, score in zip(row["ids"], row["scores"]) if score >= floor]
+
+
+def test_cosine_search_shuffles_fewer_entries_than_it_lists(spark, limits, calls_of):
+    limits(tile_vectors=200)
+    rng, finished = np.random.default_rng(4), calls_of(exact_search, "finish_lists")
+    vectors = rng.normal(size=(12, 40))[rng.integers(12, size=800)] + 0.9 * rng.normal(size=(800, 40))
+    table = vector_frame(spark, range(800), vectors)
+    expected = brute_force.top_k(as_vectors(table), as_vectors(table), 20, "cosine")
+    assert_same_lists(exact_top_k(table, table, 20, "cosine").collect(), expected)
+    ((_, extras, *_),) = finished
+    assert sum(len(row.ids) for row in extras.collect()) < 800 * 20
