@@ -173,3 +173,15 @@ def test_cosine_search_shuffles_fewer_entries_than_it_lists(spark, limits, calls
     assert_same_lists(exact_top_k(table, table, 20, "cosine").collect(), expected)
     ((_, extras, *_),) = finished
     assert sum(len(row.ids) for row in extras.collect()) < 800 * 20
+
+
+def test_blocks_that_cannot_improve_a_list_send_nothing_even_to_zero_queries(spark, limits, calls_of):
+    limits(tile_vectors=40)
+    finished = calls_of(exact_search, "finish_lists")
+    # The later blocks are long enough to need a visit, but stand at right angles to the queries.
+    candidates = vector_frame(spark, range(200), [[0, 1]] * 160 + [[0.1 + n / 100, 5] for n in range(40)])
+    queries = vector_frame(spark, range(20), [[1, 0], [0, 0]] * 10)
+    expected = brute_force.top_k(as_vectors(queries), as_vectors(candidates), 10)
+    assert_same_lists(exact_top_k(queries, candidates, 10).collect(), expected)
+    ((_, extras, *_),) = finished
+    assert extras.isEmpty()
