@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.kernels.arrays import list_column
 from shelfrank.kernels.lists import merge_lists
-from shelfrank.kernels.top_k import rank_tile
+from shelfrank.kernels.top_k import Candidates, rank_tile
 from shelfrank.operators import exact_search
 from shelfrank.operators.exact_search import exact_top_k
 from shelfrank.operators.tiles import cogroup_tiles
@@ -185,3 +185,13 @@ def test_blocks_that_cannot_improve_a_list_send_nothing_even_to_zero_queries(spa
     assert_same_lists(exact_top_k(queries, candidates, 10).collect(), expected)
     ((_, extras, *_),) = finished
     assert extras.isEmpty()
+
+
+def test_one_very_long_vector_does_not_put_all_others_on_the_shortlists(calls_of):
+    rng, ranked = np.random.default_rng(5), calls_of(Candidates, "rank")
+    queries, candidates = rng.normal(size=(8, 10)).astype("float32"), rng.normal(size=(9000, 10)).astype("float32")
+    candidates[0] *= 1e8
+    expected = brute_force.top_k(dict(enumerate(queries.astype(float))), dict(enumerate(candidates.astype(float))), 50)
+    assert_same_lists(rank_tile(*tile_of(queries, candidates), "dot", 50).to_pylist(), expected)
+    ((_, _, shortlists, *_),) = ranked
+    assert 50 <= max(map(len, shortlists)) < 100
