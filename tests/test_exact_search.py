@@ -1,5 +1,7 @@
 """Exact search against brute force, with ties, copies, zero vectors and barred pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -195,3 +197,16 @@ def test_one_very_long_vector_does_not_put_all_others_on_the_shortlists(calls_of
     assert_same_lists(rank_tile(*tile_of(queries, candidates), "dot", 50).to_pylist(), expected)
     ((_, _, shortlists, *_),) = ranked
     assert 50 <= max(map(len, shortlists)) < 100
+
+
+def test_a_crowd_of_nearly_equal_candidates_takes_bounded_memory():
+    candidates = np.column_stack([np.ones(30_000), np.arange(30_000) * 2.0**-40]).astype("float32")
+    tile = tile_of(np.ones((256, 2), "float32"), candidates)
+    tracemalloc.start()
+    try:
+        lists = rank_tile(*tile, "dot", 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert lists["ids"].to_pylist() == [[29_999, 29_998, 29_997]] * 256
+    assert peak < 250e6
