@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.kernels.arrays import list_column
 from shelfrank.kernels.lists import merge_lists
+from shelfrank.kernels.screen import Screen
 from shelfrank.kernels.top_k import Candidates, rank_tile
 from shelfrank.operators import exact_search
 from shelfrank.operators.exact_search import exact_top_k
@@ -210,3 +211,17 @@ def test_a_crowd_of_nearly_equal_candidates_takes_bounded_memory():
         tracemalloc.stop()
     assert lists["ids"].to_pylist() == [[29_999, 29_998, 29_997]] * 256
     assert peak < 250e6
+
+
+def test_queries_far_from_a_block_skip_its_full_product_and_near_ones_lose_nothing(calls_of):
+    rng, screened = np.random.default_rng(6), calls_of(Screen, "may_beat")
+    centres = rng.normal(size=(10, 100))
+    queries = (centres[np.arange(100) % 10] + 0.5 * rng.normal(size=(100, 100))).astype("float32")
+    candidates = (centres[0] + 0.5 * rng.normal(size=(1000, 100))).astype("float32")
+    lists = rank_tile(*tile_of(queries, candidates, floor=np.full(100, 0.7)), "cosine", 5)
+
+    vectors = dict(enumerate(queries.astype(float))), dict(enumerate(candidates.astype(float)))
+    nearest = brute_force.top_k(*vectors, 5, "cosine")
+    assert_same_lists(lists.to_pylist(), {key: ([], []) if key % 10 else own for key, own in nearest.items()})
+    (arguments,) = screened
+    assert np.flatnonzero(Screen.may_beat(*arguments)).tolist() == list(range(0, 100, 10))
