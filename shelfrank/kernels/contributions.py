@@ -7,25 +7,25 @@ side of their equation (see ``least_squares``). So a score is a sum with one ter
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.kernels.arrays import matrix
 
-
-def left_side(rated: pa.StructArray, reg: float) -> np.ndarray:
-    """What some of a user's rated books add to the Gramian in the user's equation."""
-    vectors = matrix(rated.field("features")).astype("float64")
+def left_side(rated: pa.StructArray, vectors: np.ndarray, reg: float) -> np.ndarray:
+    """What some of a user's rated books, with their double-precision ``vectors``, add to the Gramian."""
     ridge = reg * rated.field("n_liked").to_numpy().sum() * np.eye(vectors.shape[1])
     return vectors.T @ (rated.field("weight").to_numpy()[:, None] * vectors) + ridge
 
 
-def strongest_reasons(rated: pa.StructArray, offered: np.ndarray, left: np.ndarray) -> dict[str, np.ndarray]:
+def strongest_reasons(
+    rated: pa.StructArray, vectors: np.ndarray, offered: np.ndarray, left: np.ndarray
+) -> dict[str, np.ndarray]:
     """For each offered vector, the liked book that adds most to its score, that amount, and the sum of all.
 
     The books stand by label, so the smaller label wins a tie. At least one must be liked.
     """
-    liked = rated.filter(rated.field("n_liked").to_numpy() > 0)
-    weighted = np.linalg.solve(left, offered.T.astype("float64")).T.copy()
+    is_liked = rated.field("n_liked").to_numpy() > 0
+    liked = rated.filter(is_liked)
+    weighted = np.linalg.solve(left, offered.T).T.copy()
     # Pair by pair, so that equal vectors give equal terms wherever they stand.
-    terms = np.vecdot(weighted[:, None], matrix(liked.field("features")).astype("float64"))
+    terms = np.vecdot(weighted[:, None], vectors[is_liked])
     terms *= liked.field("confidence").to_numpy()
     best = terms.argmax(axis=1)
     return {

@@ -1,22 +1,34 @@
-"""Giving each recommendation its "because you rated" book."""
+"""Giving each recommendation its "because you rated" book.
 
-from collections.abc import Iterator
+Shelves and offers are gathered by label. They meet their vectors in blocks of users, and a block gets a book's vector
+once, however many of its users rated the book or are offered it.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfrank.config import Limits
+from shelfrank.frames import cores, deal_out
+from shelfrank.functions.draws import bucket
 from shelfrank.functions.ratings import is_liked
 from shelfrank.kernels.arrays import matrix
 from shelfrank.kernels.contributions import left_side, strongest_reasons
 from shelfrank.model import Model, Setting
 from shelfrank.operators.gramians import gramians
+from shelfrank.operators.rating_blocks import BYTES_PER_RATING
 from shelfrank.operators.skew import SALT, HotKeys, Lookups
 from shelfrank.sources.scratch import materialize
 
-BOOKS_PER_PIECE = 10_000  # with their vectors, these make one row
+BOOKS_PER_PIECE = 10_000  # these make one row
+PIECES_AT_ONCE = 1024
 OFFER = ["user_id", "list_pos"]
 REASONS = (
     "user_id BIGINT, list_pos INT, because_book_id BIGINT, because_label BIGINT, "
@@ -32,23 +44,20 @@ def explain(model: Model, offers: DataFrame, triples: DataFrame, setting: Settin
     book. A very long shelf is cut into pieces, which share the sum of their equations.
     """
     offers = materialize(offers.select(*OFFER, "book_id"))
-    books = Lookups.measure({"book_id": model.known("book")})
+    books = Lookups.measure({"book_id": materialize(model.known_labels().book)})
     (gramian,) = gramians(model.factors.book, [setting.rank])
-    reg = setting.reg
-
-    def find_reasons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for user, rated, offered, shared in zip(*batch.columns):
-                own = left_side(rated.values, reg) if not shared.is_valid else np.frombuffer(shared.as_py())
-                places, vectors = offered.values.field("list_pos").to_numpy(), matrix(offered.values.field("features"))
-                reasons = strongest_reasons(rated.values, vectors, gramian + own.reshape(gramian.shape))
-                found.append({"user_id": np.full(len(places), user.as_py()), "list_pos": places, **reasons})
-            yield pa.record_batch({name: np.concatenate([each[name] for each in found]) for name in found[0]})
-
-    offered = books.join(offers).groupBy("user_id").agg(_listed("list_pos", "features").alias("offered"))
-    pieces = _pieces(triples, offered, books, setting).where(F.array_max("rated.n_liked") > 0)
-    reasons = pieces.select("user_id", "rated", "offered", "shared").mapInArrow(find_reasons, REASONS)
+    reg, with_vectors = setting.reg, partial(_with_vectors, model.vectors("book"), setting.rank)
+
+    def find_reasons(piece: dict, vectors: dict) -> dict:
+        rated, shared = piece["rated"].values, piece["shared"].as_py()
+        own = left_side(rated, vectors["rated"], reg) if shared is None else np.frombuffer(shared)
+        reasons = strongest_reasons(rated, vectors["rated"], vectors["offered"], gramian + own.reshape(gramian.shape))
+        places = piece["offered"].values.field("list_pos").to_numpy()
+        return {"user_id": np.full(len(places), piece["user_id"].as_py()), "list_pos": places, **reasons}
+
+    offered = books.join(offers).groupBy("user_id").agg(_listed("list_pos", "book_label").alias("offered"))
+    pieces = _pieces(triples, offered, books, setting, with_vectors).where(F.array_max("rated.n_liked") > 0)
+    reasons = with_vectors(pieces, ["rated", "offered"], find_reasons, REASONS)
     merged = reasons.groupBy(*OFFER).agg(
         F.min_by("because_book_id", F.struct(-F.col("contribution"), "because_label")).alias("because_book_id"),
         F.max("contribution").alias("contribution"),
@@ -57,14 +66,15 @@ def explain(model: Model, offers: DataFrame, triples: DataFrame, setting: Settin
     return offers.join(merged, OFFER, "left")
 
 
-def _pieces(triples: DataFrame, users: DataFrame, books: Lookups, setting: Setting) -> DataFrame:
+def _pieces(
+    triples: DataFrame, users: DataFrame, books: Lookups, setting: Setting, with_vectors: Callable
+) -> DataFrame:
     """Bounded lists of ``rated`` books, each with its user's row and a split user's ``shared`` left side."""
     reg, weight = setting.reg, F.abs(F.col("rating") * float(setting.alpha))
 
-    def side_of_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = [left_side(rated.values, reg).tobytes() for rated in batch["rated"]]
-            yield pa.record_batch({"user_id": batch["user_id"], "shared": sides})
+    def side_of_piece(piece: dict, vectors: dict) -> dict:
+        side = left_side(piece["rated"].values, vectors["rated"], reg)
+        return {"user_id": [piece["user_id"].as_py()], "shared": np.array([side.tobytes()], object)}
 
     def add_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
@@ -81,14 +91,49 @@ def _pieces(triples: DataFrame, users: DataFrame, books: Lookups, setting: Setti
     hot = HotKeys.find(pairs, ["user_id"], min(BOOKS_PER_PIECE, Limits.of(pairs.sparkSession).hot_key_rows))
 
     def gathered(some: DataFrame) -> DataFrame:
-        rated = _listed("book_label", "book_id", "weight", "confidence", "n_liked", "features")
-        return hot.salt(books.join(some), F.xxhash64("book_id")).groupBy("user_id", SALT).agg(rated.alias("rated"))
+        rated = _listed("book_label", "book_id", "weight", "confidence", "n_liked").alias("rated")
+        salted = hot.salt(books.join(some), F.xxhash64("book_id")).withColumnRenamed(SALT, "piece")
+        return salted.groupBy("user_id", "piece").agg(rated)
 
     if not hot:
         return gathered(pairs).join(users, "user_id").withColumn("shared", F.lit(None).cast("binary"))
-    sides = gathered(hot.separate(pairs)[0]).mapInArrow(side_of_piece, "user_id BIGINT, shared BINARY")
+    sides = with_vectors(gathered(hot.separate(pairs)[0]), ["rated"], side_of_piece, "user_id BIGINT, shared BINARY")
     shared = sides.groupBy("user_id").applyInArrow(add_sides, sides.schema)
-    return hot.join(gathered(pairs).withColumnRenamed(SALT, "piece"), users.join(shared, "user_id", "left"))
+    return hot.join(gathered(pairs), users.join(shared, "user_id", "left"))
+
+
+def _with_vectors(
+    books: DataFrame, rank: int, pieces: DataFrame, lists: list[str], work: Callable[[dict, dict], dict], schema: str
+) -> DataFrame:
+    """The columns that ``work`` makes of each piece and the vectors of the books in each of its ``lists``."""
+    pieces, labels = materialize(pieces), F.concat(*(f"{name}.book_label" for name in lists))
+    ((n_labels,),) = pieces.agg(F.sum(F.size(labels))).collect()
+    vector_bytes = rank * (4 if dict(books.dtypes)["features"] == "array<float>" else 8)
+    to_fit = (n_labels or 1) * (vector_bytes + BYTES_PER_RATING) / Limits.of(books.sparkSession).block_bytes
+    n_blocks, wanted = cores(books) * ceil(to_fit / cores(books)), to_arrow_schema(StructType.fromDDL(schema))
+
+    def work_on_block(rows: pa.Table, fetched: pa.Table) -> pa.Table:
+        order = np.argsort(fetched["book_label"].to_numpy())
+        ordered, features = fetched["book_label"].to_numpy()[order], matrix(fetched["features"])
+
+        def vectors_of(listed: pa.ListScalar) -> np.ndarray:
+            places = np.searchsorted(ordered, listed.values.field("book_label").to_numpy())
+            return features[order[places]].astype("float64")
+
+        results = [wanted.empty_table()]
+        for batch in filter(len, rows.to_batches(PIECES_AT_ONCE)):
+            some = (dict(zip(batch.column_names, values)) for values in zip(*batch.columns))
+            found = [work(piece, {name: vectors_of(piece[name]) for name in lists}) for piece in some]
+            columns = {name: np.concatenate([each[name] for each in found]) for name in wanted.names}
+            results.append(pa.table(columns).cast(wanted))
+        return pa.concat_tables(results)
+
+    pieces = pieces.withColumn("block", bucket(F.struct("user_id", "piece"), n_blocks))
+    needs = pieces.select("block", F.explode(labels).alias("book_label")).groupBy("book_label")
+    shipped = books.join(needs.agg(F.collect_set("block").alias("blocks")), "book_label")
+    shipped = shipped.select(F.explode("blocks").alias("block"), "book_label", "features")
+    left, right = (deal_out(side, "block", n_blocks).groupBy("block") for side in (pieces, shipped))
+    return left.cogroup(right).applyInArrow(work_on_block, schema)
 
 
 def _listed(*columns: str) -> Column:

@@ -66,3 +66,8 @@ def test_tables_beyond_the_limit_are_not_broadcast(plan_of, configure, limits):
 def test_no_plan_makes_a_row_for_every_user_and_book(plan_of, as_if_large, query):
     used = operators(plan_of(query))
     assert used and not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(used)
+
+
+def test_explanations_gather_labels_and_no_vector_per_rating(plan_of):
+    gathered = re.findall(r"collect_list\(struct\((.*?)\)", plan_of(recommendations.explain_recommendations))
+    assert not [fields for fields in gathered if "features" in fields]
