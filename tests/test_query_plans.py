@@ -71,3 +71,8 @@ def test_no_plan_makes_a_row_for_every_user_and_book(plan_of, as_if_large, query
 def test_explanations_gather_labels_and_no_vector_per_rating(plan_of):
     gathered = re.findall(r"collect_list\(struct\((.*?)\)", plan_of(recommendations.explain_recommendations))
     assert not [fields for fields in gathered if "features" in fields]
+
+
+def test_exposure_counts_listed_books_without_pairing_them_with_scores(plan_of):
+    plan = plan_of(evaluation.book_exposure)
+    assert "posexplode(ids" in plan and "arrays_zip" not in plan
