@@ -5,10 +5,13 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfrank.kernels import packs
+from shelfrank.kernels.arrays import list_column
 from shelfrank.model import Setting
-from shelfrank.operators import als
+from shelfrank.operators import als, rating_blocks
 from shelfrank.operators.exact_search import exact_top_k
 from shelfrank.operators.gramians import gramians
 from shelfrank.operators.preparation import rated_triples
@@ -135,3 +138,36 @@ def test_gramians_are_summed_in_a_tree_over_many_partitions(spark):
 def test_impossible_settings_are_refused(values):
     with pytest.raises(ValueError):
         Setting(**values)
+
+
+def test_a_half_step_shuffles_a_few_parcels_rather_than_a_row_per_vector(spark, calls_of):
+    dealt = calls_of(rating_blocks, "deal_out")
+    rows = frame(spark, [(user, (user + step) % 900, 5) for user in range(900) for step in range(3)], TRIPLES)
+    als.fit(rows, [Setting(rank=2)], iterations=1)
+    books_to_users, _, n_blocks = dealt[-1]
+    assert books_to_users.count() <= n_blocks**2
+
+
+def test_passes_of_a_grid_share_their_start_and_equal_separate_fits(triples, limits, calls_of):
+    limits(block_bytes=20_000)
+    settings, stored = [Setting(reg=reg, rank=40) for reg in (0.1, 1, 10)], calls_of(RatingBlocks, "store")
+    fits = als.fit_grid(triples, settings, iterations=2)
+    assert len(stored) == 1
+    for fit, setting in zip(fits, settings, strict=True):
+        assert sorted(fit.factors.user.collect()) == sorted(als.fit(triples, [setting], 2).factors.user.collect())
+
+
+def test_vectors_reach_their_blocks_unchanged_through_many_packs_and_parcels(monkeypatch):
+    monkeypatch.setattr(packs, "PACK_BYTES", 1000)
+    monkeypatch.setattr(packs, "PARCEL_BYTES_AT_ONCE", 200)
+    rng = np.random.default_rng(3)
+    ids, vectors = rng.permutation(200) * 2**33, rng.normal(size=(200, 3)).astype("float32")
+    is_needed = rng.random((200, 4)) < 0.4
+    targets = list_column([np.flatnonzero(row).astype("int32") for row in is_needed])
+    table = pa.table({"id": ids, "features": list_column(vectors), "targets": targets})
+    unpacked = packs.unpack(pa.array([packed for _, packed in packs.pack(table)]))
+    parcels = pa.Table.from_batches(batch for rows in unpacked for batch in packs.parcels_of(rows))
+    for block, is_own in enumerate(is_needed.T):
+        delivery = packs.Delivery(parcels.filter(parcels["block"].to_numpy() == block), "float32")
+        assert delivery.ids.tolist() == sorted(ids[is_own])
+        np.testing.assert_array_equal(delivery.take(delivery.ids.searchsorted(ids[is_own])), vectors[is_own])
