@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelfrank.kernels import sweeps, top_k
 from shelfrank.kernels.arrays import list_column
 from shelfrank.kernels.lists import merge_lists
 from shelfrank.kernels.screen import Screen
@@ -225,3 +226,31 @@ def test_queries_far_from_a_block_skip_its_full_product_and_near_ones_lose_nothi
     assert_same_lists(lists.to_pylist(), {key: ([], []) if key % 10 else own for key, own in nearest.items()})
     (arguments,) = screened
     assert np.flatnonzero(Screen.may_beat(*arguments)).tolist() == list(range(0, 100, 10))
+
+
+def test_long_vectors_that_point_away_from_a_query_are_not_scanned(monkeypatch, calls_of):
+    monkeypatch.setattr(top_k, "CANDIDATES_PER_STEP", 64)
+    monkeypatch.setattr(sweeps, "QUERIES_PER_GROUP", 10)
+    rng, swept = np.random.default_rng(7), calls_of(Candidates, "shortlists")
+    centres = np.eye(20)[:8]
+    queries, candidates = ((centres[np.arange(n) % 8] + 0.03 * rng.normal(size=(n, 20))) for n in (80, 2048))
+    lists = rank_tile(*tile_of(queries, candidates), "dot", 10).to_pylist()
+    assert_same_lists(lists, brute_force.top_k(dict(enumerate(queries)), dict(enumerate(candidates)), 10))
+    ceilings = np.vstack([sweep.ceilings for *_, sweep in swept])
+    assert min(row["scores"][-1] for row in lists) > 0.9 and (ceilings > 0.5).mean() < 0.15
+
+
+@pytest.mark.parametrize("metric", ["dot", "cosine"])
+@pytest.mark.parametrize(("n_dims", "scale"), [(1, 1.0), (2, 1e-30), (3, 1e25), (60, 1.0)])
+def test_scanning_by_angle_misses_nothing(monkeypatch, metric, n_dims, scale):
+    monkeypatch.setattr(top_k, "CANDIDATES_PER_STEP", 16)
+    monkeypatch.setattr(sweeps, "QUERIES_PER_GROUP", 4)
+    rng = np.random.default_rng(n_dims)
+    queries, candidates = (awkward_vectors(rng, n, n_dims) * np.float32(scale) for n in (80, 500))
+    if metric == "cosine":
+        queries, candidates = queries[queries.any(axis=1)], candidates[candidates.any(axis=1)]
+    barred = [rng.permutation(505)[: rng.choice([0, 40])] for _ in queries]
+    lists = rank_tile(*tile_of(queries, candidates, barred=list_column(barred)), metric, 7)
+    pairs = {(query, each) for query, own in enumerate(barred) for each in own.tolist()}
+    vectors = dict(enumerate(queries.astype(float))), dict(enumerate(candidates.astype(float)))
+    assert_same_lists(lists.to_pylist(), brute_force.top_k(*vectors, 7, metric, pairs))
