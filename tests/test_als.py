@@ -171,3 +171,14 @@ def test_vectors_reach_their_blocks_unchanged_through_many_packs_and_parcels(mon
         delivery = packs.Delivery(parcels.filter(parcels["block"].to_numpy() == block), "float32")
         assert delivery.ids.tolist() == sorted(ids[is_own])
         np.testing.assert_array_equal(delivery.take(delivery.ids.searchsorted(ids[is_own])), vectors[is_own])
+
+
+def test_a_single_half_step_fills_only_a_small_part_of_a_block(spark, limits, calls_of):
+    limits(block_bytes=160_000)
+    solved, setting = calls_of(RatingBlocks, "solve"), Setting(rank=10)
+    rows = frame(spark, [(book // 2, book, 5) for book in range(2000)], TRIPLES)
+    books = vector_frame(spark, range(2000), np.random.default_rng(4).normal(size=(2000, 10)))
+    users = as_vectors(als.solve_side(rows, "user", books, setting))
+    assert_same_vectors(users, brute_force.half_step(rows.collect(), as_vectors(books), setting), 1e-9)
+    ((blocks, *_),) = solved
+    assert max(n_vectors for _, n_vectors in blocks.placed.groupBy("user_block").count().collect()) < 300
