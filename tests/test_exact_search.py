@@ -14,8 +14,11 @@ from shelfrank.kernels.arrays import list_column
 from shelfrank.kernels.lists import merge_lists
 from shelfrank.kernels.screen import Screen
 from shelfrank.kernels.top_k import Candidates, rank_tile
+from shelfrank.model import Sides
 from shelfrank.operators import exact_search
+from shelfrank.operators.evaluation import model_hits
 from shelfrank.operators.exact_search import exact_top_k
+from shelfrank.operators.skew import HotKeys
 from shelfrank.operators.tiles import cogroup_tiles
 from tests import brute_force
 from tests.brute_force import as_vectors
@@ -254,3 +257,25 @@ def test_scanning_by_angle_misses_nothing(monkeypatch, metric, n_dims, scale):
     pairs = {(query, each) for query, own in enumerate(barred) for each in own.tolist()}
     vectors = dict(enumerate(queries.astype(float))), dict(enumerate(candidates.astype(float)))
     assert_same_lists(lists.to_pylist(), brute_force.top_k(*vectors, 7, metric, pairs))
+
+
+@pytest.mark.parametrize("tile_vectors", [100, 200, 1000], ids=["longest_first", "every_block", "one_block"])
+def test_only_the_lists_of_users_with_much_truth_are_joined_with_it(spark, limits, monkeypatch, tile_vectors):
+    limits(tile_vectors=tile_vectors, hot_key_rows=40)
+    rng, joined, join = np.random.default_rng(8), [], HotKeys.join
+    factors = Sides(*(vector_frame(spark, range(n), awkward_vectors(rng, n, 5)) for n in (12, 300)))
+    truth = {user: rng.permutation(310)[: 200 if user == 3 else 20].tolist() for user in range(1, 14)}
+    pairs = [(user, book) for user, books in truth.items() for book in books]
+
+    def watched(hot, rows, lists):
+        joined.extend(row.user_label for row in lists.collect())
+        return join(hot, rows, lists)
+
+    monkeypatch.setattr(HotKeys, "join", watched)
+    hits = model_hits(factors, frame(spark, pairs, {"user_label": "BIGINT", "book_label": "BIGINT"}), 30)
+    lists = brute_force.top_k(as_vectors(factors.user), as_vectors(factors.book), 30)
+    assert sorted(hits.collect()) == [
+        (user, len(truth[user]), [place for place, book in enumerate(lists[user][0], 1) if book in truth[user]])
+        for user in range(1, 12)
+    ]
+    assert joined == [3]
