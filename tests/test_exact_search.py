@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.kernels import sweeps, top_k
 from shelfrank.kernels.arrays import list_column
-from shelfrank.kernels.lists import merge_lists
+from shelfrank.kernels.lists import held_numbers, merge_lists
 from shelfrank.kernels.screen import Screen
 from shelfrank.kernels.top_k import Candidates, rank_tile
 from shelfrank.model import Sides
@@ -279,3 +279,15 @@ def test_only_the_lists_of_users_with_much_truth_are_joined_with_it(spark, limit
         for user in range(1, 12)
     ]
     assert joined == [3]
+
+
+def test_holding_a_list_scores_only_the_rivals_for_its_last_place(calls_of):
+    rng = np.random.default_rng(9)
+    candidates = rng.normal(size=(1500, 8)).astype("float32").repeat(3, axis=0)
+    queries, block = tile_of(rng.normal(size=(30, 8)).astype("float32"), candidates)
+    whole, numbered = rank_tile(queries, block, "dot", 200).to_pylist(), Candidates(block, "dot")
+    scored = calls_of(Candidates, "entries")
+    for held, row in zip(rank_tile(queries, block, "dot", 200, hold=True).to_pylist(), whole, strict=True):
+        assert (held["floor"], held["last_tie"]) == (row["scores"][-1], row["ids"][-1])
+        assert sorted(numbered.ids[np.isin(numbered.numbers, held_numbers(held["held"]))]) == sorted(row["ids"])
+    assert max(len(places) for *_, places in scored) < 20
