@@ -291,3 +291,13 @@ def test_holding_a_list_scores_only_the_rivals_for_its_last_place(calls_of):
         assert (held["floor"], held["last_tie"]) == (row["scores"][-1], row["ids"][-1])
         assert sorted(numbered.ids[np.isin(numbered.numbers, held_numbers(held["held"]))]) == sorted(row["ids"])
     assert max(len(places) for *_, places in scored) < 20
+
+
+def test_a_held_list_of_a_large_block_takes_little_more_than_a_byte_per_entry():
+    rng = np.random.default_rng(10)
+    candidates = (rng.normal(size=(100_000, 4)) * rng.lognormal(sigma=0.2, size=(100_000, 1))).astype("float32")
+    queries, block = tile_of(np.vstack([np.zeros(4), rng.normal(size=(9, 4))]).astype("float32"), candidates)
+    whole, numbered = rank_tile(queries, block, "dot", 500)["ids"].to_pylist(), Candidates(block, "dot")
+    held = rank_tile(queries, block, "dot", 500, hold=True)["held"].to_pylist()
+    assert np.median([len(each) for each in held]) < 600
+    assert [sorted(numbered.ids[held_numbers(each)]) for each in held] == [sorted(ids) for ids in whole]
