@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from shelfrank.operators import recommending
 from shelfrank.queries import cleaning, evaluation, preparation, profiling, recommendations, search, splitting
+from shelfrank.sources.tables import DataFolder
 
 
 @pytest.fixture
@@ -76,3 +78,10 @@ def test_explanations_gather_labels_and_no_vector_per_rating(plan_of):
 def test_exposure_counts_listed_books_without_pairing_them_with_scores(plan_of):
     plan = plan_of(evaluation.book_exposure)
     assert "posexplode(ids" in plan and "arrays_zip" not in plan
+
+
+def test_choosing_users_shuffles_their_vectors_once(spark, odd_dir, as_if_large, calls_of, capsys):
+    data, stored = DataFolder(spark, odd_dir), calls_of(recommending, "materialize")
+    recommending.known_users(data.model(), data.read("validation_interactions"))
+    stored[0][0].explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*features", capsys.readouterr().out)) == 1
