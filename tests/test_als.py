@@ -182,3 +182,26 @@ def test_a_single_half_step_fills_only_a_small_part_of_a_block(spark, limits, ca
     assert_same_vectors(users, brute_force.half_step(rows.collect(), as_vectors(books), setting), 1e-9)
     ((blocks, *_),) = solved
     assert max(n_vectors for _, n_vectors in blocks.placed.groupBy("user_block").count().collect()) < 300
+
+
+def parcels_for_one_block(vectors):
+    targets = list_column(np.zeros((len(vectors), 1), "int32"))
+    rows = pa.record_batch({"id": np.arange(len(vectors)), "features": list_column(vectors), "targets": targets})
+    return pa.Table.from_batches(packs.parcels_of(rows))
+
+
+@pytest.mark.parametrize("dtype, share", [("float32", 0.88), ("float64", 0.92)])
+def test_parcels_are_smaller_than_the_vectors_in_them(dtype, share):
+    vectors = np.random.default_rng(5).normal(scale=0.01, size=(500, 100)).astype(dtype)
+    assert parcels_for_one_block(vectors).nbytes < share * vectors.nbytes
+
+
+@pytest.mark.parametrize("dtype", ["float32", "float64"])
+@pytest.mark.parametrize("parcels_per_batch", [3, 1000])
+def test_parcels_that_arrive_together_keep_every_bit(monkeypatch, dtype, parcels_per_batch):
+    monkeypatch.setattr(packs, "PARCEL_BYTES_AT_ONCE", 200)
+    vectors = np.frombuffer(np.random.default_rng(6).bytes(4000), dtype).reshape(-1, 5).copy()
+    vectors[0] = [0.0, -0.0, np.inf, np.nan, np.finfo(dtype).smallest_subnormal]
+    batches = parcels_for_one_block(vectors).combine_chunks().to_batches(parcels_per_batch)
+    places = np.arange(len(vectors))[::-1].reshape(-1, 4)
+    assert packs.Delivery(pa.Table.from_batches(batches), dtype).take(places).tobytes() == vectors[places].tobytes()
