@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shelfrank.operators import recommending
-from shelfrank.queries import cleaning, evaluation, preparation, profiling, recommendations, search, splitting
+from shelfrank.queries import cleaning, evaluation, preparation, profiling, recommendations, search, splitting, training
 from shelfrank.sources.tables import DataFolder
 
 
@@ -85,3 +85,11 @@ def test_choosing_users_shuffles_their_vectors_once(spark, odd_dir, as_if_large,
     recommending.known_users(data.model(), data.read("validation_interactions"))
     stored[0][0].explain("formatted")
     assert len(re.findall(r"\) Exchange\nInput .*features", capsys.readouterr().out)) == 1
+
+
+def test_reading_a_model_back_by_id_shuffles_its_vectors_once(spark, odd_dir, as_if_large, capsys):
+    data = DataFolder(spark, odd_dir)
+    vectors = training._vectors_by_id(data.model(), data.read("interactions"))
+    vectors.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*features", capsys.readouterr().out)) == 1
+    assert vectors.columns == ["side", "entity_id", "n_triples", "features"]
